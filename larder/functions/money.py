@@ -16,6 +16,16 @@ def rounded(value: Column | str, decimal_type: str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).try_cast(decimal_type)
 
 
+def rounded_float(column: str, decimal_type: str) -> Column:
+    """``rounded`` for a single-precision column and a type with two decimals, at a fraction of the cost.
+
+    Spark's cast prints every number and parses the text. A float times 100 is exact as a double, so the same result
+    can be had by rounding to whole hundredths.
+    """
+    hundredths = f"try_cast(double(`{column}`) * 100 + signum(`{column}`) * 0.5D AS bigint)"
+    return F.expr(f"try_cast(try_cast({hundredths} AS decimal(15,0)) * 0.01 AS {decimal_type})")
+
+
 def net_amount() -> Column:
     """An order line's unrounded value, from its decimal ``unit_price`` and ``discount`` and its ``quantity``."""
     return F.expr("unit_price * quantity * (1 - discount)")
@@ -29,9 +39,9 @@ def total(amount: str, decimal_type: str = REPORT_TOTAL) -> Column:
 def mean_price(amount: Column, count: Column) -> Column:
     """A summed amount over a count, rounded half up to six decimals; null for a count of zero.
 
-    Narrowing the amount first leaves the division twenty decimals, so the quotient is not rounded twice.
+    Fixing both operands' types leaves the division twenty decimals, so the quotient is not rounded twice.
     """
-    return F.try_divide(amount.cast(MART_TOTAL), count).cast(MEAN_PRICE)
+    return F.try_divide(amount.cast(MART_TOTAL), count.cast("decimal(20,0)")).cast(MEAN_PRICE)
 
 
 def is_finite(value: str) -> str:

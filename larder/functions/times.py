@@ -5,6 +5,9 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A cast is much faster than a format string, but on its own would also take a bare year or a time of day.
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
+
 
 def microseconds(length: timedelta) -> int:
     """A length of time in the unit of Spark's timestamps."""
@@ -34,7 +37,7 @@ def utc_midnight(day: date) -> datetime:
 
 def parse_utc(text: Column | str) -> Column:
     """Read a time such as ``2025-06-30T09:15:02.120`` as UTC; null if it is no valid time."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"))
+    return F.when(F.rlike(text, F.lit(_ISO_TIME)), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def month_start() -> Column:

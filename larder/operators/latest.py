@@ -2,15 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """One row per key, that with the highest ``version``. Rows equal in key and version must be copies.
 
-    Unlike a ranking window, an aggregate drops superseded rows and copies before the shuffle. There is one per
-    column so that columns nobody asks for are never read.
+    Numbers and dates fit a hash aggregate, which needs no sort. Text would force a sort on the aggregate too, and
+    then a ranking window is about twice as fast. Either way Spark drops superseded rows in every task before the
+    shuffle, so a key with very many versions or copies costs one row per task.
     """
-    newest = [F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*newest)
+    values = [field for field in rows.schema if field.name not in keys]
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
+        newest = [F.expr(f"max_by(`{field.name}`, `{version}`) AS `{field.name}`") for field in values]
+        return rows.groupBy(*keys).agg(*newest)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

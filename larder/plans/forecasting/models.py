@@ -21,6 +21,7 @@ REGRESSORS: dict[str, Callable[[], Regressor]] = {
     "gradient_boosted_trees": lambda: GBTRegressor(maxIter=5, maxDepth=3, maxBins=256, stepSize=0.25, seed=SEED),
 }
 ROWS_PER_SHUFFLE_GROUP = 1_000
+DEALS = 5
 
 
 @dataclass(frozen=True)
@@ -77,15 +78,15 @@ def permutation_importance(candidate: Candidate, rows: DataFrame, features: Feat
     """Per feature, the validation error once its values are shuffled, and how much higher that is.
 
     This works for any kind of model. Rows are dealt into small random groups, in which each borrows the values of
-    the next, so one shuffle of the data serves all features and nothing is sorted globally.
+    the next, so one deal serves all features and nothing is sorted globally. A few best sellers dominate the error,
+    so it is averaged over several deals.
     """
     groups = max(1, candidate.metrics["row_count"] // ROWS_PER_SHUFFLE_GROUP)
-    lot = F.xxhash64("product_id", "order_date")
-    ring = Window.partitionBy(F.pmod(lot, F.lit(groups))).orderBy(lot)
+    lot = F.xxhash64("deal", "product_id", "order_date")
+    ring = Window.partitionBy("deal", F.pmod(lot, F.lit(groups))).orderBy(lot)
     values = F.struct([column for feature in features.values() for column in feature])
-    paired = rows.where("NOT is_training").withColumn(
-        "other", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring))
-    )
+    dealt = rows.where("NOT is_training").selectExpr("*", f"explode(sequence(1, {DEALS})) AS deal")
+    paired = dealt.withColumn("other", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
     shuffled = paired.withColumn("feature", F.explode(F.lit(list(features)))).withColumns(
         {
             column: F.expr(f"IF(feature = '{feature}', other.{column}, {column})")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.money import REPORT_TOTAL
+from larder.functions.money import MART_TOTAL, total
 from larder.operators.integrity import key_counts
 from larder.operators.joins import union_all
 from larder.session import SPARK_ERRORS, run_concurrently
@@ -66,23 +66,23 @@ def count_by_load_date(tables: Mapping[str, DataFrame], column: str = "load_date
     return labelled.groupBy("table_name", column).agg(F.count("*").alias("row_count"))
 
 
-def measure_tables(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
+def measure_tables(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """Per stored table its ``row_count`` and, where it holds them, its ``total_sales`` and ``line_count``."""
 
-    def measure(table: str) -> DataFrame:
-        layer, name = table.split(".")
+    def figures(number: int, table: str) -> DataFrame:
         rows = warehouse.read(table)
         sales = next((column for column in SALES_COLUMNS if column in rows.columns), "NULL")
-        lines = next((column for column in LINE_COLUMNS if column in rows.columns), None)
-        return rows.selectExpr(
-            f"'{layer}' AS layer",
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"CAST(sum({sales}) AS {REPORT_TOTAL}) AS total_sales",
-            f"coalesce(sum({lines}), 0) AS line_count" if lines else "bigint(NULL) AS line_count",
-        )
-
-    return union_all(map(measure, tables))
+        lines = next((column for column in LINE_COLUMNS if column in rows.columns), "0")
+        return rows.selectExpr(f"{number} AS number", f"CAST({sales} AS {MART_TOTAL}) AS sales", f"{lines} AS lines")
+
+    measured = (
+        union_all(figures(number, table) for number, table in enumerate(tables))
+        .groupBy("number")
+        .agg(F.count("*").alias("row_count"), total("sales").alias("total_sales"), F.sum("lines").alias("line_count"))
+    )
+    names = [(number, *table.split(".")) for number, table in enumerate(tables)]
+    listed = literal_table(warehouse.spark, names, "number int, layer string, table_name string")
+    return listed.join(measured, "number", "left").drop("number").fillna(0, ["row_count", "line_count"])
 
 
 def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:

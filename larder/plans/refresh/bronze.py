@@ -53,7 +53,7 @@ def ingest(run: Run, source: DailyLoad, tables: Iterable[str] = SOURCE_TABLES) -
         (load.table_name, run.run_id, load.row_count, load.duration_sec, run.load_date.isoformat(), load.status)
         for load in loads
     ]
-    log = run.warehouse.append("ops.ingestion_log", literal_table(spark, entries, INGESTION_LOG))
+    log = run.warehouse.append("ops.ingestion_log", literal_table(spark, entries, INGESTION_LOG).coalesce(1))
     return log.where(F.col("run_id") == run.run_id)
 
 

@@ -2,10 +2,11 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from larder.functions.money import DISCOUNT, PRICE, net_amount, rounded
+from larder.functions.money import DISCOUNT, PRICE, net_amount, rounded, rounded_float
 from larder.sources.tables import DailyLoad
 
 # Each silver table and the source table it is cleaned from.
@@ -42,8 +43,8 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 def clean_order_details(lines: DataFrame) -> DataFrame:
     """Round price and discount to exact decimals first, and only then derive ``line_total`` in cents."""
-    exact = lines.withColumns({"unit_price": rounded("unit_price", PRICE), "discount": rounded("discount", DISCOUNT)})
-    return exact.withColumn("line_total", rounded(net_amount(), PRICE))
+    exact = {"unit_price": _exact(lines, "unit_price", PRICE), "discount": _exact(lines, "discount", DISCOUNT)}
+    return lines.withColumns(exact).withColumn("line_total", rounded(net_amount(), PRICE))
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -51,12 +52,17 @@ def clean_products(products: DataFrame) -> DataFrame:
     return products.withColumns(
         {
             "product_name": F.trim("product_name"),
-            "unit_price": rounded("unit_price", PRICE),
+            "unit_price": _exact(products, "unit_price", PRICE),
             **{name: F.expr(f"coalesce({name}, 0)") for name in ("units_in_stock", "units_on_order", "reorder_level")},
         }
     )
 
 
+def _exact(rows: DataFrame, column: str, decimal_type: str) -> Column:
+    is_float = isinstance(rows.schema[column].dataType, FloatType)
+    return rounded_float(column, decimal_type) if is_float else rounded(column, decimal_type)
+
+
 class Silver:
     """The silver tables of one day's load. Nothing is read until a table is asked for."""
 

@@ -9,6 +9,9 @@ from larder.functions.text import sql_text
 from larder.operators.joins import lookup_join
 
 MAX_INLINED_ROWS = 500
+# The span fields that decide its handler, and its nodes.
+HANDLER_FIELDS = ("kind", "node", "method")
+NODE_FIELDS = (*HANDLER_FIELDS, "page", "tables")
 
 # The nodes that a kind of span always touches, and the names by which it asks the map for more.
 _FIXED_NODES = """

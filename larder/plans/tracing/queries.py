@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.clock import NOW, TODAY
 from larder.functions.money import total
 from larder.plans.tracing import archive, capture, traces, traffic
-from larder.plans.tracing.call_map import CallMap
+from larder.plans.tracing.call_map import HANDLER_FIELDS, NODE_FIELDS, CallMap
 from larder.sources import span_lines
 from larder.sources.tables import SourceTables
 from larder.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def trace_capture(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     spans = capture.capture_spans(source.events("request"), source.deliveries("click", "submit"))
     span_lines.append_span_files(spans, folder)
     return (
-        span_lines.read_span_files(spark, folder)
+        span_lines.read_span_files(spark, folder, ["trace_id", "kind", "dur_ms", "status"])
         .groupBy("file_date", "kind")
         .agg(
             F.count("*").alias("span_count"),
@@ -53,7 +53,7 @@ def trace_capture(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 
 def span_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trace lines as typed spans, without the damaged ones."""
-    return span_lines.parse_spans(SourceTables(spark, data_dir).read("span_log"))
+    return _spans(spark, data_dir, *span_lines.SPAN_FIELDS)
 
 
 def span_retention(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
@@ -71,36 +71,37 @@ def path_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The handler of each HTTP span, by its method and the longest route that its path starts with."""
-    routed = _call_map(spark, data_dir).with_handler(span_log_scan(spark, data_dir).where("kind = 'http'"))
+    routed = _call_map(spark, data_dir).with_handler(_spans(spark, data_dir, *HANDLER_FIELDS).where("kind = 'http'"))
     return routed.selectExpr("seq", "request_method AS method", "request_path AS path", "handler")
 
 
 def span_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per span and call-map node that it touches."""
-    mapped = _call_map(spark, data_dir).with_nodes(span_log_scan(spark, data_dir))
+    mapped = _call_map(spark, data_dir).with_nodes(_spans(spark, data_dir, *NODE_FIELDS, "trace_id"))
     # A plain explode would make Spark work out the nodes a second time, to filter out empty lists.
     return mapped.selectExpr("seq", "explode_outer(nodes) AS node", "trace_id").where("node IS NOT NULL")
 
 
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trace, the nodes that it touched, its number of steps and whether any failed."""
-    return traces.summarize_traces(_call_map(spark, data_dir).with_nodes(span_log_scan(spark, data_dir)))
+    spans = _spans(spark, data_dir, *traces.SUMMARY_FIELDS)
+    return traces.summarize_traces(_call_map(spark, data_dir).with_nodes(spans))
 
 
 def trace_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trace's steps in order, with a readable label, status and duration."""
-    return traces.number_steps(span_log_scan(spark, data_dir))
+    return traces.number_steps(_spans(spark, data_dir, *traces.STEP_FIELDS))
 
 
 def handler_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors and the approximate median and tail response times of each handler."""
-    routed = _call_map(spark, data_dir).with_handler(span_log_scan(spark, data_dir).where("kind = 'http'"))
-    return traffic.handler_latencies(routed)
+    requests = _spans(spark, data_dir, *HANDLER_FIELDS, "status", "dur_ms").where("kind = 'http'")
+    return traffic.handler_latencies(_call_map(spark, data_dir).with_handler(requests))
 
 
 def edge_minute_buckets(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Per minute, how many traces crossed each edge of the call map and how long that took."""
-    return traffic.edge_buckets(span_log_scan(spark, data_dir), _call_map(spark, data_dir), as_of)
+    return traffic.edge_buckets(_spans(spark, data_dir, *traffic.TRAFFIC_FIELDS), _call_map(spark, data_dir), as_of)
 
 
 def edge_rollup(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
@@ -114,9 +115,14 @@ def trace_restart_recovery(
     """Archive the trace lines, drop the expired days, and rebuild the stored edge buckets from those that remain."""
     stored = archive.LineArchive(SourceTables(spark, data_dir).read("span_log"))
     stored.expire(as_of.date())
-    buckets = traffic.edge_buckets(span_lines.parse_spans(stored.read()), _call_map(spark, data_dir), as_of)
+    spans = span_lines.parse_spans(stored.read(), traffic.TRAFFIC_FIELDS)
+    buckets = traffic.edge_buckets(spans, _call_map(spark, data_dir), as_of)
     return (warehouse or Warehouse(spark)).replace("traces.edge_buckets", buckets)
 
 
+def _spans(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return span_lines.parse_spans(SourceTables(spark, data_dir).read("span_log"), fields)
+
+
 def _call_map(spark: SparkSession, data_dir: str) -> CallMap:
     return CallMap(SourceTables(spark, data_dir).read("trace_map"))

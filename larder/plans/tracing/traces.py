@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.numbering import number_rows
+from larder.plans.tracing.call_map import NODE_FIELDS
 from larder.sources.scratch import materialize
 
+SUMMARY_FIELDS = (*NODE_FIELDS, "trace_id", "status")
+STEP_FIELDS = (*SUMMARY_FIELDS, "dur_ms")
 # Spans without a trace id are shown together under this one.
 UNTRACED = "_"
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from larder.functions.money import total
 from larder.functions.times import utc_minute
 from larder.operators.joins import lookup_join
-from larder.plans.tracing.call_map import CallMap
+from larder.plans.tracing.call_map import NODE_FIELDS, CallMap
 from larder.sources.span_lines import DURATION, DURATION_SUM
 
+TRAFFIC_FIELDS = (*NODE_FIELDS, "trace_id", "ts", "dur_ms")
 # The trailing windows of the traffic view. "1m" is a month.
 WINDOWS = {
     "10m": timedelta(minutes=10),
@@ -40,10 +41,15 @@ def edge_buckets(spans: DataFrame, call_map: CallMap, now: datetime) -> DataFram
 
 
 def as_touches(mapped_spans: DataFrame) -> DataFrame:
-    """Each span that has a trace id, with its ``nodes``, as a one-span trace with a list of ``touches``."""
-    touch = "struct(seq, ts, coalesce(dur_ms, 0) AS dur_ms, touched AS node)"
-    return mapped_spans.where("trace_id != ''").selectExpr(
-        "trace_id", "ts AS first_ts", "ts AS last_ts", f"transform(nodes, touched -> {touch}) AS touches"
+    """The smallest pieces of a trace: for each span with a trace id, one row per node with a list of one touch.
+
+    A span without ``nodes`` still shows that its trace was active, and gives a touch of a null node.
+    """
+    return (
+        mapped_spans.where("trace_id != ''")
+        .selectExpr("trace_id", "seq", "ts", "coalesce(dur_ms, 0) AS dur_ms", "nodes")
+        .selectExpr("*", "explode_outer(nodes) AS node")
+        .selectExpr("trace_id", "ts AS first_ts", "ts AS last_ts", "array(struct(seq, ts, dur_ms, node)) AS touches")
     )
 
 

@@ -1,10 +1,13 @@
 """Trace spans as JSON lines: the one declared schema, a strict reading of raw lines, and daily files."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.money import rounded
 from larder.functions.times import parse_utc, utc_date
+from larder.operators.partitioning import spread
 
 DURATION = "decimal(12,2)"
 DURATION_SUM = "decimal(22,2)"
@@ -28,25 +31,29 @@ SPAN_FIELDS = {
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed span fields and ``is_damaged`` to rows with a ``line``. Damaged lines get null fields.
+def classify_lines(lines: DataFrame, fields: Collection[str] = tuple(SPAN_FIELDS)) -> DataFrame:
+    """Add typed span ``fields`` and ``is_damaged`` to rows with a ``line``. Damaged lines get null fields.
 
     A line is a span only if it is exactly one JSON object. ``from_json`` stops at the end of the first value and
     would accept a line that another one ran into, so each line is wrapped in an object whose last field is reached
     only if nothing follows the span.
     """
-    fields = ", ".join(f"{name}: {json_type}" for name, json_type in SPAN_FIELDS.items())
+    schema = ", ".join(f"{name}: {json_type}" for name, json_type in SPAN_FIELDS.items() if name in fields)
     wrapped = F.concat(F.lit('{"span":'), "line", F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"span struct<{fields}>, complete boolean", _STRICT_JSON)
+    parsed = F.from_json(wrapped, f"span struct<{schema}>, complete boolean", _STRICT_JSON)
     # Filters are not pushed through a generator, so each line is parsed once rather than once per condition.
     spans = lines.select("*", F.inline_outer(F.array(parsed))).withColumn("span", F.expr("IF(complete, span, NULL)"))
     flat = spans.selectExpr(*lines.columns, "span IS NULL AS is_damaged", "span.*")
-    return flat.withColumns({"ts": parse_utc("ts"), "dur_ms": rounded("dur_ms", DURATION)})
+    typed = {"ts": parse_utc("ts"), "dur_ms": rounded("dur_ms", DURATION)}
+    return flat.withColumns({name: value for name, value in typed.items() if name in fields})
+
 
+def parse_spans(lines: DataFrame, fields: Collection[str] = tuple(SPAN_FIELDS)) -> DataFrame:
+    """The typed spans among a scan's rows with a ``line``, keeping their other columns. Damaged lines are skipped.
 
-def parse_spans(lines: DataFrame) -> DataFrame:
-    """The typed spans among rows with a ``line``, keeping the rows' other columns. Damaged lines are skipped."""
-    return classify_lines(lines).where("NOT is_damaged").drop("line", "is_damaged")
+    Spark cannot prune fields from a strict parse, so naming just the needed ``fields`` saves time.
+    """
+    return classify_lines(spread(lines), fields).where("NOT is_damaged").drop("line", "is_damaged")
 
 
 def append_span_files(spans: DataFrame, folder: str) -> None:
@@ -56,9 +63,9 @@ def append_span_files(spans: DataFrame, folder: str) -> None:
     writer.partitionBy("file_date").mode("append").json(folder)
 
 
-def read_span_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_span_files(spark: SparkSession, folder: str, fields: Collection[str] = tuple(SPAN_FIELDS)) -> DataFrame:
     """The typed spans in a folder of daily files, with each file's ``file_date``."""
     lines = spark.read.text(folder).withColumnRenamed("value", "line")
     if "file_date" not in lines.columns:
         lines = lines.withColumn("file_date", F.lit(None).cast("date"))
-    return parse_spans(lines)
+    return parse_spans(lines, fields)

@@ -22,20 +22,23 @@ class TraceSessions:
 
     def __init__(self, warehouse: Warehouse, lines: DataFrame, call_map: CallMap, gap: timedelta = TRACE_IDLE_TIME):
         self.warehouse = warehouse
-        instant = (F.expr("ts AS first_ts"), F.expr("ts AS last_ts"))
-        self._fragments = traces.as_summaries(_timed_spans(lines, call_map), *instant)
+        self.lines = lines
+        self.call_map = call_map
         payload = "step_count bigint, has_error boolean, nodes array<string>"
         self.log = SessionLog(warehouse, "streams.trace_sessions", gap, payload, self._combine)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start following the feed; see ``batches.start``."""
-        writer = self._fragments.writeStream.foreachBatch(self.log.absorb)
-        return batches.start(writer, self.warehouse, "trace_sessions", interval)
+        return batches.start(self.lines.writeStream.foreachBatch(self._absorb), self.warehouse, "trace_sessions", interval)
 
     def sessions(self) -> DataFrame:
         """Every session so far, with its times, steps, nodes and whether any step failed."""
         return self.log.sessions()
 
+    def _absorb(self, lines: DataFrame, batch_id: int) -> None:
+        spans = _timed_spans(lines, self.call_map, traces.SUMMARY_FIELDS)
+        self.log.absorb(traces.as_summaries(spans, F.expr("ts AS first_ts"), F.expr("ts AS last_ts")), batch_id)
+
     @staticmethod
     def _combine(fragments: DataFrame, keys: list[str]) -> DataFrame:
         extent = (F.expr("min(first_ts) AS first_ts"), F.expr("max(last_ts) AS last_ts"))
@@ -51,8 +54,8 @@ class EdgeBuckets:
 
     def __init__(self, warehouse: Warehouse, lines: DataFrame, call_map: CallMap, gap: timedelta = EDGE_MEMORY):
         self.warehouse = warehouse
-        self._edges = call_map.edges()
-        self._fragments = traffic.as_touches(_timed_spans(lines, call_map))
+        self.lines = lines
+        self.call_map = call_map
         payload = f"touches array<struct<seq: bigint, ts: timestamp, dur_ms: {DURATION}, node: string>>"
         self.log = SessionLog(warehouse, "streams.edge_sessions", gap, payload, traffic.combine_touches)
         bucket = f"edge string, minute_start timestamp, trace_count bigint, dur_sum {DURATION_SUM}"
@@ -60,18 +63,18 @@ class EdgeBuckets:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start following the feed; see ``batches.start``."""
-        writer = self._fragments.writeStream.foreachBatch(self._absorb)
-        return batches.start(writer, self.warehouse, "edge_buckets", interval)
+        return batches.start(self.lines.writeStream.foreachBatch(self._absorb), self.warehouse, "edge_buckets", interval)
 
     def buckets(self) -> DataFrame:
         """The traffic so far, per edge and minute."""
         return traffic.sum_buckets(self._differences.read()).where("trace_count > 0")
 
-    def _absorb(self, fragments: DataFrame, batch_id: int) -> None:
-        logged = self.log.absorb(fragments, batch_id)
-        signed = traffic.completions(logged, self._edges, weight=F.expr("IF(state = 'retracted', -1, 1)"))
+    def _absorb(self, lines: DataFrame, batch_id: int) -> None:
+        spans = _timed_spans(lines, self.call_map, traffic.TRAFFIC_FIELDS)
+        logged = self.log.absorb(traffic.as_touches(spans), batch_id)
+        signed = traffic.completions(logged, self.call_map.edges(), weight=F.expr("IF(state = 'retracted', -1, 1)"))
         self._differences.write(traffic.sum_buckets(signed).where("trace_count != 0 OR dur_sum != 0"), batch_id)
 
 
-def _timed_spans(lines: DataFrame, call_map: CallMap) -> DataFrame:
-    return call_map.with_nodes(parse_spans(lines).where("ts IS NOT NULL"))
+def _timed_spans(lines: DataFrame, call_map: CallMap, fields: tuple[str, ...]) -> DataFrame:
+    return call_map.with_nodes(parse_spans(lines, {*fields, "ts"}).where("ts IS NOT NULL"))
