@@ -1,16 +1,44 @@
 """Comparing Spark results with DuckDB's or with rows worked out by hand."""
 
+import io
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.equivalent_sql import statement
 from larder.sources.schemas import SCHEMAS
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text. After the result has been collected, this is the plan that adaptive execution chose."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def data_files(folder: Path | str) -> dict[str, int]:
+    """The Parquet files under a folder, with the times at which they were written."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def run_sql(data_dir: Path | str, name: str) -> pa.Table:
     """The result of one of the library's SQL statements on a folder of input tables."""
     with duckdb.connect() as database:
