@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.functions.times import microseconds, period_number
 
 # Merges the fragments that agree in the given columns into one, with the least first_ts and the greatest last_ts.
-type Combiner = Callable[[DataFrame, list[str]], DataFrame]
+Combiner = Callable[[DataFrame, list[str]], DataFrame]
 
 
 def merge_sessions(fragments: DataFrame, key: str, gap: timedelta, combine: Combiner) -> DataFrame:

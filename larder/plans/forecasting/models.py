@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.plans.forecasting.training import INTERACTIONS, TARGET
 from larder.session import run_concurrently
 
-type Features = Mapping[str, Sequence[str]]
+Features = Mapping[str, Sequence[str]]
 
 SEED = 7
 REGRESSORS: dict[str, Callable[[], Regressor]] = {

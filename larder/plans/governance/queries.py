@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.clock import TODAY
 from larder.plans.governance import annotations, catalog, lineage, runs
-from larder.plans.refresh import bronze
+from larder.plans.refresh import bronze, daily
 from larder.plans.refresh.run import Run
 from larder.sources.schemas import EXTRACT_COLUMNS, SHOP_TABLES
 from larder.sources.tables import SourceTables
@@ -80,6 +80,31 @@ def catalog_annotate(
     return report.where(~F.col("column_name").isin(*EXTRACT_COLUMNS, *bronze.AUDIT_COLUMNS))
 
 
+def warehouse_data_dictionary(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run the daily job, comment and tag the tables of all four layers, and return every column's description.
+
+    The annotations are also stored as ``ops.catalog_tables``, where they outlast the session and can be searched.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    daily.refresh(warehouse, SourceTables(spark, data_dir, load_date), load_date)
+    tables = daily.DATA_TABLES + daily.LOG_TABLES
+    annotations.annotate_from_glossary(warehouse, tables)
+    recorded = annotations.read_annotations(warehouse, tables).coalesce(1)
+    return catalog.comment_snapshot(warehouse.replace("ops.catalog_tables", recorded))
+
+
+def refresh_lineage_check(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run the daily job, and check that its entry in the run log records all 16 designed flows."""
+    warehouse = warehouse or Warehouse(spark)
+    run = daily.refresh(warehouse, SourceTables(spark, data_dir, load_date), load_date)
+    logged = warehouse.read("ops.job_runs").where(F.col("run_id") == run.run_id)
+    return lineage.check_flows(logged, warehouse.name, lineage.REFRESH_FLOWS)
+
+
 def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded flows between tables that start or end in our catalog."""
     return lineage.entries_touching(SourceTables(spark, data_dir).runs("lineage"), catalog.CATALOG)

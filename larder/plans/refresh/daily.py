@@ -5,6 +5,7 @@ started again.
 """
 
 from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from larder.plans.sales import marts
 from larder.plans.sales.silver import SILVER_SOURCES, Silver
 from larder.session import run_concurrently
 from larder.sources.schemas import SHOP_TABLES
+from larder.sources.scratch import materialize
 from larder.sources.tables import DailyLoad
 from larder.sources.warehouse import Warehouse
 
@@ -55,7 +57,7 @@ def refresh(warehouse: Warehouse, source: DailyLoad, load_date: date) -> Run:
         raw = bronze.BronzeLoad(warehouse, load_date)
         store_silver(run, raw)
         stages = [lambda: store_marts(run, raw.current("categories")), lambda: check_silver(run)]
-        run_concurrently(warehouse.spark, lambda stage: stage(), stages)
+        run_concurrently(warehouse.spark, call, stages)
     return run
 
 
@@ -78,11 +80,10 @@ def check_silver(run: Run) -> DataFrame:
 
 
 def store_marts(run: Run, categories: DataFrame) -> None:
-    """Replace the four marts from the stored silver tables. The category mart is rolled up from the product mart."""
+    """Replace the four marts from the stored silver tables, reading the order lines once for each pair of marts."""
     customers, orders, lines, products = (
         run.warehouse.read(f"silver.{table}") for table in ("customers", "orders", "order_details", "products")
     )
-    sold_orders = marts.order_sales(lines, orders)
 
     def store(table: str, rows: DataFrame) -> DataFrame:
         stored = run.warehouse.replace(table, rows)
@@ -94,9 +95,9 @@ def store_marts(run: Run, categories: DataFrame) -> None:
         by_product = store("gold.sales_by_product", marts.sales_by_product(monthly, products))
         store("gold.sales_by_category", marts.sales_by_category(by_product, products, categories))
 
-    steps = [
-        store_product_marts,
-        lambda: store("gold.sales_by_customer", marts.sales_by_customer(sold_orders, customers)),
-        lambda: store("gold.order_summary", marts.order_summary(sold_orders)),
-    ]
-    run_concurrently(run.warehouse.spark, lambda step: step(), steps)
+    def store_order_marts() -> None:
+        sold_orders = materialize(marts.order_sales(lines, orders).drop("order_id", "exact_sales"), "order-sales")
+        store("gold.sales_by_customer", marts.sales_by_customer(sold_orders, customers))
+        store("gold.order_summary", marts.order_summary(sold_orders))
+
+    run_concurrently(run.warehouse.spark, call, [store_product_marts, store_order_marts])

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from larder.operators.integrity import key_counts
 from larder.operators.joins import union_all
+from larder.plans.sales.silver import SILVER_SOURCES
 
 # Reduces a table to one row with a fail_count.
-type Check = Callable[[DataFrame], DataFrame]
+Check = Callable[[DataFrame], DataFrame]
 
 
 class Rule(NamedTuple):
@@ -42,6 +43,10 @@ SILVER_RULES = (
     Rule("dup_check_order_id", "silver.orders", unique("order_id")),
     Rule("positive_unit_price", "silver.order_details", non_negative("unit_price")),
 )
+# The same rules on the day's load as it was delivered, where a repeated order can still show.
+RAW_RULES = tuple(
+    rule._replace(table=SILVER_SOURCES[rule.table.removeprefix("silver.")]) for rule in SILVER_RULES
+)
 
 
 def evaluate(rules: Iterable[Rule], read: Callable[[str], DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.clock import TODAY
 from larder.operators.integrity import orphan_counts
-from larder.plans.refresh import audits, bronze, daily, merge, samples
+from larder.plans.refresh import audits, bronze, daily, merge, quality, samples
 from larder.plans.refresh.run import Run
 from larder.plans.sales import queries as sales
 from larder.plans.sales.silver import SILVER_SOURCES, Silver
@@ -124,6 +124,11 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str, load_date: date = TO
     return audits.audit_keys(spark, raw + cleaned)
 
 
+def raw_quality_checks(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+    """The silver layer's quality rules applied before cleaning, to show what the source itself delivered."""
+    return quality.evaluate(quality.RAW_RULES, SourceTables(spark, data_dir, load_date).load)
+
+
 def foreign_key_audit(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """For each foreign key of the shop's schema, how many current rows point to no parent."""
     source = SourceTables(spark, data_dir, load_date)

@@ -23,7 +23,7 @@ def mart_overview(by_product: DataFrame) -> DataFrame:
         "min(month) AS min_date",
         "max(month) AS max_date",
         "count(DISTINCT product_name) AS product_count",
-        "bigint(size(collect_set(month))) AS month_count",
+        "count(DISTINCT month) AS month_count",
         "count(*) AS total_rows",
         "count_if(total_sales IS NULL) AS null_sales",
         "count_if(total_sales = 0) AS zero_sales",

@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from larder.clock import NOW, TODAY
-from larder.plans.governance import annotations, runs
+from larder.plans.governance import annotations, catalog, runs
 from larder.plans.governance import queries as governance
 from larder.sources.literals import literal_table
 from larder.sources.schemas import EXTRACT_COLUMNS, SHOP_TABLES
@@ -36,6 +36,24 @@ def test_every_source_column_is_described_and_personal_ones_are_tagged(spark, od
     ]
 
 
+def test_the_whole_warehouse_is_described_and_can_be_searched(spark, empty_dir, warehouse):
+    dictionary = governance.warehouse_data_dictionary(spark, empty_dir, warehouse=warehouse)
+    assert dictionary.select("schema_name", "table_name").distinct().count() == 18
+    assert rows_of(dictionary.where("column_comment = ''").select("column_name").distinct()) == [("_load_date",)]
+    searches = {
+        "sales": catalog.tables_tagged(domain="sales"),
+        "personal tables": catalog.tables_tagged(pii="true"),
+        "personal columns": catalog.columns_tagged(pii="true"),
+        "marts": catalog.tables_tagged(layer="gold", data_type="aggregate"),
+    }
+    hits = catalog.search(warehouse.read("ops.catalog_tables"), searches).groupBy("search_name").count()
+    assert dict(rows_of(hits)) == {"sales": 8, "personal tables": 3, "personal columns": 12, "marts": 4}
+
+
+def test_the_daily_job_records_its_designed_lineage(spark, empty_dir):
+    assert rows_of(governance.refresh_lineage_check(spark, empty_dir).select("status")) == [("PASS",)] * 16
+
+
 def test_annotations_keep_odd_text_touch_no_data_and_outlive_a_refresh(spark, warehouse):
     odd = "it's \"売上\" \\ ${x}\n"
     warehouse.replace("gold.t", spark.range(3))
