@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--load-date", type=date.fromisoformat, help="the day to process, such as 2025-06-30")
-    run.add_argument("--as-of", type=_utc_time, help="the time that trailing windows end at; UTC unless it says otherwise")
+    run.add_argument("--as-of", type=_utc_time, help="the time to treat as now, in UTC unless it has an offset")
     run.add_argument("--warehouse", help="where jobs store their tables; a new scratch folder if left out")
     run.add_argument("--warehouse-name", help="prefix of the warehouse's namespaces in SQL")
     run.add_argument("--export-dir", help="where CSV exports go")

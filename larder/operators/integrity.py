@@ -49,8 +49,8 @@ def _key_ends(table: str, rows: DataFrame, foreign_keys: Sequence[ForeignKey]) -
     ends = []
     for number, key in enumerate(foreign_keys):
         if key.child_table == table:
-            ends.append((number, f"`{key.child_column}`", True))
+            ends.append(f"struct({number} AS number, string(`{key.child_column}`) AS value, true AS is_child)")
         if key.parent_table == table:
-            ends.append((number, f"IF({key.parent_filter}, `{key.parent_column}`, NULL)", False))
-    structs = [f"struct({number} AS number, string({value}) AS value, {child} AS is_child)" for number, value, child in ends]
-    return rows.selectExpr(f"inline(array({', '.join(structs)}))") if structs else None
+            value = f"IF({key.parent_filter}, string(`{key.parent_column}`), NULL)"
+            ends.append(f"struct({number} AS number, {value} AS value, false AS is_child)")
+    return rows.selectExpr(f"inline(array({', '.join(ends)}))") if ends else None

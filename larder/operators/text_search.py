@@ -27,13 +27,14 @@ def search_join(searches: DataFrame, items: DataFrame, text: str, name: str) ->
     """
     patterns = searches.select(text).distinct().withColumn("_pattern", _like_pattern(text))
     wanted = patterns.withColumn("_gram", F.explode(_required_grams("_pattern")))
-    postings = items.withColumn("_folded", fold_case(name)).withColumn("_gram", F.explode(_all_grams("_folded")))
+    postings = _with_grams(items.withColumn("_folded", fold_case(name)))
 
     frequencies = postings.groupBy("_gram").count()
     rarest = F.min_by("_gram", F.struct(F.coalesce("count", F.lit(0)), "_gram"))
     anchors = lookup_join(wanted, frequencies, "_gram", "left").groupBy(text, "_pattern").agg(rarest.alias("_gram"))
     candidates = lookup_join(postings, materialize(anchors, "search-anchors"), "_gram")
-    return candidates.where(F.like("_folded", "_pattern")).select(text, *items.columns)
+    once_per_name = candidates.where("_gram = '' OR instr(_folded, _gram) = _start")
+    return once_per_name.where(F.like("_folded", "_pattern")).select(text, *items.columns)
 
 
 def _like_pattern(text: Column | str) -> Column:
@@ -50,7 +51,11 @@ def _required_grams(pattern: str) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.split(pattern, r"[\\%_]"), grams)))
 
 
-def _all_grams(text: str) -> Column:
-    """Every substring of up to ``GRAM_LENGTH`` characters; the position past the end gives the empty one."""
-    at_start = ", ".join(f"substring(`{text}`, start, {length})" for length in range(1, GRAM_LENGTH + 1))
-    return F.expr(f"array_distinct(flatten(transform(sequence(1, length(`{text}`) + 1), start -> array({at_start}))))")
+def _with_grams(items: DataFrame) -> DataFrame:
+    """One row per substring of ``_folded`` of up to ``GRAM_LENGTH`` characters. Past the end lies the empty one."""
+    rest = "length(_folded) + 1 - _start"
+    return (
+        items.selectExpr("*", "explode_outer(sequence(1, length(_folded) + 1)) AS _start")
+        .selectExpr("*", f"explode_outer(sequence(least(1, {rest}), least({GRAM_LENGTH}, {rest}))) AS _length")
+        .selectExpr("*", "substring(_folded, _start, _length) AS _gram")
+    )

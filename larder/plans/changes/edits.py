@@ -15,7 +15,8 @@ def check_product_forms(requests: DataFrame, categories: DataFrame, suppliers: D
     checked = flag_known(requests, categories, "category_id", "known_category")
     checked = flag_known(checked, suppliers, "supplier_id", "known_supplier")
     lacks_field = " OR ".join(f"{field} IS NULL" for field in REQUIRED_PRODUCT_FIELDS)
-    defect = f"CASE WHEN {lacks_field} THEN 'invalid' WHEN NOT (known_category AND known_supplier) THEN 'unknown_key' END"
+    defect = f"""CASE WHEN {lacks_field} THEN 'invalid'
+                      WHEN NOT (known_category AND known_supplier) THEN 'unknown_key' END"""
     return checked.withColumns(
         {
             "unit_price": F.expr("float(unit_price)"),

@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.functions.money import REPORT_TOTAL, is_finite
 from larder.operators.joins import flag_known, lookup_join
@@ -25,7 +24,7 @@ REQUIRED_FIELDS = (
 IS_PLACED = "outcome = 'placed'"
 
 
-def judge_orders(requests: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+def check_orders(requests: DataFrame, customers: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Add each request's ``outcome``: forbidden, invalid, unknown_key, repeated_product or placed."""
     wanted = requests.selectExpr("seq", "explode(order_items.product_id) AS product_id")
     with_unknown_product = lookup_join(wanted, products.select("product_id"), "product_id", "left_anti")
@@ -46,9 +45,9 @@ def judge_orders(requests: DataFrame, customers: DataFrame, products: DataFrame,
     return checked.selectExpr(*requests.columns, f"{outcome} AS outcome")
 
 
-def number_orders(judged: DataFrame, orders: DataFrame) -> DataFrame:
+def number_orders(checked: DataFrame, orders: DataFrame) -> DataFrame:
     """The placed requests, each with its new ``order_id``."""
-    return assign_ids(judged.where(IS_PLACED), orders, "order_id", FIRST_ID_AFTER)
+    return assign_ids(checked.where(IS_PLACED), orders, "order_id", FIRST_ID_AFTER)
 
 
 def new_headers(placed: DataFrame, order_date: date) -> DataFrame:
@@ -73,12 +72,12 @@ def new_lines(placed: DataFrame) -> DataFrame:
     return items.selectExpr("order_id", "product_id", price, "quantity", "float(0) AS discount")
 
 
-def ordered_items(judged: DataFrame) -> DataFrame:
+def ordered_items(checked: DataFrame) -> DataFrame:
     """``seq``, ``product_id`` and ``quantity`` of every item of the placed requests."""
-    return judged.where(IS_PLACED).selectExpr("seq", "inline(order_items)").drop("unit_price")
+    return checked.where(IS_PLACED).selectExpr("seq", "inline(order_items)").drop("unit_price")
 
 
-def receipts(judged: DataFrame, placed: DataFrame) -> DataFrame:
+def receipts(checked: DataFrame, placed: DataFrame) -> DataFrame:
     """One row per request with its outcome and, if it was placed, its id, number of lines and total."""
     cents = f"try_cast(item.unit_price AS {REPORT_TOTAL})"
     add_item = f"(total, item) -> try_cast(try_add(total, try_multiply({cents}, item.quantity)) AS {REPORT_TOTAL})"
@@ -89,4 +88,4 @@ def receipts(judged: DataFrame, placed: DataFrame) -> DataFrame:
         "bigint(size(order_items)) AS line_count",
         f"aggregate(order_items, CAST(0 AS {REPORT_TOTAL}), {add_item}) AS total",
     )
-    return confirmed.unionByName(judged.where(f"NOT {IS_PLACED}").select("seq", "outcome"), allowMissingColumns=True)
+    return confirmed.unionByName(checked.where(f"NOT {IS_PLACED}").select("seq", "outcome"), allowMissingColumns=True)

@@ -16,8 +16,8 @@ def place_orders(
 ) -> DataFrame:
     """Place the valid order requests, storing new headers, lines and stock, and return a receipt for each request."""
     source = SourceTables(spark, data_dir, load_date)
-    judged = materialize(_judged_orders(source), "order-requests")
-    placed = materialize(orders.number_orders(judged, source.load("order_headers")), "placed-orders")
+    checked = materialize(_checked_orders(source), "order-requests")
+    placed = materialize(orders.number_orders(checked, source.load("order_headers")), "placed-orders")
     sold = stock.order_moves(orders.ordered_items(placed))
     (warehouse or Warehouse(spark)).replace_all(
         {
@@ -26,7 +26,7 @@ def place_orders(
             "order_intake.products": stock.with_changed_stock(source.current("products"), sold),
         }
     )
-    return orders.receipts(judged, placed)
+    return orders.receipts(checked, placed)
 
 
 def adjust_stock(
@@ -46,7 +46,7 @@ def inventory_replay(spark: SparkSession, data_dir: str, load_date: date = TODAY
     """Each product's closing stock when orders and corrections are applied together, in order of arrival."""
     source = SourceTables(spark, data_dir, load_date)
     products = source.current("products")
-    sold = stock.order_moves(orders.ordered_items(_judged_orders(source)))
+    sold = stock.order_moves(orders.ordered_items(_checked_orders(source)))
     moves = stock.correction_moves(source.events("adjust_stock")).unionByName(sold)
     return stock.stock_statement(products, stock.apply_moves(moves, products))
 
@@ -82,9 +82,9 @@ def update_employees(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return stored.select("employee_id", *requests.schema["employee"].dataType.names, "hire_date", "applied_seq")
 
 
-def _judged_orders(source: SourceTables) -> DataFrame:
+def _checked_orders(source: SourceTables) -> DataFrame:
     known = (source.current(table) for table in ("customers", "products", "suppliers"))
-    return orders.judge_orders(source.events("place_order"), *known)
+    return orders.check_orders(source.events("place_order"), *known)
 
 
 def _product_forms(source: SourceTables, requests: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ WITH requests AS (
     WHERE event_type = 'insert_product'
 )
 SELECT seq, outcome,
-       (SELECT coalesce(max(product_id), 0) FROM {{ current_products }}) + row_number() OVER (ORDER BY seq) AS product_id,
+       (SELECT coalesce(max(product_id), 0) FROM {{ current_products }}) + row_number() OVER (ORDER BY seq)
+           AS product_id,
        product_name, supplier_id, category_id, quantity_per_unit, unit_price::FLOAT AS unit_price,
        0 AS units_in_stock, 0 AS units_on_order, 0 AS reorder_level, coalesce(discontinued, 0) AS discontinued
 FROM requests

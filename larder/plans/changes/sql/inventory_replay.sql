@@ -1,4 +1,4 @@
-WITH items AS (SELECT seq, unnest(order_items) AS item FROM {{ judged_order_requests }} WHERE outcome = 'placed'),
+WITH items AS (SELECT seq, unnest(order_items) AS item FROM {{ checked_order_requests }} WHERE outcome = 'placed'),
 moves AS (
     SELECT seq, product_id, quantity::BIGINT AS amount, 1::BIGINT AS corrections
     FROM {{ distinct_events }}

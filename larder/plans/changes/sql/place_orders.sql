@@ -1,4 +1,4 @@
-WITH requests AS {{ judged_order_requests }}
+WITH requests AS {{ checked_order_requests }}
 SELECT seq, outcome,
        (SELECT coalesce(max(order_id), 10000) FROM {{ current_order_headers }}) + row_number() OVER (ORDER BY seq)
            AS order_id,

@@ -34,7 +34,7 @@ class Candidate:
 
 
 def regression_metrics(scored: DataFrame, *groups: str) -> DataFrame:
-    """``row_count``, ``rmse``, ``mae`` and ``r2`` of a ``prediction`` column, in one pass. Constant sales have no r2."""
+    """``row_count``, ``rmse``, ``mae`` and ``r2`` of a ``prediction`` column. Constant sales have no r2."""
     error = f"(double({TARGET}) - prediction)"
     return scored.groupBy(*groups).agg(
         F.expr("count(*) AS row_count"),
@@ -95,4 +95,5 @@ def permutation_importance(candidate: Candidate, rows: DataFrame, features: Feat
         }
     )
     errors = regression_metrics(score(candidate.model, shuffled), "feature")
-    return errors.selectExpr("feature", "rmse AS shuffled_rmse", f"rmse - {candidate.metrics['rmse']!r}D AS rmse_increase")
+    increase = F.col("rmse") - candidate.metrics["rmse"]
+    return errors.select("feature", F.col("rmse").alias("shuffled_rmse"), increase.alias("rmse_increase"))

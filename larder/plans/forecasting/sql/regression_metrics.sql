@@ -2,7 +2,7 @@ WITH examples AS {{ split_training_rows }},
 errors AS (
     SELECT total_sales::DOUBLE AS actual,
            actual - coalesce(
-               (SELECT avg(total_sales) FROM examples AS past WHERE is_training AND past.product_id = held_out.product_id),
+               (SELECT avg(total_sales) FROM examples WHERE is_training AND product_id = held_out.product_id),
                (SELECT avg(total_sales) FROM examples WHERE is_training)
            ) AS miss
     FROM examples AS held_out

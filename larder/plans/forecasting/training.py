@@ -60,7 +60,8 @@ class TimeSplit:
 def split_by_time(table: DataFrame, validation_months: int = VALIDATION_MONTHS) -> TimeSplit:
     """Hold out the latest months that have sales. Rows without a date or without sales figures are left out."""
     usable = table.where(f"order_date IS NOT NULL AND {TARGET} IS NOT NULL")
-    months = sorted(usable.groupBy("order_date").agg(F.count("*").alias("rows"), F.sum(TARGET).alias("sales")).collect())
+    per_month = usable.groupBy("order_date").agg(F.count("*").alias("rows"), F.sum(TARGET).alias("sales"))
+    months = sorted(per_month.collect())
     training, validation = months[:-validation_months], months[-validation_months:]
     by_calendar_month = defaultdict(list)
     for month in training:

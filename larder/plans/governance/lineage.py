@@ -53,4 +53,5 @@ def exposed_tables(runs: DataFrame, tables: DataFrame) -> DataFrame:
     """Tables without the tag ``pii=true`` that a tagged table feeds, with the nearest such source."""
     tagged = tables.where(has_tags(F.col("tags"), {"pii": "true"}))
     origins = tagged.selectExpr("concat_ws('.', catalog_name, schema_name, table_name) AS node")
-    return nearest_origins(flows(runs), origins).selectExpr("node AS table_full_name", "hops", "origin AS nearest_source")
+    reached = nearest_origins(flows(runs), origins)
+    return reached.selectExpr("node AS table_full_name", "hops", "origin AS nearest_source")

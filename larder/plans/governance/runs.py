@@ -27,7 +27,8 @@ def success_rate(
     runs: DataFrame, today: date, days: int = REPORT_DAYS, min_percent: int = MIN_SUCCESS_PERCENT
 ) -> DataFrame:
     """The percentage of recent runs that succeeded, and PASS or WARN. Having no runs at all is a warning."""
-    counts = _since(runs, today, days).selectExpr("count(*) AS total_runs", "count_if(status = 'SUCCESS') AS success_runs")
+    recent = _since(runs, today, days)
+    counts = recent.selectExpr("count(*) AS total_runs", "count_if(status = 'SUCCESS') AS success_runs")
     rate = F.expr("CAST(try_divide(CAST(100 * success_runs AS decimal(20,0)), total_runs) AS decimal(4,1))")
     verdict = F.expr(f"IF(success_rate >= {min_percent}, 'PASS', 'WARN')")
     return counts.withColumn("success_rate", rate).withColumn("verdict", verdict)

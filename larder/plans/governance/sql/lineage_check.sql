@@ -13,4 +13,5 @@ SELECT 'trade.' || source AS source_table, 'trade.' || target AS target_table,
        count(seen.source_table) OVER () AS found_count,
        count(*) OVER () - found_count AS missed_count
 FROM designed
-LEFT JOIN {{ direct_flows }} AS seen ON seen.source_table = 'trade.' || source AND seen.target_table = 'trade.' || target
+LEFT JOIN {{ direct_flows }} AS seen
+  ON seen.source_table = 'trade.' || source AND seen.target_table = 'trade.' || target

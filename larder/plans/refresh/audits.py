@@ -56,7 +56,8 @@ def audit_keys(spark: SparkSession, tables: Iterable[KeyedTable]) -> DataFrame:
             logger.warning("Could not audit %s.%s: %.500s", table.layer, table.name, error)
             return table.layer, table.name, None, None, None, "ERROR"
 
-    schema = "layer string, table_name string, total_rows bigint, unique_keys bigint, duplicate_rows bigint, verdict string"
+    schema = """
+        layer string, table_name string, total_rows bigint, unique_keys bigint, duplicate_rows bigint, verdict string"""
     return literal_table(spark, run_concurrently(spark, audit, tables), schema)
 
 

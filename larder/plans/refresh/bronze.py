@@ -21,7 +21,8 @@ logger = logging.getLogger(__name__)
 SOURCE_TABLES = (*SHOP_TABLES, "territories")
 SOURCE_SYSTEM = "shop_database"
 AUDIT_COLUMNS = ("_run_id", "_ingest_ts", "_source_system", "_load_date")
-INGESTION_LOG = "table_name string, run_id string, row_count bigint, duration_sec double, load_date string, status string"
+INGESTION_LOG = """
+    table_name string, run_id string, row_count bigint, duration_sec double, load_date string, status string"""
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,5 @@
-SELECT 'categories' AS table_name, count(*) AS total_rows, count(*) AS loaded_rows, count(DISTINCT category_id) AS unique_keys
+SELECT 'categories' AS table_name, count(*) AS total_rows, count(*) AS loaded_rows,
+       count(DISTINCT category_id) AS unique_keys
 FROM categories
 UNION ALL SELECT 'suppliers', count(*), count(*), count(DISTINCT supplier_id) FROM suppliers
 UNION ALL SELECT 'employees', count(*), count(*), count(DISTINCT employee_id) FROM employees

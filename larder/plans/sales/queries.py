@@ -119,7 +119,7 @@ def sales_mart_overview(spark: SparkSession, data_dir: str, load_date: date = TO
 
 
 def product_coverage(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
-    """How much history each product name has, to judge what can be forecast."""
+    """How much history each product name has, to see what can be forecast."""
     return analysis.product_coverage(sales_by_product(spark, data_dir, load_date))
 
 

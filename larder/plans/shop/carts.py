@@ -53,9 +53,10 @@ def cart_items(events: DataFrame) -> DataFrame:
     lasting_adds = lookup_join(adds, edits, _ITEM, "left").where("(seq < greatest(cleared_at, removed_at)) IS NOT TRUE")
     # A set counts only if the product was in the cart by then; it then overrides all adds before it.
     quantity = "IF(set_at > min(seq), set_to + sum(IF(seq > set_at, quantity, 0)), sum(quantity))"
+    price = rounded(F.min_by("unit_price", "seq"), REPORT_TOTAL)
     return (
         lasting_adds.groupBy(*_ITEM, "set_at", "set_to")
-        .agg(F.expr(f"{quantity} AS quantity"), rounded(F.min_by("unit_price", "seq"), REPORT_TOTAL).alias("unit_price"))
+        .agg(F.expr(f"{quantity} AS quantity"), price.alias("unit_price"))
         .drop("set_at", "set_to")
     )
 

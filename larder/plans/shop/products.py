@@ -19,7 +19,8 @@ def with_category_name(products: DataFrame, categories: DataFrame, how: str = "l
 
 def with_supplier_name(products: DataFrame, suppliers: DataFrame, how: str = "left") -> DataFrame:
     """Add ``supplier_name``."""
-    return lookup_join(products, suppliers.selectExpr("supplier_id", "company_name AS supplier_name"), "supplier_id", how)
+    names = suppliers.selectExpr("supplier_id", "company_name AS supplier_name")
+    return lookup_join(products, names, "supplier_id", how)
 
 
 def catalog(
@@ -57,8 +58,8 @@ def stock_status(products: DataFrame) -> DataFrame:
                       WHEN coalesce(units_in_stock, 0) <= coalesce(reorder_level, 0) THEN 'reorder'
                       ELSE 'normal' END"""
     alert_level = "IF(status = 'reorder', IF(units_in_stock = 0, 'danger', 'warning'), NULL)"
-    labelled = products.selectExpr("product_id", "product_name", "units_in_stock", "reorder_level", f"{status} AS status")
-    return labelled.withColumn("alert_level", F.expr(alert_level))
+    listed = products.select("product_id", "product_name", "units_in_stock", "reorder_level")
+    return listed.withColumn("status", F.expr(status)).withColumn("alert_level", F.expr(alert_level))
 
 
 def out_of_stock(cleaned_products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:

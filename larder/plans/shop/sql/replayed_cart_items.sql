@@ -20,5 +20,6 @@ SELECT item.client_id, item.product_id,
            {'action': '', 'quantity': NULL::BIGINT, 'price': NULL::DECIMAL(20, 2)}
        ) AS held
 FROM (SELECT DISTINCT client_id, product_id FROM actions) AS item
-JOIN actions ON actions.client_id = item.client_id AND (actions.product_id = item.product_id OR event_type = 'cart_clear')
+JOIN actions
+  ON actions.client_id = item.client_id AND (actions.product_id = item.product_id OR event_type = 'cart_clear')
 GROUP BY item.client_id, item.product_id

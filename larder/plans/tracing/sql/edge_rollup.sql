@@ -10,7 +10,8 @@ totals AS (
 SELECT window_name, edge, traces AS trace_count,
        (((2 * hundredths + sign(hundredths) * traces) // (2 * traces))::BIGINT * 0.01)::DECIMAL(12, 2) AS avg_ms,
        coalesce(
-           (ln(traces + 1) - ln(min(traces) OVER w + 1)) / nullif(ln(max(traces) OVER w + 1) - ln(min(traces) OVER w + 1), 0),
+           (ln(traces + 1) - ln(min(traces) OVER w + 1))
+               / nullif(ln(max(traces) OVER w + 1) - ln(min(traces) OVER w + 1), 0),
            0
        ) AS heat
 FROM totals

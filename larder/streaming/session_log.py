@@ -17,9 +17,10 @@ from larder.functions.times import microseconds
 from larder.operators.joins import lookup_join
 from larder.operators.sessions import Combiner, merge_sessions
 from larder.sources.warehouse import Warehouse
-from larder.streaming.batches import BatchTable
+from larder.streaming.batches import BatchTable, Timeline
 
-_SESSION = "trace_id string, first_ts timestamp, last_ts timestamp"
+_START = "unix_micros(first_ts)"
+_END = "unix_micros(last_ts)"
 
 
 class SessionLog:
@@ -28,18 +29,14 @@ class SessionLog:
     def __init__(self, warehouse: Warehouse, name: str, gap: timedelta, payload: str, combine: Combiner):
         self.gap = gap
         self.combine = combine
-        columns = f"{_SESSION}, {payload}"
-        self._log = BatchTable(warehouse.spark, warehouse.path(name), f"{columns}, version bigint, state string")
-        self._staging = BatchTable(warehouse.spark, warehouse.path(f"{name}_staging"), columns)
+        session = f"trace_id string, first_ts timestamp, last_ts timestamp, {payload}"
+        self._log = Timeline(warehouse, name, f"{session}, version bigint, state string", position=_END)
+        self._staging = BatchTable(warehouse, f"{name}_staging", session)
 
     def absorb(self, fragments: DataFrame, batch_id: int) -> DataFrame:
         """Merge a micro-batch's fragments into the sessions, and return what that added to the log."""
-        extent = Observation()
-        bounds = (F.expr("min(unix_micros(first_ts)) AS oldest"), F.expr("max(unix_micros(last_ts)) AS newest"))
-        arrived = self._staging.write(self._merge(fragments).observe(extent, *bounds), 0)
-        oldest, newest = extent.get["oldest"], extent.get["newest"]
-
-        is_open = "true" if newest is None else f"unix_micros(last_ts) >= {newest - microseconds(self.gap)}"
+        arrived, oldest, newest = self._stage(fragments)
+        is_open = "true" if newest is None else f"{_END} >= {newest - microseconds(self.gap)}"
         as_entry = ("*", f"{batch_id}L AS version", f"IF({is_open}, 'open', 'closed') AS state")
         if batch_id == 0:
             return self._log.write(arrived.selectExpr(*as_entry), batch_id)
@@ -53,7 +50,7 @@ class SessionLog:
 
     def sessions(self) -> DataFrame:
         """Every session as it stands, open or closed."""
-        return _standing(self._log.read()).drop("version", "state")
+        return _standing(self._log.read()).drop("version", "state", "batch_id")
 
     def open_sessions(self, batch_id: int) -> DataFrame:
         """The live state that a batch left for the next."""
@@ -62,21 +59,25 @@ class SessionLog:
     def _merge(self, fragments: DataFrame) -> DataFrame:
         return merge_sessions(fragments, "trace_id", self.gap, self.combine)
 
+    def _stage(self, fragments: DataFrame) -> tuple[DataFrame, int | None, int | None]:
+        """A batch's own sessions, stored in one reused slot so that its lines are parsed once, and their extent."""
+        extent = Observation()
+        bounds = (F.expr(f"min({_START}) AS oldest"), F.expr(f"max({_END}) AS newest"))
+        staged = self._staging.write(self._merge(fragments).observe(extent, *bounds), batch_id=0)
+        return staged, extent.get["oldest"], extent.get["newest"]
+
     def _reopened(self, arrived: DataFrame, oldest: int, batch_id: int) -> DataFrame:
-        """Closed sessions within reach of their trace's new spans. The time filter lets the scan skip old files."""
+        """The closed sessions that lie within reach of their trace's new spans."""
         gap = microseconds(self.gap)
-        recent = self._log.read(before=batch_id).where(f"last_ts >= timestamp_micros({oldest - gap})")
         reach = arrived.groupBy("trace_id").agg(
-            F.expr(f"min(unix_micros(first_ts)) - {gap} AS reach_start"),
-            F.expr(f"max(unix_micros(last_ts)) + {gap} AS reach_end"),
-        )
-        near = lookup_join(recent, reach, "trace_id").where(
-            "unix_micros(last_ts) >= reach_start AND unix_micros(first_ts) <= reach_end"
+            F.expr(f"min({_START}) - {gap} AS reach_start"), F.expr(f"max({_END}) + {gap} AS reach_end")
         )
-        return _standing(near.drop("reach_start", "reach_end")).where("state = 'closed'")
+        recent = lookup_join(self._log.since(oldest - gap, before=batch_id), reach, "trace_id")
+        near = recent.where(f"{_END} >= reach_start AND {_START} <= reach_end").drop("reach_start", "reach_end")
+        return _standing(near).where("state = 'closed'")
 
 
 def _standing(entries: DataFrame) -> DataFrame:
     identity = ["trace_id", "first_ts", "version"]
     retracted = entries.where("state = 'retracted'").select(identity)
-    return entries.where("state != 'retracted'").join(retracted, identity, "left_anti").drop("batch_id")
+    return entries.where("state != 'retracted'").join(retracted, identity, "left_anti")

@@ -4,7 +4,9 @@ numbered AS (
     SELECT *, count(*) FILTER (idle > INTERVAL 120 SECOND) OVER (PARTITION BY trace_id ORDER BY ts) AS session FROM gaps
 ),
 firsts AS (
-    SELECT trace_id, session, node, min(seq) AS seq FROM numbered JOIN {{ span_nodes }} USING (seq, trace_id) GROUP BY ALL
+    SELECT trace_id, session, node, min(seq) AS seq
+    FROM numbered JOIN {{ span_nodes }} USING (seq, trace_id)
+    GROUP BY ALL
 )
 SELECT edge,
        date_trunc('minute', ts) AS minute_start,

@@ -1,5 +1,7 @@
 WITH timed AS (
-    SELECT seq, coalesce(nullif(trace_id, ''), '_') AS trace_id, ts, status FROM {{ span_log_scan }} WHERE ts IS NOT NULL
+    SELECT seq, coalesce(nullif(trace_id, ''), '_') AS trace_id, ts, status
+    FROM {{ span_log_scan }}
+    WHERE ts IS NOT NULL
 ),
 gaps AS (SELECT *, ts - lag(ts) OVER (PARTITION BY trace_id ORDER BY ts) AS idle FROM timed),
 numbered AS (

@@ -10,6 +10,9 @@ from larder.plans.changes import stock
 from larder.sources.warehouse import Warehouse
 from larder.streaming import batches
 
+# Part of the stored layout: a stream that has run must keep this number.
+BATCHES_PER_SNAPSHOT = 50
+
 _JOURNAL = "seq bigint, product_id bigint, quantity int"
 _LEVELS = "product_id bigint, units_in_stock bigint, applied_count bigint, rejected_count bigint, last_seq bigint"
 
@@ -18,8 +21,9 @@ class StockLevels:
     """Applies each correction once and in ``seq`` order, in whatever order and however often it is delivered.
 
     A journal of the corrections seen so far filters out copies. A product normally goes on from its stored level;
-    only if a new correction is older than its last one is it worked out again from the journal. Each batch stores
-    the levels that it changed, and the latest version of a product is its current one.
+    only if a new correction is older than its last one is it worked out again from the journal. Levels are upserted
+    by storing the changed ones as a newer version. Every so often a batch stores all of them, so that later batches
+    need look no further back.
     """
 
     def __init__(self, warehouse: Warehouse, events: DataFrame, products: DataFrame):
@@ -28,48 +32,65 @@ class StockLevels:
         self._untouched = products.selectExpr(
             "product_id", "bigint(units_in_stock) AS units_in_stock", "0L AS applied_count", "0L AS rejected_count"
         )
-        self._journal = batches.BatchTable(warehouse.spark, warehouse.path("streams.stock_journal"), _JOURNAL)
-        self._levels = batches.BatchTable(warehouse.spark, warehouse.path("streams.stock_levels"), _LEVELS)
+        self._journal = batches.Timeline(warehouse, "streams.stock_journal", _JOURNAL, position="seq")
+        self._levels = batches.BatchTable(warehouse, "streams.stock_levels", _LEVELS)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start following the feed; see ``batches.start``."""
         writer = self._corrections.writeStream.foreachBatch(self._absorb)
         return batches.start(writer, self.warehouse, "stock_levels", interval)
 
-    def levels(self, before: int | None = None) -> DataFrame:
-        """The level of every known product that has had a correction, now or before a given batch."""
-        return latest_per_key(self._levels.read(before), ["product_id"], "batch_id").drop("batch_id")
+    def levels(self) -> DataFrame:
+        """The level of every known product that has had a correction."""
+        return _newest(self._levels.read())
 
     def _absorb(self, delivered: DataFrame, batch_id: int) -> None:
+        new = self._journal.write(self._unseen(delivered, batch_id), batch_id)
         if batch_id == 0:
-            corrections, starts = self._journal.write(delivered.distinct(), batch_id), self._untouched
-        else:
-            corrections, starts = self._resume(self._journal.write(self._unseen(delivered, batch_id), batch_id), batch_id)
-        changes = stock.stock_changes(stock.apply_moves(stock.correction_moves(corrections), starts))
-        levels = starts.alias("start").join(changes.alias("change"), "product_id").selectExpr(
-            "product_id",
-            "units_in_stock + net_change AS units_in_stock",
-            "start.applied_count + change.applied_count AS applied_count",
-            "start.rejected_count + change.rejected_count AS rejected_count",
-            "last_seq",
-        )
-        self._levels.write(levels, batch_id)
+            self._levels.write(_corrected(self._untouched, new), batch_id)
+            return
+
+        last_snapshot = (batch_id - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+        stored = _newest(self._levels.batches(range(last_snapshot, batch_id)))
+        changed = _corrected(*self._resume(stored, new, batch_id))
+        self._levels.write(changed if batch_id % BATCHES_PER_SNAPSHOT else _overlaid(stored, changed), batch_id)
 
     def _unseen(self, delivered: DataFrame, batch_id: int) -> DataFrame:
-        """The corrections that are no copies. Only the journal from the batch's lowest ``seq`` on is scanned."""
-        lowest = delivered.agg(F.min("seq")).first()[0]
-        seen = self._journal.read(before=batch_id).where(F.col("seq") >= F.lit(lowest))
-        return delivered.distinct().join(seen, "seq", "left_anti")
+        """The corrections that are no copies of one another or of journalled ones."""
+        lowest = delivered.agg(F.min("seq")).first()[0] if batch_id else None
+        if lowest is None:
+            return delivered.distinct()
+        return delivered.distinct().join(self._journal.since(lowest, before=batch_id), "seq", "left_anti")
 
-    def _resume(self, new: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The corrections to apply in this batch, and the level that each product starts from."""
+    def _resume(self, stored: DataFrame, new: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The level that each product starts this batch from, and the corrections to apply to it."""
         first_new = new.groupBy("product_id").agg(F.min("seq").alias("first_new_seq"))
-        stored = self.levels(before=batch_id).join(first_new, "product_id")
-        going_on = stored.where("last_seq < first_new_seq").select(self._untouched.columns)
-        starts = going_on.unionByName(self._untouched.join(going_on, "product_id", "left_anti"))
+        affected = stored.join(first_new, "product_id")
+        starts = _overlaid(self._untouched, affected.where("last_seq < first_new_seq").select(self._untouched.columns))
 
-        overtaken = stored.where("last_seq > first_new_seq").select("product_id")
+        overtaken = affected.where("last_seq > first_new_seq").select("product_id")
         if overtaken.isEmpty():
-            return new, starts
-        history = lookup_join(self._journal.read(before=batch_id), overtaken, "product_id", "left_semi")
-        return new.unionByName(history.drop("batch_id")), starts
+            return starts, new
+        history = lookup_join(self._journal.batches(range(batch_id)), overtaken, "product_id", "left_semi")
+        return starts, new.unionByName(history.drop("batch_id"))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["product_id"], "batch_id").drop("batch_id")
+
+
+def _overlaid(levels: DataFrame, newer: DataFrame) -> DataFrame:
+    return newer.unionByName(levels.join(newer, "product_id", "left_anti"))
+
+
+def _corrected(starts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The new levels of the products that have corrections."""
+    changes = stock.stock_changes(stock.apply_moves(stock.correction_moves(corrections), starts))
+    paired = starts.alias("start").join(changes.alias("change"), "product_id")
+    return paired.selectExpr(
+        "product_id",
+        "units_in_stock + net_change AS units_in_stock",
+        "start.applied_count + change.applied_count AS applied_count",
+        "start.rejected_count + change.rejected_count AS rejected_count",
+        "last_seq",
+    )

@@ -29,7 +29,8 @@ class TraceSessions:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start following the feed; see ``batches.start``."""
-        return batches.start(self.lines.writeStream.foreachBatch(self._absorb), self.warehouse, "trace_sessions", interval)
+        writer = self.lines.writeStream.foreachBatch(self._absorb)
+        return batches.start(writer, self.warehouse, "trace_sessions", interval)
 
     def sessions(self) -> DataFrame:
         """Every session so far, with its times, steps, nodes and whether any step failed."""
@@ -59,11 +60,12 @@ class EdgeBuckets:
         payload = f"touches array<struct<seq: bigint, ts: timestamp, dur_ms: {DURATION}, node: string>>"
         self.log = SessionLog(warehouse, "streams.edge_sessions", gap, payload, traffic.combine_touches)
         bucket = f"edge string, minute_start timestamp, trace_count bigint, dur_sum {DURATION_SUM}"
-        self._differences = batches.BatchTable(warehouse.spark, warehouse.path("streams.edge_buckets"), bucket)
+        self._differences = batches.BatchTable(warehouse, "streams.edge_buckets", bucket)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start following the feed; see ``batches.start``."""
-        return batches.start(self.lines.writeStream.foreachBatch(self._absorb), self.warehouse, "edge_buckets", interval)
+        writer = self.lines.writeStream.foreachBatch(self._absorb)
+        return batches.start(writer, self.warehouse, "edge_buckets", interval)
 
     def buckets(self) -> DataFrame:
         """The traffic so far, per edge and minute."""

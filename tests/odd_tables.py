@@ -18,12 +18,13 @@ from larder.clock import NOW, TODAY
 from larder.sources.schemas import SCHEMAS
 
 NAMES = ["Oats", " Oats ", "oats", "\tKelp ", "　Kelp", "", "  ", "Crème", "100%", "a_b", "x\\y", "𠮷", "～", "'\""]
+SEARCHES = [*NAMES, "OA", "%", "_", "o%s", "\\", "0\\", "\\%", "\\_", "\\\\", "\\o", "È", None]
 COUNTRIES = ["Tamoré", " tamoré ", "TAMORÉ\t", "Weißland", "", None]
 PRICES = [0.1, 0.0, -0.004, -3.35, 9.8, 34.8, 0.125, 19.99, 12.5, 99_999_990.0, 1e12, math.nan, math.inf, -math.inf]
 DURATIONS = [0.0, 1.004, 2.5, 0.125, 17.256, -1.5, None, math.nan, math.inf]
 ORDER_DATES = [None, date(2023, 12, 31), *(date(2024, month, 28) for month in range(1, 10)), TODAY]
 CUSTOMER_IDS = ["ALPHA", "BRAVO", "CHARL", "DELTA", "ECHOO", "FOXTR", "alpha", " GOLF"]
-PATHS = ["/api", "/api/goods", "/api/goods/7", "/api/goodsX", "/apix", "/API", "/static/img/a.png", "/static/x", "", None]
+PATHS = ["/api", "/api/goods", "/api/goods/7", "/api/goodsX", "/apix", "/API", "/static/imgs", "/static/x", "", None]
 PAGES = ["shop/a.html", "office/a.html", "it's/${x}\\", "nowhere", "", None]
 STATEMENTS = [
     "SELECT 1",
@@ -185,7 +186,8 @@ class OddTables:
 
         def item() -> dict | None:
             price = self.pick(*[1.1, 2.5, 0.125, -4.0] * 6, math.nan, None)
-            values = {"product_id": self.pick(*range(1, 9), 99), "unit_price": price, "quantity": self.pick(1, 4, 0, -2)}
+            product = self.pick(*range(1, 9), 99)
+            values = {"product_id": product, "unit_price": price, "quantity": self.pick(1, 4, 0, -2)}
             return self.pick(*[values] * 30, {**values, "quantity": None}, None)
 
         def statement() -> dict | None:
@@ -209,7 +211,7 @@ class OddTables:
             "dur_ms": self.pick(*DURATIONS),
             "statements": self.some(statement),
             "search_category": self.pick("Grain", "grain", "Sea", "", "", None),
-            "search_text": self.pick(*NAMES, "OA", "%", "_", "o%s", "\\", "0\\", "\\%", "\\_", "\\\\", "\\o", "È", None),
+            "search_text": self.pick(*SEARCHES),
             "product_id": self.pick(1, 1, *range(1, 8), 99, None),
             "quantity": self.pick(*range(-9, 10), None),
             "unit_price": self.pick(*[1.1, 2.5, 0.125, -4.0] * 3, math.nan, math.inf, None),

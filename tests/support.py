@@ -28,7 +28,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as text. After the result has been collected, this is the plan that adaptive execution chose."""
+    """The physical plan as text. Once the result has been collected, it is the one that adaptive execution chose."""
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
@@ -61,9 +61,10 @@ def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same_result(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Columns, types and rows must agree. Row order is free, and floating-point numbers may differ in the last digits."""
+    """Columns, types and rows must agree. Row order is free, and floats may differ in their last digits."""
     actual, expected = _comparable(actual), _comparable(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(sorted(rows_of(actual), key=_exact_part), sorted(rows_of(expected), key=_exact_part)):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"

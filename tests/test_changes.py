@@ -3,6 +3,8 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from larder.clock import NOW, TODAY
 from larder.plans.changes import queries as changes
 from larder.plans.shop import queries as shop
@@ -19,7 +21,8 @@ def events(*requests: dict) -> list[dict]:
 def test_a_placed_order_is_stored_once_however_often_the_batch_runs(spark, tmp_path, warehouse):
     def order(*product_ids):
         items = [{"product_id": number, "unit_price": 1.125, "quantity": 5} for number in product_ids]
-        return {"event_type": "place_order", "customer_id": "ALPHA", "ship_via": 1, "shipment": SHIPMENT, "order_items": items}
+        form = {"customer_id": "ALPHA", "ship_via": 1, "shipment": SHIPMENT, "order_items": items}
+        return {"event_type": "place_order", **form}
 
     folder = write_tables(
         tmp_path / "source",
@@ -38,8 +41,8 @@ def test_a_placed_order_is_stored_once_however_often_the_batch_runs(spark, tmp_p
     assert rows_of(warehouse.read("order_intake.orders")) == [
         (10001, "ALPHA", 1, TODAY, date(2025, 7, 14), None, 1, 0.0, "Ann", "1 Quay", "Port", None, None, "Tamoré")
     ]
-    lines = warehouse.read("order_intake.order_details").selectExpr("order_id", "product_id", "string(unit_price)", "discount")
-    assert sorted_rows(lines) == [(10001, 1, "1.13", 0.0), (10001, 2, "1.13", 0.0)]
+    lines = sorted_rows(warehouse.read("order_intake.order_details"))
+    assert lines == [(10001, product, pytest.approx(1.13), 5, 0.0) for product in (1, 2)]
     stock = warehouse.read("order_intake.products").select("product_id", "units_in_stock")
     assert sorted_rows(stock) == [(1, -3), (2, None)]
 
@@ -69,7 +72,8 @@ def test_employee_edits_leave_other_columns_alone(spark, odd_dir, warehouse):
 
 def test_a_cart_keeps_the_first_price_until_the_product_is_taken_out(spark, tmp_path):
     def action(client, kind, quantity=None, price=None):
-        return {"event_type": f"cart_{kind}", "client_id": client, "product_id": 1, "quantity": quantity, "unit_price": price}
+        item = {"product_id": 1, "quantity": quantity, "unit_price": price}
+        return {"event_type": f"cart_{kind}", "client_id": client, **item}
 
     actions = events(
         *[action("kept", *step) for step in [("add", 2, 10.0), ("add", 1, 12.0), ("set", 5), ("add", 1, 12.0)]],

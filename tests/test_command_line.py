@@ -19,9 +19,10 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_a_result_for_another_date_can_be_stored(spark, odd_dir, tmp_path):
-    command_line.main(["run", "silver_orders", "--data", odd_dir, "--load-date", "2025-06-29", "--output", f"{tmp_path}/out"])
+    output = f"{tmp_path}/out"
+    command_line.main(["run", "silver_orders", "--data", odd_dir, "--load-date", "2025-06-29", "--output", output])
     loads = spark.createDataFrame(run_sql(odd_dir, "cleaned_orders_by_load"))
-    assert_same_result(spark.read.parquet(f"{tmp_path}/out"), loads.where("load_date = '2025-06-29'").drop("load_date"))
+    assert_same_result(spark.read.parquet(output), loads.where("load_date = '2025-06-29'").drop("load_date"))
 
 
 def test_a_job_writes_to_the_given_warehouse_and_shows_its_result(odd_dir, tmp_path, capsys):

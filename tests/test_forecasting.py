@@ -79,7 +79,8 @@ def test_importance_shows_that_units_sold_leak_the_target(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [forecasting.sales_model_selection, forecasting.sales_forecast_scoring, forecasting.sales_feature_importance]
+    "query",
+    [forecasting.sales_model_selection, forecasting.sales_forecast_scoring, forecasting.sales_feature_importance],
 )
 def test_nothing_is_fitted_without_training_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

@@ -6,13 +6,14 @@ from larder.clock import NOW, TODAY
 from larder.plans.governance import annotations, catalog, runs
 from larder.plans.governance import queries as governance
 from larder.sources.literals import literal_table
-from larder.sources.schemas import EXTRACT_COLUMNS, SHOP_TABLES
+from larder.sources.schemas import SHOP_TABLES
+from larder.sources.tables import SourceTables
 from tests.support import assert_same_result, data_files, rows_of, sorted_rows
 
 
 def test_every_source_column_is_described_and_personal_ones_are_tagged(spark, odd_dir):
     report = governance.catalog_annotate(spark, odd_dir)
-    columns = {table: spark.read.parquet(f"{odd_dir}/{table}.parquet").drop(*EXTRACT_COLUMNS).columns for table in SHOP_TABLES}
+    columns = {table: SourceTables(spark, odd_dir).current(table).columns for table in SHOP_TABLES}
     described = report.where("table_comment != '' AND column_comment != ''").select("table_name", "column_name")
     assert sorted_rows(described) == sorted((table, column) for table in columns for column in columns[table])
     assert sorted_rows(report.select("table_name", "domain", "data_type", "table_pii").distinct()) == [
@@ -61,8 +62,7 @@ def test_annotations_keep_odd_text_touch_no_data_and_outlive_a_refresh(spark, wa
     for _ in range(2):
         annotations.annotate(warehouse, "gold.t", odd, {"owner": odd}, {"id": odd}, {"id": {"pii": odd}})
     recorded = annotations.read_annotations(warehouse, ["gold.t"])
-    texts = ("table_comment", "tags[0].tag_value", "table_columns[0].column_comment", "table_columns[0].tags[0].tag_value")
-    assert rows_of(recorded.selectExpr(*texts)) == [(odd,) * 4]
+    assert recorded.first()[1:] == ("gold", "t", odd, [("owner", odd)], [("id", odd, [("pii", odd)])])
     assert data_files(warehouse.location) == files
     warehouse.replace("gold.t", spark.range(5))
     assert_same_result(annotations.read_annotations(warehouse, ["gold.t"]), recorded)

@@ -187,7 +187,8 @@ def test_sessions_split_only_beyond_the_gap_and_can_be_merged_again(spark):
 
     assert sessions((0, 0), (3000, 3000), (6001, 6001)) == [(0, 3000), (6001, 6001)]
     assert sessions((0, 3000), (6001, 6001), (4000, 4000)) == [(0, 6001)]
-    assert sessions((0, 60_000), (10_000, 10_000), (50_000, 50_000), (63_001, 63_001)) == [(0, 60_000), (63_001, 63_001)]
+    long, later = (0, 60_000), (63_001, 63_001)
+    assert sessions(long, (10_000, 10_000), (50_000, 50_000), later) == [long, later]
 
 
 def test_diff_treats_null_as_a_value_in_keys_and_columns(spark):

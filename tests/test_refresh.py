@@ -137,7 +137,8 @@ def test_small_tables_are_exported_whole_and_large_ones_sampled(spark, tmp_path)
     def people(count):
         return [{"employee_id": n, "notes": 'two\nlines, "quoted"', "photo": b"\x00\xff"} for n in range(count)]
 
-    folder = write_tables(tmp_path / "source", employees=people(100), suppliers=[{"supplier_id": n} for n in range(101)])
+    firms = [{"supplier_id": number} for number in range(101)]
+    folder = write_tables(tmp_path / "source", employees=people(100), suppliers=firms)
     manifest = refresh.sample_export(spark, folder, str(tmp_path / "exports"))
     assert sorted_rows(manifest) == [("employees", 100, 100, "full"), ("suppliers", 101, 10, "sample")]
     (exported,) = tmp_path.glob("exports/20*/bronze/employees/*.csv")

@@ -16,7 +16,8 @@ from tests.support import assert_same_result, rows_of, run_sql, sorted_rows
 @pytest.fixture(scope="module")
 def small_shop(spark, tmp_path_factory):
     def line(order, product, price, quantity, discount=0.0, **read):
-        return extracted(**read, order_id=order, product_id=product, unit_price=price, quantity=quantity, discount=discount)
+        key = {"order_id": order, "product_id": product}
+        return extracted(**read, **key, unit_price=price, quantity=quantity, discount=discount)
 
     def product(number, category, **stock):
         named = {"product_name": f"Oats {number}", "category_id": category, "supplier_id": 1, "discontinued": 0}
@@ -71,10 +72,9 @@ def test_the_catalog_can_be_narrowed_by_category_and_search(spark, small_shop):
 
 def test_reconciliation_explains_each_mart(spark, odd_dir):
     groups = sales.revenue_reconciliation(spark, odd_dir).where("has_order").collect()
-    needs = {"sales_by_product": "has_product", "sales_by_customer": "has_customer", "sales_by_category": "has_category"}
-    for mart, flag in needs.items():
-        explained = sum(group["mart_sales"] or 0 for group in groups if group[flag])
-        assert explained == sum(run_sql(odd_dir, mart)["total_sales"].drop_null().to_pylist())
+    for match in ("product", "customer", "category"):
+        explained = sum(group["mart_sales"] or 0 for group in groups if group[f"has_{match}"])
+        assert explained == sum(run_sql(odd_dir, f"sales_by_{match}")["total_sales"].drop_null().to_pylist())
 
 
 def test_every_line_is_either_accepted_or_quarantined(spark, odd_dir, small_shop, warehouse):

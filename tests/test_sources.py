@@ -54,7 +54,7 @@ def test_scratch_space_is_the_configured_folder_and_never_local_on_a_cluster():
     def session(**conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
 
-    assert scratch_path(session(**{"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/larder/")
+    assert scratch_path(session(**{"spark.checkpoint.dir": "hdfs:///work/"}), "x").startswith("hdfs:///work/larder/")
     assert Path(scratch_path(session(**{"spark.master": "local[2]"}), "x")).parents[1].is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(session(**{"spark.master": "yarn"}), "x")

@@ -11,6 +11,7 @@ from larder.plans.tracing.call_map import CallMap
 from larder.sources.schemas import SCHEMAS
 from larder.sources.tables import SourceTables
 from larder.streaming import queries as streaming
+from larder.streaming import stock_levels
 from larder.streaming.batches import BatchTable
 from larder.streaming.span_ingest import SpanIngest
 from larder.streaming.traces import TraceSessions
@@ -41,6 +42,7 @@ def test_late_rows_restarts_and_a_crash_change_nothing(
     folder = tmp_path / "source"
     for table in ("trace_map", "products"):
         write_table(folder, table, odd_rows[table])
+    monkeypatch.setattr(stock_levels, "BATCHES_PER_SNAPSHOT", 2)
     write = BatchTable.write
 
     def write_then_crash(table, rows, batch_id):

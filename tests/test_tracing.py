@@ -79,7 +79,7 @@ def test_an_edge_counts_once_per_trace_with_the_span_that_completes_it(spark, tm
 
 def test_an_unknown_window_is_an_hour_and_includes_its_first_minute(spark):
     rows = [("e", NOW - timedelta(minutes=age), 1, Decimal(1)) for age in (0, 60, 61)]
-    buckets = literal_table(spark, rows, "edge string, minute_start timestamp, trace_count bigint, dur_sum decimal(22,2)")
+    buckets = literal_table(spark, rows, "edge string, minute_start timestamp, trace_count int, dur_sum decimal(22,2)")
     assert rows_of(traffic.rollup(buckets, NOW + timedelta(seconds=30), ["soon"])) == [("soon", "e", 2, 1)]
 
 
