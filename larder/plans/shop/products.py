@@ -58,8 +58,8 @@ def stock_status(products: DataFrame) -> DataFrame:
                       WHEN coalesce(units_in_stock, 0) <= coalesce(reorder_level, 0) THEN 'reorder'
                       ELSE 'normal' END"""
     alert_level = "IF(status = 'reorder', IF(units_in_stock = 0, 'danger', 'warning'), NULL)"
-    listed = products.select("product_id", "product_name", "units_in_stock", "reorder_level")
-    return listed.withColumn("status", F.expr(status)).withColumn("alert_level", F.expr(alert_level))
+    labelled = products.withColumn("status", F.expr(status)).withColumn("alert_level", F.expr(alert_level))
+    return labelled.select("product_id", "product_name", "units_in_stock", "reorder_level", "status", "alert_level")
 
 
 def out_of_stock(cleaned_products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
