@@ -1,12 +1,16 @@
 """Running balances in which a move is refused if it would take the balance below zero.
 
 A refusal changes what every later move sees, so this is no running sum and no window function expresses it. An
-account of ordinary size is simply walked in order. A very busy one is cut into segments of bounded length that
-are walked in parallel from a guessed opening balance. A walk also shows the range of openings that lead to the
-same refusals, and within that range the segment is a plain addition. Chaining these one-row summaries gives better
-openings, and only segments whose opening left its range are walked again. Each pass settles at least one more
-segment per account, and normally two or three settle all: far from zero the decisions do not depend on the
-opening, and near zero the balance soon forgets it.
+account of ordinary size is simply walked in order. One that would overload its task is cut into segments, which are
+walked in parallel:
+
+1. Each segment is walked from a guessed opening balance. That also shows the range of openings that lead to the
+   same refusals, within which the segment is a plain addition.
+2. These one-row summaries are chained, giving each segment a better opening.
+3. Segments whose opening has left its range are walked again, until none has. The openings are then exact.
+
+Each pass settles at least one more segment per account, and normally a few settle all: far from zero the decisions
+do not depend on the opening, and near zero the balance soon forgets it.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,24 +22,29 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from larder.operators.joins import lookup_join
 from larder.operators.numbering import number_rows
+from larder.operators.partitioning import shuffle_partitions
 from larder.sources.scratch import materialize
 
-MOVES_PER_SEGMENT = 1_000_000
+# One task walks this many moves in less time than a single pass over segments takes.
+MIN_MOVES_PER_SEGMENT = 250_000
 _UNLIMITED = 2**62
 
 
-def replay_moves(moves: DataFrame, account: str, moves_per_segment: int = MOVES_PER_SEGMENT) -> DataFrame:
+def replay_moves(moves: DataFrame, account: str, moves_per_segment: int | None = None) -> DataFrame:
     """Apply each account's moves in ``seq`` order, adding the columns ``applied`` and ``balance_after``.
 
     Besides ``account`` and ``seq``, a move has a signed ``amount``, its account's ``opening`` balance, and
     ``guarded``, which is false for moves that may overdraw the account. None of them may be null.
     """
     moves = moves.select(account, "seq", "amount", "guarded", "opening")
-    busy = moves.groupBy(account).count().where(f"count > {moves_per_segment}").select(account)
-    if busy.isEmpty():
-        return _walk(moves, [account])
-
-    busy = materialize(busy, "busy-accounts")
+    sizes = moves.groupBy(account).count()
+    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    fair_share = total // shuffle_partitions(moves)
+    moves_per_segment = moves_per_segment or max(MIN_MOVES_PER_SEGMENT, fair_share // 2)
+    if largest <= moves_per_segment:
+        return _walk(moves, [account]).drop("opening")
+
+    busy = materialize(sizes.where(f"count > {moves_per_segment}").select(account), "busy-accounts")
     numbered = number_rows(lookup_join(moves, busy, account, "left_semi"), "seq", "position", [account])
     segments = materialize(
         numbered.withColumn("segment", F.expr(f"(position - 1) div {moves_per_segment}")).drop("position"), "segments"
@@ -43,7 +52,7 @@ def replay_moves(moves: DataFrame, account: str, moves_per_segment: int = MOVES_
     keys = [account, "segment"]
     settled = _with_openings(segments, _settle_openings(segments, keys), keys)
     ordinary = lookup_join(moves, busy, account, "left_anti")
-    return _walk(ordinary, [account]).unionByName(_walk(settled, keys).drop("segment"))
+    return _walk(ordinary, [account]).unionByName(_walk(settled, keys).drop("segment")).drop("opening")
 
 
 def _settle_openings(segments: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,14 +71,13 @@ def _with_openings(segments: DataFrame, openings: DataFrame, keys: list[str]) ->
     return segments.drop("opening").join(openings.select(*keys, "opening"), keys)
 
 
-def _walk(moves: DataFrame, keys: list[str], keep_opening: bool = False) -> DataFrame:
+def _walk(moves: DataFrame, keys: list[str]) -> DataFrame:
     def step(balance: int, amount: int, guarded: bool) -> int:
         return balance if guarded and balance + amount < 0 else balance + amount
 
     walked = _scan(moves, keys, "seq", step, ["amount", "guarded"])
     decided = walked.withColumn("applied", F.expr("NOT guarded OR _state + amount >= 0"))
-    result = decided.withColumn("balance_after", F.expr("IF(applied, _state + amount, _state)")).drop("_state")
-    return result if keep_opening else result.drop("opening")
+    return decided.withColumn("balance_after", F.expr("IF(applied, _state + amount, _state)")).drop("_state")
 
 
 def _summarize(segments: DataFrame, keys: list[str]) -> DataFrame:
@@ -77,7 +85,7 @@ def _summarize(segments: DataFrame, keys: list[str]) -> DataFrame:
     spare = "min(balance_after) FILTER (WHERE applied AND guarded)"
     shortfall = "min(-(balance_after + amount)) FILTER (WHERE NOT applied)"
     return (
-        _walk(segments, keys, keep_opening=True)
+        _walk(segments, keys)
         .groupBy(*keys, "opening")
         .agg(
             F.expr(f"coalesce(opening - {spare}, {-_UNLIMITED}) AS lowest"),

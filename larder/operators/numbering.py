@@ -7,6 +7,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.partitioning import shuffle_partitions
+
 RANGES_PER_SHUFFLE_PARTITION = 4
 
 
@@ -34,7 +36,7 @@ def number_rows(rows: DataFrame, order_by: str, name: str, within: Sequence[str]
 
 
 def _with_range(rows: DataFrame, column: str) -> DataFrame:
-    count = RANGES_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)
     cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)

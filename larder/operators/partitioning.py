@@ -1,9 +1,14 @@
-"""Making use of all cores when the input is small but each row is costly."""
+"""Fitting work to the parallelism that the session offers."""
 
 from pyspark.sql import DataFrame
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few file splits to occupy even half of the cores. Larger ones are not shuffled."""
+    """Before costly work on each row, deal out a scan whose file splits would occupy less than half of the cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -79,7 +79,7 @@ def split_by_time(table: DataFrame, validation_months: int = VALIDATION_MONTHS)
 
 def product_mean_forecast(split: TimeSplit) -> DataFrame:
     """The validation rows with a ``prediction``: the product's training mean, or the overall one for a new product."""
-    own_mean = _mean_over("PARTITION BY product_id")
+    own_mean = _training_mean("PARTITION BY product_id")
     predicted = split.rows.withColumn("prediction", F.coalesce(F.expr(own_mean), F.lit(split.train_mean)))
     return predicted.where("NOT is_training")
 
@@ -99,14 +99,15 @@ def with_features(split: TimeSplit) -> DataFrame:
     )
     seasons = ", ".join(f"{_season(split, month)!r}D" for month in range(1, 13))
     rows = lookup_join(split.rows, category_means, "category_name", "left")
-    return rows.selectExpr("*", f"{_mean_over(lately)} AS mean_to_date").selectExpr(
+    means = (f"{_training_mean(earlier)} AS mean_before", f"{_training_mean(lately)} AS mean_to_date")
+    return rows.selectExpr("*", *means).selectExpr(
         "product_id",
         "order_date",
         "is_training",
         TARGET,
-        f"coalesce({_mean_over(earlier)}, 0) AS history_mean",
+        "coalesce(mean_before, 0) AS history_mean",
         f"coalesce(last(IF(is_training, mean_to_date, NULL), true) OVER ({earlier}), 0) AS recent_mean",
-        f"int({_mean_over(earlier)} IS NULL) AS is_new",
+        "int(mean_before IS NULL) AS is_new",
         f"coalesce(category_mean, {split.train_mean!r}D) AS category_mean",
         "coalesce(double(unit_price), 0) AS list_price",
         f"element_at(array({seasons}), order_month) AS season",
@@ -116,10 +117,8 @@ def with_features(split: TimeSplit) -> DataFrame:
     )
 
 
-def _mean_over(window: str) -> str:
-    """Mean training sales in a window. Summing decimals keeps it independent of the order of the rows."""
-    sales = f"IF(is_training, {TARGET}, NULL)"
-    return f"try_divide(double(sum({sales}) OVER ({window})), count({sales}) OVER ({window}))"
+def _training_mean(window: str) -> str:
+    return f"avg(IF(is_training, double({TARGET}), NULL)) OVER ({window})"
 
 
 def _mean_sales(months: list[Row]) -> float:

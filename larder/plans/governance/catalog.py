@@ -15,23 +15,23 @@ CATALOG = "trade"
 EXPECTED_TABLES = {
     "bronze": (
         "categories",
-        "customer_customer_demo",
-        "customer_demographics",
         "customers",
-        "employee_territories",
         "employees",
-        "order_details",
-        "orders",
+        "suppliers",
+        "shippers",
         "products",
         "region",
-        "shippers",
-        "suppliers",
+        "orders",
+        "order_details",
         "territories",
         "us_states",
+        "employee_territories",
+        "customer_demographics",
+        "customer_customer_demo",
     ),
-    "silver": ("customers", "order_details", "orders", "products"),
-    "gold": ("order_summary", "sales_by_category", "sales_by_customer", "sales_by_product"),
-    "ops": ("dq_results", "ingestion_log", "job_runs"),
+    "silver": ("customers", "orders", "order_details", "products"),
+    "gold": ("sales_by_product", "sales_by_customer", "sales_by_category", "order_summary"),
+    "ops": ("job_runs", "ingestion_log", "dq_results"),
 }
 _TABLE = ("schema_name", "table_name")
 

@@ -51,7 +51,7 @@ def loads_of_day(runs: DataFrame, load_date: date) -> DataFrame:
         runs.where(F.col("load_date") == load_date)
         .selectExpr("run_id", "load_date", "inline(loads)")
         .select("run_id", "table_name", "row_count", "duration_sec", "load_date", "status")
-        .orderBy("table_name")
+        .orderBy("table_name", "run_id")
     )
 
 

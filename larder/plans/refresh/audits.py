@@ -67,7 +67,7 @@ def count_by_load_date(tables: Mapping[str, DataFrame], column: str = "load_date
     return labelled.groupBy("table_name", column).agg(F.count("*").alias("row_count"))
 
 
-def measure_tables(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
+def measure_tables(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
     """Per stored table its ``row_count`` and, where it holds them, its ``total_sales`` and ``line_count``."""
 
     def figures(number: int, table: str) -> DataFrame:
@@ -76,6 +76,7 @@ def measure_tables(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
         lines = next((column for column in LINE_COLUMNS if column in rows.columns), "0")
         return rows.selectExpr(f"{number} AS number", f"CAST({sales} AS {MART_TOTAL}) AS sales", f"{lines} AS lines")
 
+    tables = [table for table in tables if warehouse.exists(table)]
     measured = (
         union_all(figures(number, table) for number, table in enumerate(tables))
         .groupBy("number")

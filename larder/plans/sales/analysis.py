@@ -37,7 +37,7 @@ def product_coverage(by_product: DataFrame) -> DataFrame:
     return (
         by_product.groupBy("product_name")
         .agg(F.count("*").alias("month_count"), total("total_sales").alias("lifetime_sales"))
-        .orderBy(F.desc("lifetime_sales"))
+        .orderBy(F.desc("lifetime_sales"), "product_name")
     )
 
 
@@ -104,7 +104,7 @@ def customer_totals(by_customer: DataFrame) -> DataFrame:
             F.sum("order_count").alias("total_orders"),
             F.expr("double(sum(avg_order_value)) / count(avg_order_value) AS avg_order_value"),
         )
-        .orderBy(F.desc("total_sales"))
+        .orderBy(F.desc("total_sales"), "company_name", "country")
     )
 
 
@@ -113,7 +113,7 @@ def country_totals(by_customer: DataFrame) -> DataFrame:
     return (
         by_customer.groupBy("country")
         .agg(total("total_sales").alias("total_sales"), F.count_distinct("company_name").alias("customer_count"))
-        .orderBy(F.desc("total_sales"))
+        .orderBy(F.desc("total_sales"), "country")
     )
 
 

@@ -90,7 +90,8 @@ def category_trend(spark: SparkSession, data_dir: str, load_date: date = TODAY)
 
 def product_totals(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Lifetime sales, units and mean monthly sales per product, best sellers first."""
-    return analysis.product_totals(sales_by_product(spark, data_dir, load_date)).orderBy(F.desc("total_sales"))
+    totals = analysis.product_totals(sales_by_product(spark, data_dir, load_date))
+    return totals.orderBy(F.desc("total_sales"), "product_id")
 
 
 def top_products_trend(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:

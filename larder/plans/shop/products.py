@@ -32,7 +32,7 @@ def catalog(
         listed = listed.where(F.col("category_name") == category)
     if search:
         listed = listed.where(contains_search("product_name", F.lit(search)))
-    return listed.orderBy(F.asc_nulls_last("category_name"), "product_name")
+    return listed.orderBy(F.asc_nulls_last("category_name"), "product_name", "product_id")
 
 
 def storefront(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -74,5 +74,5 @@ def reorder_alerts(products: DataFrame, categories: DataFrame) -> DataFrame:
     return (
         with_category_name(products.where(NEEDS_REORDER), categories)
         .select("product_id", "product_name", "units_in_stock", "reorder_level", "category_name")
-        .orderBy("units_in_stock")
+        .orderBy("units_in_stock", "product_id")
     )

@@ -71,7 +71,7 @@ def path_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The handler of each HTTP span, by its method and the longest route that its path starts with."""
-    routed = _call_map(spark, data_dir).with_handler(_spans(spark, data_dir, *HANDLER_FIELDS).where("kind = 'http'"))
+    routed = _routed_requests(spark, data_dir)
     return routed.selectExpr("seq", "request_method AS method", "request_path AS path", "handler")
 
 
@@ -95,8 +95,7 @@ def trace_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def handler_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors and the approximate median and tail response times of each handler."""
-    requests = _spans(spark, data_dir, *HANDLER_FIELDS, "status", "dur_ms").where("kind = 'http'")
-    return traffic.handler_latencies(_call_map(spark, data_dir).with_handler(requests))
+    return traffic.handler_latencies(_routed_requests(spark, data_dir, "status", "dur_ms"))
 
 
 def edge_minute_buckets(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
@@ -124,5 +123,11 @@ def _spans(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return span_lines.parse_spans(SourceTables(spark, data_dir).read("span_log"), fields)
 
 
+def _routed_requests(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    lines = SourceTables(spark, data_dir).read("span_log")
+    requests = span_lines.parse_spans_of_kind(lines, "http", HANDLER_FIELDS + fields)
+    return _call_map(spark, data_dir).with_handler(requests)
+
+
 def _call_map(spark: SparkSession, data_dir: str) -> CallMap:
     return CallMap(SourceTables(spark, data_dir).read("trace_map"))

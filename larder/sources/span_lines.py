@@ -56,6 +56,12 @@ def parse_spans(lines: DataFrame, fields: Collection[str] = tuple(SPAN_FIELDS))
     return classify_lines(spread(lines), fields).where("NOT is_damaged").drop("line", "is_damaged")
 
 
+def parse_spans_of_kind(lines: DataFrame, kind: str, fields: Collection[str]) -> DataFrame:
+    """``parse_spans`` for one kind. A line that has neither the word nor an escape to spell it is not even parsed."""
+    line = F.col("line")
+    return parse_spans(lines.where(line.contains(kind) | line.contains("\\u")), fields).where(F.col("kind") == kind)
+
+
 def append_span_files(spans: DataFrame, folder: str) -> None:
     """Append typed spans as JSON lines, in one subfolder per UTC day."""
     by_day = spans.select(*SPAN_FIELDS, utc_date("ts").alias("file_date")).hint("rebalance", "file_date")

@@ -74,13 +74,11 @@ class Warehouse:
         """
         written = Observation()
         observed = rows.observe(written, F.count("*").alias("rows"), F.collect_set(column).alias("partitions"))
-        stored = self._insert(table, observed, overwrite=True, partition_column=column)
+        self._insert(table, observed, overwrite=True, partition_column=column)
+        no_rows = f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} WHERE false"
         for value in set(values) - set(written.get["partitions"]):
-            nothing = self.spark.createDataFrame([], stored.drop(column).schema)
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.sql_name(table)} PARTITION ({column} = {sql_text(value)}) TABLE {{nothing}}",
-                nothing=nothing,
-            )
+            partition = f"PARTITION ({column} = {sql_text(value)})"
+            self.spark.sql(f"INSERT OVERWRITE {self.sql_name(table)} {partition} {no_rows}")
         return written.get["rows"]
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool, partition_column: str | None = None) -> DataFrame:

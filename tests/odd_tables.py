@@ -35,6 +35,7 @@ STATEMENTS = [
     "",
     None,
 ]
+UNUSUAL_LINES = ["{}", ' {"kind": "auth"}\r\n', '{"kind": "h\\u0074tp", "node": "\\/api\\/goods"}']
 DAMAGED_LINES = [
     "",
     "  ",
@@ -246,7 +247,7 @@ class OddTables:
             fields = {name: value for name, value in span.items() if self.random.random() < 0.95}
             return json.dumps(fields, ensure_ascii=self.pick(True, False))
 
-        lines = self.with_copies([line() for _ in range(500)] + DAMAGED_LINES + ["{}", ' {"kind": "auth"}\r\n'])
+        lines = self.with_copies([line() for _ in range(500)] + DAMAGED_LINES + UNUSUAL_LINES)
         days = [TODAY - timedelta(days=age) for age in (-1, 0, 7, 8, 30)]
         return [{"seq": 3 * n - 50, "file_date": self.pick(*days), "line": text} for n, text in enumerate(lines)]
 

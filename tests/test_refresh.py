@@ -9,7 +9,7 @@ import pytest
 
 from larder.clock import TODAY
 from larder.plans.governance import runs
-from larder.plans.refresh import bronze, daily, merge, quality
+from larder.plans.refresh import bronze, daily, merge, quality, samples
 from larder.plans.refresh import queries as refresh
 from larder.plans.sales import queries as sales
 from larder.plans.sales.silver import SILVER_SOURCES
@@ -61,6 +61,12 @@ def test_all_logs_tell_of_every_run_under_its_id(eventful_warehouse):
     assert rows_of(runs.ingestion_summary(logged).select("tables_attempted", "tables_loaded")) == [(8, 7)] * 3
 
 
+def test_stored_tables_with_nested_columns_can_be_exported(spark, eventful_warehouse, tmp_path):
+    logs = {table: eventful_warehouse.read(table) for table in daily.LOG_TABLES}
+    manifest = samples.export_samples(spark, logs, str(tmp_path)).select("table_name", "exported_rows")
+    assert sorted_rows(manifest) == [("dq_results", 9), ("ingestion_log", 24), ("job_runs", 3)]
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_ingestion_log_and_quality_results(request, spark, tables):
     folder = request.getfixturevalue(tables)
