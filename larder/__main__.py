@@ -17,8 +17,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()))
         return
 
     query = QUERIES[options.query]

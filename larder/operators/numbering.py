@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.partitioning import shuffle_partitions
 
-RANGES_PER_SHUFFLE_PARTITION = 4
+RANGES_PER_SHUFFLE_PARTITION = 2
 
 
 def number_rows(rows: DataFrame, order_by: str, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -37,6 +37,6 @@ def number_rows(rows: DataFrame, order_by: str, name: str, within: Sequence[str]
 
 def _with_range(rows: DataFrame, column: str) -> DataFrame:
     count = RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)
-    cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
+    cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.5 / count)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)

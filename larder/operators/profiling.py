@@ -3,28 +3,17 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
-_NUMBER_FIGURES = {"mean": "avg", "stddev": "stddev_samp", "min_value": "min", "max_value": "max"}
-_TEXT_FIGURES = {"min_text": "min", "max_text": "max"}
 
-
-def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_columns(rows: DataFrame) -> DataFrame:
     """Per column its count of values; for numbers their mean, sample deviation and range, else the range as text.
 
     ``DataFrame.describe`` would turn all of these figures into strings.
     """
-
-    def summary(name: str) -> str:
-        numeric = isinstance(rows.schema[name].dataType, NumericType)
-        numbers = [f"{figure}(double(`{name}`))" if numeric else "double(NULL)" for figure in _NUMBER_FIGURES.values()]
-        texts = ["string(NULL)" if numeric else f"string({figure}(`{name}`))" for figure in _TEXT_FIGURES.values()]
-        named = zip([*numbers, *texts], [*_NUMBER_FIGURES, *_TEXT_FIGURES])
-        figures = ", ".join(f"{figure} AS {label}" for figure, label in named)
-        return f"struct('{name}' AS column_name, count(`{name}`) AS value_count, {figures})"
-
-    return _aggregate_to_rows(rows, [summary(name) for name in columns])
+    return _aggregate_to_rows(rows, [_description(field) for field in rows.schema])
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,15 +21,33 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where a column does not vary; Spark's ``corr`` fails on that in ANSI mode.
     """
-
-    def cell(first: str, second: str) -> str:
-        pair = ", ".join(f"double(`{name}`)" for name in sorted((first, second)))
-        spread = f"sqrt(regr_sxx({pair})) * sqrt(regr_syy({pair}))"
-        value = "1D" if first == second else f"greatest(-1D, least(1D, regr_sxy({pair}) / ({spread})))"
-        return f"struct('{first}' AS column_a, '{second}' AS column_b, IF({spread} > 0, {value}, NULL) AS correlation)"
-
-    return _aggregate_to_rows(rows, [cell(first, second) for first, second in product(columns, repeat=2)])
-
-
-def _aggregate_to_rows(rows: DataFrame, structs: list[str]) -> DataFrame:
-    return rows.selectExpr(f"array({', '.join(structs)}) AS figures").selectExpr("inline(figures)")
+    return _aggregate_to_rows(rows, [_correlation(first, second) for first, second in product(columns, repeat=2)])
+
+
+def _description(field: StructField) -> Column:
+    column = f"`{field.name}`"
+    number, text = (column, "NULL") if isinstance(field.dataType, NumericType) else ("NULL", column)
+    return F.expr(f"""
+        struct('{field.name}' AS column_name,
+               count({column}) AS value_count,
+               avg(double({number})) AS mean,
+               stddev_samp(double({number})) AS stddev,
+               min(double({number})) AS min_value,
+               max(double({number})) AS max_value,
+               min(string({text})) AS min_text,
+               max(string({text})) AS max_text)""")
+
+
+def _correlation(first: str, second: str) -> Column:
+    """Both orders of a pair use the same aggregates, which makes the matrix exactly symmetric."""
+    pair = ", ".join(f"double(`{name}`)" for name in sorted((first, second)))
+    spread = f"sqrt(regr_sxx({pair})) * sqrt(regr_syy({pair}))"
+    value = "1D" if first == second else f"greatest(-1D, least(1D, regr_sxy({pair}) / ({spread})))"
+    return F.expr(f"""
+        struct('{first}' AS column_a,
+               '{second}' AS column_b,
+               IF({spread} > 0, {value}, NULL) AS correlation)""")
+
+
+def _aggregate_to_rows(rows: DataFrame, structs: list[Column]) -> DataFrame:
+    return rows.agg(F.array(structs).alias("figures")).select(F.inline("figures"))

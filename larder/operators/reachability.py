@@ -1,6 +1,6 @@
 """Shortest paths in a directed graph given as rows of ``source`` and ``target``, at any depth and with cycles.
 
-Each pass stores only what it newly reached, so plans stay short and a lost executor costs one task.
+Each pass stores its result on shared storage, so plans stay short and a lost executor costs one task.
 """
 
 from itertools import accumulate
@@ -44,14 +44,16 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Ties go to the origin that sorts first. The search keeps one row per node, not one per origin and node.
     """
     steps = materialize(_simple(edges).withColumnRenamed("source", "node"), "edges")
-    found = [materialize(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct(), "reached")]
-    frontier = found[0]
-    while not frontier.isEmpty():
-        for _ in range(HOPS_PER_PASS):
-            frontier = _spread(frontier, steps)
-        found.append(materialize(frontier.join(union_all(found), "node", "left_anti"), "reached"))
-        frontier = found[-1].where(f"hops = {HOPS_PER_PASS * (len(found) - 1)}")
-    return union_all(found).where("hops > 0")
+    reached = frontier = origins.selectExpr("node", "0 AS hops", "node AS origin")
+    depth = 0
+    while True:
+        for _ in range(HOPS_PER_PASS - 1):
+            frontier = _best_offers(_offers(frontier, steps))
+        reached = materialize(_best_offers(reached.unionByName(_offers(frontier, steps))), "reached")
+        depth += HOPS_PER_PASS
+        frontier = reached.where(f"hops = {depth}")
+        if frontier.isEmpty():
+            return reached.where("hops > 0")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -67,8 +69,11 @@ def _affordable_stride(heads: DataFrame, tails: DataFrame) -> int:
     return max((hops for hops, cost in enumerate(costs, 1) if cost <= STRIDE_OVERHEAD * hops * costs[0]), default=0)
 
 
-def _spread(reached: DataFrame, steps: DataFrame) -> DataFrame:
-    """The reached nodes and their direct successors, each with its best origin."""
+def _offers(reached: DataFrame, steps: DataFrame) -> DataFrame:
+    """The reached nodes, and their direct successors one hop further from the same origins."""
     stay_or_step = "inline(array(struct(node, hops), named_struct('node', target, 'hops', hops + 1)))"
-    offers = lookup_join(reached, steps, "node", "left").selectExpr(stay_or_step, "origin").where("node IS NOT NULL")
+    return lookup_join(reached, steps, "node", "left").selectExpr(stay_or_step, "origin").where("node IS NOT NULL")
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
     return offers.groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best")).select("node", "best.*")

@@ -29,10 +29,13 @@ OUTCOME_FEATURES = {"total_quantity": ("total_quantity",), "order_count": ("orde
 INTERACTIONS = (("recent_mean", "season"), ("is_new", "list_price"), ("total_quantity", "list_price"))
 
 
-def training_table(by_product: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The product mart with each month's first day and the product's category and list price."""
-    attributes = with_category_name(products, categories).select("product_id", "category_name", "unit_price")
-    return by_product.join(attributes, "product_id", "left").select(
+def training_table(monthly: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product mart with each month's first day and the product's category and list price.
+
+    ``monthly`` may be the mart itself or the ``product_months`` that it is made from.
+    """
+    described = monthly.drop("product_name").join(with_category_name(products, categories), "product_id")
+    return described.select(
         month_start().alias("order_date"),
         "order_year",
         "order_month",

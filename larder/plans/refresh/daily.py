@@ -44,16 +44,15 @@ class MissingSource(RuntimeError):
 def refresh(warehouse: Warehouse, source: DailyLoad, load_date: date) -> Run:
     """Take one day's load through bronze, silver and gold under one run id, and log the run.
 
-    Other sources may fail, but without one that the marts need the run stops after ingestion and leaves the
-    previous silver and gold tables standing, rather than replacing them with empty ones.
+    Other sources may fail. But if one that the marts need does, or the day's extracts have not arrived at all, the
+    run stops after ingestion and leaves the previous silver and gold tables standing.
     """
     for layer in LAYERS:
         warehouse.create_layer(layer)
     run = Run(warehouse, load_date)
     with run.logged("daily_sales_refresh", __name__):
         bronze.ingest(run, source)
-        if missing := REQUIRED_SOURCES - {load.table_name for load in run.loads if load.status == SUCCESS}:
-            raise MissingSource(f"Could not load {', '.join(sorted(missing))} for {load_date}.")
+        _require_sources(run)
         raw = bronze.BronzeLoad(warehouse, load_date)
         store_silver(run, raw)
         stages = [lambda: store_marts(run, raw.current("categories")), lambda: check_silver(run)]
@@ -101,3 +100,12 @@ def store_marts(run: Run, categories: DataFrame) -> None:
         store("gold.order_summary", marts.order_summary(sold_orders))
 
     run_concurrently(run.warehouse.spark, call, [store_product_marts, store_order_marts])
+
+
+def _require_sources(run: Run) -> None:
+    loaded = {load.table_name: load.row_count for load in run.loads if load.status == SUCCESS}
+    if missing := REQUIRED_SOURCES - loaded.keys():
+        raise MissingSource(f"Could not load {', '.join(sorted(missing))} for {run.load_date}.")
+    nothing_arrived = not any(loaded[table] for table in SILVER_SOURCES.values())
+    if nothing_arrived and run.warehouse.exists("silver.orders") and not run.warehouse.read("silver.orders").isEmpty():
+        raise MissingSource(f"The extracts hold no rows for {run.load_date}.")

@@ -11,58 +11,57 @@ from larder.operators.diff import diff_rows
 from larder.sources.scratch import materialize
 from larder.sources.warehouse import Warehouse
 
-PARTITION = "order_period"
+PERIOD = "order_period"
 
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A keyed table that is partitioned by month.
-
-    ``year`` and ``month`` are SQL expressions in which ``{row}`` stands before each column name.
-    """
+    """A keyed table that is partitioned by the month of ``day``, a SQL expression over its columns."""
 
     name: str
     keys: Sequence[str]
-    year: str
-    month: str
+    day: str
 
-    def store(self, warehouse: Warehouse, rows: DataFrame, periods: Sequence[str] = ()) -> None:
-        """Replace the months that ``rows`` fall in, and empty those of ``periods`` in which none falls."""
-        partitioned = rows.withColumn(PARTITION, F.expr(self._period())).hint("rebalance", PARTITION)
-        warehouse.replace_partitions(self.name, partitioned, PARTITION, periods)
+    def store(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Store the first version of the table."""
+        self._write(warehouse, self._with_period(rows))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored rows, without the partition column."""
-        return warehouse.read(self.name).drop(PARTITION)
+        return warehouse.read(self.name).drop(PERIOD)
 
     def advance(self, warehouse: Warehouse, rows_of_day: Callable[[date], DataFrame], load_date: date) -> DataFrame:
         """Merge one day's version into the table. A table that is not stored yet starts from the day before."""
         if not warehouse.exists(self.name):
             self.store(warehouse, rows_of_day(load_date - timedelta(days=1)))
-        return self.merge(warehouse, materialize(rows_of_day(load_date), "merge-source"))
+        return self.merge(warehouse, rows_of_day(load_date))
 
     def merge(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Make the stored table equal ``rows``, which are read twice. Returns the inserts, updates and deletes.
+        """Make the stored table equal ``rows``, and return the inserts, updates and deletes that this took.
 
         The changes are first stored as ``<name>_changes``, with the old and the new row. Then every month that a
         changed row left or entered is rewritten. The comparison is always with what is really stored, so after a
         stop halfway the next merge finds and applies the remainder.
         """
+        wanted = materialize(self._with_period(rows), "merge-source")
+        changes = diff_rows(warehouse.read(self.name), wanted, self.keys).where("change_type != 'unchanged'")
         touched = Observation()
-        changes = diff_rows(self.read(warehouse), rows, self.keys).where("change_type != 'unchanged'")
-        sides = [f"collect_set(IF({side} IS NULL, NULL, {self._period(f'{side}.')}))" for side in ("old", "new")]
-        observed = changes.observe(touched, F.expr(f"array_union({', '.join(sides)}) AS periods"))
-        stored_changes = warehouse.replace(f"{self.name}_changes", observed)
+        left_or_entered = F.expr(f"array_union(collect_set(old.{PERIOD}), collect_set(new.{PERIOD})) AS periods")
+        stored_changes = warehouse.replace(f"{self.name}_changes", changes.observe(touched, left_or_entered))
         if periods := list(touched.get["periods"]):
-            self.store(warehouse, rows.where(F.expr(self._period()).isin(periods)), periods)
+            self._write(warehouse, wanted.where(F.col(PERIOD).isin(periods)), periods)
         return stored_changes
 
-    def _period(self, row: str = "") -> str:
-        year, month = self.year.format(row=row), self.month.format(row=row)
-        return f"coalesce(concat({year}, '-', lpad({month}, 2, '0')), 'undated')"
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PERIOD, F.expr(f"coalesce(left(string({self.day}), 7), 'undated')"))
+
+    def _write(self, warehouse: Warehouse, rows: DataFrame, periods: Sequence[str] = ()) -> None:
+        warehouse.replace_partitions(self.name, rows.hint("rebalance", PERIOD), PERIOD, periods)
 
 
-ORDERS = MonthlyTable("silver.orders_by_month", ["order_id"], "year({row}order_date)", "month({row}order_date)")
+ORDERS = MonthlyTable("silver.orders_by_month", keys=["order_id"], day="order_date")
 PRODUCT_MART = MonthlyTable(
-    "gold.sales_by_product_by_month", ["product_id", "order_year", "order_month"], "{row}order_year", "{row}order_month"
+    "gold.sales_by_product_by_month",
+    keys=["product_id", "order_year", "order_month"],
+    day="make_date(order_year, order_month, 1)",
 )

@@ -1,7 +1,7 @@
 """The four sales marts of the gold layer.
 
-Order lines are reduced to one of two grains before any name is joined on: product and month, or order. A best
-seller or a major customer is then a handful of rows, so no join sees its lines.
+Order lines are added up by id before any name is joined on. A best seller or a major customer is by then a handful
+of rows, and no text travels through the large shuffles.
 
 Marts add up lines that are already rounded to cents, and their ``order_count`` counts lines, not orders.
 """
@@ -21,17 +21,16 @@ def order_month() -> list[Column]:
     return [F.expr("year(order_date) AS order_year"), F.expr("month(order_date) AS order_month")]
 
 
+def dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each line that has an order, as its own share of the ``MEASURES`` of its product and month."""
+    dated = lookup_join(lines, orders.select("order_id", *order_month()), "order_id")
+    shares = ("line_total AS total_sales", "quantity AS total_quantity", "1 AS order_count")
+    return dated.selectExpr("product_id", *MONTH, *shares)
+
+
 def product_months(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Sales, units and lines per product id and month, for the lines that have an order."""
-    return (
-        lookup_join(lines, orders.select("order_id", *order_month()), "order_id")
-        .groupBy("product_id", *MONTH)
-        .agg(
-            total("line_total", MART_TOTAL).alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count("*").alias("order_count"),
-        )
-    )
+    return _monthly_sums(dated_lines(lines, orders), "product_id")
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -61,17 +60,11 @@ def sales_by_product(monthly: DataFrame, products: DataFrame) -> DataFrame:
     return named.select("product_id", "product_name", *MONTH, *MEASURES)
 
 
-def sales_by_category(monthly: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The monthly mart per category, rolled up from ``product_months`` or from the product mart."""
-    return (
-        monthly.join(product_categories(products, categories), "product_id")
-        .groupBy("category_id", "category_name", *MONTH)
-        .agg(
-            total("total_sales", MART_TOTAL).alias("total_sales"),
-            F.sum("total_quantity").alias("total_quantity"),
-            F.sum("order_count").alias("order_count"),
-        )
-    )
+def sales_by_category(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The monthly mart per category, from the stored product mart or, where there is none, from ``dated_lines``."""
+    categorized = lookup_join(sales, products.select("product_id", "category_id"), "product_id")
+    named = _monthly_sums(categorized, "category_id").join(categories, "category_id")
+    return named.select("category_id", "category_name", *MONTH, *MEASURES)
 
 
 def sales_by_customer(sold_orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -89,6 +82,14 @@ def order_summary(sold_orders: DataFrame) -> DataFrame:
     return sold_orders.groupBy("order_date").agg(*_line_statistics(count="line_count", mean="avg_line_value"))
 
 
+def _monthly_sums(sales: DataFrame, key: str) -> DataFrame:
+    return sales.groupBy(key, *MONTH).agg(
+        total("total_sales", MART_TOTAL).alias("total_sales"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("order_count").alias("order_count"),
+    )
+
+
 def _line_statistics(count: str, mean: str) -> list[Column]:
     return [
         F.sum("line_count").alias(count),

@@ -44,8 +44,8 @@ def sales_by_product(spark: SparkSession, data_dir: str, load_date: date = TODAY
 def sales_by_category(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Sales, units and order lines per category and month."""
     silver = _silver(spark, data_dir, load_date)
-    monthly = marts.product_months(silver.order_details, silver.orders)
-    return marts.sales_by_category(monthly, silver.products, silver.categories)
+    dated = marts.dated_lines(silver.order_details, silver.orders)
+    return marts.sales_by_category(dated, silver.products, silver.categories)
 
 
 def sales_by_customer(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
@@ -142,7 +142,7 @@ def mart_describe(spark: SparkSession, data_dir: str, load_date: date = TODAY) -
         "order_summary": order_summary(spark, data_dir, load_date).drop("order_date"),
     }
     return union_all(
-        profiling.describe_columns(mart, mart.columns).select(F.lit(name).alias("table_name"), "*")
+        profiling.describe_columns(mart).select(F.lit(name).alias("table_name"), "*")
         for name, mart in described.items()
     )
 

@@ -22,7 +22,7 @@ _ITEM = ["client_id", "product_id"]
 
 
 def cart_totals(events: DataFrame) -> DataFrame:
-    """Per browser that used its cart, the final ``item_count`` and ``total``. Each ``seq`` must come once."""
+    """Per browser that used its cart, the final ``item_count`` and ``total``. Repeated events count once."""
     actions = _usable(events)
     value = F.try_multiply("unit_price", "quantity").alias("value")
     items = cart_items(events).select("client_id", "quantity", value)
@@ -49,7 +49,7 @@ def cart_items(events: DataFrame) -> DataFrame:
             F.expr("max_by(quantity, seq) FILTER (WHERE event_type = 'cart_set') AS set_to"),
         )
     )
-    adds = lookup_join(actions.where("event_type = 'cart_add'"), clears, "client_id", "left")
+    adds = lookup_join(actions.where("event_type = 'cart_add'").distinct(), clears, "client_id", "left")
     lasting_adds = lookup_join(adds, edits, _ITEM, "left").where("(seq < greatest(cleared_at, removed_at)) IS NOT TRUE")
     # A set counts only if the product was in the cart by then; it then overrides all adds before it.
     quantity = "IF(set_at > min(seq), set_to + sum(IF(seq > set_at, quantity, 0)), sum(quantity))"

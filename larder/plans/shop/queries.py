@@ -90,9 +90,9 @@ def employee_masked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each browser's cart page lists: the products left in it, with quantity and price."""
-    return carts.cart_items(SourceTables(spark, data_dir).events(*carts.CART_ACTIONS))
+    return carts.cart_items(SourceTables(spark, data_dir).deliveries(*carts.CART_ACTIONS))
 
 
 def cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value and item count that each browser's cart ends up with."""
-    return carts.cart_totals(SourceTables(spark, data_dir).events(*carts.CART_ACTIONS))
+    return carts.cart_totals(SourceTables(spark, data_dir).deliveries(*carts.CART_ACTIONS))

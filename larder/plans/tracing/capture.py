@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.money import rounded
+from larder.functions.money import rounded, total
 from larder.functions.text import or_empty, squeeze_white_space
 from larder.operators.asof import asof_join
-from larder.sources.span_lines import DURATION
+from larder.sources.span_lines import DURATION, DURATION_SUM
 
 # A table is whatever is named after one of these keywords; a statement without any gets the word for "unknown".
 TABLE_PATTERN = r'(?iU)\b(?:FROM|JOIN|INTO|UPDATE)\s+("[^"]+"|[A-Za-z_][\w.]*)'
@@ -59,7 +59,8 @@ def request_spans(requests: DataFrame, *kept: str) -> DataFrame:
     )
     return traced.select(
         *kept,
-        _span_id("coalesce(array_size(statements), 0)"),
+        # Counting one field of the statements spares reading their texts.
+        _span_id("coalesce(array_size(statements.failed), 0)"),
         F.expr("kind AS layer"),
         F.expr("IF(kind = 'http', path, 'img_static') AS node"),
         "kind",
@@ -95,6 +96,16 @@ def capture_spans(requests: DataFrame, clicks: DataFrame) -> DataFrame:
     return spans.withColumn("parent_span_id", F.lit("root"))
 
 
+def count_spans(stored_spans: DataFrame) -> DataFrame:
+    """Spans, errors, distinct traces and total duration per day and kind."""
+    return stored_spans.groupBy("file_date", "kind").agg(
+        F.count("*").alias("span_count"),
+        F.expr("count_if(status = 'error') AS error_count"),
+        F.count_distinct("trace_id").alias("trace_count"),
+        total("dur_ms", DURATION_SUM).alias("dur_sum"),
+    )
+
+
 def _span_id(earlier_spans: str) -> Column:
     return F.expr(f"format_string('s%03d', {earlier_spans} + 1) AS span_id")
 

@@ -3,10 +3,8 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.clock import NOW, TODAY
-from larder.functions.money import total
 from larder.plans.tracing import archive, capture, traces, traffic
 from larder.plans.tracing.call_map import HANDLER_FIELDS, NODE_FIELDS, CallMap
 from larder.sources import span_lines
@@ -16,13 +14,15 @@ from larder.sources.warehouse import Warehouse
 
 def sql_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """One span per logged SQL statement, naming the tables that it touches."""
-    return capture.sql_spans(SourceTables(spark, data_dir).events("request"), "seq").drop("layer", "node", "kind")
+    requests = SourceTables(spark, data_dir).deliveries("request").select("seq", "statements").distinct()
+    return capture.sql_spans(requests, "seq").drop("layer", "node", "kind")
 
 
 def request_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """One span per logged API call or image request, with its status and the page that it came from."""
-    spans = capture.request_spans(SourceTables(spark, data_dir).events("request"), "seq", "ts")
-    return spans.select("seq", "span_id", "ts", "kind", "node", "method", "detail", "page", "status", "dur_ms")
+    spans = capture.request_spans(SourceTables(spark, data_dir).deliveries("request"), "seq", "ts")
+    shown = ("seq", "span_id", "ts", "kind", "node", "method", "detail", "page", "status", "dur_ms")
+    return spans.select(*shown).distinct()
 
 
 def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +39,7 @@ def trace_capture(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     folder = (warehouse or Warehouse(spark)).path("traces.span_files")
     spans = capture.capture_spans(source.events("request"), source.deliveries("click", "submit"))
     span_lines.append_span_files(spans, folder)
-    return (
-        span_lines.read_span_files(spark, folder, ["trace_id", "kind", "dur_ms", "status"])
-        .groupBy("file_date", "kind")
-        .agg(
-            F.count("*").alias("span_count"),
-            F.expr("count_if(status = 'error') AS error_count"),
-            F.count_distinct("trace_id").alias("trace_count"),
-            total("dur_ms", span_lines.DURATION_SUM).alias("dur_sum"),
-        )
-    )
+    return capture.count_spans(span_lines.read_span_files(spark, folder, ["trace_id", "kind", "dur_ms", "status"]))
 
 
 def span_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:

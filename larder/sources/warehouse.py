@@ -1,7 +1,9 @@
 """The layered warehouse: external tables under one location, registered in the session's catalog."""
 
 import hashlib
+import os
 from collections.abc import Collection, Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +21,19 @@ class SchemaMismatch(ValueError):
 class Warehouse:
     """Tables named ``layer.table``, kept at ``<location>/<layer>/<table>``.
 
-    In SQL a table is ``<name>_<layer>.<table>``. Namespaces and tables are created on first write, and files that
-    an earlier session left are adopted, so no lasting metastore is needed. Writes replace rows rather than tables,
-    which keeps comments and tags. Without a location, the warehouse is a new, empty one in the scratch folder.
+    In SQL a table is ``<name>_<layer>.<table>``, so each location needs a name of its own. Namespaces and tables are
+    created on first write, and files that an earlier session left are adopted, so no lasting metastore is needed.
+    Writes replace rows rather than tables, which keeps comments and tags. Without a location, the warehouse is a new,
+    empty one in the scratch folder.
     """
 
     def __init__(
         self, spark: SparkSession, location: str | None = None, name: str | None = None, file_format: str = "parquet"
     ):
         self.spark = spark
-        self.location = (location or scratch_path(spark, "warehouse")).rstrip("/")
+        location = location or scratch_path(spark, "warehouse")
+        # The catalog would take a relative path as relative to its own folder.
+        self.location = location.rstrip("/") if urlparse(location).scheme else os.path.abspath(location)
         self.name = name or f"larder_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.file_format = file_format
 

@@ -3,6 +3,7 @@
 import math
 import shutil
 import statistics
+from datetime import date
 
 import duckdb
 import pytest
@@ -11,6 +12,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 
 from larder.plans.forecasting import models, training
 from larder.plans.forecasting import queries as forecasting
+from tests.odd_tables import extracted, write_tables
 from tests.support import assert_same_result, rows_of, run_sql
 
 
@@ -84,3 +86,15 @@ def test_importance_shows_that_units_sold_leak_the_target(spark, sample_dir):
 )
 def test_nothing_is_fitted_without_training_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_one_training_row_and_constant_sales_are_enough(spark, tmp_path):
+    line = {"product_id": 1, "unit_price": 0.0, "quantity": 1, "discount": 0.0}
+    folder = write_tables(
+        tmp_path,
+        products=[extracted(product_id=1, product_name="Oats", discontinued=0)],
+        order_headers=[extracted(order_id=month, order_date=date(2024, month, 1)) for month in range(1, 8)],
+        order_details=[extracted(order_id=month, **line) for month in range(1, 8)],
+    )
+    assert forecasting.sales_model_selection(spark, folder).first()[2:] == (1, 6, 0, 0, 0, None)
+    assert rows_of(forecasting.sales_forecast_scoring(spark, folder).select("predicted_sales")) == [(0,)] * 6

@@ -96,6 +96,13 @@ def test_an_unreadable_table_is_reported_and_spares_the_rest(spark, tmp_path, od
     assert not warehouse.exists("silver.orders")
 
 
+def test_a_day_that_has_not_arrived_does_not_empty_the_warehouse(spark, odd_dir, warehouse):
+    refresh.silver_transform(spark, odd_dir, warehouse=warehouse)
+    with pytest.raises(daily.MissingSource, match="no rows for 2025-07-01"):
+        refresh.daily_sales_refresh(spark, odd_dir, date(2025, 7, 1), warehouse)
+    assert_same_result(warehouse.read("silver.orders"), run_sql(odd_dir, "silver_orders"))
+
+
 def test_quality_rules_count_offenders_against_their_threshold(spark):
     rows = literal_table(spark, [(1, -1), (1, 0), (1, None), (2, -5)], "key int, price int")
     rules = [

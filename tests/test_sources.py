@@ -45,6 +45,12 @@ def test_files_of_an_earlier_session_are_adopted(spark, warehouse):
     assert sorted_rows(later.read("bronze.t")) == [(1, "a"), (2, "b")]
 
 
+def test_a_relative_location_is_relative_to_the_working_directory(spark, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    stored = Warehouse(spark, "Ann's tables/").replace("gold.t", days(spark, (1, "a")))
+    assert rows_of(stored) == [(1, "a")] and data_files(tmp_path / "Ann's tables" / "gold" / "t")
+
+
 def test_other_file_formats_work(spark, tmp_path):
     stored = Warehouse(spark, str(tmp_path), file_format="orc").replace("gold.t", days(spark, (1, "a")))
     assert rows_of(stored) == [(1, "a")] and list(tmp_path.rglob("*.orc"))
