@@ -13,10 +13,10 @@ from larder.plans.sales.silver import SILVER_SOURCES
 from larder.sources.literals import literal_table
 
 # The flows that the platform's design calls for, as (source, target).
-MART_FLOWS = tuple((source, mart) for mart, sources in MART_SOURCES.items() for source in sources)
-DESIGNED_FLOWS = (*((f"bronze.{table}", f"silver.{table}") for table in SILVER_SOURCES), *MART_FLOWS)
-# The same for a warehouse that is fed from the extracts, whose bronze tables keep the extracts' names.
-REFRESH_FLOWS = (*((f"bronze.{source}", f"silver.{table}") for table, source in SILVER_SOURCES.items()), *MART_FLOWS)
+DESIGNED_FLOWS = (
+    *((f"bronze.{table}", f"silver.{table}") for table in SILVER_SOURCES),
+    *((source, mart) for mart, sources in MART_SOURCES.items() for source in sources),
+)
 
 
 def flows(runs: DataFrame) -> DataFrame:

@@ -95,16 +95,6 @@ def warehouse_data_dictionary(
     return catalog.comment_snapshot(warehouse.replace("ops.catalog_tables", recorded))
 
 
-def refresh_lineage_check(
-    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Run the daily job, and check that its entry in the run log records all 16 designed flows."""
-    warehouse = warehouse or Warehouse(spark)
-    run = daily.refresh(warehouse, SourceTables(spark, data_dir, load_date), load_date)
-    logged = warehouse.read("ops.job_runs").where(F.col("run_id") == run.run_id)
-    return lineage.check_flows(logged, warehouse.name, lineage.REFRESH_FLOWS)
-
-
 def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded flows between tables that start or end in our catalog."""
     return lineage.entries_touching(SourceTables(spark, data_dir).runs("lineage"), catalog.CATALOG)

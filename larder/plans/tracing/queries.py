@@ -29,7 +29,7 @@ def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each API call, the click less than two seconds before that caused it, and its trace id."""
     source = SourceTables(spark, data_dir)
     calls = source.deliveries("request").where(capture.IS_API_CALL).select("seq", "ts", "client_id", "path").distinct()
-    attributed = capture.attribute_to_clicks(calls, source.deliveries("click", "submit"))
+    attributed = capture.attribute_to_clicks(calls, source.events("click", "submit"))
     return attributed.select("seq", "click_seq", "click_trace_id", "trace_id")
 
 
@@ -37,7 +37,7 @@ def trace_capture(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     """Append the request log's spans to daily JSON-lines files, and count what the files hold per day and kind."""
     source = SourceTables(spark, data_dir)
     folder = (warehouse or Warehouse(spark)).path("traces.span_files")
-    spans = capture.capture_spans(source.events("request"), source.deliveries("click", "submit"))
+    spans = capture.capture_spans(source.events("request"), source.events("click", "submit"))
     span_lines.append_span_files(spans, folder)
     return capture.count_spans(span_lines.read_span_files(spark, folder, ["trace_id", "kind", "dur_ms", "status"]))
 

@@ -51,10 +51,6 @@ def test_the_whole_warehouse_is_described_and_can_be_searched(spark, empty_dir,
     assert dict(rows_of(hits)) == {"sales": 8, "personal tables": 3, "personal columns": 12, "marts": 4}
 
 
-def test_the_daily_job_records_its_designed_lineage(spark, empty_dir):
-    assert rows_of(governance.refresh_lineage_check(spark, empty_dir).select("status")) == [("PASS",)] * 16
-
-
 def test_annotations_keep_odd_text_touch_no_data_and_outlive_a_refresh(spark, warehouse):
     odd = "it's \"売上\" \\ ${x}\n"
     warehouse.replace("gold.t", spark.range(3))

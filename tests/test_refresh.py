@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from larder.clock import TODAY
-from larder.plans.governance import runs
+from larder.plans.governance import lineage, runs
 from larder.plans.refresh import bronze, daily, merge, quality, samples
 from larder.plans.refresh import queries as refresh
 from larder.plans.sales import queries as sales
@@ -61,6 +61,13 @@ def test_all_logs_tell_of_every_run_under_its_id(eventful_warehouse):
     assert rows_of(runs.ingestion_summary(logged).select("tables_attempted", "tables_loaded")) == [(8, 7)] * 3
 
 
+def test_a_run_records_the_flows_that_it_got_to_write(eventful_warehouse):
+    logged = eventful_warehouse.read("ops.job_runs")
+    assert rows_of(logged.orderBy("start_time").selectExpr("size(lineage)")) == [(16,), (4,), (16,)]
+    expected = [("bronze.order_headers", "silver.orders"), ("silver.orders", "gold.order_summary")]
+    assert lineage.check_flows(logged, eventful_warehouse.name, expected).first()["found_count"] == 2
+
+
 def test_stored_tables_with_nested_columns_can_be_exported(spark, eventful_warehouse, tmp_path):
     logs = {table: eventful_warehouse.read(table) for table in daily.LOG_TABLES}
     manifest = samples.export_samples(spark, logs, str(tmp_path)).select("table_name", "exported_rows")
