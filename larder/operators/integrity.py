@@ -1,13 +1,23 @@
 """Checks of the keys that a database enforces and files do not."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import union_all
 from larder.sources.literals import literal_table
-from larder.sources.schemas import ForeignKey
+
+
+class ForeignKey(NamedTuple):
+    """A column that must name a row of another table; ``parent_filter`` narrows the rows that qualify."""
+
+    child_table: str
+    child_column: str
+    parent_table: str
+    parent_column: str
+    parent_filter: str = "true"
 
 
 def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -45,10 +45,7 @@ def adjust_stock(
 def inventory_replay(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Each product's closing stock when orders and corrections are applied together, in order of arrival."""
     source = SourceTables(spark, data_dir, load_date)
-    products = source.current("products")
-    sold = stock.order_moves(orders.ordered_items(_checked_orders(source)))
-    moves = stock.correction_moves(source.events("adjust_stock")).unionByName(sold)
-    return stock.stock_statement(products, stock.apply_moves(moves, products))
+    return stock.stock_statement(source.current("products"), _replayed_stock(source))
 
 
 def insert_products(
@@ -82,6 +79,29 @@ def update_employees(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return stored.select("employee_id", *requests.schema["employee"].dataType.names, "hire_date", "applied_seq")
 
 
+def closing_products(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store and return the product table after the whole batch: edits, orders, corrections and new products.
+
+    Requests can name only products of the day's load, because new ones have no id until the batch has run.
+    """
+    source = SourceTables(spark, data_dir, load_date)
+    products = source.current("products")
+    edited = edits.update_products(products, _product_forms(source, source.deliveries("update_product")))
+    applied = _replayed_stock(source).where("outcome = 'applied'")
+    forms = materialize(_product_forms(source, source.events("insert_product")), "product-forms")
+    inserted = edits.new_products(forms, products).drop("seq")
+    closing = stock.with_changed_stock(edited.drop("applied_seq"), applied).unionByName(inserted)
+    return (warehouse or Warehouse(spark)).replace("shop.products", closing)
+
+
+def _replayed_stock(source: SourceTables) -> DataFrame:
+    sold = stock.order_moves(orders.ordered_items(_checked_orders(source)))
+    moves = stock.correction_moves(source.events("adjust_stock")).unionByName(sold)
+    return stock.apply_moves(moves, source.current("products"))
+
+
 def _checked_orders(source: SourceTables) -> DataFrame:
     known = (source.current(table) for table in ("customers", "products", "suppliers"))
     return orders.check_orders(source.events("place_order"), *known)

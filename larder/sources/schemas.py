@@ -1,6 +1,6 @@
 """Declared columns and keys of the input tables. Parquet enforces no keys, so they are stated here as data."""
 
-from typing import NamedTuple
+from larder.operators.integrity import ForeignKey
 
 # Tables that arrive as one full copy per day, and the two columns that say which copy and read a row is from.
 DAILY_EXTRACTS = ("customers", "products", "order_headers", "order_details")
@@ -17,17 +17,6 @@ PRIMARY_KEYS = {
 }
 SHOP_TABLES = tuple(PRIMARY_KEYS)
 
-
-class ForeignKey(NamedTuple):
-    """A column that must name a row of another table; ``parent_filter`` narrows the rows that qualify."""
-
-    child_table: str
-    child_column: str
-    parent_table: str
-    parent_column: str
-    parent_filter: str = "true"
-
-
 FOREIGN_KEYS = (
     ForeignKey("order_headers", "customer_id", "customers", "customer_id"),
     ForeignKey("order_headers", "employee_id", "employees", "employee_id"),

@@ -36,7 +36,7 @@ class SessionLog:
     def absorb(self, fragments: DataFrame, batch_id: int) -> DataFrame:
         """Merge a micro-batch's fragments into the sessions, and return what that added to the log."""
         arrived, oldest, newest = self._stage(fragments)
-        is_open = "true" if newest is None else f"{_END} >= {newest - microseconds(self.gap)}"
+        is_open = "true" if newest is None else f"abs({_END} - ({newest})) <= {microseconds(self.gap)}"
         as_entry = ("*", f"{batch_id}L AS version", f"IF({is_open}, 'open', 'closed') AS state")
         if batch_id == 0:
             return self._log.write(arrived.selectExpr(*as_entry), batch_id)
