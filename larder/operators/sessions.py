@@ -1,4 +1,12 @@
-"""Gap-based sessions that can be merged, so that late and early rows give the same result."""
+"""Gap-based sessions that can be merged, so that late and early rows give the same result.
+
+A fragment covers ``first_ts`` to ``last_ts`` and may be a single event or a session found earlier. A key's fragments
+that lie at most one gap apart belong to one session.
+
+``session_window`` would sort all of a key's events in one task. Here time is cut into blocks instead:
+``merge_within_blocks`` finds the sessions of each key and block, and ``merge_across_blocks`` joins up the at most two
+per block that reach its edges.
+"""
 
 from collections.abc import Callable
 from datetime import timedelta
@@ -9,21 +17,49 @@ from pyspark.sql import functions as F
 from larder.functions.times import microseconds, period_number
 
 # Merges the fragments that agree in the given columns into one, with the least first_ts and the greatest last_ts.
+# Fragments whose other columns are null must add nothing else.
 Combiner = Callable[[DataFrame, list[str]], DataFrame]
 
+GAPS_PER_BLOCK = 256
+START = "unix_micros(first_ts)"
+END = "unix_micros(last_ts)"
 
-def merge_sessions(fragments: DataFrame, key: str, gap: timedelta, combine: Combiner) -> DataFrame:
-    """Merge a key's fragments that lie at most ``gap`` apart, giving one row per session.
 
-    A fragment covers ``first_ts`` to ``last_ts``; it may be a single event or a session found earlier.
+def merge_within_blocks(fragments: DataFrame, key: str, gap: timedelta, combine: Combiner) -> DataFrame:
+    """One row per session and block that it runs through.
 
-    Fragments that start within the same period of length ``gap`` always share a session, so they are combined
-    before the shuffle. A key then has at most one row per period, however many events it holds, whereas
-    ``session_window`` would sort all of a key's events in one task.
+    Fragments that start in the same period of one gap always share a session, so they are combined before the
+    shuffle. However busy a key is, a block then holds one row per period.
     """
     periods = combine(fragments.withColumn("_period", period_number("first_ts", gap)), [key, "_period"])
-    in_order = Window.partitionBy(key).orderBy("_period")
-    active_until = F.max(F.unix_micros("last_ts")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = periods.withColumn("_after_gap", F.unix_micros("first_ts") - active_until > microseconds(gap))
-    session = F.count_if("_after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return combine(marked.withColumn("_session", session), [key, "_session"]).drop("_session")
+    pieces = _cut_at_blocks(periods.drop("_period"), key, gap * GAPS_PER_BLOCK)
+    return _merge_neighbours(pieces, [key, "_block"], gap, combine).drop("_block")
+
+
+def merge_across_blocks(pieces: DataFrame, key: str, gap: timedelta, combine: Combiner) -> DataFrame:
+    """One row per session, from the result of ``merge_within_blocks``. That is read twice, so store it first."""
+    reach, width = microseconds(gap), microseconds(gap * GAPS_PER_BLOCK)
+    at_edge = F.expr(f"pmod({START}, {width}) < {reach} OR pmod({END}, {width}) >= {width - reach}")
+    return pieces.where(~at_edge).unionByName(_merge_neighbours(pieces.where(at_edge), [key], gap, combine))
+
+
+def _cut_at_blocks(fragments: DataFrame, key: str, block: timedelta) -> DataFrame:
+    """One piece per fragment and block that it covers. Only the first piece keeps the fragment's other columns."""
+    width = microseconds(block)
+    blocks = F.sequence(period_number("first_ts", block), period_number("last_ts", block))
+    payload = [name for name in fragments.columns if name not in (key, "first_ts", "last_ts")]
+    return fragments.select("*", F.posexplode_outer(blocks).alias("_piece", "_block")).selectExpr(
+        key,
+        "_block",
+        f"timestamp_micros(greatest({START}, _block * {width})) AS first_ts",
+        f"timestamp_micros(least({END}, (_block + 1) * {width} - 1)) AS last_ts",
+        *[f"IF(_piece = 0, {name}, NULL) AS {name}" for name in payload],
+    )
+
+
+def _merge_neighbours(fragments: DataFrame, keys: list[str], gap: timedelta, combine: Combiner) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("first_ts")
+    active_until = F.max(F.expr(END)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = fragments.withColumn("_after_gap", F.expr(START) - active_until > microseconds(gap))
+    numbered = marked.withColumn("_session", F.count_if("_after_gap").over(in_order))
+    return combine(numbered, [*keys, "_session"]).drop("_session")

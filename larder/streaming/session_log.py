@@ -15,38 +15,38 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import microseconds
 from larder.operators.joins import lookup_join
-from larder.operators.sessions import Combiner, merge_sessions
+from larder.operators.sessions import END, START, Combiner, merge_across_blocks, merge_within_blocks
 from larder.sources.warehouse import Warehouse
 from larder.streaming.batches import BatchTable, Timeline
 
-_START = "unix_micros(first_ts)"
-_END = "unix_micros(last_ts)"
-
 
 class SessionLog:
     """The sessions of each ``trace_id``. ``payload`` declares their other columns, which ``combine`` merges."""
 
     def __init__(self, warehouse: Warehouse, name: str, gap: timedelta, payload: str, combine: Combiner):
-        self.gap = gap
-        self.combine = combine
+        self._gap = microseconds(gap)
+        self._rules = {"key": "trace_id", "gap": gap, "combine": combine}
         session = f"trace_id string, first_ts timestamp, last_ts timestamp, {payload}"
-        self._log = Timeline(warehouse, name, f"{session}, version bigint, state string", position=_END)
+        self._log = Timeline(warehouse, name, f"{session}, version bigint, state string", position=END)
+        # Every batch reuses the same two partitions of this table for its intermediate results.
         self._staging = BatchTable(warehouse, f"{name}_staging", session)
 
     def absorb(self, fragments: DataFrame, batch_id: int) -> DataFrame:
         """Merge a micro-batch's fragments into the sessions, and return what that added to the log."""
-        arrived, oldest, newest = self._stage(fragments)
-        is_open = "true" if newest is None else f"abs({_END} - ({newest})) <= {microseconds(self.gap)}"
-        as_entry = ("*", f"{batch_id}L AS version", f"IF({is_open}, 'open', 'closed') AS state")
+        extent = Observation()
+        bounds = (F.expr(f"min({START}) AS oldest"), F.expr(f"max({END}) AS newest"))
+        arrived = self._staging.write(merge_within_blocks(fragments, **self._rules).observe(extent, *bounds), 0)
+        oldest, newest = extent.get["oldest"], extent.get["newest"]
         if batch_id == 0:
-            return self._log.write(arrived.selectExpr(*as_entry), batch_id)
+            return self._log.write(self._entries(arrived, newest, batch_id), batch_id)
 
         superseded = self.open_sessions(batch_id - 1)
         if oldest is not None:
             superseded = superseded.unionByName(self._reopened(arrived, oldest, batch_id))
-        merged = self._merge(arrived.unionByName(superseded.drop("version", "state")))
+        together = arrived.unionByName(superseded.drop("version", "state"))
+        merged = self._staging.write(merge_within_blocks(together, **self._rules), 1)
         retractions = superseded.withColumn("state", F.lit("retracted"))
-        return self._log.write(merged.selectExpr(*as_entry).unionByName(retractions), batch_id)
+        return self._log.write(self._entries(merged, newest, batch_id).unionByName(retractions), batch_id)
 
     def sessions(self) -> DataFrame:
         """Every session as it stands, open or closed."""
@@ -56,24 +56,18 @@ class SessionLog:
         """The live state that a batch left for the next."""
         return self._log.batch(batch_id).where("state = 'open'")
 
-    def _merge(self, fragments: DataFrame) -> DataFrame:
-        return merge_sessions(fragments, "trace_id", self.gap, self.combine)
-
-    def _stage(self, fragments: DataFrame) -> tuple[DataFrame, int | None, int | None]:
-        """A batch's own sessions, stored in one reused slot so that its lines are parsed once, and their extent."""
-        extent = Observation()
-        bounds = (F.expr(f"min({_START}) AS oldest"), F.expr(f"max({_END}) AS newest"))
-        staged = self._staging.write(self._merge(fragments).observe(extent, *bounds), batch_id=0)
-        return staged, extent.get["oldest"], extent.get["newest"]
+    def _entries(self, pieces: DataFrame, newest: int | None, batch_id: int) -> DataFrame:
+        is_open = "true" if newest is None else f"abs({END} - ({newest})) <= {self._gap}"
+        sessions = merge_across_blocks(pieces, **self._rules)
+        return sessions.selectExpr("*", f"{batch_id}L AS version", f"IF({is_open}, 'open', 'closed') AS state")
 
     def _reopened(self, arrived: DataFrame, oldest: int, batch_id: int) -> DataFrame:
         """The closed sessions that lie within reach of their trace's new spans."""
-        gap = microseconds(self.gap)
         reach = arrived.groupBy("trace_id").agg(
-            F.expr(f"min({_START}) - {gap} AS reach_start"), F.expr(f"max({_END}) + {gap} AS reach_end")
+            F.expr(f"min({START}) - {self._gap} AS reach_start"), F.expr(f"max({END}) + {self._gap} AS reach_end")
         )
-        recent = lookup_join(self._log.since(oldest - gap, before=batch_id), reach, "trace_id")
-        near = recent.where(f"{_END} >= reach_start AND {_START} <= reach_end").drop("reach_start", "reach_end")
+        recent = lookup_join(self._log.since(oldest - self._gap, before=batch_id), reach, "trace_id")
+        near = recent.where(f"{END} >= reach_start AND {START} <= reach_end").drop("reach_start", "reach_end")
         return _standing(near).where("state = 'closed'")
 
 

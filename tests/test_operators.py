@@ -17,7 +17,7 @@ from larder.operators.ledger import replay_moves
 from larder.operators.numbering import number_rows
 from larder.operators.profiling import correlation_matrix
 from larder.operators.reachability import nearest_origins, shortest_paths
-from larder.operators.sessions import merge_sessions
+from larder.operators.sessions import GAPS_PER_BLOCK, merge_across_blocks, merge_within_blocks
 from larder.operators.text_search import contains_search, search_join
 from larder.sources.literals import literal_table
 from tests.support import assert_same_result, rows_of, sorted_rows
@@ -174,21 +174,41 @@ def test_nearest_origins_equal_a_breadth_first_search(spark, graph):
     assert sorted_rows(reached) == sorted((node, *min(offered)) for node, offered in offers.items())
 
 
-def test_sessions_split_only_beyond_the_gap_and_can_be_merged_again(spark):
+def sessions_of(spark, *extents: tuple[int, int]) -> list[tuple[int, int, int]]:
+    """The extent and number of fragments of each session, for a gap of three seconds."""
+
     def combine(fragments, keys):
-        return fragments.groupBy(keys).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        extent = (F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        return fragments.groupBy(keys).agg(*extent, F.sum("size").alias("size"))
 
-    def sessions(*extents):
-        rows = [("k", at(first), at(last)) for first, last in extents]
-        fragments = literal_table(spark, rows, "key string, first_ts timestamp, last_ts timestamp")
-        merged = merge_sessions(fragments, "key", timedelta(seconds=3), combine)
-        since_start = [F.unix_millis(column) - int(START.timestamp() * 1000) for column in ("first_ts", "last_ts")]
-        return sorted_rows(merged.select(since_start))
+    rows = [("k", at(first), at(last), 1) for first, last in extents]
+    fragments = literal_table(spark, rows, "key string, first_ts timestamp, last_ts timestamp, size bigint")
+    rules = ("key", timedelta(seconds=3), combine)
+    merged = merge_across_blocks(merge_within_blocks(fragments, *rules), *rules)
+    since_start = [F.unix_millis(column) - int(START.timestamp() * 1000) for column in ("first_ts", "last_ts")]
+    return sorted_rows(merged.select(*since_start, "size"))
 
-    assert sessions((0, 0), (3000, 3000), (6001, 6001)) == [(0, 3000), (6001, 6001)]
-    assert sessions((0, 3000), (6001, 6001), (4000, 4000)) == [(0, 6001)]
+
+def test_sessions_split_only_beyond_the_gap_and_can_be_merged_again(spark):
+    assert sessions_of(spark, (0, 0), (3000, 3000), (6001, 6001)) == [(0, 3000, 2), (6001, 6001, 1)]
+    assert sessions_of(spark, (0, 3000), (6001, 6001), (4000, 4000)) == [(0, 6001, 3)]
     long, later = (0, 60_000), (63_001, 63_001)
-    assert sessions(long, (10_000, 10_000), (50_000, 50_000), later) == [long, later]
+    assert sessions_of(spark, long, (10_000, 10_000), (50_000, 50_000), later) == [(*long, 3), (*later, 1)]
+
+
+def test_sessions_are_whole_across_the_edges_of_blocks(spark):
+    draw, block = random.Random(19), 3000 * GAPS_PER_BLOCK
+    first_edge = -int(START.timestamp() * 1000) % block
+    offsets = [-6000, -3001, -3000, -1500, -1, 0, 1500, 2999, 3000, 3001, 6000, block // 2]
+    starts = [first_edge + block * draw.randrange(300) + draw.choice(offsets) for _ in range(900)]
+    extents = [(start, start + draw.choice([0] * 30 + [3000, block, 5 * block // 2])) for start in starts]
+    expected = []
+    for first, last in sorted(extents):
+        if expected and first - expected[-1][1] <= 3000:
+            expected[-1] = (expected[-1][0], max(expected[-1][1], last), expected[-1][2] + 1)
+        else:
+            expected.append((first, last, 1))
+    assert sessions_of(spark, *extents) == expected
 
 
 def test_diff_treats_null_as_a_value_in_keys_and_columns(spark):
