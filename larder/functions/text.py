@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def strip_white_space(text: Column | str) -> Column:
     """Remove all white space at both ends, including tabs, no-break spaces and wide spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
+    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
 
 
 def squeeze_white_space(text: Column | str) -> Column:

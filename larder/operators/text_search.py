@@ -8,6 +8,10 @@ from larder.operators.joins import lookup_join
 from larder.sources.scratch import materialize
 
 GRAM_LENGTH = 3
+MAX_BROADCAST_CHARACTERS = 1_000_000
+
+# A pattern's escapes and wildcards as regular expressions, in the order in which they must be replaced.
+_AS_REGEX = {"\\\\": r"\x5c", "\\%": r"\x25", "\\_": r"\x5f", "_": ".", "%": ")(?>.*?"}
 
 
 def contains_search(name: Column | str, search: Column | str) -> Column:
@@ -15,7 +19,7 @@ def contains_search(name: Column | str, search: Column | str) -> Column:
 
     In a search, ``%`` stands for any run of characters, ``_`` for one, and a backslash makes the next one literal.
     """
-    return F.like(fold_case(name), _like_pattern(search))
+    return F.rlike(fold_case(name), _regex(_pattern(search)))
 
 
 def search_join(searches: DataFrame, items: DataFrame, text: str, name: str) -> DataFrame:
@@ -25,25 +29,37 @@ def search_join(searches: DataFrame, items: DataFrame, text: str, name: str) ->
     names that contain its rarest fragment of up to three characters, and only those are tested in full. A search
     made of wildcards alone uses the empty fragment, which every name contains.
     """
-    patterns = searches.select(text).distinct().withColumn("_pattern", _like_pattern(text))
-    wanted = patterns.withColumn("_gram", F.explode(_required_grams("_pattern")))
     postings = _with_grams(items.withColumn("_folded", fold_case(name)))
+    wanted = searches.select(text).distinct().withColumn("_gram", F.explode_outer(_required_grams(_pattern(text))))
+    counted = lookup_join(wanted, postings.groupBy("_gram").count(), "_gram", "left")
+    rarest = counted.groupBy(text).agg(F.expr("min_by(_gram, struct(coalesce(count, 0), _gram)) AS _gram"))
+    anchors = materialize(rarest.withColumn("_regex", _regex(_pattern(text))), "search-anchors")
 
-    frequencies = postings.groupBy("_gram").count()
-    rarest = F.min_by("_gram", F.struct(F.coalesce("count", F.lit(0)), "_gram"))
-    anchors = lookup_join(wanted, frequencies, "_gram", "left").groupBy(text, "_pattern").agg(rarest.alias("_gram"))
-    candidates = lookup_join(postings, materialize(anchors, "search-anchors"), "_gram")
-    once_per_name = candidates.where("_gram = '' OR instr(_folded, _gram) = _start")
-    return once_per_name.where(F.like("_folded", "_pattern")).select(text, *items.columns)
+    # Spark sizes the postings as if each name were one row, and might broadcast them in place of many searches.
+    if anchors.selectExpr(f"sum(length(_regex)) > {MAX_BROADCAST_CHARACTERS}").first()[0]:
+        anchors = anchors.hint("merge")
+    candidates = lookup_join(postings, anchors, "_gram").where("_gram = '' OR instr(_folded, _gram) = _start")
+    return candidates.where(F.rlike("_folded", "_regex")).select(text, *items.columns)
 
 
-def _like_pattern(text: Column | str) -> Column:
-    """Spark rejects a backslash before an ordinary character, so only those before ``\\``, ``%`` and ``_`` stay."""
-    anywhere = F.concat(F.lit("%"), fold_case(text), F.lit("%"))
+def _pattern(search: Column | str) -> Column:
+    """The ``LIKE`` pattern of a search, with a backslash left only before another one or before a wildcard."""
+    anywhere = F.concat(F.lit("%"), fold_case(search), F.lit("%"))
     return F.regexp_replace(anywhere, r"(?s)(\\[\\%_])|\\(.)", "$1$2")
 
 
-def _required_grams(pattern: str) -> Column:
+def _regex(pattern: Column) -> Column:
+    """The pattern as a regular expression that takes the first match of each part between two ``%``.
+
+    ``LIKE`` itself tries every way to place the parts, so one search with a dozen wildcards could stall the job.
+    """
+    body = F.regexp_replace(pattern, r"[\p{Punct}&&[^\\%_]]", r"\\$0")
+    for token, expression in _AS_REGEX.items():
+        body = F.replace(body, F.lit(token), F.lit(expression))
+    return F.concat(F.lit(r"(?s)\A(?>"), body, F.lit(r"\z)"))
+
+
+def _required_grams(pattern: Column) -> Column:
     def grams(fragment: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(fragment) - (GRAM_LENGTH - 1), F.lit(1)))
         return F.transform(starts, lambda start: F.substring(fragment, start, GRAM_LENGTH))

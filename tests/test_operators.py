@@ -2,12 +2,14 @@
 
 import random
 import re
+import string
 from collections import defaultdict, deque
 from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators import text_search
 from larder.operators.asof import asof_join
 from larder.operators.diff import diff_rows
 from larder.operators.integrity import key_counts
@@ -81,7 +83,9 @@ def test_asof_join_takes_the_latest_row_that_is_young_enough(spark):
     assert sorted_rows(joined.select("request", "click")) == expected
 
 
-def test_search_join_finds_exactly_the_matching_pairs(spark):
+@pytest.mark.parametrize("broadcast_limit", [text_search.MAX_BROADCAST_CHARACTERS, 0])
+def test_search_join_finds_exactly_the_matching_pairs(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(text_search, "MAX_BROADCAST_CHARACTERS", broadcast_limit)
     draw = random.Random(11)
     alphabet = "abAÉé %_\\(.\n𠮷"
     names = {"".join(draw.choices(alphabet, k=draw.randrange(12))) for _ in range(300)}
@@ -99,6 +103,13 @@ def test_search_join_finds_exactly_the_matching_pairs(spark):
     assert sorted_rows(one_search) == sorted((name,) for name in names if "é" in name.lower())
 
 
+def test_punctuation_is_literal_and_many_wildcards_do_not_stall_a_search(spark):
+    signs = string.punctuation.replace("\\", "")
+    items = literal_table(spark, [("b" + "a" * 80,), (signs,)], "name string")
+    searches = literal_table(spark, [("a%" * 40 + "b",), (signs,), ("a*",), ("[ab]",), ("^b",)], "text string")
+    assert rows_of(search_join(searches, items, "text", "name")) == [(signs, signs)]
+
+
 def replay_one_by_one(moves: list[tuple]) -> list[tuple]:
     balances, results = {}, []
     for account, seq, amount, guarded, opening in moves:
