@@ -32,8 +32,8 @@ def ml_training_sales(
 ) -> DataFrame:
     """Store and return the models' input: each product's monthly sales with its category and list price."""
     silver = Silver(SourceTables(spark, data_dir, load_date))
-    monthly = marts.product_months(silver.order_details, silver.orders)
-    table = training.training_table(monthly, silver.products, silver.categories)
+    sold = marts.sold_lines(silver.order_details, silver.orders)
+    table = training.training_table(sold, silver.products, silver.categories)
     return (warehouse or Warehouse(spark)).replace("gold.ml_training_sales", table)
 
 

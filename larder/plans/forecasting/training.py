@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import month_start
 from larder.operators.joins import lookup_join
+from larder.plans.sales.marts import MONTH, add_up
 from larder.plans.shop.products import with_category_name
 
 TARGET = "total_sales"
@@ -29,12 +30,9 @@ OUTCOME_FEATURES = {"total_quantity": ("total_quantity",), "order_count": ("orde
 INTERACTIONS = (("recent_mean", "season"), ("is_new", "list_price"), ("total_quantity", "list_price"))
 
 
-def training_table(monthly: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The product mart with each month's first day and the product's category and list price.
-
-    ``monthly`` may be the mart itself or the ``product_months`` that it is made from.
-    """
-    described = monthly.drop("product_name").join(with_category_name(products, categories), "product_id")
+def training_table(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product mart of the sold lines, with each month's first day and the product's category and list price."""
+    described = add_up(sales, "product_id", *MONTH).join(with_category_name(products, categories), "product_id")
     return described.select(
         month_start().alias("order_date"),
         "order_year",

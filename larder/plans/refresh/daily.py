@@ -83,6 +83,7 @@ def store_marts(run: Run, categories: DataFrame) -> None:
     customers, orders, lines, products = (
         run.warehouse.read(f"silver.{table}") for table in ("customers", "orders", "order_details", "products")
     )
+    sold = marts.sold_lines(lines, orders)
 
     def store(table: str, rows: DataFrame) -> DataFrame:
         stored = run.warehouse.replace(table, rows)
@@ -90,14 +91,13 @@ def store_marts(run: Run, categories: DataFrame) -> None:
         return stored
 
     def store_product_marts() -> None:
-        monthly = marts.product_months(lines, orders)
-        by_product = store("gold.sales_by_product", marts.sales_by_product(monthly, products))
+        by_product = store("gold.sales_by_product", marts.sales_by_product(sold, products))
         store("gold.sales_by_category", marts.sales_by_category(by_product, products, categories))
 
     def store_order_marts() -> None:
-        sold_orders = materialize(marts.order_sales(lines, orders).drop("order_id", "exact_sales"), "order-sales")
-        store("gold.sales_by_customer", marts.sales_by_customer(sold_orders, customers))
-        store("gold.order_summary", marts.order_summary(sold_orders))
+        customer_days = materialize(marts.add_up(sold, "customer_id", "order_date", *marts.MONTH), "customer-days")
+        store("gold.sales_by_customer", marts.sales_by_customer(customer_days, customers))
+        store("gold.order_summary", marts.order_summary(customer_days))
 
     run_concurrently(run.warehouse.spark, call, [store_product_marts, store_order_marts])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.money import total
 from larder.functions.times import month_start
 from larder.operators.joins import lookup_join
-from larder.plans.sales.marts import MEASURES, MONTH, order_month, product_categories
+from larder.plans.sales.marts import MEASURES, MONTH
 
 SALES_PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 # A percentile's rank is off by at most one part in this many.
@@ -117,10 +117,10 @@ def country_totals(by_customer: DataFrame) -> DataFrame:
     )
 
 
-def category_reach(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def category_reach(sold_lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Per category and month, the exact number of lines and estimates of the distinct orders and buyers."""
-    dated = lookup_join(lines, orders.select("order_id", "customer_id", *order_month()), "order_id")
-    categorized = lookup_join(dated, product_categories(products, categories), "product_id")
+    known = lookup_join(products.select("product_id", "category_id"), categories, "category_id", "left_semi")
+    categorized = lookup_join(sold_lines, known, "product_id")
     return categorized.groupBy("category_id", *MONTH).agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("order_id", SKETCH_REGISTER_BITS)).alias("approx_orders"),

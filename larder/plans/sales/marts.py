@@ -1,7 +1,8 @@
 """The four sales marts of the gold layer.
 
 Order lines are added up by id before any name is joined on. A best seller or a major customer is by then a handful
-of rows, and no text travels through the large shuffles.
+of rows, and no names travel through the large shuffles. All measures are sums, so a mart can be built from
+``sold_lines`` or from any ``add_up`` of them that is at least as fine as the mart.
 
 Marts add up lines that are already rounded to cents, and their ``order_count`` counts lines, not orders.
 """
@@ -9,90 +10,62 @@ Marts add up lines that are already rounded to cents, and their ``order_count``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.money import MART_TOTAL, mean_price, net_amount, total
+from larder.functions.money import MART_TOTAL, mean_price, total
 from larder.operators.joins import lookup_join
 
 MONTH = ("order_year", "order_month")
 MEASURES = ("total_sales", "total_quantity", "order_count")
-
-
-def order_month() -> list[Column]:
-    """The year and month of ``order_date``. Undated orders form a month of their own, with both null."""
-    return [F.expr("year(order_date) AS order_year"), F.expr("month(order_date) AS order_month")]
-
-
-def dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line that has an order, as its own share of the ``MEASURES`` of its product and month."""
-    dated = lookup_join(lines, orders.select("order_id", *order_month()), "order_id")
-    shares = ("line_total AS total_sales", "quantity AS total_quantity", "1 AS order_count")
-    return dated.selectExpr("product_id", *MONTH, *shares)
-
-
-def product_months(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sales, units and lines per product id and month, for the lines that have an order."""
-    return _monthly_sums(dated_lines(lines, orders), "product_id")
-
-
-def line_totals(lines: DataFrame) -> DataFrame:
-    """Per order id: its lines, how many have a total, and their sum both ``rounded`` per line and ``exact``."""
-    return lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        F.count("line_total").alias("priced_lines"),
-        F.sum("line_total").alias("rounded_sales"),
-        F.sum(net_amount()).alias("exact_sales"),
+# A mean skips the lines whose total is unknown, so it divides by priced_lines.
+_COUNTS = ("total_quantity", "order_count", "priced_lines")
+
+
+def sold_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines that have an order, with its customer, date and month, and with their own share of each measure.
+
+    Undated orders form a month of their own, with a null year and month.
+    """
+    return lookup_join(lines, orders.select("order_id", "customer_id", "order_date"), "order_id").selectExpr(
+        "*",
+        "year(order_date) AS order_year",
+        "month(order_date) AS order_month",
+        "line_total AS total_sales",
+        "quantity AS total_quantity",
+        "1 AS order_count",
+        "int(line_total IS NOT NULL) AS priced_lines",
     )
 
 
-def order_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """``line_totals`` of the orders that exist and have lines, with their customer and date."""
-    return line_totals(lines).join(orders.select("order_id", "customer_id", "order_date"), "order_id")
-
+def add_up(sales: DataFrame, *keys: str) -> DataFrame:
+    """Sum the sales, and whichever counts they come with, per key."""
+    counts = [F.expr(f"sum({name}) AS {name}") for name in _COUNTS if name in sales.columns]
+    return sales.groupBy(*keys).agg(total("total_sales", MART_TOTAL).alias("total_sales"), *counts)
 
-def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The id and name of each product's category, for the products that have a known one."""
-    names = categories.select("category_id", "category_name")
-    return lookup_join(products.select("product_id", "category_id"), names, "category_id")
 
-
-def sales_by_product(monthly: DataFrame, products: DataFrame) -> DataFrame:
-    """The monthly mart per known product, from ``product_months``."""
-    named = monthly.join(products.select("product_id", "product_name"), "product_id")
+def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The monthly mart per known product."""
+    named = add_up(sales, "product_id", *MONTH).join(products, "product_id")
     return named.select("product_id", "product_name", *MONTH, *MEASURES)
 
 
 def sales_by_category(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The monthly mart per category, from the stored product mart or, where there is none, from ``dated_lines``."""
+    """The monthly mart per known category."""
     categorized = lookup_join(sales, products.select("product_id", "category_id"), "product_id")
-    named = _monthly_sums(categorized, "category_id").join(categories, "category_id")
+    named = add_up(categorized, "category_id", *MONTH).join(categories, "category_id")
     return named.select("category_id", "category_name", *MONTH, *MEASURES)
 
 
-def sales_by_customer(sold_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The monthly mart per known customer, from ``order_sales``. ``avg_order_value`` is the mean line."""
-    return (
-        sold_orders.groupBy("customer_id", *order_month())
-        .agg(*_line_statistics(count="order_count", mean="avg_order_value"))
-        .join(customers.select("customer_id", "company_name", "country"), "customer_id")
-        .select("customer_id", "company_name", "country", *MONTH, "total_sales", "order_count", "avg_order_value")
-    )
+def sales_by_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The monthly mart per known customer. ``avg_order_value`` is the mean line, not the mean order."""
+    named = add_up(sales, "customer_id", *MONTH).join(customers, "customer_id")
+    figures = ("total_sales", "order_count", _mean_line().alias("avg_order_value"))
+    return named.select("customer_id", "company_name", "country", *MONTH, *figures)
 
 
-def order_summary(sold_orders: DataFrame) -> DataFrame:
-    """The daily mart, from ``order_sales``."""
-    return sold_orders.groupBy("order_date").agg(*_line_statistics(count="line_count", mean="avg_line_value"))
-
-
-def _monthly_sums(sales: DataFrame, key: str) -> DataFrame:
-    return sales.groupBy(key, *MONTH).agg(
-        total("total_sales", MART_TOTAL).alias("total_sales"),
-        F.sum("total_quantity").alias("total_quantity"),
-        F.sum("order_count").alias("order_count"),
-    )
+def order_summary(sales: DataFrame) -> DataFrame:
+    """The daily mart."""
+    figures = (F.col("order_count").alias("line_count"), "total_sales", _mean_line().alias("avg_line_value"))
+    return add_up(sales, "order_date").select("order_date", *figures)
 
 
-def _line_statistics(count: str, mean: str) -> list[Column]:
-    return [
-        F.sum("line_count").alias(count),
-        total("rounded_sales", MART_TOTAL).alias("total_sales"),
-        mean_price(F.sum("rounded_sales"), F.sum("priced_lines")).alias(mean),
-    ]
+def _mean_line() -> Column:
+    return mean_price(F.col("total_sales"), F.col("priced_lines"))

@@ -38,32 +38,30 @@ def silver_products(spark: SparkSession, data_dir: str, load_date: date = TODAY)
 def sales_by_product(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Sales, units and order lines per product and month."""
     silver = _silver(spark, data_dir, load_date)
-    return marts.sales_by_product(marts.product_months(silver.order_details, silver.orders), silver.products)
+    return marts.sales_by_product(_sold_lines(silver), silver.products)
 
 
 def sales_by_category(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Sales, units and order lines per category and month."""
     silver = _silver(spark, data_dir, load_date)
-    dated = marts.dated_lines(silver.order_details, silver.orders)
-    return marts.sales_by_category(dated, silver.products, silver.categories)
+    return marts.sales_by_category(_sold_lines(silver), silver.products, silver.categories)
 
 
 def sales_by_customer(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Sales, order lines and the mean line value per customer and month."""
     silver = _silver(spark, data_dir, load_date)
-    return marts.sales_by_customer(marts.order_sales(silver.order_details, silver.orders), silver.customers)
+    return marts.sales_by_customer(_sold_lines(silver), silver.customers)
 
 
 def order_summary(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Order lines, sales and the mean line value per order date."""
-    silver = _silver(spark, data_dir, load_date)
-    return marts.order_summary(marts.order_sales(silver.order_details, silver.orders))
+    return marts.order_summary(_sold_lines(_silver(spark, data_dir, load_date)))
 
 
 def country_ranking(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Customer countries ranked by sales, with their number of orders."""
     silver = _silver(spark, data_dir, load_date)
-    return rankings.country_ranking(marts.order_sales(silver.order_details, silver.orders), silver.customers)
+    return rankings.country_ranking(silver.order_details, silver.orders, silver.customers)
 
 
 def category_ranking(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
@@ -75,7 +73,7 @@ def category_ranking(spark: SparkSession, data_dir: str, load_date: date = TODAY
 def top_customers(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """The ten companies that bought the most."""
     silver = _silver(spark, data_dir, load_date)
-    return rankings.top_customers(marts.order_sales(silver.order_details, silver.orders), silver.customers)
+    return rankings.top_customers(_sold_lines(silver), silver.customers)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
@@ -132,7 +130,7 @@ def product_sales_distribution(spark: SparkSession, data_dir: str, load_date: da
 def category_monthly_reach(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Estimated distinct orders and buyers per category and month."""
     silver = _silver(spark, data_dir, load_date)
-    return analysis.category_reach(silver.order_details, silver.orders, silver.products, silver.categories)
+    return analysis.category_reach(_sold_lines(silver), silver.products, silver.categories)
 
 
 def mart_describe(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
@@ -176,3 +174,7 @@ def order_lines_quarantine(
 
 def _silver(spark: SparkSession, data_dir: str, load_date: date) -> Silver:
     return Silver(SourceTables(spark, data_dir, load_date))
+
+
+def _sold_lines(silver: Silver) -> DataFrame:
+    return marts.sold_lines(silver.order_details, silver.orders)

@@ -4,13 +4,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.money import net_amount, total
-from larder.plans.sales.marts import product_categories
+from larder.operators.joins import lookup_join
 
 
-def country_ranking(sold_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customer countries by sales, with their number of distinct orders."""
+def exact_sales(lines: DataFrame, key: str) -> DataFrame:
+    """The unrounded ``exact_sales`` and the ``quantity`` of the lines with each key."""
+    return lines.groupBy(key).agg(F.sum(net_amount()).alias("exact_sales"), F.sum("quantity").alias("quantity"))
+
+
+def country_ranking(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer countries by sales, with their number of orders. Totalling each order first spares a distinct count."""
     by_country = (
-        _customer_sales(sold_orders, customers)
+        exact_sales(lines, "order_id")
+        .join(orders, "order_id")
+        .groupBy("customer_id")
+        .agg(F.sum("exact_sales").alias("exact_sales"), F.count("*").alias("order_count"))
+        .join(customers, "customer_id")
         .groupBy("country")
         .agg(total("exact_sales").alias("total_sales"), F.sum("order_count").alias("order_count"))
     )
@@ -19,31 +28,23 @@ def country_ranking(sold_orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def category_ranking(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Category names by sales, with the units sold. Lines count whether or not their order exists."""
+    by_product = exact_sales(lines, "product_id").join(products, "product_id")
     by_name = (
-        lines.groupBy("product_id")
-        .agg(F.sum(net_amount()).alias("exact_sales"), F.sum("quantity").alias("quantity"))
-        .join(product_categories(products, categories), "product_id")
+        lookup_join(by_product, categories, "category_id")
         .groupBy("category_name")
         .agg(total("exact_sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
     )
     return _ranked(by_name, "category_name")
 
 
-def top_customers(sold_orders: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
+def top_customers(sold_lines: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """The companies with the highest sales. Branches that share a name and a country are one company."""
     company = ("company_name", "country")
-    totals = _customer_sales(sold_orders, customers).groupBy(*company).agg(total("exact_sales").alias("total_sales"))
+    by_customer = exact_sales(sold_lines, "customer_id").join(customers, "customer_id")
+    totals = by_customer.groupBy(*company).agg(total("exact_sales").alias("total_sales"))
     return _ranked(totals.orderBy(_best_first(*company)).limit(count), *company)
 
 
-def _customer_sales(sold_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return (
-        sold_orders.groupBy("customer_id")
-        .agg(F.sum("exact_sales").alias("exact_sales"), F.count("*").alias("order_count"))
-        .join(customers.select("customer_id", "company_name", "country"), "customer_id")
-    )
-
-
 def _best_first(*tie_breakers: str) -> list[Column]:
     return [F.desc_nulls_last("total_sales"), *map(F.asc_nulls_last, tie_breakers)]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.money import EXACT_TOTAL, net_amount
 from larder.operators.joins import lookup_join
-from larder.plans.sales.marts import line_totals
+from larder.plans.sales.rankings import exact_sales
 from larder.sources.literals import literal_table
 
 _ORDER_TOTAL = f"CAST(coalesce(exact_sales, 0) AS {EXACT_TOTAL}) AS total"
@@ -21,7 +21,7 @@ def order_lines(cleaned_lines: DataFrame, products: DataFrame) -> DataFrame:
 def order_history(orders: DataFrame, cleaned_lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every order with its shipper, whether it has shipped, and its total without freight."""
     shippers = suppliers.where("is_shipper").selectExpr("supplier_id AS ship_via", "company_name AS shipper_name")
-    totalled = orders.join(line_totals(cleaned_lines), "order_id", "left")
+    totalled = orders.join(exact_sales(cleaned_lines, "order_id"), "order_id", "left")
     return lookup_join(totalled, shippers, "ship_via", "left").selectExpr(
         "order_id",
         "customer_id",
@@ -45,7 +45,7 @@ def recent_orders(orders: DataFrame, cleaned_lines: DataFrame, customers: DataFr
     return (
         literal_table(orders.sparkSession, newest, "order_id bigint, customer_id string, order_date date")
         .join(their_customers.select("customer_id", "company_name"), "customer_id", "left")
-        .join(line_totals(their_lines), "order_id", "left")
+        .join(exact_sales(their_lines, "order_id"), "order_id", "left")
         .selectExpr("order_id", "company_name", "order_date", _ORDER_TOTAL)
         .coalesce(1)
         .sortWithinPartitions(F.desc("order_id"))
