@@ -71,18 +71,22 @@ class Silver:
 
     @cached_property
     def customers(self) -> DataFrame:
+        """One cleaned row per customer."""
         return clean_customers(self.day.current("customers"))
 
     @cached_property
     def orders(self) -> DataFrame:
+        """One cleaned row per order."""
         return clean_orders(self.day.current("order_headers"))
 
     @cached_property
     def order_details(self) -> DataFrame:
+        """One cleaned row per order and product."""
         return clean_order_details(self.day.current("order_details"))
 
     @cached_property
     def products(self) -> DataFrame:
+        """One cleaned row per product."""
         return clean_products(self.day.current("products"))
 
     @cached_property

@@ -2,10 +2,12 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
 from larder.clock import NOW, TODAY
+from larder.operators import ledger
 from larder.plans.changes import queries as changes
 from larder.plans.shop import queries as shop
 from tests.odd_tables import extracted, write_tables
@@ -56,6 +58,15 @@ def test_stored_stock_is_that_after_each_products_last_applied_correction(spark,
     assert sorted_rows(stored) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("query", [changes.adjust_stock, changes.inventory_replay])
+def test_stock_is_the_same_when_the_best_seller_is_replayed_in_segments(spark, sample_dir, monkeypatch, query):
+    settle = Mock(wraps=ledger._settle_openings)
+    monkeypatch.setattr(ledger, "_settle_openings", settle)
+    monkeypatch.setattr(ledger, "MIN_MOVES_PER_SEGMENT", 1)
+    assert_same_result(query(spark, sample_dir), run_sql(sample_dir, query.__name__))
+    assert settle.called
+
+
 def test_inserted_products_join_the_current_ones_once(spark, odd_dir, warehouse):
     for _ in range(2):
         receipts = changes.insert_products(spark, odd_dir, warehouse=warehouse)
