@@ -1,14 +1,29 @@
-"""Questions about files, asked through Spark so that they work on any file system that it can read."""
+"""Questions about files, asked through Hadoop so that they work on any file system that Spark can read."""
+
+from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
 def holds_files(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists and has data files in it or in its partitions. No file is opened."""
-    try:
-        return bool(spark.read.format("binaryFile").load(folder).inputFiles())
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
+    """Whether a folder exists and has a data file in it or in its partitions. Listing stops at the first one."""
+    return any(not is_folder or holds_files(spark, f"{folder}/{name}") for name, is_folder in _entries(spark, folder))
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside a folder, in order; none if it does not exist."""
+    return sorted(name for name, is_folder in _entries(spark, folder) if is_folder)
+
+
+def _entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+    """Each name that Spark's readers do not take for hidden, and whether it is a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(path):
+        return
+    listing = files.listStatusIterator(path)
+    while listing.hasNext():
+        entry = listing.next()
+        name = entry.getPath().getName()
+        if not name.startswith(".") and (not name.startswith("_") or "=" in name):
+            yield name, entry.isDirectory()
