@@ -3,6 +3,7 @@
 Documents with the same set of sources are interchangeable, so the plan is made per membership pattern: a min-cost
 flow routes the patterns' tokens to the sources' quotas with as little repetition as possible. Each pattern's
 documents are then laid end to end in a seeded order, round and round, and its sources take consecutive stretches.
+Only the few documents near the end of a stretch are shuffled; all others are decided where they lie.
 """
 
 from collections import Counter
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from larder.llm.flow import Pattern, Source, route
-from larder.llm.ordering import draw, running_total, spare_name
+from larder.llm.ordering import RangedOrder, draw, spare_name
 from larder.sources.literals import literal_table
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
@@ -60,12 +61,11 @@ def mix_sources(
     and the seed, not on the partitioning. Only the patterns' totals are collected; more than ``max_patterns`` of
     them raise ``ValueError``.
     """
-    pattern, tokens, tape, stretches = (spare_name(docs, role) for role in ("pattern", "tokens", "tape", "stretches"))
-    size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
-    sized = docs.withColumns({pattern: _membership(docs, source), tokens: size})
-    laid_out = running_total(sized, tape, F.col(tokens), F.col(pattern), draw(seed, "doc_id"), ["doc_id"])
+    tokens, cell, plan, middle = (spare_name(docs, f"{name}_{role}") for role in ("tokens", "cell", "plan", "middle"))
+    sized = docs.withColumn(tokens, word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0)))
+    order = RangedOrder(sized, F.col(tokens), _membership(docs, source), draw(seed, "doc_id"), ["doc_id", tokens])
 
-    pattern_sizes = _collect_patterns(laid_out.totals, max_patterns)
+    pattern_sizes = _collect_patterns(order.totals, max_patterns)
     source_sizes = Counter()
     for members, total in pattern_sizes.items():
         source_sizes.update(dict.fromkeys(members, total))
@@ -74,14 +74,16 @@ def mix_sources(
     targets = capped_targets(Fraction(share) * sum(pattern_sizes.values()), weights, ceilings)
     flows = route(pattern_sizes, {member: round(target) for member, target in targets.items()}, max_repeats)
 
-    plan = literal_table(
-        docs.sparkSession,
-        [(list(members), _stretches(given)) for members, given in flows.items()],
-        f"{pattern} array<string>, {stretches} array<struct<source: string, start: long, stop: long>>",
-    )
-    decision = _decide(F.col(tokens), F.col(tape), F.col(stretches))
-    decided = laid_out.rows.join(F.broadcast(plan), pattern).withColumn(tape, decision)
-    documents = decided.drop(pattern, tokens, stretches, name).withColumnRenamed(tape, name)
+    plans = _plans(order.offsets, flows).select(F.struct("*").alias(plan))
+    planned = sized.withColumn(cell, order.cell).join(F.broadcast(plans), F.expr(f"{cell}.group = {plan}.pattern"))
+    # Between two cut cells all places are decided alike, so the end of the last such cell stands in for the true one.
+    cut = F.array_max(F.filter(F.col(plan)["cuts"], lambda cut: cut["range"] <= F.col(cell)["range"]))
+    in_cut_cell = cut["range"].eqNullSafe(F.col(cell)["range"])
+    exact_middle = cut["before"] + order.before_in_cell(cell) + F.shiftright(tokens, 1)
+    placed = planned.where(~in_cut_cell).withColumn(middle, F.coalesce(cut["before"] + cut["weight"], F.lit(0)))
+    placed = placed.union(planned.where(in_cut_cell).withColumn(middle, exact_middle))
+    decision = _decide(F.col(tokens), F.col(middle), F.col(plan))
+    documents = placed.withColumn(name, decision).drop(tokens, cell, plan, middle)
 
     routed = Counter()
     for given in flows.values():
@@ -133,17 +135,29 @@ def _stretches(given: Counter) -> list[tuple[Source, int, int]]:
     return [(source, stop - given[source], stop) for source, stop in zip(given, accumulate(given.values()))]
 
 
-def _decide(size: Column, tape: Column, stretches: Column) -> Column:
+def _plans(offsets: DataFrame, flows: Mapping[Pattern, Counter]) -> DataFrame:
+    """Per ``pattern`` its ``total`` and ``stretches``, and as ``cuts`` the cells in which a stretch ends."""
+    stretches = literal_table(
+        offsets.sparkSession,
+        [(list(members), _stretches(given)) for members, given in flows.items()],
+        "pattern array<string>, stretches array<struct<source: string, start: long, stop: long>>",
+    )
+    is_cut = "exists(stretches, stretch -> try_mod(stretch.stop, total) BETWEEN before AND before + weight - 1)"
+    cuts = F.expr(f"collect_list(IF({is_cut}, struct(cell.range, before, weight), NULL)) AS cuts")
+    cells = offsets.join(F.broadcast(stretches), F.expr("cell.group = pattern"))
+    return cells.groupBy("pattern", "total", "stretches").agg(cuts)
+
+
+def _decide(size: Column, middle: Column, plan: Column) -> Column:
     """A copy of a document goes to the source whose stretch holds its middle token."""
-    middle = tape["before"] + F.shiftright(size, 1)
 
     def copies_before(position: Column) -> Column:
-        return F.call_function("div", position - middle + tape["total"] - 1, tape["total"])
+        return F.call_function("div", position - middle + plan["total"] - 1, plan["total"])
 
     def credit(stretch: Column) -> Column:
         copies = (copies_before(stretch["stop"]) - copies_before(stretch["start"])).cast("int")
         return F.struct(stretch["source"].alias("source"), copies.alias("copies"))
 
-    credits = F.filter(F.transform(stretches, credit), lambda given: (given["copies"] > 0) & (size > 0))
+    credits = F.filter(F.transform(plan["stretches"], credit), lambda given: (given["copies"] > 0) & (size > 0))
     copies = F.aggregate(credits, F.lit(0), lambda total, given: total + given["copies"])
     return F.struct(size.alias("size"), copies.alias("copies"), credits.alias("credits"))

@@ -1,7 +1,6 @@
 """Seeded random orders, and running totals along them that never put a whole group in one task."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,34 +24,33 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-class RunningTotal(NamedTuple):
-    """``rows`` with their running totals, and ``totals``: each ``group`` once with its ``total``."""
+class RangedOrder:
+    """Each group's rows in the order of ``position``, which must be spread about evenly from 0 to 1, then of ``ties``.
 
-    rows: DataFrame
-    totals: DataFrame
-
-
-def running_total(
-    rows: DataFrame, name: str, weight: Column, group: Column, position: Column, ties: Sequence[Column | str]
-) -> RunningTotal:
-    """Add the struct column ``name``: the weight of the group's earlier rows (``before``) and of all (``total``).
-
-    Rows are in the order of ``position``, which must be spread about evenly from 0 to 1, then of ``ties``. That
-    interval is cut into ranges. Only a group's rows in one range meet in a task; the ranges' sums, a fixed number
-    per group, supply the offsets. The number of ranges steers the load and changes no result. Null is a group too.
+    That interval is cut into ranges, and a ``cell`` is a group's part of one range. Only a cell's rows ever meet in
+    a task. ``offsets`` has a fixed number of rows per group: each ``cell`` with its ``weight``, that of the group's
+    earlier cells (``before``) and that of all (``total``). The number of ranges steers the load and changes no
+    result. Null is a group too.
     """
-    cell, offsets = spare_name(rows, f"{name}_cell"), spare_name(rows, f"{name}_offsets")
-    ranges = RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)
-    placed = rows.withColumn(cell, F.struct(group.alias("group"), F.floor(position * ranges).alias("range")))
-    sums = materialize(placed.groupBy(cell).agg(F.sum(weight).alias("weight")), "range-sums")
-
-    whole_group = Window.partitionBy(f"{cell}.group")
-    earlier_ranges = whole_group.orderBy(f"{cell}.range").rowsBetween(Window.unboundedPreceding, -1)
-    before_range = F.coalesce(F.sum("weight").over(earlier_ranges), F.lit(0)).alias("before")
-    starts = sums.select(cell, F.struct(before_range, F.sum("weight").over(whole_group).alias("total")).alias(offsets))
-
-    so_far = Window.partitionBy(cell).orderBy(position, *ties).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col(offsets)["before"] + F.sum(weight).over(so_far) - weight
-    counted = placed.join(starts, cell).withColumn(name, F.col(offsets).withField("before", before))
-    totals = sums.groupBy(F.col(cell)["group"].alias("group")).agg(F.sum("weight").alias("total"))
-    return RunningTotal(counted.drop(cell, offsets), totals)
+
+    def __init__(self, rows: DataFrame, weight: Column, group: Column, position: Column, ties: Sequence[Column | str]):
+        self._rows, self._weight, self._order = rows, weight, (position, *ties)
+        ranges = RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)
+        self.cell = F.struct(group.alias("group"), F.floor(position * ranges).alias("range"))
+        sums = materialize(rows.groupBy(self.cell.alias("cell")).agg(F.sum(weight).alias("weight")), "range-sums")
+        whole_group = Window.partitionBy("cell.group")
+        before = F.sum("weight").over(whole_group.orderBy("cell.range")) - F.col("weight")
+        self.offsets = sums.withColumns({"before": before, "total": F.sum("weight").over(whole_group)})
+        self.totals = sums.groupBy("cell.group").agg(F.sum("weight").alias("total"))
+
+    def before_in_cell(self, cell: str) -> Column:
+        """The weight of a row's predecessors within its cell, which the named column holds."""
+        so_far = Window.partitionBy(cell).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(self._weight).over(so_far) - self._weight
+
+    def with_running_total(self, name: str) -> DataFrame:
+        """Add the struct column ``name``: the weight of the group's earlier rows (``before``) and its ``total``."""
+        cell = spare_name(self._rows, f"{name}_cell")
+        starts = self.offsets.select(F.col("cell").alias(cell), F.struct("before", "total").alias(name))
+        counted = F.col(name).withField("before", F.col(name)["before"] + self.before_in_cell(cell))
+        return self._rows.withColumn(cell, self.cell).join(starts, cell).withColumn(name, counted).drop(cell)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.ordering import draw, running_total, spare_name
+from larder.llm.ordering import RangedOrder, draw, spare_name
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "source") -> DataFrame:
@@ -23,9 +23,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
     source, one = F.col(stratum), F.lit(1)
     rank, place = spare_name(docs, "rank"), spare_name(docs, "place")
 
-    ranked = running_total(docs, rank, one, source, draw(seed, "doc_id"), ["doc_id"]).rows
+    ranked = RangedOrder(docs, one, source, draw(seed, "doc_id"), ["doc_id"]).with_running_total(rank)
     fraction = (F.col(rank)["before"] + draw(seed, source)) / F.col(rank)["total"]
-    placed = running_total(ranked, place, one, F.lit(0), fraction, [source, F.col(rank)["before"]]).rows
+    placed = RangedOrder(ranked, one, F.lit(0), fraction, [source, F.col(rank)["before"]]).with_running_total(place)
 
     shard = f"{place}.before * {shards} DIV {place}.total"
     first_of_shard = f"(({shard}) * {place}.total + {shards - 1}) DIV {shards}"
