@@ -81,7 +81,8 @@ class BottomK:
 
         def add_part(sketch: Column, first: Column) -> Column:
             starts = F.sequence(first, F.least(first + SHINGLES_PER_PART - 1, last))
-            return self.merge(sketch, F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, self.shingle_words))))
+            shingles = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, self.shingle_words)))
+            return self.merge(sketch, shingles)
 
         parts = F.sequence(F.lit(1), last, F.lit(SHINGLES_PER_PART))
         return F.when(F.size(words) > 0, F.aggregate(parts, empty, add_part)).otherwise(empty)

@@ -43,7 +43,8 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, minhash: MinH
         texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         candidates = work.store(minhash.sign(texts, "n_shingles", "bands", "signature", "shingles"), "candidates")
 
-        roots = work.store(connected_components(_links_to_pivots(members, candidates, minhash, threshold), work), "roots")
+        first_links = _links_to_pivots(members, candidates, minhash, threshold)
+        roots = work.store(connected_components(first_links, work), "roots")
         rest = work.store(_remaining_members(members, candidates, roots, threshold), "rest")
         merged_roots = connected_components(_links_in_tiles(rest, candidates, minhash, threshold), work)
 
@@ -58,11 +59,14 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, minhash: MinH
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()) -> DataFrame:
     """One row, unchanged, of each group of ``group_near_duplicates``: that with the smallest id, then text."""
-    dropped = group_near_duplicates(docs, threshold, minhash).where("NOT kept").select("doc_id")
-    copy = spare_name(docs, "copy")
-    numbered = docs.withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    once = numbered.where((F.col(copy) == 1) | F.col("doc_id").isNull()).drop(copy)
-    return once.join(dropped, once["doc_id"] == dropped["doc_id"], "left_anti")
+    per_id = group_near_duplicates(docs, threshold, minhash).groupBy("doc_id", "kept").count()
+    repeated = materialize(per_id.where("kept AND count > 1").select("doc_id"), "repeated-ids")
+    surplus = materialize(per_id.where("NOT kept OR count > 1").select("doc_id"), "surplus-ids")
+
+    copy, by_text = spare_name(docs, "copy"), Window.partitionBy("doc_id").orderBy("text")
+    copies = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi")
+    first_copies = copies.withColumn(copy, F.row_number().over(by_text)).where(F.col(copy) == 1).drop(copy)
+    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti").union(first_copies)
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
