@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.block_max import SparseRows
+from larder.llm.fingerprints import BottomK
 from larder.llm.neighbours import (
     Calibration,
     CorpusStatistics,
@@ -77,7 +78,7 @@ def fit_toxicity(
     The examples are a seeded sample of at most ``max_examples_per_label`` whole documents per label, and of at most
     ``max_example_bytes`` of text in all. Scores are calibrated on out-of-fold votes, weighted back to the labels'
     true shares. Null labels and labels without a document are ignored; of conflicting ones, 1 counts. Of rows that
-    share an id, one is an example. Without any examples, every score is 0.5.
+    share an id, and of copies of a text, one is an example. Without any examples, every score is 0.5.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -129,8 +130,11 @@ def corpus_statistics(docs: DataFrame, vocabulary: Vocabulary) -> CorpusStatisti
 def _draw_sample(texts: DataFrame, labelled: DataFrame, per_label: int, seed: int) -> DataFrame:
     drawn = labelled.withColumn("draw", draw(seed, "doc_id"))
     chosen = union_all(drawn.where(F.col("toxic") == label).orderBy("draw").limit(per_label) for label in (0, 1))
-    sample = texts.join(F.broadcast(chosen), "doc_id")
-    return sample.groupBy("doc_id", "toxic", "draw").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "doc_id")
+    sample = rows.groupBy("doc_id", "toxic", "draw").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
+    # Many copies of one toxic text would make all of its words look toxic. Copies mostly share their smallest shingle.
+    families = sample.groupBy("toxic", F.get(BottomK().sketch("text"), 0))
+    return families.agg(F.min(F.struct("draw", "doc_id", "text")).alias("first")).select("toxic", "first.*")
 
 
 def _collect_sample(sample: DataFrame, max_bytes: int) -> pa.Table:
