@@ -58,7 +58,7 @@ class UrlVocabulary:
     strict: frozenset[str] = STRICT_TERMS
     soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)
     min_soft_terms: int = 2
-    min_soft_weight: float = 1.0
+    min_soft_weight: float = 0.8
 
     def hits(self, url: Column | str) -> Column:
         """A struct of ``strict_terms``, ``soft_terms`` (both distinct), ``n_hits``, ``soft_weight`` and ``rejected``.
