@@ -2,8 +2,10 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -11,6 +13,9 @@ DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# That pattern overflows tiktoken's stack on a million blanks in a row, so very long texts are encoded in pieces.
+# These end after a word wherever there is one, which changes no token.
+_PIECE = re.compile(r"(?s).{1,500000}(?:\Z|(?<=\S)(?= ))|.{500000}")
 
 
 class Encoder(NamedTuple):
@@ -46,7 +51,11 @@ def _load_ranks(content: bytes) -> Encoder:
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return Encoder(encoding.encode_ordinary, encoding.n_vocab, encoding.n_vocab + 1)
+
+    def encode(text: str) -> list[int]:
+        return list(chain.from_iterable(map(encoding.encode_ordinary, _PIECE.findall(text))))
+
+    return Encoder(encode, encoding.n_vocab, encoding.n_vocab + 1)
 
 
 def _load_json(content: bytes) -> Encoder:
