@@ -122,11 +122,12 @@ def _spliced(parent: Layer, name: str, pieces: list[tuple[str, int, int, bool]])
 
 def _base64_layers(layer: Layer, budget: int) -> Iterator[Layer]:
     for run in re.finditer(BASE64_RUN, layer.text):
-        # Lines that look wrapped may just as well be separate values.
+        if whole := _base64_layer(layer, run.span(), budget):
+            yield whole
+        # Lines that look wrapped may just as well be separate values. A compressed first one was unpacked above.
         lines = [line.span() for line in re.compile(r"\S+").finditer(layer.text, *run.span())]
-        for span in dict.fromkeys([run.span(), *lines]):
-            if child := _base64_layer(layer, span, budget):
-                yield child
+        first_is_done = len(lines) == 1 or (whole is not None and whole.decoding != "base64")
+        yield from filter(None, (_base64_layer(layer, span, budget) for span in lines[first_is_done:]))
 
 
 def _base64_layer(parent: Layer, span: Span, budget: int) -> Layer | None:
