@@ -1,11 +1,18 @@
 """Exact top-k search by dot product over sparse, non-negative vectors, with a block-max inverted index."""
 
+import math
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 FIRST_ROUND_BLOCKS = 4
-_ROUNDING_SLACK = 1e-9
+# A posting list is long if it has more than this share of the examples, and more than one block could hold.
+LONG_LIST_SHARE = 1 / 16
+# Queries are searched a few at a time, so that the working arrays have about this length.
+WORK_PER_STEP = 1 << 20
+_ROUNDING_SLACK = 1 + 1e-6
 
 
 class SparseRows(NamedTuple):
@@ -25,66 +32,94 @@ class SparseRows(NamedTuple):
         kept = self.entries(wanted[self.rows])
         return kept._replace(count=int(wanted.sum()), rows=(np.cumsum(wanted, dtype=np.int32) - 1)[kept.rows])
 
+    def split(self, cuts: Sequence[int]) -> Iterator["SparseRows"]:
+        """The vectors before, between and after the ascending ``cuts``."""
+        firsts = [0, *cuts, self.count]
+        for (first, last), (start, stop) in zip(pairwise(firsts), pairwise(np.searchsorted(self.rows, firsts))):
+            own = slice(start, stop)
+            yield SparseRows(last - first, self.rows[own] - first, self.terms[own], self.values[own])
+
+    @classmethod
+    def stack(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
+        """The vectors of one or more parts, numbered on."""
+        *firsts, count = accumulate((part.count for part in parts), initial=0)
+        rows = np.concatenate([part.rows + first for part, first in zip(parts, firsts)], dtype=np.int32)
+        _, _, terms, values = zip(*parts)
+        return cls(count, rows, np.concatenate(terms), np.concatenate(values))
+
 
 class BlockMaxIndex:
-    """Each term's postings, cut into runs at every ``block_size`` examples, with each run's largest value.
+    """Each term's postings. Long lists are cut at every ``block_size`` examples, and keep each block's largest value.
 
-    A query's values times those maxima bound what any example of a block can score. The most promising blocks are
-    scored first, and the postings of a block whose bound lies below the k-th best score so far are never read.
+    A query's short lists are read in full. For the long ones, its values times those maxima bound what any example
+    of a block can still gain. The most promising blocks are completed first, and the postings of a block whose
+    bound lies below the k-th best score so far are never read.
     """
 
     def __init__(self, examples: SparseRows, term_count: int, block_size: int = 64):
-        self._block_size = block_size
-        self._blocks = max(1, -(-examples.count // block_size))
-        order = np.argsort(examples.terms, kind="stable")
-        terms, self._examples, self._values = examples.terms[order], examples.rows[order], examples.values[order]
-        blocks = self._examples // block_size
-        run_starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
-        self._run_bounds = np.append(run_starts, len(terms)).astype(np.int32)
-        self._run_blocks = blocks[run_starts]
-        self._run_maxima = np.maximum.reduceat(self._values, run_starts)
-        self._term_bounds = np.searchsorted(terms[run_starts], np.arange(term_count + 1)).astype(np.int32)
+        self._shape = max(1, -(-examples.count // block_size)), block_size
+        lengths = np.bincount(examples.terms, minlength=term_count)
+        self._is_long = lengths > max(LONG_LIST_SHARE * examples.count, block_size)
+        self._long_terms = np.flatnonzero(self._is_long)
+
+        short = examples.entries(~self._is_long[examples.terms])
+        by_term = np.argsort(short.terms, kind="stable")
+        self._examples, self._values = short.rows[by_term], short.values[by_term]
+        self._list_bounds = np.cumsum(np.append(0, lengths * ~self._is_long), dtype=np.int32)
+
+        padded = examples._replace(count=math.prod(self._shape))
+        self._blocks = self._long_values(padded).reshape(*self._shape, len(self._long_terms))
+        self._block_maxima = self._blocks.max(axis=1)
 
     def search(self, queries: SparseRows, k: int) -> SparseRows:
-        """Each query's ``k`` best examples (as ``terms``) and their scores, best first.
+        """Each query's ``k`` best examples (as ``terms``) and their scores in single precision, best first.
 
         Only examples that share a term with the query are found. Ties go to the earlier example.
         """
-        scores = self.score_unpruned(queries, k)
-        rows, examples = np.nonzero((scores >= _kth_largest(scores, k)) & (scores > 0))
-        order = np.lexsort((-scores[rows, examples], rows))
-        ranked = SparseRows(queries.count, rows, examples[order], scores[rows, examples[order]])
-        return ranked.entries(np.arange(len(rows)) - np.searchsorted(rows, rows) < k)
+        postings = self._list_bounds[queries.terms + 1] - self._list_bounds[queries.terms]
+        work = np.cumsum(np.bincount(queries.rows, postings, queries.count) + math.prod(self._shape))
+        steps = queries.split((np.flatnonzero(np.diff(work // WORK_PER_STEP)) + 1).tolist())
+        return SparseRows.stack([_best(self.score_unpruned(step, k).astype(np.float32), k) for step in steps])
 
     def score_unpruned(self, queries: SparseRows, k: int) -> np.ndarray:
-        """Scores by query and example, left at 0 in the blocks that cannot hold one of the ``k`` best."""
-        runs, lengths = _expand(self._term_bounds, queries.terms)
-        rows, weights = np.repeat(queries.rows, lengths), np.repeat(queries.values.astype(np.float64), lengths)
-        cells = rows * self._blocks + self._run_blocks[runs]
-        bounds = _sum_into(cells, weights * self._run_maxima[runs], queries.count, self._blocks)
-        width = self._blocks * self._block_size
-
-        def score(blocks: np.ndarray) -> np.ndarray:
-            chosen = np.flatnonzero(blocks.ravel()[cells])
-            postings, counts = _expand(self._run_bounds, runs[chosen])
-            targets = np.repeat(rows[chosen] * width, counts) + self._examples[postings]
-            return _sum_into(targets, np.repeat(weights[chosen], counts) * self._values[postings], queries.count, width)
+        """Scores by query and example, left incomplete in the blocks that cannot hold one of the ``k`` best."""
+        scores, long_values = self._read_short_lists(queries), self._long_values(queries)
+        by_block = scores.reshape(queries.count, *self._shape)
+        bounds = by_block.max(axis=2) + long_values @ self._block_maxima.T
+
+        def complete(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                asking = np.flatnonzero(wanted[:, block])
+                by_block[asking, block] += long_values[asking] @ self._blocks[block].T
 
         promising = bounds >= _kth_largest(bounds, FIRST_ROUND_BLOCKS)
-        scores = score(promising)
-        scores += score(~promising & (bounds + _ROUNDING_SLACK >= _kth_largest(scores, k)))
+        complete(promising)
+        complete(~promising & (bounds * _ROUNDING_SLACK >= _kth_largest(scores, k)))
         return scores
 
-
-def _expand(bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions from ``bounds[i]`` up to ``bounds[i + 1]`` for each chosen ``i``, and how many each has."""
-    starts = bounds[chosen]
-    lengths = bounds[chosen + 1] - starts
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum()), lengths
-
-
-def _sum_into(cells: np.ndarray, values: np.ndarray, height: int, width: int) -> np.ndarray:
-    return np.bincount(cells, values, height * width).astype(np.float64, copy=False).reshape(height, width)
+    def _read_short_lists(self, queries: SparseRows) -> np.ndarray:
+        starts = self._list_bounds[queries.terms]
+        counts = self._list_bounds[queries.terms + 1] - starts
+        postings = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        width = math.prod(self._shape)
+        cells = np.repeat(queries.rows.astype(np.intp) * width, counts) + self._examples[postings]
+        products = np.repeat(queries.values.astype(float), counts) * self._values[postings]
+        return np.bincount(cells, products, queries.count * width).astype(float, copy=False).reshape(-1, width)
+
+    def _long_values(self, vectors: SparseRows) -> np.ndarray:
+        """A matrix of the vectors' values for the terms with long lists."""
+        entries = vectors.entries(self._is_long[vectors.terms])
+        matrix = np.zeros((vectors.count, len(self._long_terms)))
+        matrix[entries.rows, np.searchsorted(self._long_terms, entries.terms)] = entries.values
+        return matrix
+
+
+def _best(scores: np.ndarray, k: int) -> SparseRows:
+    places = np.flatnonzero((scores >= _kth_largest(scores, k)) & (scores > 0))
+    rows, examples = np.divmod(places, scores.shape[1])
+    order = np.lexsort((-scores.take(places), rows))
+    ranked = SparseRows(len(scores), rows, examples[order], scores.take(places[order]))
+    return ranked.entries(np.arange(len(rows)) - np.searchsorted(rows, rows) < k)
 
 
 def _kth_largest(matrix: np.ndarray, k: int) -> np.ndarray:

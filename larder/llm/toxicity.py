@@ -149,12 +149,6 @@ def _collect_sample(sample: DataFrame, max_bytes: int) -> pa.Table:
 
 
 def _example_terms(texts: pa.Array) -> tuple[Vocabulary, SparseRows]:
-    parts = {chunk.start: count_terms(texts[chunk]) for chunk in chunks(texts)}
-    counts = SparseRows(
-        len(texts),
-        np.concatenate([part.rows + first_row for first_row, part in parts.items()], dtype=np.int32),
-        np.concatenate([part.terms for part in parts.values()]),
-        np.concatenate([part.values for part in parts.values()]),
-    )
+    counts = SparseRows.stack([count_terms(texts[chunk]) for chunk in chunks(texts)])
     vocabulary = Vocabulary(counts.terms)
     return vocabulary, vocabulary.encode(counts)
