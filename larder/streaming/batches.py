@@ -1,10 +1,8 @@
 """Running a stream, and stored tables that a repeated micro-batch cannot corrupt."""
 
 from collections.abc import Iterable
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.sources.files import holds_files
@@ -31,59 +29,27 @@ class BatchTable:
     def __init__(self, warehouse: Warehouse, name: str, schema: str):
         self.spark = warehouse.spark
         self.path = warehouse.path(name)
-        self.schema = f"{schema}, batch_id bigint"
+        self.schema = schema
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
-        return self.batch(batch_id)
+        rows.write.mode("overwrite").parquet(self.folder(batch_id))
+        return self.read([batch_id])
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self.batches([batch_id]).drop("batch_id")
+    def read(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some batches. Other batches' files are not even listed."""
+        return self.scan([self.folder(batch_id) for batch_id in batch_ids])
 
-    def batches(self, batch_ids: Iterable[int]) -> DataFrame:
-        """The rows of some batches, with their ``batch_id``. Other batches' files are not even listed."""
-        return self._scan([self._folder(batch_id) for batch_id in batch_ids])
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch was written."""
+        return holds_files(self.spark, self.folder(batch_id))
 
-    def read(self) -> DataFrame:
-        """The rows of all batches, with their ``batch_id``."""
-        return self._scan([self.path] if holds_files(self.spark, self.path) else [])
-
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
+        """Where a batch's files lie."""
         return f"{self.path}/batch_id={batch_id}"
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def scan(self, folders: list[str]) -> DataFrame:
+        """The rows in some folders of this table."""
         if not folders:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-
-
-class Timeline(BatchTable):
-    """A batch table whose rows have a ``position`` that mostly rises, such as a time or a sequence number.
-
-    It remembers each batch's highest position, so looking back costs as much as a row is late, however long the
-    stream has been running.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, position: str):
-        super().__init__(warehouse, name, schema)
-        self._highest = f"max({position}) AS highest"
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        marks, written = self._marks, Observation()
-        stored = super().write(rows.observe(written, F.expr(self._highest)), batch_id)
-        marks[batch_id] = written.get["highest"]
-        return stored
-
-    def since(self, position: int, before: int) -> DataFrame:
-        """The rows of those batches before a given one that reach as far as ``position``."""
-        reaching = [batch_id for batch_id, mark in self._marks.items() if mark is not None and mark >= position]
-        return self.batches(batch_id for batch_id in reaching if batch_id < before).drop("batch_id")
-
-    @cached_property
-    def _marks(self) -> dict[int, int | None]:
-        """Each stored batch's highest position, recovered by one scan after a restart."""
-        if not holds_files(self.spark, self.path):
-            return {}
-        return dict(self.read().groupBy("batch_id").agg(F.expr(self._highest)).collect())
+        return self.spark.read.schema(self.schema).parquet(*folders)

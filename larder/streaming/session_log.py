@@ -6,6 +6,8 @@ open. Here the state is a stored log instead. Each micro-batch writes:
 - ``open`` sessions, which were active within one gap of its newest span. Only these carry over to the next batch.
 - ``closed`` sessions, which went idle. They are looked at again only if a late span falls near one.
 - ``retracted`` copies of the earlier versions that it merged into these.
+
+The log is compacted by trace and by the hour in which a session starts, so a late span reads only its own cells.
 """
 
 from datetime import timedelta
@@ -13,11 +15,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larder.functions.times import microseconds
+from larder.functions.times import microseconds, period_number
 from larder.operators.joins import lookup_join
 from larder.operators.sessions import END, START, Combiner, merge_across_blocks, merge_within_blocks
 from larder.sources.warehouse import Warehouse
-from larder.streaming.batches import BatchTable, Timeline
+from larder.streaming.batches import BatchTable
+from larder.streaming.compacted_log import CompactedLog, bucket_of
+
+PERIOD = timedelta(hours=1)
+# The few sessions that last longer than a period are kept under this number, which no time has.
+_LONG_SESSIONS = -(2**62)
 
 
 class SessionLog:
@@ -27,49 +34,63 @@ class SessionLog:
         self._gap = microseconds(gap)
         self._rules = {"key": "trace_id", "gap": gap, "combine": combine}
         session = f"trace_id string, first_ts timestamp, last_ts timestamp, {payload}"
-        self._log = Timeline(warehouse, name, f"{session}, version bigint, state string", position=END)
-        # Every batch reuses the same two partitions of this table for its intermediate results.
+        is_long = F.expr(f"{END} - {START} > {microseconds(PERIOD)}")
+        self._period = F.when(is_long, _LONG_SESSIONS).otherwise(period_number("first_ts", PERIOD))
+        entry = f"{session}, version bigint, state string"
+        self._log = CompactedLog(warehouse, name, entry, _standing, bucket_of("trace_id"), self._period)
+        # Every batch reuses the same partitions of these tables for its intermediate results.
         self._staging = BatchTable(warehouse, f"{name}_staging", session)
+        self._superseded = BatchTable(warehouse, f"{name}_superseded", entry)
 
     def absorb(self, fragments: DataFrame, batch_id: int) -> DataFrame:
         """Merge a micro-batch's fragments into the sessions, and return what that added to the log."""
         extent = Observation()
-        bounds = (F.expr(f"min({START}) AS oldest"), F.expr(f"max({END}) AS newest"))
-        arrived = self._staging.write(merge_within_blocks(fragments, **self._rules).observe(extent, *bounds), 0)
-        oldest, newest = extent.get["oldest"], extent.get["newest"]
+        pieces = merge_within_blocks(fragments, **self._rules).observe(extent, F.expr(f"max({END}) AS newest"))
+        arrived, newest = self._staging.write(pieces, 0), extent.get["newest"]
         if batch_id == 0:
-            return self._log.write(self._entries(arrived, newest, batch_id), batch_id)
+            return self._log.append(self._entries(arrived, newest, batch_id), batch_id)
 
-        superseded = self.open_sessions(batch_id - 1)
-        if oldest is not None:
-            superseded = superseded.unionByName(self._reopened(arrived, oldest, batch_id))
+        earlier = self.open_sessions(batch_id - 1).unionByName(self.closed_sessions_near(arrived, batch_id))
+        superseded = self._superseded.write(earlier, 0)
         together = arrived.unionByName(superseded.drop("version", "state"))
         merged = self._staging.write(merge_within_blocks(together, **self._rules), 1)
         retractions = superseded.withColumn("state", F.lit("retracted"))
-        return self._log.write(self._entries(merged, newest, batch_id).unionByName(retractions), batch_id)
+        return self._log.append(self._entries(merged, newest, batch_id).unionByName(retractions), batch_id)
 
     def sessions(self) -> DataFrame:
         """Every session as it stands, open or closed."""
-        return _standing(self._log.read()).drop("version", "state", "batch_id")
+        return self._log.read().drop("version", "state")
 
     def open_sessions(self, batch_id: int) -> DataFrame:
         """The live state that a batch left for the next."""
-        return self._log.batch(batch_id).where("state = 'open'")
+        return self._log.changes.read([batch_id]).where("state = 'open'")
+
+    def closed_sessions_near(self, fragments: DataFrame, before: int) -> DataFrame:
+        """The sessions closed before a batch that lie within reach of their trace's new ``fragments``."""
+        reach = fragments.selectExpr(
+            "trace_id",
+            f"timestamp_micros({START} - {self._gap}) AS reach_start",
+            f"timestamp_micros({END} + {self._gap}) AS reach_end",
+        )
+        periods = F.sequence(period_number("reach_start", PERIOD) - 1, period_number("reach_end", PERIOD))
+        per_period = (
+            reach.withColumn("period", F.explode(F.array_append(periods, _LONG_SESSIONS)))
+            .groupBy("trace_id", "period")
+            .agg(F.min("reach_start").alias("reach_start"), F.max("reach_end").alias("reach_end"))
+        )
+
+        def within_reach(entries: DataFrame) -> DataFrame:
+            paired = lookup_join(entries.withColumn("period", self._period), per_period, ["trace_id", "period"])
+            return paired.where("last_ts >= reach_start AND first_ts <= reach_end").select(entries.columns)
+
+        cells = {"bucket": bucket_of("trace_id"), "first_period": F.col("period"), "last_period": F.col("period")}
+        return self._log.look_up(per_period.withColumns(cells), before, within_reach).where("state = 'closed'")
 
     def _entries(self, pieces: DataFrame, newest: int | None, batch_id: int) -> DataFrame:
         is_open = "true" if newest is None else f"abs({END} - ({newest})) <= {self._gap}"
         sessions = merge_across_blocks(pieces, **self._rules)
         return sessions.selectExpr("*", f"{batch_id}L AS version", f"IF({is_open}, 'open', 'closed') AS state")
 
-    def _reopened(self, arrived: DataFrame, oldest: int, batch_id: int) -> DataFrame:
-        """The closed sessions that lie within reach of their trace's new spans."""
-        reach = arrived.groupBy("trace_id").agg(
-            F.expr(f"min({START}) - {self._gap} AS reach_start"), F.expr(f"max({END}) + {self._gap} AS reach_end")
-        )
-        recent = lookup_join(self._log.since(oldest - self._gap, before=batch_id), reach, "trace_id")
-        near = recent.where(f"{END} >= reach_start AND {START} <= reach_end").drop("reach_start", "reach_end")
-        return _standing(near).where("state = 'closed'")
-
 
 def _standing(entries: DataFrame) -> DataFrame:
     identity = ["trace_id", "first_ts", "version"]

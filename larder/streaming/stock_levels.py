@@ -1,5 +1,7 @@
 """Stock levels kept up to date from a feed of corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,31 +11,40 @@ from larder.operators.latest import latest_per_key
 from larder.plans.changes import stock
 from larder.sources.warehouse import Warehouse
 from larder.streaming import batches
+from larder.streaming.compacted_log import CompactedLog, bucket_of
 
 # Part of the stored layout: a stream that has run must keep this number.
-BATCHES_PER_SNAPSHOT = 50
+SEQS_PER_PERIOD = 1 << 24
 
-_JOURNAL = "seq bigint, product_id bigint, quantity int"
-_LEVELS = "product_id bigint, units_in_stock bigint, applied_count bigint, rejected_count bigint, last_seq bigint"
+_CORRECTION = ["seq", "product_id", "quantity"]
+_JOURNAL = "seq bigint, product_id bigint, quantity int, applied boolean, version bigint"
+_LEVELS = """
+    product_id bigint, units_in_stock bigint, applied_count bigint, rejected_count bigint, last_seq bigint,
+    version bigint"""
 
 
 class StockLevels:
     """Applies each correction once and in ``seq`` order, in whatever order and however often it is delivered.
 
-    A journal of the corrections seen so far filters out copies. A product normally goes on from its stored level;
-    only if a new correction is older than its last one is it worked out again from the journal. Levels are upserted
-    by storing the changed ones as a newer version. Every so often a batch stores all of them, so that later batches
-    need look no further back.
+    The first batch stores every product's level, and later ones upsert those that change. A journal keeps each
+    correction with its outcome. It is read only for a correction that is not its product's newest, and only from
+    that ``seq`` on: a copy is then dropped, and for a latecomer the later ones are taken back and decided again.
     """
 
     def __init__(self, warehouse: Warehouse, events: DataFrame, products: DataFrame):
         self.warehouse = warehouse
-        self._corrections = events.where("event_type = 'adjust_stock'").select("seq", "product_id", "quantity")
-        self._untouched = products.selectExpr(
-            "product_id", "bigint(units_in_stock) AS units_in_stock", "0L AS applied_count", "0L AS rejected_count"
-        )
-        self._journal = batches.Timeline(warehouse, "streams.stock_journal", _JOURNAL, position="seq")
-        self._levels = batches.BatchTable(warehouse, "streams.stock_levels", _LEVELS)
+        self._corrections = events.where("event_type = 'adjust_stock' AND product_id IS NOT NULL").select(_CORRECTION)
+        counts = ("0L AS applied_count", "0L AS rejected_count", "bigint(NULL) AS last_seq")
+        self._opening = products.selectExpr("product_id", "bigint(units_in_stock) AS units_in_stock", *counts)
+
+        def log(name: str, schema: str, key: str, period: str) -> CompactedLog:
+            newest = partial(latest_per_key, keys=[key], version="version")
+            return CompactedLog(warehouse, name, schema, newest, bucket_of("product_id"), F.expr(period))
+
+        self._journal = log("streams.stock_journal", _JOURNAL, "seq", f"seq DIV {SEQS_PER_PERIOD}")
+        self._levels = log("streams.stock_levels", _LEVELS, "product_id", "0")
+        # Every batch reuses the same partition of this table for the journal entries that it has to look at.
+        self._staging = batches.BatchTable(warehouse, "streams.stock_journal_staging", _JOURNAL)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start following the feed; see ``batches.start``."""
@@ -42,55 +53,54 @@ class StockLevels:
 
     def levels(self) -> DataFrame:
         """The level of every known product that has had a correction."""
-        return _newest(self._levels.read())
+        return self._levels.read().where("last_seq IS NOT NULL").drop("version")
 
     def _absorb(self, delivered: DataFrame, batch_id: int) -> None:
-        new = self._journal.write(self._unseen(delivered, batch_id), batch_id)
-        if batch_id == 0:
-            self._levels.write(_corrected(self._untouched, new), batch_id)
-            return
-
-        last_snapshot = (batch_id - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        stored = _newest(self._levels.batches(range(last_snapshot, batch_id)))
-        changed = _corrected(*self._resume(stored, new, batch_id))
-        self._levels.write(changed if batch_id % BATCHES_PER_SNAPSHOT else _overlaid(stored, changed), batch_id)
+        starts, corrections = self._resume(delivered, batch_id) if batch_id else (self._opening, delivered.distinct())
+        version = f"{batch_id}L AS version"
+        outcomes = stock.apply_moves(stock.correction_moves(corrections), starts).selectExpr(
+            "seq", "product_id", "int(amount) AS quantity", "outcome = 'applied' AS applied", version
+        )
+        decided = self._journal.append(outcomes, batch_id)
+        self._levels.append(_moved(starts, decided, "+").selectExpr("*", version), batch_id)
 
-    def _unseen(self, delivered: DataFrame, batch_id: int) -> DataFrame:
-        """The corrections that are no copies of one another or of journalled ones."""
-        lowest = delivered.agg(F.min("seq")).first()[0] if batch_id else None
-        if lowest is None:
-            return delivered.distinct()
-        return delivered.distinct().join(self._journal.since(lowest, before=batch_id), "seq", "left_anti")
+    def _resume(self, delivered: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The level that each product of a batch starts from, and the corrections to decide."""
+        firsts = _first_seqs(delivered).withColumn("bucket", bucket_of("product_id"))
+        buckets = firsts.selectExpr("bucket", "0 AS first_period", "0 AS last_period")
+        levels = self._levels.look_up(buckets, batch_id, lambda rows: rows.join(firsts, "product_id", "left_semi"))
 
-    def _resume(self, stored: DataFrame, new: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The level that each product starts this batch from, and the corrections to apply to it."""
-        first_new = new.groupBy("product_id").agg(F.min("seq").alias("first_new_seq"))
-        affected = stored.join(first_new, "product_id")
-        starts = _overlaid(self._untouched, affected.where("last_seq < first_new_seq").select(self._untouched.columns))
+        overtaken = levels.join(firsts, "product_id").where("first_seq <= last_seq")
+        periods = [f"{end}_seq DIV {SEQS_PER_PERIOD} AS {end}_period" for end in ("first", "last")]
+        known = self._journal.look_up(overtaken.selectExpr("bucket", *periods), batch_id, partial(_since, firsts))
+        known = self._staging.write(known, 0)
 
-        overtaken = affected.where("last_seq > first_new_seq").select("product_id")
-        if overtaken.isEmpty():
-            return starts, new
-        history = lookup_join(self._journal.batches(range(batch_id)), overtaken, "product_id", "left_semi")
-        return starts, new.unionByName(history.drop("batch_id"))
+        new = delivered.distinct().join(known, "seq", "left_anti")
+        undone = _since(_first_seqs(new), known)
+        return _moved(levels, undone, "-"), new.unionByName(undone.select(_CORRECTION))
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, ["product_id"], "batch_id").drop("batch_id")
+def _first_seqs(corrections: DataFrame) -> DataFrame:
+    return corrections.groupBy("product_id").agg(F.min("seq").alias("first_seq"))
 
 
-def _overlaid(levels: DataFrame, newer: DataFrame) -> DataFrame:
-    return newer.unionByName(levels.join(newer, "product_id", "left_anti"))
+def _since(firsts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The journal entries from their product's ``first_seq`` on."""
+    return lookup_join(entries, firsts, "product_id").where("seq >= first_seq").select(entries.columns)
 
 
-def _corrected(starts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The new levels of the products that have corrections."""
-    changes = stock.stock_changes(stock.apply_moves(stock.correction_moves(corrections), starts))
-    paired = starts.alias("start").join(changes.alias("change"), "product_id")
-    return paired.selectExpr(
+def _moved(levels: DataFrame, entries: DataFrame, sign: str) -> DataFrame:
+    """The levels with some journal entries added or taken back."""
+    sums = entries.groupBy("product_id").agg(
+        F.expr("sum(IF(applied, quantity, 0)) AS net"),
+        F.expr("count_if(applied) AS applied"),
+        F.expr("count_if(NOT applied) AS rejected"),
+        F.expr("max(seq) AS seq"),
+    )
+    return levels.join(sums, "product_id", "left").selectExpr(
         "product_id",
-        "units_in_stock + net_change AS units_in_stock",
-        "start.applied_count + change.applied_count AS applied_count",
-        "start.rejected_count + change.rejected_count AS rejected_count",
-        "last_seq",
+        f"units_in_stock {sign} coalesce(net, 0) AS units_in_stock",
+        f"applied_count {sign} coalesce(applied, 0) AS applied_count",
+        f"rejected_count {sign} coalesce(rejected, 0) AS rejected_count",
+        "greatest(last_seq, seq) AS last_seq",
     )

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.functions.times import period_number
 from larder.plans.tracing import traces, traffic
 from larder.plans.tracing.call_map import CallMap
 from larder.sources.span_lines import DURATION, DURATION_SUM, parse_spans
 from larder.sources.warehouse import Warehouse
 from larder.streaming import batches
+from larder.streaming.compacted_log import CompactedLog
 from larder.streaming.session_log import SessionLog
 
 TRACE_IDLE_TIME = timedelta(seconds=3)
@@ -60,7 +62,8 @@ class EdgeBuckets:
         payload = f"touches array<struct<seq: bigint, ts: timestamp, dur_ms: {DURATION}, node: string>>"
         self.log = SessionLog(warehouse, "streams.edge_sessions", gap, payload, traffic.combine_touches)
         bucket = f"edge string, minute_start timestamp, trace_count bigint, dur_sum {DURATION_SUM}"
-        self._differences = batches.BatchTable(warehouse, "streams.edge_buckets", bucket)
+        day = period_number("minute_start", timedelta(days=1))
+        self._differences = CompactedLog(warehouse, "streams.edge_buckets", bucket, _net_buckets, F.lit(0), day)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start following the feed; see ``batches.start``."""
@@ -69,13 +72,17 @@ class EdgeBuckets:
 
     def buckets(self) -> DataFrame:
         """The traffic so far, per edge and minute."""
-        return traffic.sum_buckets(self._differences.read()).where("trace_count > 0")
+        return self._differences.read()
 
     def _absorb(self, lines: DataFrame, batch_id: int) -> None:
         spans = _timed_spans(lines, self.call_map, traffic.TRAFFIC_FIELDS)
         logged = self.log.absorb(traffic.as_touches(spans), batch_id)
         signed = traffic.completions(logged, self.call_map.edges(), weight=F.expr("IF(state = 'retracted', -1, 1)"))
-        self._differences.write(traffic.sum_buckets(signed).where("trace_count != 0 OR dur_sum != 0"), batch_id)
+        self._differences.append(_net_buckets(signed), batch_id)
+
+
+def _net_buckets(entries: DataFrame) -> DataFrame:
+    return traffic.sum_buckets(entries).where("trace_count != 0 OR dur_sum != 0")
 
 
 def _timed_spans(lines: DataFrame, call_map: CallMap, fields: tuple[str, ...]) -> DataFrame:

@@ -2,17 +2,22 @@
 
 import json
 import random
+import re
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from larder.clock import TODAY
 from larder.plans.tracing.call_map import CallMap
+from larder.sources.literals import literal_table
 from larder.sources.schemas import SCHEMAS
 from larder.sources.tables import SourceTables
+from larder.streaming import compacted_log, stock_levels
 from larder.streaming import queries as streaming
-from larder.streaming import stock_levels
 from larder.streaming.batches import BatchTable
+from larder.streaming.session_log import SessionLog
 from larder.streaming.span_ingest import SpanIngest
 from larder.streaming.traces import TraceSessions
 from tests.odd_tables import write_table
@@ -42,7 +47,9 @@ def test_late_rows_restarts_and_a_crash_change_nothing(
     folder = tmp_path / "source"
     for table in ("trace_map", "products"):
         write_table(folder, table, odd_rows[table])
-    monkeypatch.setattr(stock_levels, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(compacted_log, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(compacted_log, "BUCKETS", 3)
+    monkeypatch.setattr(stock_levels, "SEQS_PER_PERIOD", 500)
     write = BatchTable.write
 
     def write_then_crash(table, rows, batch_id):
@@ -89,3 +96,32 @@ def test_idle_traces_leave_the_live_state_and_a_late_span_can_join_them(spark, t
     live = [rows_of(job.log.open_sessions(batch).select("trace_id")) for batch in range(3)]
     assert live == [[("b",)], [("c",)], [("c",)]]
     assert sorted_rows(job.sessions().select("trace_id", "step_count")) == [("a", 3), ("b", 1), ("c", 2)]
+
+
+def test_after_many_batches_a_late_span_reads_only_its_own_cells(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(compacted_log, "BATCHES_PER_SNAPSHOT", 6)
+
+    def fragments(*spans):
+        times = [(trace, datetime.fromtimestamp(3600 * hour + second, UTC)) for trace, hour, second in spans]
+        rows = literal_table(spark, times, "trace_id string, first_ts timestamp").coalesce(1)
+        return rows.selectExpr("*", "first_ts AS last_ts", "1L AS steps")
+
+    def combine(rows, keys):
+        merged = ("min(first_ts) AS first_ts", "max(last_ts) AS last_ts", "sum(steps) AS steps")
+        return rows.groupBy(*keys).agg(*map(F.expr, merged))
+
+    # Each batch has two sessions of a new trace, and a span that joins those of the trace from two hours before.
+    log = SessionLog(warehouse, "streams.sessions", timedelta(seconds=3), "steps bigint", combine)
+    for hour in range(20):
+        late = [(f"t{hour - 2}", hour - 2, 13)] if hour >= 2 else []
+        log.absorb(fragments((f"t{hour}", hour, 10), (f"t{hour}", hour, 16), *late), hour)
+
+    def folders_read(result) -> set[str]:
+        return {re.sub(r".*/streams/|/bucket=\d+|/part-.*", "", file) for file in result.inputFiles()}
+
+    since_snapshot = {"sessions/batch_id=18", "sessions/batch_id=19"}
+    near = log.closed_sessions_near(fragments(("t4", 4, 19)), before=20)
+    assert rows_of(near.select("trace_id", "steps")) == [("t4", 3)]
+    assert folders_read(near) == {"sessions_snapshots/batch_id=11/period=4", *since_snapshot}
+    assert {folder for folder in folders_read(log.sessions()) if "snapshots" not in folder} == since_snapshot
+    assert sorted_rows(log.sessions().groupBy("steps").count()) == [(1, 4), (3, 18)]
