@@ -1,8 +1,8 @@
 """Running balances in which a move is refused if it would take the balance below zero.
 
-A refusal changes what every later move sees, so this is no running sum and no window function expresses it. An
-account of ordinary size is simply walked in order. One that would overload its task is cut into segments, which are
-walked in parallel:
+A refusal changes what every later move sees, so a window's running sum is right only up to the first one. The moves
+from there on are walked with numpy, from refusal to refusal. An account that would overload its task is cut into
+segments, which are walked in parallel:
 
 1. Each segment is walked from a guessed opening balance. That also shows the range of openings that lead to the
    same refusals, within which the segment is a plain addition.
@@ -14,11 +14,12 @@ do not depend on the opening, and near zero the balance soon forgets it.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from larder.operators.joins import lookup_join
 from larder.operators.numbering import number_rows
@@ -28,6 +29,7 @@ from larder.sources.scratch import materialize
 # One task walks this many moves in less time than a single pass over segments takes.
 MIN_MOVES_PER_SEGMENT = 250_000
 _UNLIMITED = 2**62
+_LOOK_AHEAD = 1024
 
 
 def replay_moves(moves: DataFrame, account: str, moves_per_segment: int | None = None) -> DataFrame:
@@ -72,10 +74,25 @@ def _with_openings(segments: DataFrame, openings: DataFrame, keys: list[str]) ->
 
 
 def _walk(moves: DataFrame, keys: list[str]) -> DataFrame:
-    def step(balance: int, amount: int, guarded: bool) -> int:
-        return balance if guarded and balance + amount < 0 else balance + amount
-
-    walked = _scan(moves, keys, "seq", step, ["amount", "guarded"])
+    def balances(opening: int, amounts: np.ndarray, guarded: np.ndarray) -> np.ndarray:
+        changes = np.concatenate([[opening], amounts])
+        if_all_applied = np.where(guarded, changes.cumsum()[1:], _UNLIMITED)
+        done = refused_sum = 0
+        while done < len(amounts):
+            overdrawn = if_all_applied[done : done + _LOOK_AHEAD] < refused_sum
+            if overdrawn[first := overdrawn.argmax()]:
+                done += first + 1
+                refused_sum += changes[done]
+                changes[done] = 0
+            else:
+                done += _LOOK_AHEAD
+        return changes.cumsum()
+
+    so_far = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    summed = moves.withColumn("_state", F.col("opening") + F.sum("amount").over(so_far) - F.col("amount"))
+    marked = summed.withColumn("_refusals", F.count_if(F.expr("guarded AND _state + amount < 0")).over(so_far))
+    corrected = _scan(marked.where("_refusals > 0"), keys, "seq", balances, ["amount", "guarded"])
+    walked = marked.where("_refusals = 0").union(corrected).drop("_refusals")
     decided = walked.withColumn("applied", F.expr("NOT guarded OR _state + amount >= 0"))
     return decided.withColumn("balance_after", F.expr("IF(applied, _state + amount, _state)")).drop("_state")
 
@@ -98,31 +115,35 @@ def _summarize(segments: DataFrame, keys: list[str]) -> DataFrame:
 def _chain(summaries: DataFrame, account: str) -> DataFrame:
     """Open each segment where the one before closes. Outside its range, a segment's nearest known case stands in."""
 
-    def step(opening: int, lowest: int, highest: int, net: int) -> int:
-        return min(max(opening, lowest), highest) + net
+    def openings(first: int, *figures: np.ndarray) -> list[int]:
+        chained = [first]
+        for lowest, highest, net in zip(*figures):
+            chained.append(min(max(chained[-1], lowest), highest) + net)
+        return chained
 
-    chained = _scan(summaries, [account], "segment", step, ["lowest", "highest", "net"])
-    return chained.drop("opening").withColumnRenamed("_state", "opening")
+    by_account = summaries.withColumnRenamed("opening", "_state").repartition(account)
+    scanned = _scan(by_account, [account], "segment", openings, ["lowest", "highest", "net"])
+    return scanned.withColumnRenamed("_state", "opening")
 
 
-def _scan(rows: DataFrame, keys: list[str], order: str, step: Callable[..., int], inputs: Sequence[str]) -> DataFrame:
-    """Add ``_state``: the first ``opening`` of a row's group, carried through ``step`` over the rows before it.
+def _scan(rows: DataFrame, keys: list[str], order: str, advance: Callable, inputs: Sequence[str]) -> DataFrame:
+    """Work out ``_state`` anew from the first one of each group, whose rows must share a partition.
 
-    Sorted rows pass through in Arrow batches, so no group is ever held in memory.
+    ``advance`` takes a state and the ``inputs`` of some rows as arrays, and gives the state before each row and
+    after the last. Sorted rows pass through in Arrow batches, so no group is ever held in memory.
     """
 
     def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, state = None, None
         for batch in batches:
-            states = []
-            groups = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in keys))
-            values = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs))
-            for row_group, opening, row_values in zip(groups, batch["opening"].to_numpy().tolist(), values):
-                if row_group != group:
-                    group, state = row_group, opening
-                states.append(state)
-                state = step(state, *row_values)
-            yield batch.append_column("_state", pa.array(states, pa.int64()))
-
-    schema = StructType([*rows.schema, StructField("_state", LongType())])
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(scan_partition, schema)
+            groups, values = ([np.asarray(batch[name]) for name in names] for names in (keys, inputs))
+            states = batch["_state"].to_numpy().copy()
+            cuts = np.flatnonzero(np.any([key[1:] != key[:-1] for key in groups], axis=0)) + 1
+            for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+                if (own_group := [key[start] for key in groups]) != group:
+                    group, state = own_group, states[start]
+                passed = advance(state, *(column[start:stop] for column in values))
+                states[start:stop], state = passed[:-1], passed[-1]
+            yield batch.set_column(batch.schema.get_field_index("_state"), "_state", pa.array(states))
+
+    return rows.sortWithinPartitions(*keys, order).mapInArrow(scan_partition, rows.schema.toNullable())
