@@ -22,23 +22,28 @@ def contains_search(name: Column | str, search: Column | str) -> Column:
     return F.rlike(fold_case(name), _regex(_pattern(search)))
 
 
-def search_join(searches: DataFrame, items: DataFrame, text: str, name: str) -> DataFrame:
+def search_join(searches: DataFrame, items: DataFrame, text: str, name: str, scope: str | None = None) -> DataFrame:
     """Each distinct search ``text`` with every item whose ``name`` contains it, as in ``contains_search``.
 
+    With a ``scope`` column, a search meets only the items whose array of the same name holds its value.
+
     A matching name must contain every literal fragment of the search. Each search is therefore equi-joined to the
     names that contain its rarest fragment of up to three characters, and only those are tested in full. A search
     made of wildcards alone uses the empty fragment, which every name contains.
     """
     postings = _with_grams(items.withColumn("_folded", fold_case(name)))
-    wanted = searches.select(text).distinct().withColumn("_gram", F.explode_outer(_required_grams(_pattern(text))))
+    scopes = [scope] if scope else []
+    asked = searches.select(text, *scopes).distinct()
+    wanted = asked.withColumn("_gram", F.explode_outer(_required_grams(_pattern(text))))
     counted = lookup_join(wanted, postings.groupBy("_gram").count(), "_gram", "left")
-    rarest = counted.groupBy(text).agg(F.expr("min_by(_gram, struct(coalesce(count, 0), _gram)) AS _gram"))
+    rarest = counted.groupBy(text, *scopes).agg(F.expr("min_by(_gram, struct(coalesce(count, 0), _gram)) AS _gram"))
     anchors = materialize(rarest.withColumn("_regex", _regex(_pattern(text))), "search-anchors")
 
     # Spark sizes the postings as if each name were one row, and might broadcast them in place of many searches.
     if anchors.selectExpr(f"sum(length(_regex)) > {MAX_BROADCAST_CHARACTERS}").first()[0]:
         anchors = anchors.hint("merge")
-    candidates = lookup_join(postings, anchors, "_gram").where("_gram = '' OR instr(_folded, _gram) = _start")
+    offered = postings.withColumn(scope, F.explode_outer(scope)) if scope else postings
+    candidates = lookup_join(offered, anchors, ["_gram", *scopes]).where("_gram = '' OR instr(_folded, _gram) = _start")
     return candidates.where(F.rlike("_folded", "_regex")).select(text, *items.columns)
 
 

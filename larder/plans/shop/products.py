@@ -44,11 +44,9 @@ def storefront(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def search_results(searches: DataFrame, shown: DataFrame) -> DataFrame:
     """For each distinct search, the rows of ``storefront`` that it finds. An empty category or text passes all."""
-    asked = searches.select(*[or_empty(name).alias(name) for name in ("search_category", "search_text")]).distinct()
-    found_under = F.expr("array_distinct(array('', coalesce(category_name, '')))")
-    matches = search_join(asked, shown, "search_text", "product_name")
-    offered = matches.withColumn("search_category", F.explode(found_under))
-    results = lookup_join(offered, asked, asked.columns, "left_semi")
+    asked = searches.select(*[or_empty(name).alias(name) for name in ("search_category", "search_text")])
+    listed = shown.withColumn("search_category", F.expr("array_distinct(array('', coalesce(category_name, '')))"))
+    results = search_join(asked, listed, "search_text", "product_name", scope="search_category")
     return results.select(*asked.columns, "product_id", "product_name", "orderable")
 
 
