@@ -9,7 +9,9 @@ from larder.registry import QUERIES
 from larder.session import build_session
 from larder.sources.warehouse import Warehouse
 
-_QUERY_OPTIONS = ("load_date", "as_of", "warehouse", "export_dir")
+_QUERY_OPTIONS = """
+    load_date first_date last_date as_of warehouse export_dir allow_empty replay_only category search customer_ids
+    order_ids""".split()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,10 +45,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--load-date", type=date.fromisoformat, help="the day to process, such as 2025-06-30")
+    run.add_argument("--first-date", type=date.fromisoformat, help="the first day of a backfill")
+    run.add_argument("--last-date", type=date.fromisoformat, help="the last day of a backfill")
     run.add_argument("--as-of", type=_utc_time, help="the time to treat as now, in UTC unless it has an offset")
     run.add_argument("--warehouse", help="where jobs store their tables; a new scratch folder if left out")
     run.add_argument("--warehouse-name", help="prefix of the warehouse's namespaces in SQL")
     run.add_argument("--export-dir", help="where CSV exports go")
+    run.add_argument("--allow-empty", action="store_true", default=None, help="let an empty load replace stored rows")
+    run.add_argument("--replay-only", action="store_true", default=None, help="replay stored spans, capturing none")
+    run.add_argument("--category", help="list only the products of this category")
+    run.add_argument("--search", help="list only the products whose name contains this text")
+    run.add_argument("--customer-ids", nargs="+", help="look up only these customers' orders")
+    run.add_argument("--order-ids", nargs="+", type=int, help="look up only these orders' lines")
     run.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="number of rows to show")
     run.add_argument("--master", help="Spark master, such as local[8]")

@@ -16,7 +16,7 @@ def asof_join(
     """Add to each row the other columns of the latest ``earlier`` row with its key, at or before its time.
 
     They are null unless that row is strictly less than ``within`` older. Equal times go to the highest
-    ``tie_breaker``, and a null key matches nothing.
+    ``tie_breaker``, and rows with a null key match nothing and are not shuffled.
 
     Both sides are sorted together per key and short period, so a busy key is spread over all of its periods and
     no pairs are formed. An ``earlier`` row near the end of its period is copied into the next one.
@@ -39,10 +39,12 @@ def asof_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.withColumn("_period", period_number(time, period))
+        rows.where(F.isnotnull(on))
+        .withColumn("_period", period_number(time, period))
         .unionByName(candidates, allowMissingColumns=True)
         .withColumn("_latest", F.last("_match", ignorenulls=True).over(so_far))
         .where("_match IS NULL")
         .withColumns({name: F.expr(f"IF(`{time}` < _latest._expiry, _latest.`{name}`, NULL)") for name in added})
         .drop("_period", "_match", "_latest")
+        .unionByName(rows.where(F.isnull(on)), allowMissingColumns=True)
     )

@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,13 @@ def flag_known(rows: DataFrame, known: DataFrame, on: str, flag: str) -> DataFra
     return lookup_join(rows, marked, on, "left").withColumn(flag, F.isnotnull(flag))
 
 
+def only_keys(rows: DataFrame, on: str, wanted: Collection | DataFrame | None) -> DataFrame:
+    """The rows with a wanted key: from a list, which reaches the scan as a filter, or a table. None means all."""
+    if isinstance(wanted, DataFrame):
+        return lookup_join(rows, wanted.select(on).distinct(), on, "left_semi")
+    return rows if wanted is None else rows.where(F.col(on).isin(list(wanted)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -16,6 +16,16 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     return _aggregate_to_rows(rows, [_description(field) for field in rows.schema])
 
 
+def count_nulls(rows: DataFrame) -> DataFrame:
+    """Per column its ``data_type``, the table's ``row_count`` and the column's ``null_count``."""
+
+    def counts(name: str, data_type: str) -> Column:
+        labels = F.lit(name).alias("column_name"), F.lit(data_type).alias("data_type")
+        return F.struct(*labels, F.count("*").alias("row_count"), F.count_if(F.isnull(f"`{name}`")).alias("null_count"))
+
+    return _aggregate_to_rows(rows, [counts(*column) for column in rows.dtypes])
+
+
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns, over the rows where both have a value.
 

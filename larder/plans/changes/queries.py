@@ -1,11 +1,13 @@
 """Jobs that apply a batch of requests. Each stores its tables in a namespace of its own, so none undoes another."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.clock import TODAY
-from larder.plans.changes import edits, orders, stock
+from larder.operators.joins import only_keys
+from larder.plans.changes import edits, next_day, orders, stock
+from larder.plans.refresh import daily
 from larder.sources.scratch import materialize
 from larder.sources.tables import SourceTables
 from larder.sources.warehouse import Warehouse
@@ -15,18 +17,22 @@ def place_orders(
     spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Place the valid order requests, storing new headers, lines and stock, and return a receipt for each request."""
-    source = SourceTables(spark, data_dir, load_date)
-    checked = materialize(_checked_orders(source), "order-requests")
-    placed = materialize(orders.number_orders(checked, source.load("order_headers")), "placed-orders")
-    sold = stock.order_moves(orders.ordered_items(placed))
-    (warehouse or Warehouse(spark)).replace_all(
-        {
-            "order_intake.orders": source.current("order_headers").unionByName(orders.new_headers(placed, load_date)),
-            "order_intake.order_details": source.current("order_details").unionByName(orders.new_lines(placed)),
-            "order_intake.products": stock.with_changed_stock(source.current("products"), sold),
-        }
-    )
-    return orders.receipts(checked, placed)
+    return orders.receipts(*_place_orders(SourceTables(spark, data_dir, load_date), warehouse or Warehouse(spark)))
+
+
+def shop_orders_to_marts(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run the daily job before and after placing the orders, and compare the ordered products' sales and stock."""
+    source, warehouse = SourceTables(spark, data_dir, load_date), warehouse or Warehouse(spark)
+    daily.refresh(warehouse, source, load_date)
+    _, placed = _place_orders(source, warehouse)
+    standing = next_day.product_standing(warehouse, load_date, month=load_date)
+    before = materialize(only_keys(standing, "product_id", orders.ordered_items(placed)), "standing-before")
+
+    next_date = load_date + timedelta(days=1)
+    daily.refresh(warehouse, next_day.LoadAfterOrders(warehouse, source, next_date), next_date)
+    return next_day.compare_standings(before, next_day.product_standing(warehouse, next_date, month=load_date))
 
 
 def adjust_stock(
@@ -56,7 +62,8 @@ def insert_products(
     products = source.current("products")
     forms = materialize(_product_forms(source, source.events("insert_product")), "product-forms")
     inserted = edits.new_products(forms, products)
-    (warehouse or Warehouse(spark)).replace("product_inserts.products", products.unionByName(inserted.drop("seq")))
+    extended = stock.with_wide_stock(products.unionByName(inserted.drop("seq")))
+    (warehouse or Warehouse(spark)).replace("product_inserts.products", extended)
     return edits.insert_receipts(forms, inserted)
 
 
@@ -67,7 +74,8 @@ def update_products(
     source = SourceTables(spark, data_dir, load_date)
     forms = _product_forms(source, source.deliveries("update_product"))
     updated = edits.update_products(source.current("products"), forms)
-    return (warehouse or Warehouse(spark)).replace("product_edits.products", updated)
+    stored = (warehouse or Warehouse(spark)).replace("product_edits.products", stock.with_wide_stock(updated))
+    return stored.to(updated.schema.toNullable())
 
 
 def update_employees(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -96,6 +104,20 @@ def closing_products(
     return (warehouse or Warehouse(spark)).replace("shop.products", closing)
 
 
+def _place_orders(source: SourceTables, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Store the three changed tables, and return the checked requests and the placed ones."""
+    checked = materialize(_checked_orders(source), "order-requests")
+    placed = materialize(orders.number_orders(checked, source.load("order_headers")), "placed-orders")
+    sold = stock.order_moves(orders.ordered_items(placed))
+    changed = {
+        "order_headers": source.current("order_headers").unionByName(orders.new_headers(placed, source.load_date)),
+        "order_details": source.current("order_details").unionByName(orders.new_lines(placed)),
+        "products": stock.with_changed_stock(source.current("products"), sold),
+    }
+    warehouse.replace_all({next_day.INTAKE_TABLES[table]: rows for table, rows in changed.items()})
+    return checked, placed
+
+
 def _replayed_stock(source: SourceTables) -> DataFrame:
     sold = stock.order_moves(orders.ordered_items(_checked_orders(source)))
     moves = stock.correction_moves(source.events("adjust_stock")).unionByName(sold)

@@ -48,6 +48,11 @@ def stock_changes(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def with_wide_stock(products: DataFrame) -> DataFrame:
+    """The products as the change jobs store them: with stock as bigint, because moves can carry it beyond an int."""
+    return products.withColumn("units_in_stock", F.expr("bigint(units_in_stock)"))
+
+
 def with_changed_stock(products: DataFrame, moves: DataFrame) -> DataFrame:
     """The product table after all of the given moves. Unknown stock stays unknown."""
     changes = moves.groupBy("product_id").agg(F.sum("amount").alias("net_change"))

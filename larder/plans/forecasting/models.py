@@ -1,6 +1,6 @@
 """Fitting, comparing and explaining sales regressors."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -13,13 +13,11 @@ from larder.plans.forecasting.training import INTERACTIONS, TARGET
 from larder.session import run_concurrently
 
 Features = Mapping[str, Sequence[str]]
+Regressors = Mapping[str, Regressor]
 
 SEED = 7
-REGRESSORS: dict[str, Callable[[], Regressor]] = {
-    "linear_regression": lambda: LinearRegression(regParam=0.01, solver="normal"),
-    "random_forest": lambda: RandomForestRegressor(numTrees=20, maxDepth=6, maxBins=256, seed=SEED),
-    "gradient_boosted_trees": lambda: GBTRegressor(maxIter=5, maxDepth=3, maxBins=256, stepSize=0.25, seed=SEED),
-}
+# Sales are so uneven that coarser bins would lump the best sellers together with ordinary products.
+TREE_BINS = 256
 ROWS_PER_SHUFFLE_GROUP = 1_000
 DEALS = 5
 
@@ -33,6 +31,21 @@ class Candidate:
     metrics: Row
 
 
+def standard_regressors(trees: int = 20, forest_depth: int = 6, boosting_depth: int = 5) -> Regressors:
+    """A linear model, a random forest and boosted trees. The trees have at least MLlib's default number and depth."""
+    shared = {"maxBins": TREE_BINS, "seed": SEED}
+    return {
+        "linear_regression": linear_regressor(),
+        "random_forest": RandomForestRegressor(numTrees=trees, maxDepth=forest_depth, **shared),
+        "gradient_boosted_trees": GBTRegressor(maxIter=trees, maxDepth=boosting_depth, **shared),
+    }
+
+
+def linear_regressor() -> Regressor:
+    """Lightly regularised least squares, solved in one pass."""
+    return LinearRegression(regParam=0.01, solver="normal")
+
+
 def regression_metrics(scored: DataFrame, *groups: str) -> DataFrame:
     """``row_count``, ``rmse``, ``mae`` and ``r2`` of a ``prediction`` column. Constant sales have no r2."""
     error = f"(double({TARGET}) - prediction)"
@@ -49,13 +62,13 @@ def with_interactions(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *[f"{first} * {second} AS {first}_by_{second}" for first, second in INTERACTIONS])
 
 
-def fit(rows: DataFrame, features: Features, regressor: str) -> PipelineModel:
-    """Fit one of ``REGRESSORS`` to the training rows among ``rows``, on the given features alone."""
+def fit(rows: DataFrame, features: Features, regressor: Regressor) -> PipelineModel:
+    """Fit a regressor to the training rows among ``rows``, on the given features alone."""
     columns = [column for feature in features.values() for column in feature]
     products = [f"{first}_by_{second}" for first, second in INTERACTIONS if first in columns and second in columns]
     assembler = VectorAssembler(inputCols=columns + products, outputCol="features")
     examples = assembler.transform(with_interactions(rows.where("is_training")))
-    return PipelineModel([assembler, REGRESSORS[regressor]().setLabelCol(TARGET).fit(examples)])
+    return PipelineModel([assembler, regressor.fit(examples, {regressor.labelCol: TARGET})])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -63,14 +76,15 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(with_interactions(rows.where("NOT is_training")))
 
 
-def rank_candidates(rows: DataFrame, features: Features) -> list[Candidate]:
-    """Fit every kind of regressor side by side, and list them from the lowest validation error up."""
+def rank_candidates(rows: DataFrame, features: Features, regressors: Regressors | None = None) -> list[Candidate]:
+    """Fit the given or standard regressors side by side, and list them from the lowest validation error up."""
+    regressors = regressors or standard_regressors()
 
     def try_regressor(name: str) -> Candidate:
-        model = fit(rows, features, name)
+        model = fit(rows, features, regressors[name])
         return Candidate(name, model, regression_metrics(score(model, rows)).first())
 
-    candidates = run_concurrently(rows.sparkSession, try_regressor, REGRESSORS)
+    candidates = run_concurrently(rows.sparkSession, try_regressor, regressors)
     return sorted(candidates, key=lambda candidate: candidate.metrics["rmse"])
 
 

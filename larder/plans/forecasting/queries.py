@@ -1,4 +1,7 @@
-"""The sales model's jobs. The six latest months with sales are held out, and nothing is fitted without earlier ones."""
+"""The sales model's jobs. The six latest months with sales are held out, and nothing is fitted without earlier ones.
+
+Models are trained on the warehouse's stored training table, which is built first if it is absent.
+"""
 
 import uuid
 from datetime import date
@@ -10,13 +13,31 @@ from pyspark.sql import functions as F
 from larder.clock import TODAY
 from larder.plans.forecasting import models, training
 from larder.plans.forecasting.training import ADVANCE_FEATURES, OUTCOME_FEATURES
+from larder.plans.refresh import audits, daily
+from larder.plans.refresh.bronze import BronzeLoad
+from larder.plans.refresh.run import Run
 from larder.plans.sales import marts
+from larder.plans.sales import queries as sales
 from larder.plans.sales.silver import Silver
 from larder.sources.literals import literal_table
 from larder.sources.scratch import materialize
 from larder.sources.tables import SourceTables
 from larder.sources.warehouse import Warehouse
 
+TRAINING_TABLE = "gold.ml_training_sales"
+EXPLORATORY_REPORTS = (
+    sales.sales_mart_overview,
+    sales.mart_describe,
+    sales.product_coverage,
+    sales.monthly_trend,
+    sales.category_trend,
+    sales.product_totals,
+    sales.top_products_trend,
+    sales.correlation_matrix,
+    sales.seasonality,
+    sales.customer_totals,
+    sales.country_totals,
+)
 ALL_FEATURES = ADVANCE_FEATURES | OUTCOME_FEATURES
 CANDIDATES = """
     model_name string, candidate_count int, train_rows bigint, validation_rows bigint, baseline_rmse double,
@@ -30,33 +51,46 @@ IMPORTANCES = """
 def ml_training_sales(
     spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store and return the models' input: each product's monthly sales with its category and list price."""
-    silver = Silver(SourceTables(spark, data_dir, load_date))
-    sold = marts.sold_lines(silver.order_details, silver.orders)
-    table = training.training_table(sold, silver.products, silver.categories)
-    return (warehouse or Warehouse(spark)).replace("gold.ml_training_sales", table)
+    """Store and return the models' input: each product's monthly sales with its category and list price.
+
+    It comes from the warehouse's marts if it has them, and otherwise from the day's load.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    if all(map(warehouse.exists, daily.MART_SOURCES)):
+        daily.require_sources(Run(warehouse, load_date), sources=["categories"])
+        sold, products = warehouse.read("gold.sales_by_product"), warehouse.read("silver.products")
+        categories = BronzeLoad(warehouse, load_date).current("categories")
+    else:
+        silver = Silver(SourceTables(spark, data_dir, load_date))
+        sold = marts.sold_lines(silver.lines_by_order, silver.orders)
+        products, categories = silver.products, silver.categories
+    return warehouse.replace(TRAINING_TABLE, training.training_table(sold, products, categories))
 
 
 def regression_metrics(
     spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The errors of forecasting each product by its own past mean, as the yardstick for trained models."""
-    split = training.split_by_time(ml_training_sales(spark, data_dir, load_date, warehouse))
+    split = _split(spark, data_dir, load_date, warehouse)
     return models.regression_metrics(training.product_mean_forecast(split))
 
 
 def sales_model_selection(
-    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = TODAY,
+    warehouse: Warehouse | None = None,
+    regressors: models.Regressors | None = None,
 ) -> DataFrame:
-    """Train three kinds of regressor, save the one with the lowest validation error, and return its figures.
+    """Train several regressors, save the one with the lowest validation error, and return its figures.
 
     All candidates' figures, and where the winner was saved, are stored in ``gold.sales_model_candidates``.
     """
     warehouse = warehouse or Warehouse(spark)
-    split = training.split_by_time(ml_training_sales(spark, data_dir, load_date, warehouse))
+    split = _split(spark, data_dir, load_date, warehouse)
     results = []
     if split.train_rows:
-        candidates = models.rank_candidates(_feature_rows(split), ALL_FEATURES)
+        candidates = models.rank_candidates(_feature_rows(split), ALL_FEATURES, regressors)
         by_mean = split.rows.where("NOT is_training").withColumn("prediction", F.lit(split.train_mean))
         baseline_rmse = models.regression_metrics(by_mean).first()["rmse"]
         for candidate in candidates:
@@ -76,11 +110,11 @@ def sales_forecast_scoring(
     Scoring uses the saved copy of the model, so what is stored is what a later user of that copy would get.
     """
     warehouse = warehouse or Warehouse(spark)
-    split = training.split_by_time(ml_training_sales(spark, data_dir, load_date, warehouse))
+    split = _split(spark, data_dir, load_date, warehouse)
     forecasts = literal_table(spark, [], FORECASTS)
     if split.train_rows:
         rows = _feature_rows(split)
-        path = _save(models.fit(rows, ADVANCE_FEATURES, "linear_regression"), warehouse, "sales_forecast")
+        path = _save(models.fit(rows, ADVANCE_FEATURES, models.linear_regressor()), warehouse, "sales_forecast")
         scored = models.score(PipelineModel.load(path), rows).withColumn("model_path", F.lit(path))
         renamed = scored.withColumnsRenamed({training.TARGET: "actual_sales", "prediction": "predicted_sales"})
         forecasts = renamed.select(forecasts.columns)
@@ -88,17 +122,21 @@ def sales_forecast_scoring(
 
 
 def sales_feature_importance(
-    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = TODAY,
+    warehouse: Warehouse | None = None,
+    regressors: models.Regressors | None = None,
 ) -> DataFrame:
     """How much the best model's error grows when each feature is shuffled, and each feature's share of that growth.
 
     A large share on features that are not ``known_in_advance`` means that the model's accuracy is leaked.
     """
-    split = training.split_by_time(ml_training_sales(spark, data_dir, load_date, warehouse))
+    split = _split(spark, data_dir, load_date, warehouse)
     if not split.train_rows:
         return literal_table(spark, [], IMPORTANCES)
     rows = _feature_rows(split)
-    winner = models.rank_candidates(rows, ALL_FEATURES)[0]
+    winner = models.rank_candidates(rows, ALL_FEATURES, regressors)[0]
     harm = "greatest(rmse_increase, 0)"
     return (
         models.permutation_importance(winner, rows, ALL_FEATURES)
@@ -114,6 +152,33 @@ def sales_feature_importance(
     )
 
 
+def sales_analysis_run(
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = TODAY,
+    warehouse: Warehouse | None = None,
+    regressors: models.Regressors | None = None,
+) -> DataFrame:
+    """From the stored marts, store the exploratory reports, the training table and the best model, and measure them.
+
+    A warehouse that holds tables is not refreshed. The results replace those in its layer ``reports``.
+    """
+    warehouse = daily.filled(warehouse, SourceTables(spark, data_dir, load_date))
+    arguments = (spark, data_dir, load_date, warehouse)
+    ml_training_sales(*arguments)
+    results = {f"reports.{report.__name__}": report(*arguments) for report in EXPLORATORY_REPORTS}
+    results["reports.sales_model_selection"] = sales_model_selection(*arguments, regressors)
+    warehouse.replace_all(results)
+    measured = audits.measure_tables(warehouse, [TRAINING_TABLE, *results])
+    return measured.selectExpr("table_name AS result_name", "row_count", "total_sales")
+
+
+def _split(spark: SparkSession, data_dir: str, load_date: date, warehouse: Warehouse | None) -> training.TimeSplit:
+    if warehouse and warehouse.exists(TRAINING_TABLE):
+        return training.split_by_time(warehouse.read(TRAINING_TABLE))
+    return training.split_by_time(ml_training_sales(spark, data_dir, load_date, warehouse))
+
+
 def _feature_rows(split: training.TimeSplit) -> DataFrame:
     return materialize(training.with_features(split), "sales-features")
 

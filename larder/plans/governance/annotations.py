@@ -1,72 +1,61 @@
 """Recording comments and tags on stored tables, and reading them back.
 
-Spark's catalog has comments but no tags, so tags are kept as table properties: ``tag.<name>`` for the table and
-``column.<column>.tag.<name>`` for a column.
+They are kept in the warehouse itself, so they outlast the session. ``ops.catalog_tables`` has the form of the
+platform's ``catalog_tables``, and the same searches apply to it.
 """
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.text import sql_text
 from larder.plans.governance import glossary
-from larder.session import run_concurrently
 from larder.sources.literals import literal_table
 from larder.sources.schemas import SCHEMAS
-from larder.sources.warehouse import Warehouse
-
-
-def annotate(
-    warehouse: Warehouse,
-    table: str,
-    comment: str,
-    tags: Mapping[str, str],
-    column_comments: Mapping[str, str],
-    column_tags: Mapping[str, Mapping[str, str]],
-) -> None:
-    """Record a table's comments and tags in the catalog. No data is touched, and repeating it changes nothing."""
-    name = warehouse.sql_name(table)
-    properties = {"comment": comment, **{f"tag.{tag}": value for tag, value in tags.items()}}
-    for column, own_tags in column_tags.items():
-        properties.update({f"column.{column}.tag.{tag}": value for tag, value in own_tags.items()})
-    assignments = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
-    warehouse.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({assignments})")
-
-    for field in warehouse.read(table).schema:
-        wanted = column_comments.get(field.name)
-        if wanted is not None and wanted != field.metadata.get("comment"):
-            warehouse.spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{field.name}` COMMENT {sql_text(wanted)}")
+from larder.sources.warehouse import HIDDEN_PARTITION, Warehouse
 
+ANNOTATIONS = "ops.catalog_tables"
+_TABLE = "schema_name || '.' || table_name"
 
-def annotate_from_glossary(warehouse: Warehouse, tables: Iterable[str]) -> None:
-    """Give stored tables the comments and tags that the glossary holds for them."""
-
-    def annotate_table(table: str) -> None:
-        comment, tags = glossary.table_comment(table), glossary.table_tags(table)
-        annotate(warehouse, table, comment, tags, glossary.COLUMNS, glossary.column_tags(table))
 
-    run_concurrently(warehouse.spark, annotate_table, tables)
+class Annotation(NamedTuple):
+    """What is said about a table. Entries for columns that it does not have are ignored."""
 
+    comment: str
+    tags: Mapping[str, str]
+    column_comments: Mapping[str, str]
+    column_tags: Mapping[str, Mapping[str, str]]
 
-def read_annotations(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
-    """What the catalog records about tables, in the form of ``catalog_tables`` so that the same searches apply."""
-
-    def describe(table: str) -> tuple:
-        name = warehouse.sql_name(table)
-        properties = dict(warehouse.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
-        def tags(prefix: str) -> list[tuple[str, str]]:
-            return [(key.removeprefix(prefix), value) for key, value in properties.items() if key.startswith(prefix)]
+def annotate(warehouse: Warehouse, annotations: Mapping[str, Annotation]) -> None:
+    """Replace the comments and tags of the given tables. Their rows, and other tables' annotations, stay."""
 
+    def entry(table: str, said: Annotation) -> tuple:
         columns = [
-            (field.name, field.metadata.get("comment"), tags(f"column.{field.name}.tag."))
-            for field in warehouse.read(table).schema
+            (column, said.column_comments.get(column), list(said.column_tags.get(column, {}).items()))
+            for column in warehouse.read(table).columns
         ]
-        comment = warehouse.spark.catalog.getTable(name).description
-        return warehouse.name, *table.split("."), comment, tags("tag."), columns
+        return warehouse.name, *table.split("."), said.comment, list(said.tags.items()), columns
+
+    entries = literal_table(warehouse.spark, map(entry, annotations, annotations.values()), SCHEMAS["catalog_tables"])
+    warehouse.replace_partitions(ANNOTATIONS, entries.withColumn(HIDDEN_PARTITION, F.expr(_TABLE)), HIDDEN_PARTITION)
+
 
-    described = run_concurrently(warehouse.spark, describe, tables)
-    return literal_table(warehouse.spark, described, SCHEMAS["catalog_tables"])
+def annotate_from_glossary(warehouse: Warehouse, tables: Iterable[str]) -> None:
+    """Give stored tables the comments and tags that the glossary holds for them."""
+
+    def looked_up(table: str) -> Annotation:
+        comment, tags = glossary.table_comment(table), glossary.table_tags(table)
+        return Annotation(comment, tags, glossary.COLUMNS, glossary.column_tags(table))
+
+    annotate(warehouse, {table: looked_up(table) for table in tables})
+
+
+def read_annotations(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
+    """What is recorded about those of the tables that were annotated, under the warehouse's present name."""
+    recorded = warehouse.read(ANNOTATIONS).where(F.expr(_TABLE).isin(list(tables)))
+    return recorded.withColumn("catalog_name", F.lit(warehouse.name))
 
 
 def column_report(annotations: DataFrame) -> DataFrame:

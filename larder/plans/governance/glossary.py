@@ -125,6 +125,7 @@ COLUMNS = {
     "units_in_stock": "Packs on hand; orders can take it below zero.",
     "units_on_order": "Packs that we have ordered and not yet received.",
     "_ingest_ts": "When the row was written to the bronze layer.",
+    "_load_date": "The day under which the bronze layer keeps the row.",
     "_run_id": "The run that loaded the row.",
     "_source_system": "The system that the row came from.",
 }

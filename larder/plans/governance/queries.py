@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.clock import TODAY
+from larder.operators.joins import union_all
+from larder.operators.profiling import count_nulls
 from larder.plans.governance import annotations, catalog, lineage, runs
 from larder.plans.refresh import bronze, daily
 from larder.plans.refresh.run import Run
@@ -83,16 +85,21 @@ def catalog_annotate(
 def warehouse_data_dictionary(
     spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Run the daily job, comment and tag the tables of all four layers, and return every column's description.
+    """Every stored column of the daily job's tables, with its description, type and numbers of rows and nulls.
 
-    The annotations are also stored as ``ops.catalog_tables``, where they outlast the session and can be searched.
+    A warehouse that holds tables is not refreshed. Tables that were never annotated get the glossary's entries.
     """
-    warehouse = warehouse or Warehouse(spark)
-    daily.refresh(warehouse, SourceTables(spark, data_dir, load_date), load_date)
-    tables = daily.DATA_TABLES + daily.LOG_TABLES
-    annotations.annotate_from_glossary(warehouse, tables)
-    recorded = annotations.read_annotations(warehouse, tables).coalesce(1)
-    return catalog.comment_snapshot(warehouse.replace("ops.catalog_tables", recorded))
+    warehouse = daily.filled(warehouse, SourceTables(spark, data_dir, load_date))
+    tables = list(filter(warehouse.exists, daily.DATA_TABLES + daily.LOG_TABLES))
+    if undescribed := set(tables).difference(warehouse.partitions(annotations.ANNOTATIONS)):
+        annotations.annotate_from_glossary(warehouse, undescribed)
+
+    def measure(table: str) -> DataFrame:
+        names = dict(zip(("schema_name", "table_name"), map(F.lit, table.split("."))))
+        return count_nulls(warehouse.read(table)).withColumns(names)
+
+    described = catalog.comment_snapshot(annotations.read_annotations(warehouse, tables))
+    return union_all(map(measure, tables)).join(described, ["schema_name", "table_name", "column_name"], "left")
 
 
 def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +107,10 @@ def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.entries_touching(SourceTables(spark, data_dir).runs("lineage"), catalog.CATALOG)
 
 
-def lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each of the 16 designed flows from bronze through silver to gold was recorded."""
+def lineage_check(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Whether each of the 16 designed flows to silver and gold is in the platform's run log, or in a warehouse's."""
+    if warehouse:
+        return lineage.check_flows(warehouse.read("ops.job_runs"), warehouse.name, daily.FLOWS)
     return lineage.check_flows(SourceTables(spark, data_dir).read("job_runs"), catalog.CATALOG)
 
 

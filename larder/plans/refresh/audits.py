@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.money import MART_TOTAL, total
+from larder.functions.money import REPORT_TOTAL, total
 from larder.operators.integrity import key_counts
 from larder.operators.joins import union_all
 from larder.session import SPARK_ERRORS, run_concurrently
@@ -17,7 +17,7 @@ from larder.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 # The columns in which a table may hold sales and numbers of order lines.
-SALES_COLUMNS = ("line_total", "total_sales")
+SALES_COLUMNS = ("line_total", "total_sales", "monthly_sales", "lifetime_sales")
 LINE_COLUMNS = ("order_count", "line_count")
 
 
@@ -68,15 +68,15 @@ def count_by_load_date(tables: Mapping[str, DataFrame], column: str = "load_date
 
 
 def measure_tables(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
-    """Per stored table its ``row_count`` and, where it holds them, its ``total_sales`` and ``line_count``."""
+    """Per table its ``row_count``, 0 if it is absent, and where it holds them ``total_sales`` and ``line_count``."""
 
     def figures(number: int, table: str) -> DataFrame:
-        rows = warehouse.read(table)
+        rows = warehouse.read(table) if warehouse.exists(table) else warehouse.spark.range(0)
         sales = next((column for column in SALES_COLUMNS if column in rows.columns), "NULL")
         lines = next((column for column in LINE_COLUMNS if column in rows.columns), "0")
-        return rows.selectExpr(f"{number} AS number", f"CAST({sales} AS {MART_TOTAL}) AS sales", f"{lines} AS lines")
+        return rows.selectExpr(f"{number} AS number", f"CAST({sales} AS {REPORT_TOTAL}) AS sales", f"{lines} AS lines")
 
-    tables = [table for table in tables if warehouse.exists(table)]
+    tables = list(tables)
     measured = (
         union_all(figures(number, table) for number, table in enumerate(tables))
         .groupBy("number")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from larder.plans.refresh.run import FAILURE, SUCCESS, Run, TableLoad
 from larder.session import SPARK_ERRORS, run_concurrently
 from larder.sources.literals import literal_table
-from larder.sources.schemas import SHOP_TABLES
+from larder.sources.schemas import SHOP_TABLES, SchemaMismatch
 from larder.sources.tables import DailyLoad
-from larder.sources.warehouse import SchemaMismatch, Warehouse
+from larder.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ def stamp(rows: DataFrame, run_id: str, load_date: date, source_system: str = SO
 def ingest(run: Run, source: DailyLoad, tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
     """Load each table, replacing any earlier load of the same date, and return this run's ingestion log.
 
-    A source that fails is logged with no rows and does not stop the others.
+    A source's new columns are stored too. One that fails, or lacks a declared column, is logged with no rows and
+    does not stop the others.
     """
     spark = run.warehouse.spark
     loads = run_concurrently(spark, lambda table: _load_table(run, source, table), tables)
@@ -61,7 +62,7 @@ def ingest(run: Run, source: DailyLoad, tables: Iterable[str] = SOURCE_TABLES) -
 def _load_table(run: Run, source: DailyLoad, table: str) -> TableLoad:
     started = time.monotonic()
     try:
-        stamped = stamp(source.load(table), run.run_id, run.load_date)
+        stamped = run.warehouse.widen(f"bronze.{table}", stamp(source.delivered(table), run.run_id, run.load_date))
         rows = run.warehouse.replace_partitions(f"bronze.{table}", stamped, "_load_date", [run.load_date.isoformat()])
     except (*SPARK_ERRORS, SchemaMismatch) as error:
         logger.warning("Could not load %s: %.500s", table, error)

@@ -1,26 +1,30 @@
-"""The stages of the daily refresh after ingestion, and the job that runs them all.
+"""The stages of the daily refresh after ingestion, and the jobs that run them all.
 
-Stages talk only through stored tables and each replaces its output, so a run that stopped anywhere is simply
-started again.
+Stages talk only through stored tables and each replaces its output, so any stage can be run by itself, and a run
+that stopped anywhere is simply started again.
 """
 
+import logging
+from collections.abc import Iterable, Iterator
 from datetime import date
 from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.plans.refresh import bronze, quality
-from larder.plans.refresh.run import SUCCESS, Run
+from larder.plans.refresh import bronze, merge, quality
+from larder.plans.refresh.run import FAILURE, SUCCESS, MissingSource, Run
 from larder.plans.sales import marts
 from larder.plans.sales.silver import SILVER_SOURCES, Silver
 from larder.session import run_concurrently
 from larder.sources.schemas import SHOP_TABLES
-from larder.sources.scratch import materialize
-from larder.sources.tables import DailyLoad
+from larder.sources.tables import DailyLoad, SourceTables
 from larder.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LAYERS = ("bronze", "silver", "gold", "ops")
+SILVER_TABLES = tuple(f"silver.{table}" for table in SILVER_SOURCES)
 # Each mart and the tables that its figures come from.
 MART_SOURCES = {
     "gold.sales_by_product": ("silver.order_details", "silver.orders", "silver.products"),
@@ -28,47 +32,78 @@ MART_SOURCES = {
     "gold.sales_by_category": ("silver.order_details", "silver.orders", "silver.products", "bronze.categories"),
     "gold.order_summary": ("silver.order_details", "silver.orders"),
 }
-DATA_TABLES = (
-    *(f"bronze.{table}" for table in SHOP_TABLES),
-    *(f"silver.{table}" for table in SILVER_SOURCES),
-    *MART_SOURCES,
-)
+TABLE_SOURCES = {f"silver.{table}": (f"bronze.{source}",) for table, source in SILVER_SOURCES.items()} | MART_SOURCES
+FLOWS = tuple((source, table) for table, sources in TABLE_SOURCES.items() for source in sources)
+DATA_TABLES = (*(f"bronze.{table}" for table in SHOP_TABLES), *TABLE_SOURCES)
 LOG_TABLES = ("ops.ingestion_log", "ops.dq_results", "ops.job_runs")
-REQUIRED_SOURCES = frozenset({*SILVER_SOURCES.values(), "categories"})
-
-
-class MissingSource(RuntimeError):
-    """A table that the marts are built from could not be loaded."""
+# Each source that the marts need, and the first table that would be emptied without it.
+REQUIRED_SOURCES = {source.removeprefix("bronze."): table for source, table in FLOWS if source.startswith("bronze.")}
+_BY_MONTH = {table.name: table for table in (merge.ORDERS, merge.PRODUCT_MART)}
 
 
-def refresh(warehouse: Warehouse, source: DailyLoad, load_date: date) -> Run:
+def refresh(warehouse: Warehouse, source: DailyLoad, load_date: date, allow_empty: bool = False) -> Run:
     """Take one day's load through bronze, silver and gold under one run id, and log the run.
 
-    Other sources may fail. But if one that the marts need does, or the day's extracts have not arrived at all, the
-    run stops after ingestion and leaves the previous silver and gold tables standing.
+    Other sources may fail. But if ``require_sources`` refuses the load, the run stops after ingestion and leaves the
+    previous silver and gold tables standing.
     """
     for layer in LAYERS:
         warehouse.create_layer(layer)
     run = Run(warehouse, load_date)
     with run.logged("daily_sales_refresh", __name__):
         bronze.ingest(run, source)
-        _require_sources(run)
-        raw = bronze.BronzeLoad(warehouse, load_date)
-        store_silver(run, raw)
-        stages = [lambda: store_marts(run, raw.current("categories")), lambda: check_silver(run)]
-        run_concurrently(warehouse.spark, call, stages)
+        _build_on_bronze(run, allow_empty)
     return run
 
 
-def store_silver(run: Run, day: DailyLoad) -> None:
-    """Replace the four silver tables with the cleaned rows of one day's load."""
-    silver = Silver(day)
+def filled(warehouse: Warehouse | None, source: SourceTables) -> Warehouse:
+    """The given warehouse as it stands. An empty one, or a new one in place of none, gets the source's day first."""
+    warehouse = warehouse or Warehouse(source.spark)
+    if not warehouse.layers():
+        refresh(warehouse, source, source.load_date)
+    return warehouse
 
-    def store(table: str) -> None:
-        run.warehouse.replace(f"silver.{table}", getattr(silver, table))
-        run.record_flow([f"bronze.{SILVER_SOURCES[table]}"], f"silver.{table}")
 
-    run_concurrently(run.warehouse.spark, store, SILVER_SOURCES)
+def backfill(warehouse: Warehouse, days: Iterable[SourceTables]) -> Iterator[tuple[date, str]]:
+    """Ingest all days, then build silver and gold for each in turn, yielding its status while its tables stand.
+
+    A day that is refused is logged as a failure and changes nothing; later days still run.
+    """
+    runs = []
+    for day in sorted(days, key=lambda day: day.load_date):
+        runs.append(Run(warehouse, day.load_date))
+        bronze.ingest(runs[-1], day)
+    for run in runs:
+        try:
+            with run.logged("warehouse_backfill", __name__):
+                _build_on_bronze(run, allow_empty=False)
+        except MissingSource as refusal:
+            logger.warning("%s", refusal)
+            yield run.load_date, FAILURE
+        else:
+            yield run.load_date, SUCCESS
+
+
+def require_sources(run: Run, allow_empty: bool = False, sources: Iterable[str] = REQUIRED_SOURCES) -> None:
+    """Raise ``MissingSource`` unless the day's bronze load is fit to build on. Every job asks before it writes.
+
+    A load is refused if a required source failed, or has no rows while the table built from it has some.
+    ``allow_empty`` says that such a source really is empty. A load that is merely small is accepted.
+    """
+    warehouse, day = run.warehouse, bronze.BronzeLoad(run.warehouse, run.load_date)
+    failed = {load.table_name for load in run.loads if load.status == FAILURE}
+    for source in sources:
+        built = REQUIRED_SOURCES[source]
+        if source in failed or not warehouse.exists(f"bronze.{source}"):
+            raise MissingSource(f"{source} was not loaded for {run.load_date}.")
+        if not allow_empty and warehouse.has_rows(built) and day.load(source).isEmpty():
+            raise MissingSource(f"{source} has no rows for {run.load_date}, which would empty {built}.")
+
+
+def store_silver(run: Run) -> None:
+    """Replace the four silver tables with the cleaned rows of the day's bronze load."""
+    silver = Silver(bronze.BronzeLoad(run.warehouse, run.load_date))
+    _store_all(run, {f"silver.{table}": getattr(silver, table) for table in SILVER_SOURCES})
 
 
 def check_silver(run: Run) -> DataFrame:
@@ -78,34 +113,34 @@ def check_silver(run: Run) -> DataFrame:
     return run.warehouse.append("ops.dq_results", entries.coalesce(1)).where(F.col("run_id") == run.run_id)
 
 
-def store_marts(run: Run, categories: DataFrame) -> None:
-    """Replace the four marts from the stored silver tables, reading the order lines once for each pair of marts."""
-    customers, orders, lines, products = (
-        run.warehouse.read(f"silver.{table}") for table in ("customers", "orders", "order_details", "products")
+def store_marts(run: Run) -> None:
+    """Replace the four marts from the stored silver tables and the day's categories, in one pass over the lines."""
+    customers, orders, lines, products = map(run.warehouse.read, SILVER_TABLES)
+    categories = bronze.BronzeLoad(run.warehouse, run.load_date).current("categories")
+    product_months, customer_days = marts.add_up_each(
+        marts.sold_lines(lines, orders), ["product_id", *marts.MONTH], ["customer_id", "order_date", *marts.MONTH]
     )
-    sold = marts.sold_lines(lines, orders)
+    built = {
+        "gold.sales_by_product": marts.sales_by_product(product_months, products),
+        "gold.sales_by_customer": marts.sales_by_customer(customer_days, customers),
+        "gold.sales_by_category": marts.sales_by_category(product_months, products, categories),
+        "gold.order_summary": marts.order_summary(customer_days),
+    }
+    _store_all(run, built)
 
-    def store(table: str, rows: DataFrame) -> DataFrame:
-        stored = run.warehouse.replace(table, rows)
-        run.record_flow(MART_SOURCES[table], table)
-        return stored
 
-    def store_product_marts() -> None:
-        by_product = store("gold.sales_by_product", marts.sales_by_product(sold, products))
-        store("gold.sales_by_category", marts.sales_by_category(by_product, products, categories))
+def _build_on_bronze(run: Run, allow_empty: bool) -> None:
+    require_sources(run, allow_empty)
+    store_silver(run)
+    run_concurrently(run.warehouse.spark, call, [lambda: store_marts(run), lambda: check_silver(run)])
 
-    def store_order_marts() -> None:
-        customer_days = materialize(marts.add_up(sold, "customer_id", "order_date", *marts.MONTH), "customer-days")
-        store("gold.sales_by_customer", marts.sales_by_customer(customer_days, customers))
-        store("gold.order_summary", marts.order_summary(customer_days))
-
-    run_concurrently(run.warehouse.spark, call, [store_product_marts, store_order_marts])
 
+def _store_all(run: Run, tables: dict[str, DataFrame]) -> None:
+    def store(table: str) -> None:
+        if table in _BY_MONTH:
+            _BY_MONTH[table].store(run.warehouse, tables[table])
+        else:
+            run.warehouse.replace(table, tables[table])
+        run.record_flow(TABLE_SOURCES[table], table)
 
-def _require_sources(run: Run) -> None:
-    loaded = {load.table_name: load.row_count for load in run.loads if load.status == SUCCESS}
-    if missing := REQUIRED_SOURCES - loaded.keys():
-        raise MissingSource(f"Could not load {', '.join(sorted(missing))} for {run.load_date}.")
-    nothing_arrived = not any(loaded[table] for table in SILVER_SOURCES.values())
-    if nothing_arrived and run.warehouse.exists("silver.orders") and not run.warehouse.read("silver.orders").isEmpty():
-        raise MissingSource(f"The extracts hold no rows for {run.load_date}.")
+    run_concurrently(run.warehouse.spark, store, tables)

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.operators.diff import diff_rows
+from larder.plans.refresh.run import MissingSource
 from larder.sources.scratch import materialize
-from larder.sources.warehouse import Warehouse
-
-PERIOD = "order_period"
+from larder.sources.warehouse import HIDDEN_PARTITION, Warehouse
 
 
 @dataclass(frozen=True)
@@ -23,45 +22,50 @@ class MonthlyTable:
     day: str
 
     def store(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Store the first version of the table."""
-        self._write(warehouse, self._with_period(rows))
+        """Make ``rows`` the table's whole content, without comparing them with what is stored."""
+        self._write(warehouse, self._with_period(rows), warehouse.partitions(self.name))
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The stored rows, without the partition column."""
-        return warehouse.read(self.name).drop(PERIOD)
+    def advance(
+        self, warehouse: Warehouse, rows_of_day: Callable[[date], DataFrame], load_date: date, allow_empty: bool = False
+    ) -> DataFrame:
+        """Merge one day's version into the table. A table that is not stored yet starts from the day before.
 
-    def advance(self, warehouse: Warehouse, rows_of_day: Callable[[date], DataFrame], load_date: date) -> DataFrame:
-        """Merge one day's version into the table. A table that is not stored yet starts from the day before."""
+        A version without rows does not replace those that an earlier job stored, unless ``allow_empty`` says so.
+        """
+        rows = materialize(rows_of_day(load_date), "merge-source")
+        if not allow_empty and warehouse.has_rows(self.name) and rows.isEmpty():
+            raise MissingSource(f"There are no rows for {load_date}, which would empty {self.name}.")
         if not warehouse.exists(self.name):
             self.store(warehouse, rows_of_day(load_date - timedelta(days=1)))
-        return self.merge(warehouse, rows_of_day(load_date))
+        return self._merge(warehouse, rows)
 
-    def merge(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    def _merge(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Make the stored table equal ``rows``, and return the inserts, updates and deletes that this took.
 
         The changes are first stored as ``<name>_changes``, with the old and the new row. Then every month that a
         changed row left or entered is rewritten. The comparison is always with what is really stored, so after a
         stop halfway the next merge finds and applies the remainder.
         """
-        wanted = materialize(self._with_period(rows), "merge-source")
-        changes = diff_rows(warehouse.read(self.name), wanted, self.keys).where("change_type != 'unchanged'")
+        stored, wanted = self._with_period(warehouse.read(self.name)), self._with_period(rows)
+        changes = diff_rows(stored, wanted, self.keys).where("change_type != 'unchanged'")
         touched = Observation()
-        left_or_entered = F.expr(f"array_union(collect_set(old.{PERIOD}), collect_set(new.{PERIOD})) AS periods")
+        left, entered = (F.collect_set(f"{version}.{HIDDEN_PARTITION}") for version in ("old", "new"))
+        left_or_entered = F.array_union(left, entered).alias("periods")
         stored_changes = warehouse.replace(f"{self.name}_changes", changes.observe(touched, left_or_entered))
         if periods := list(touched.get["periods"]):
-            self._write(warehouse, wanted.where(F.col(PERIOD).isin(periods)), periods)
+            self._write(warehouse, wanted.where(F.col(HIDDEN_PARTITION).isin(periods)), periods)
         return stored_changes
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PERIOD, F.expr(f"coalesce(left(string({self.day}), 7), 'undated')"))
+        return rows.withColumn(HIDDEN_PARTITION, F.expr(f"coalesce(left(string({self.day}), 7), 'undated')"))
 
     def _write(self, warehouse: Warehouse, rows: DataFrame, periods: Sequence[str] = ()) -> None:
-        warehouse.replace_partitions(self.name, rows.hint("rebalance", PERIOD), PERIOD, periods)
+        warehouse.replace_partitions(self.name, rows.hint("rebalance", HIDDEN_PARTITION), HIDDEN_PARTITION, periods)
 
 
-ORDERS = MonthlyTable("silver.orders_by_month", keys=["order_id"], day="order_date")
+ORDERS = MonthlyTable("silver.orders", keys=["order_id"], day="order_date")
 PRODUCT_MART = MonthlyTable(
-    "gold.sales_by_product_by_month",
+    "gold.sales_by_product",
     keys=["product_id", "order_year", "order_month"],
     day="make_date(order_year, order_month, 1)",
 )

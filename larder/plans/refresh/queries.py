@@ -1,16 +1,23 @@
-"""The warehouse's jobs and audits. A job that is given no warehouse builds a new one in the scratch folder."""
+"""The warehouse's jobs and audits. A job that is given no warehouse builds a new one in the scratch folder.
 
-from datetime import date
+Each stage works from the stored layer before it. Only a warehouse that lacks that layer gets it from the input
+folder first. No job replaces stored rows with an empty load unless ``allow_empty`` says so.
+"""
+
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.clock import TODAY
+from larder.functions.money import REPORT_TOTAL
 from larder.operators.integrity import orphan_counts
+from larder.plans.forecasting import queries as forecasting
 from larder.plans.refresh import audits, bronze, daily, merge, quality, samples
 from larder.plans.refresh.run import Run
 from larder.plans.sales import queries as sales
 from larder.plans.sales.silver import SILVER_SOURCES, Silver
+from larder.sources.literals import literal_table
 from larder.sources.schemas import DAILY_EXTRACTS, FOREIGN_KEYS, PRIMARY_KEYS, SHOP_TABLES
 from larder.sources.scratch import materialize, scratch_path
 from larder.sources.tables import SourceTables
@@ -18,11 +25,15 @@ from larder.sources.warehouse import Warehouse
 
 
 def daily_sales_refresh(
-    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = TODAY,
+    warehouse: Warehouse | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Run the daily job from the extracts to the four marts, and report the size of every stored table."""
     warehouse = warehouse or Warehouse(spark)
-    daily.refresh(warehouse, SourceTables(spark, data_dir, load_date), load_date)
+    daily.refresh(warehouse, SourceTables(spark, data_dir, load_date), load_date, allow_empty)
     return audits.measure_tables(warehouse, daily.DATA_TABLES + daily.LOG_TABLES).drop("line_count")
 
 
@@ -34,26 +45,56 @@ def bronze_ingest(
 
 
 def silver_transform(
-    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = TODAY,
+    warehouse: Warehouse | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
-    """Clean the day's load into the silver layer, and return the results of the quality rules."""
+    """Clean the day's bronze load into the silver layer, log the run, and return the results of the quality rules."""
     run = Run(warehouse or Warehouse(spark), load_date)
-    daily.store_silver(run, SourceTables(spark, data_dir, load_date))
-    return daily.check_silver(run)
+    with run.logged("silver_transform", __name__):
+        _require_bronze(run, data_dir, allow_empty)
+        daily.store_silver(run)
+        return daily.check_silver(run)
 
 
 def gold_aggregate(
-    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = TODAY,
+    warehouse: Warehouse | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
-    """Build and store the four marts from the day's silver tables, log the run, and return each mart's totals."""
-    source = SourceTables(spark, data_dir, load_date)
+    """Build and store the four marts from the silver layer, log the run, and return each mart's totals."""
     run = Run(warehouse or Warehouse(spark), load_date)
     with run.logged("gold_aggregate", __name__):
-        daily.store_silver(run, source)
-        daily.store_marts(run, source.current("categories"))
+        _require_bronze(run, data_dir, allow_empty)
+        if not all(map(run.warehouse.exists, daily.SILVER_TABLES)):
+            daily.store_silver(run)
+        daily.store_marts(run)
     return audits.measure_tables(run.warehouse, daily.MART_SOURCES).drop("layer")
 
 
+def warehouse_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date = TODAY - timedelta(days=2),
+    last_date: date = TODAY + timedelta(days=1),
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Catch a warehouse up over several load dates, and report its silver and gold tables after each one's turn."""
+    warehouse = warehouse or Warehouse(spark)
+    dates = [first_date + timedelta(days=number) for number in range((last_date - first_date).days + 1)]
+    report = [
+        (load_date, table.layer, table.table_name, status, table.row_count, table.total_sales)
+        for load_date, status in daily.backfill(warehouse, [SourceTables(spark, data_dir, day) for day in dates])
+        for table in audits.measure_tables(warehouse, daily.TABLE_SOURCES).collect()
+    ]
+    schema = "load_date date, layer string, table_name string, status string, row_count bigint"
+    return literal_table(spark, report, f"{schema}, total_sales {REPORT_TOTAL}")
+
+
 def rerun_idempotency_check(
     spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -74,13 +115,17 @@ def rerun_idempotency_check(
 
 
 def silver_orders_merge(
-    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = TODAY,
+    warehouse: Warehouse | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Merge the day's orders into those stored the day before, and say what happened to each order."""
     warehouse = warehouse or Warehouse(spark)
-    changes = merge.ORDERS.advance(warehouse, partial(sales.silver_orders, spark, data_dir), load_date)
+    changes = merge.ORDERS.advance(warehouse, partial(sales.silver_orders, spark, data_dir), load_date, allow_empty)
     return (
-        merge.ORDERS.read(warehouse)
+        warehouse.read(merge.ORDERS.name)
         .join(changes.select("order_id", "change_type"), "order_id", "full")
         .fillna({"change_type": "unchanged"})
         .select("order_id", "change_type", "order_date", "shipped_date", "ship_country")
@@ -88,7 +133,11 @@ def silver_orders_merge(
 
 
 def sales_mart_incremental_refresh(
-    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = TODAY,
+    warehouse: Warehouse | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Bring the stored product mart from the day before up to date, and list the product months that were restated.
 
@@ -96,7 +145,7 @@ def sales_mart_incremental_refresh(
     lines in any case. That pass also yields the new totals; the comparison and the writes are at the mart's size.
     """
     mart_of_day = partial(sales.sales_by_product, spark, data_dir)
-    changes = merge.PRODUCT_MART.advance(warehouse or Warehouse(spark), mart_of_day, load_date)
+    changes = merge.PRODUCT_MART.advance(warehouse or Warehouse(spark), mart_of_day, load_date, allow_empty)
     totals = ("old.total_sales AS old_total_sales", "new.total_sales AS new_total_sales")
     return changes.selectExpr(*merge.PRODUCT_MART.keys, "change_type", *totals)
 
@@ -138,5 +187,33 @@ def foreign_key_audit(spark: SparkSession, data_dir: str, load_date: date = TODA
 def sample_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export small source tables whole and ten rows of each large one as CSV, and list what was written."""
     source = SourceTables(spark, data_dir)
-    tables = {f"bronze.{table}": source.read(table) for table in SHOP_TABLES}
-    return samples.export_samples(spark, tables, export_dir or scratch_path(spark, "exports"))
+    tables = {f"bronze.{table}": source.path(table) for table in SHOP_TABLES}
+    root = export_dir or scratch_path(spark, "exports")
+    sheets = samples.export_samples(spark, tables, lambda table: spark.read.parquet(tables[table]), root)
+    return samples.table_of_contents(spark, sheets).select("table_name", "total_rows", "exported_rows", "mode")
+
+
+def warehouse_sample_export(
+    spark: SparkSession,
+    data_dir: str,
+    load_date: date = TODAY,
+    warehouse: Warehouse | None = None,
+    export_dir: str | None = None,
+) -> DataFrame:
+    """Export samples of every table found in a warehouse, and list those of the daily job and the training table.
+
+    A given warehouse is only read. The export goes to its folder ``exports`` unless ``export_dir`` names another.
+    """
+    if warehouse is None:
+        warehouse = daily.filled(None, SourceTables(spark, data_dir, load_date))
+        forecasting.ml_training_sales(spark, data_dir, load_date, warehouse)
+    root = export_dir or warehouse.path("exports")
+    sheets = samples.export_samples(spark, samples.find_tables(warehouse), warehouse.read, root)
+    listed = {*daily.DATA_TABLES, *daily.LOG_TABLES, forecasting.TRAINING_TABLE}
+    return samples.table_of_contents(spark, [one for one in sheets if f"{one.layer}.{one.table_name}" in listed])
+
+
+def _require_bronze(run: Run, data_dir: str, allow_empty: bool) -> None:
+    if not run.warehouse.tables("bronze"):
+        bronze.ingest(run, SourceTables(run.warehouse.spark, data_dir, run.load_date), daily.REQUIRED_SOURCES)
+    daily.require_sources(run, allow_empty)

@@ -15,6 +15,10 @@ SUCCESS = "SUCCESS"
 FAILURE = "FAILURE"
 
 
+class MissingSource(RuntimeError):
+    """A table that a job builds on could not be loaded, or has no rows for the day."""
+
+
 class TableLoad(NamedTuple):
     """The outcome of copying one source table."""
 

@@ -1,45 +1,89 @@
 """Small CSV exports of many tables, for people who want to see what the data looks like."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.session import run_concurrently
+from larder.session import SPARK_ERRORS, run_concurrently
 from larder.sources.csv_exports import read_export, write_export
 from larder.sources.literals import literal_table
+from larder.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 WHOLE_TABLE_ROWS = 100
 SAMPLE_ROWS = 10
+# Readers get the most refined tables first. Other layers follow by name.
+LAYER_ORDER = ("gold", "silver", "bronze", "ops")
+
+
+class Sheet(NamedTuple):
+    """One exported table."""
+
+    layer: str
+    table_name: str
+    total_rows: int
+    exported_rows: int
+    mode: str
+
+
+def find_tables(warehouse: Warehouse) -> list[str]:
+    """Every stored table, in the order for readers. A layer that cannot be listed is reported and left out."""
+    layers, tables = warehouse.layers(), []
+    for layer in sorted(layers, key=[*LAYER_ORDER, *layers].index):
+        try:
+            tables += warehouse.tables(layer)
+        except SPARK_ERRORS as error:
+            logger.warning("Could not list %s: %.500s", layer, error)
+    return tables
 
 
 def export_samples(
     spark: SparkSession,
-    tables: Mapping[str, DataFrame],
+    tables: Iterable[str],
+    read: Callable[[str], DataFrame],
     root: str,
     whole_table_rows: int = WHOLE_TABLE_ROWS,
     sample_rows: int = SAMPLE_ROWS,
-) -> DataFrame:
-    """Export small tables whole and a few rows of large ones, and list what the export holds.
+) -> list[Sheet]:
+    """Export small tables whole and a few rows of large ones, with a table of ``contents`` in the given order.
 
-    ``tables`` are named ``layer.table``; empty ones are skipped. The export is a new folder under ``root`` that is
-    named after the current UTC time.
+    ``tables`` are named ``layer.table``. Empty ones are skipped, and unreadable ones reported and skipped. The
+    export is a new folder under ``root`` that is named after the current UTC time.
     """
     export = f"{root}/{datetime.now(UTC):%Y-%m-%dT%H%M%S.%f}"
 
-    def export_table(table: str) -> tuple | None:
-        rows = tables[table]
-        total_rows = rows.count()
+    def export_table(table: str) -> Sheet | None:
+        try:
+            rows = read(table)
+            total_rows = rows.count()
+            is_whole = total_rows <= whole_table_rows
+            # Taking rows stops at the first file that has enough, whereas writing a limit would open every file.
+            shown = rows.limit(whole_table_rows if is_whole else sample_rows).toArrow()
+        except SPARK_ERRORS as error:
+            logger.warning("Could not read %s: %.500s", table, error)
+            return None
         if total_rows == 0:
             return None
         layer, name = table.split(".")
         folder = f"{export}/{layer}/{name}"
-        is_whole = total_rows <= whole_table_rows
-        # Taking rows stops at the first file that has enough, whereas writing a limit would open every file.
-        shown = rows.limit(whole_table_rows if is_whole else sample_rows).toArrow()
         write_export(spark.createDataFrame(shown, rows.schema).coalesce(1), folder)
         found = read_export(spark, folder, ", ".join(f"`{column}` string" for column in rows.columns)).count()
-        return name, total_rows, found, "full" if is_whole else "sample"
+        return Sheet(layer, name, total_rows, found, "full" if is_whole else "sample")
+
+    sheets = list(filter(None, run_concurrently(spark, export_table, tables)))
+    write_export(table_of_contents(spark, sheets).coalesce(1), f"{export}/contents")
+    return sheets
+
 
-    manifest = filter(None, run_concurrently(spark, export_table, tables))
-    return literal_table(spark, manifest, "table_name string, total_rows bigint, exported_rows bigint, mode string")
+def table_of_contents(spark: SparkSession, sheets: Iterable[Sheet]) -> DataFrame:
+    """The sheets with their display names, numbered from 1."""
+    numbered = enumerate(sheets, 1)
+    rows = [(layer, name, f"{name} ({layer})", position, *rest) for position, (layer, name, *rest) in numbered]
+    schema = """
+        layer string, table_name string, sheet_name string, export_position int, total_rows bigint,
+        exported_rows bigint, mode string"""
+    return literal_table(spark, rows, schema)

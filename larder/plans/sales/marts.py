@@ -7,11 +7,13 @@ of rows, and no names travel through the large shuffles. All measures are sums,
 Marts add up lines that are already rounded to cents, and their ``order_count`` counts lines, not orders.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.money import MART_TOTAL, mean_price, total
-from larder.operators.joins import lookup_join
+from larder.sources.scratch import materialize
 
 MONTH = ("order_year", "order_month")
 MEASURES = ("total_sales", "total_quantity", "order_count")
@@ -22,9 +24,10 @@ _COUNTS = ("total_quantity", "order_count", "priced_lines")
 def sold_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines that have an order, with its customer, date and month, and with their own share of each measure.
 
-    Undated orders form a month of their own, with a null year and month.
+    Undated orders form a month of their own, with a null year and month. No order has a large share of the lines,
+    so this is a plain join, which can use a partitioning that its inputs already have.
     """
-    return lookup_join(lines, orders.select("order_id", "customer_id", "order_date"), "order_id").selectExpr(
+    return lines.join(orders.select("order_id", "customer_id", "order_date"), "order_id").selectExpr(
         "*",
         "year(order_date) AS order_year",
         "month(order_date) AS order_month",
@@ -37,8 +40,20 @@ def sold_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def add_up(sales: DataFrame, *keys: str) -> DataFrame:
     """Sum the sales, and whichever counts they come with, per key."""
-    counts = [F.expr(f"sum({name}) AS {name}") for name in _COUNTS if name in sales.columns]
-    return sales.groupBy(*keys).agg(total("total_sales", MART_TOTAL).alias("total_sales"), *counts)
+    return sales.groupBy(*keys).agg(*_sums(sales))
+
+
+def add_up_each(sales: DataFrame, *key_lists: Sequence[str]) -> list[DataFrame]:
+    """``add_up`` for each list of keys, from a single pass whose result is stored."""
+    all_keys = list(dict.fromkeys(key for keys in key_lists for key in keys))
+    grouped = sales.groupingSets([list(keys) for keys in key_lists], *all_keys)
+    stored = materialize(grouped.agg(F.grouping_id().alias("left_out"), *_sums(sales)), "sales-sums")
+
+    def sums_by(keys: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << bit for bit, key in enumerate(reversed(all_keys)) if key not in keys)
+        return stored.where(f"left_out = {left_out}").drop("left_out", *set(all_keys).difference(keys))
+
+    return [sums_by(keys) for keys in key_lists]
 
 
 def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -49,7 +64,7 @@ def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def sales_by_category(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """The monthly mart per known category."""
-    categorized = lookup_join(sales, products.select("product_id", "category_id"), "product_id")
+    categorized = add_up(sales, "product_id", *MONTH).join(products.select("product_id", "category_id"), "product_id")
     named = add_up(categorized, "category_id", *MONTH).join(categories, "category_id")
     return named.select("category_id", "category_name", *MONTH, *MEASURES)
 
@@ -67,5 +82,10 @@ def order_summary(sales: DataFrame) -> DataFrame:
     return add_up(sales, "order_date").select("order_date", *figures)
 
 
+def _sums(sales: DataFrame) -> list[Column]:
+    counts = [F.expr(f"sum({name}) AS {name}") for name in _COUNTS if name in sales.columns]
+    return [total("total_sales", MART_TOTAL).alias("total_sales"), *counts]
+
+
 def _mean_line() -> Column:
     return mean_price(F.col("total_sales"), F.col("priced_lines"))

@@ -1,5 +1,6 @@
-"""Sales queries, computed straight from one day's load."""
+"""Sales queries on one day's load. A report that is given a warehouse reads the marts stored there instead."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ def order_summary(spark: SparkSession, data_dir: str, load_date: date = TODAY) -
 def country_ranking(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Customer countries ranked by sales, with their number of orders."""
     silver = _silver(spark, data_dir, load_date)
-    return rankings.country_ranking(silver.order_details, silver.orders, silver.customers)
+    return rankings.country_ranking(silver.lines_by_order, silver.orders, silver.customers)
 
 
 def category_ranking(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
@@ -76,55 +77,76 @@ def top_customers(spark: SparkSession, data_dir: str, load_date: date = TODAY) -
     return rankings.top_customers(_sold_lines(silver), silver.customers)
 
 
-def monthly_trend(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def monthly_trend(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The whole company's sales, units and order lines per month."""
-    return analysis.monthly_trend(sales_by_product(spark, data_dir, load_date))
+    return analysis.monthly_trend(_mart(sales_by_product, spark, data_dir, load_date, warehouse))
 
 
-def category_trend(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def category_trend(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each category's monthly sales as a dated series, ready to plot."""
-    return analysis.category_trend(sales_by_category(spark, data_dir, load_date))
+    return analysis.category_trend(_mart(sales_by_category, spark, data_dir, load_date, warehouse))
 
 
-def product_totals(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def product_totals(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Lifetime sales, units and mean monthly sales per product, best sellers first."""
-    totals = analysis.product_totals(sales_by_product(spark, data_dir, load_date))
+    totals = analysis.product_totals(_mart(sales_by_product, spark, data_dir, load_date, warehouse))
     return totals.orderBy(F.desc("total_sales"), "product_id")
 
 
-def top_products_trend(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def top_products_trend(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The monthly series of the ten best sellers."""
-    return analysis.top_products_trend(materialize(sales_by_product(spark, data_dir, load_date), "product-mart"))
+    mart = _mart(sales_by_product, spark, data_dir, load_date, warehouse)
+    return analysis.top_products_trend(mart if warehouse else materialize(mart, "product-mart"))
 
 
-def seasonality(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def seasonality(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Sales per calendar month across all years, to show the seasons."""
-    return analysis.seasonality(sales_by_product(spark, data_dir, load_date))
+    return analysis.seasonality(_mart(sales_by_product, spark, data_dir, load_date, warehouse))
 
 
-def customer_totals(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def customer_totals(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Lifetime sales and the typical line value per company."""
-    return analysis.customer_totals(sales_by_customer(spark, data_dir, load_date))
+    return analysis.customer_totals(_mart(sales_by_customer, spark, data_dir, load_date, warehouse))
 
 
-def country_totals(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def country_totals(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Sales and the number of buying companies per country."""
-    return analysis.country_totals(sales_by_customer(spark, data_dir, load_date))
+    return analysis.country_totals(_mart(sales_by_customer, spark, data_dir, load_date, warehouse))
 
 
-def sales_mart_overview(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def sales_mart_overview(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The period that the product mart covers, and how many of its values are null or zero."""
-    return analysis.mart_overview(sales_by_product(spark, data_dir, load_date))
+    return analysis.mart_overview(_mart(sales_by_product, spark, data_dir, load_date, warehouse))
 
 
-def product_coverage(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def product_coverage(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """How much history each product name has, to see what can be forecast."""
-    return analysis.product_coverage(sales_by_product(spark, data_dir, load_date))
+    return analysis.product_coverage(_mart(sales_by_product, spark, data_dir, load_date, warehouse))
 
 
-def product_sales_distribution(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def product_sales_distribution(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Approximate percentiles of lifetime sales across products, to show how uneven they are."""
-    return analysis.sales_distribution(sales_by_product(spark, data_dir, load_date))
+    return analysis.sales_distribution(_mart(sales_by_product, spark, data_dir, load_date, warehouse))
 
 
 def category_monthly_reach(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
@@ -133,28 +155,35 @@ def category_monthly_reach(spark: SparkSession, data_dir: str, load_date: date =
     return analysis.category_reach(_sold_lines(silver), silver.products, silver.categories)
 
 
-def mart_describe(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def mart_describe(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Count, mean, spread and range of the columns of the product mart and the daily mart."""
-    described = {
-        "sales_by_product": sales_by_product(spark, data_dir, load_date).drop("product_id"),
-        "order_summary": order_summary(spark, data_dir, load_date).drop("order_date"),
-    }
+    if warehouse:
+        by_product, by_day = warehouse.read("gold.sales_by_product"), warehouse.read("gold.order_summary")
+    else:
+        silver = _silver(spark, data_dir, load_date)
+        product_months, days = marts.add_up_each(_sold_lines(silver), ["product_id", *marts.MONTH], ["order_date"])
+        by_product, by_day = marts.sales_by_product(product_months, silver.products), marts.order_summary(days)
+    described = {"sales_by_product": by_product.drop("product_id"), "order_summary": by_day.drop("order_date")}
     return union_all(
         profiling.describe_columns(mart).select(F.lit(name).alias("table_name"), "*")
         for name, mart in described.items()
     )
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, warehouse: Warehouse | None = None
+) -> DataFrame:
     """How closely a product's monthly sales, units and order lines move together."""
-    return profiling.correlation_matrix(sales_by_product(spark, data_dir, load_date), marts.MEASURES)
+    return profiling.correlation_matrix(_mart(sales_by_product, spark, data_dir, load_date, warehouse), marts.MEASURES)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
     """Why the marts and rankings give different totals: unmatched lines, and rounding."""
     silver = _silver(spark, data_dir, load_date)
     return reconciliation.reconcile_revenue(
-        silver.order_details, silver.orders, silver.customers, silver.products, silver.categories
+        silver.lines_by_order, silver.orders, silver.customers, silver.products, silver.categories
     )
 
 
@@ -177,4 +206,10 @@ def _silver(spark: SparkSession, data_dir: str, load_date: date) -> Silver:
 
 
 def _sold_lines(silver: Silver) -> DataFrame:
-    return marts.sold_lines(silver.order_details, silver.orders)
+    return marts.sold_lines(silver.lines_by_order, silver.orders)
+
+
+def _mart(
+    query: Callable[..., DataFrame], spark: SparkSession, data_dir: str, load_date: date, warehouse: Warehouse | None
+) -> DataFrame:
+    return warehouse.read(f"gold.{query.__name__}") if warehouse else query(spark, data_dir, load_date)

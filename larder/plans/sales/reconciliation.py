@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.money import net_amount, total
-from larder.operators.joins import flag_known, lookup_join
+from larder.operators.joins import flag_known
 
 # The rules that a line can fail, in the order in which they are reported.
 LINE_RULES = {
@@ -24,9 +24,12 @@ def reconcile_revenue(
     """
     order_flags = flag_known(orders, customers, "customer_id", "has_customer").select("order_id", "has_customer")
     product_flags = flag_known(products, categories, "category_id", "has_category").select("product_id", "has_category")
-    flagged = lookup_join(lookup_join(lines, order_flags, "order_id", "left"), product_flags, "product_id", "left")
+    sums = (F.sum("line_total").alias("line_total"), F.sum(net_amount()).alias("net_amount"))
     return (
-        flagged.withColumn("net_amount", net_amount())
+        lines.join(order_flags, "order_id", "left")
+        .groupBy("product_id", "has_customer")
+        .agg(F.count("*").alias("line_count"), *sums)
+        .join(product_flags, "product_id", "left")
         .groupBy(
             F.expr("has_customer IS NOT NULL AS has_order"),
             F.expr("has_customer IS TRUE AS has_customer"),
@@ -34,7 +37,7 @@ def reconcile_revenue(
             F.expr("has_category IS TRUE AS has_category"),
         )
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("line_count").alias("line_count"),
             total("line_total").alias("mart_sales"),
             total("net_amount").alias("report_sales"),
         )

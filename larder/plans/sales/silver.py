@@ -84,6 +84,11 @@ class Silver:
         """One cleaned row per order and product."""
         return clean_order_details(self.day.current("order_details"))
 
+    @cached_property
+    def lines_by_order(self) -> DataFrame:
+        """``order_details`` partitioned like ``orders``, so that joining the two shuffles neither again."""
+        return clean_order_details(self.day.current("order_details", partition_by="order_id"))
+
     @cached_property
     def products(self) -> DataFrame:
         """One cleaned row per product."""

@@ -1,16 +1,39 @@
 """Orders as customers and the back office see them. Amounts are exact, with four decimals."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.money import EXACT_TOTAL, net_amount
-from larder.operators.joins import lookup_join
+from larder.operators.joins import lookup_join, only_keys
+from larder.operators.numbering import number_rows
 from larder.plans.sales.rankings import exact_sales
 from larder.sources.literals import literal_table
+from larder.sources.scratch import materialize
+from larder.sources.tables import DailyLoad
 
 _ORDER_TOTAL = f"CAST(coalesce(exact_sales, 0) AS {EXACT_TOTAL}) AS total"
 
 
+class CustomerOrders(DailyLoad):
+    """A day's load with only the orders and lines of some customers, narrowed before anything is deduplicated."""
+
+    def __init__(self, day: DailyLoad, customer_ids: Collection[str] | DataFrame):
+        self._day, self._customer_ids = day, customer_ids
+        theirs = only_keys(day.load("order_headers"), "customer_id", customer_ids)
+        self._order_ids = materialize(theirs.select("order_id"), "order-ids")
+
+    def load(self, table: str) -> DataFrame:
+        rows = self._day.load(table)
+        return rows.join(self._order_ids, "order_id", "left_semi") if "order_id" in rows.columns else rows
+
+    def current(self, table: str, partition_by: str | None = None) -> DataFrame:
+        rows = super().current(table, partition_by)
+        # A later read may have moved an order to another customer.
+        return only_keys(rows, "customer_id", self._customer_ids) if table == "order_headers" else rows
+
+
 def order_lines(cleaned_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with its product's name, if the product is known, and its unrounded subtotal."""
     named = lookup_join(cleaned_lines, products.select("product_id", "product_name"), "product_id", "left")
@@ -34,6 +57,16 @@ def order_history(orders: DataFrame, cleaned_lines: DataFrame, suppliers: DataFr
     )
 
 
+def history_pages(history: DataFrame, lines: DataFrame) -> DataFrame:
+    """Number each customer's rows of ``order_history`` from the highest id, and open them to their ``order_lines``."""
+    stored = materialize(history.withColumn("age", F.bitwise_not("order_id")), "order-history")
+    numbered = number_rows(stored, "age", "order_position", within=["customer_id"])
+    shown = ("order_date", "shipped_date", "ship_name", "shipper_name", "status", "total AS order_total")
+    return numbered.join(lines, "order_id", "left").selectExpr(
+        "customer_id", "order_position", "order_id", *shown, *lines.drop("order_id").columns
+    )
+
+
 def recent_orders(orders: DataFrame, cleaned_lines: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """The orders with the highest ids, with customer name and total.
 

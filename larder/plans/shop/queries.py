@@ -1,19 +1,25 @@
 """Store and back-office queries. They show the source's current rows, uncleaned unless stated."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.clock import TODAY
+from larder.operators.joins import only_keys
 from larder.plans.sales.silver import Silver
 from larder.plans.shop import back_office, carts, orders, products
-from larder.sources.tables import SourceTables
+from larder.sources.tables import DailyLoad, SourceTables
 
+ASKS_FOR_HISTORY = "method = 'GET' AND path = '/api/purchases'"
 
-def product_catalog(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
-    """Every product with its category and supplier names, sorted for browsing."""
+
+def product_catalog(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, category: str = "", search: str = ""
+) -> DataFrame:
+    """All products, or those of a category or search text, with category and supplier names, sorted for browsing."""
     source = SourceTables(spark, data_dir, load_date)
-    return products.catalog(source.current("products"), source.current("categories"), source.current("suppliers"))
+    return products.catalog(*map(source.current, ("products", "categories", "suppliers")), category, search)
 
 
 def storefront_products(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
@@ -57,16 +63,32 @@ def pick_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return back_office.pick_lists(source.read("categories"), source.read("suppliers"), source.read("employees"))
 
 
-def order_lines(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
-    """Every order line with its product name and exact subtotal."""
+def order_lines(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, order_ids: Collection[int] | None = None
+) -> DataFrame:
+    """The lines of all or the given orders, with product name and exact subtotal."""
+    source = SourceTables(spark, data_dir, load_date)
+    lines = only_keys(Silver(source).order_details, "order_id", order_ids)
+    return orders.order_lines(lines, source.current("products"))
+
+
+def order_history(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, customer_ids: Collection[str] | None = None
+) -> DataFrame:
+    """The orders of all or the given customers, with shipper, state and total."""
     source = SourceTables(spark, data_dir, load_date)
-    return orders.order_lines(Silver(source).order_details, source.current("products"))
+    return _history(source if customer_ids is None else orders.CustomerOrders(source, customer_ids))
 
 
-def order_history(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
-    """Every customer's orders with shipper, state and total."""
+def customer_order_lookup(
+    spark: SparkSession, data_dir: str, load_date: date = TODAY, customer_ids: Collection[str] | None = None
+) -> DataFrame:
+    """The history page of the given customers, or of all who asked for it: orders, newest first, with their lines."""
     source = SourceTables(spark, data_dir, load_date)
-    return orders.order_history(source.current("order_headers"), Silver(source).order_details, source.read("suppliers"))
+    asking = source.read("app_events").where(f"event_type = 'request' AND {ASKS_FOR_HISTORY}")
+    theirs = orders.CustomerOrders(source, asking if customer_ids is None else customer_ids)
+    lines = orders.order_lines(Silver(theirs).order_details, source.current("products"))
+    return orders.history_pages(_history(theirs), lines)
 
 
 def recent_orders(spark: SparkSession, data_dir: str, load_date: date = TODAY) -> DataFrame:
@@ -96,3 +118,7 @@ def cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value and item count that each browser's cart ends up with."""
     return carts.cart_totals(SourceTables(spark, data_dir).deliveries(*carts.CART_ACTIONS))
+
+
+def _history(day: DailyLoad) -> DataFrame:
+    return orders.order_history(day.current("order_headers"), Silver(day).lines_by_order, day.current("suppliers"))

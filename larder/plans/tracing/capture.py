@@ -89,13 +89,19 @@ def attribute_to_clicks(requests: DataFrame, clicks: DataFrame, lifetime: timede
 
 
 def capture_spans(requests: DataFrame, clicks: DataFrame) -> DataFrame:
-    """All spans of the logged requests, each with its request's time and trace id."""
-    traced = attribute_to_clicks(requests, clicks)
-    shared = ("trace_id", "ts")
+    """All spans of the logged requests, each with its request's number, time and trace id."""
+    traced = attribute_to_clicks(requests, clicks).withColumnRenamed("seq", "request_seq")
+    shared = ("request_seq", "trace_id", "ts")
     spans = request_spans(traced, *shared).unionByName(sql_spans(traced, *shared), allowMissingColumns=True)
     return spans.withColumn("parent_span_id", F.lit("root"))
 
 
+def with_capture_order(captured: DataFrame) -> DataFrame:
+    """Add a ``seq`` that rises by request, and within a request from its statements to its own span."""
+    step = "coalesce(try_cast(substring(span_id, 2) AS int), 0)"
+    return captured.withColumn("seq", F.expr(f"CAST(request_seq AS decimal(19,0)) * {2**31} + {step}"))
+
+
 def count_spans(stored_spans: DataFrame) -> DataFrame:
     """Spans, errors, distinct traces and total duration per day and kind."""
     return stored_spans.groupBy("file_date", "kind").agg(

@@ -11,6 +11,8 @@ from larder.sources import span_lines
 from larder.sources.tables import SourceTables
 from larder.sources.warehouse import Warehouse
 
+SPAN_FILES = "traces.span_files"
+
 
 def sql_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """One span per logged SQL statement, naming the tables that it touches."""
@@ -34,14 +36,37 @@ def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_capture(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append the request log's spans to daily JSON-lines files, and count what the files hold per day and kind."""
+    """Store the request log's spans as daily JSON-lines files, and count what the files hold per day and kind.
+
+    The log's days replace those stored before, so it must hold whole days. Other stored days stay.
+    """
     source = SourceTables(spark, data_dir)
-    folder = (warehouse or Warehouse(spark)).path("traces.span_files")
+    folder = (warehouse or Warehouse(spark)).path(SPAN_FILES)
     spans = capture.capture_spans(source.events("request"), source.events("click", "submit"))
-    span_lines.append_span_files(spans, folder)
+    span_lines.write_span_files(spans, folder)
     return capture.count_spans(span_lines.read_span_files(spark, folder, ["trace_id", "kind", "dur_ms", "status"]))
 
 
+def trace_capture_replay(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = NOW,
+    warehouse: Warehouse | None = None,
+    replay_only: bool = False,
+) -> DataFrame:
+    """Capture the request log, then replay all stored span files into the per-minute traffic of each edge.
+
+    With ``replay_only``, the request log is not read and the warehouse's files are taken as they are.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    if not replay_only:
+        trace_capture(spark, data_dir, warehouse)
+    fields = (*traffic.TRAFFIC_FIELDS, "request_seq", "span_id")
+    spans = capture.with_capture_order(span_lines.read_span_files(spark, warehouse.path(SPAN_FILES), fields))
+    buckets = traffic.edge_buckets(spans, _call_map(spark, data_dir), as_of)
+    return warehouse.replace("traces.captured_edge_buckets", buckets)
+
+
 def span_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trace lines as typed spans, without the damaged ones."""
     return _spans(spark, data_dir, *span_lines.SPAN_FIELDS)

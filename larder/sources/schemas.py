@@ -2,6 +2,11 @@
 
 from larder.operators.integrity import ForeignKey
 
+
+class SchemaMismatch(ValueError):
+    """Rows have other columns than their table should."""
+
+
 # Tables that arrive as one full copy per day, and the two columns that say which copy and read a row is from.
 DAILY_EXTRACTS = ("customers", "products", "order_headers", "order_details")
 EXTRACT_COLUMNS = ("load_date", "extracted_at")

@@ -28,6 +28,8 @@ SPAN_FIELDS = {
     "page": "string",
     "method": "string",
 }
+# Captured spans also name their request. That and the number in ``span_id`` give their order.
+CAPTURED_FIELDS = SPAN_FIELDS | {"request_seq": "bigint"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -35,15 +37,16 @@ def classify_lines(lines: DataFrame, fields: Collection[str] = tuple(SPAN_FIELDS
     """Add typed span ``fields`` and ``is_damaged`` to rows with a ``line``. Damaged lines get null fields.
 
     A line is a span only if it is exactly one JSON object. ``from_json`` stops at the end of the first value and
-    would accept a line that another one ran into, so each line is wrapped in an object whose last field is reached
-    only if nothing follows the span.
+    would accept a line that another one ran into. So each line is put into an array, whose second element must be
+    the seal that follows the line. The seal is the line's own hash, which the line cannot hold itself.
     """
-    schema = ", ".join(f"{name}: {json_type}" for name, json_type in SPAN_FIELDS.items() if name in fields)
-    wrapped = F.concat(F.lit('{"span":'), "line", F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"span struct<{schema}>, complete boolean", _STRICT_JSON)
+    schema = ", ".join(f"{name}: {json_type}" for name, json_type in CAPTURED_FIELDS.items() if name in fields)
+    sealed = F.expr("""concat('[', line, ',{"_seal":', xxhash64(line), '}]')""")
+    parsed = F.from_json(sealed, f"array<struct<{schema}, _seal: bigint>>", _STRICT_JSON)
+    span = F.expr("IF(get(parts, 1)._seal = xxhash64(line), get(parts, 0), NULL)")
     # Filters are not pushed through a generator, so each line is parsed once rather than once per condition.
-    spans = lines.select("*", F.inline_outer(F.array(parsed))).withColumn("span", F.expr("IF(complete, span, NULL)"))
-    flat = spans.selectExpr(*lines.columns, "span IS NULL AS is_damaged", "span.*")
+    spans = lines.select("*", F.explode_outer(F.array(parsed)).alias("parts")).withColumn("span", span)
+    flat = spans.selectExpr(*lines.columns, "span IS NULL AS is_damaged", "span.*").drop("_seal")
     typed = {"ts": parse_utc("ts"), "dur_ms": rounded("dur_ms", DURATION)}
     return flat.withColumns({name: value for name, value in typed.items() if name in fields})
 
@@ -62,11 +65,12 @@ def parse_spans_of_kind(lines: DataFrame, kind: str, fields: Collection[str]) ->
     return parse_spans(lines.where(line.contains(kind) | line.contains("\\u")), fields).where(F.col("kind") == kind)
 
 
-def append_span_files(spans: DataFrame, folder: str) -> None:
-    """Append typed spans as JSON lines, in one subfolder per UTC day."""
-    by_day = spans.select(*SPAN_FIELDS, utc_date("ts").alias("file_date")).hint("rebalance", "file_date")
+def write_span_files(spans: DataFrame, folder: str) -> None:
+    """Store typed spans as JSON lines, in one subfolder per UTC day. Their days are replaced and others stay."""
+    fields = [name for name in CAPTURED_FIELDS if name in spans.columns]
+    by_day = spans.select(*fields, utc_date("ts").alias("file_date")).hint("rebalance", "file_date")
     writer = by_day.write.options(timeZone="UTC", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSS")
-    writer.partitionBy("file_date").mode("append").json(folder)
+    writer.partitionBy("file_date").option("partitionOverwriteMode", "dynamic").json(folder, mode="overwrite")
 
 
 def read_span_files(spark: SparkSession, folder: str, fields: Collection[str] = tuple(SPAN_FIELDS)) -> DataFrame:

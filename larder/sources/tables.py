@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.clock import TODAY
 from larder.operators.latest import latest_per_key
-from larder.sources.schemas import DAILY_EXTRACTS, EVENT_COLUMNS, EXTRACT_COLUMNS, PRIMARY_KEYS, SCHEMAS
+from larder.sources.schemas import DAILY_EXTRACTS, EVENT_COLUMNS, EXTRACT_COLUMNS, PRIMARY_KEYS, SCHEMAS, SchemaMismatch
 
 MAX_BYTES_PER_MICRO_BATCH = 256 * 1024**3
 
@@ -21,9 +22,16 @@ class DailyLoad(ABC):
     def load(self, table: str) -> DataFrame:
         """Every row delivered for the day, including repeats and keys that were read more than once."""
 
-    def current(self, table: str) -> DataFrame:
-        """One row per key, from the day's latest read of it, with the source's columns only."""
-        rows = self.load(table)
+    def delivered(self, table: str) -> DataFrame:
+        """``load`` with every column that the source has, declared or not."""
+        return self.load(table)
+
+    def current(self, table: str, partition_by: str | None = None) -> DataFrame:
+        """One row per key, from the day's latest read of it, with the source's columns only.
+
+        ``partition_by`` is a part of the key that a join or aggregate will need next. One shuffle then serves both.
+        """
+        rows = self.load(table).repartition(partition_by) if partition_by else self.load(table)
         if table not in DAILY_EXTRACTS:
             return rows
         return latest_per_key(rows, PRIMARY_KEYS[table], "extracted_at").drop(*EXTRACT_COLUMNS)
@@ -53,8 +61,16 @@ class SourceTables(DailyLoad):
         return reader.parquet(f"{self.location}/{{{table}.parquet}}")
 
     def load(self, table: str) -> DataFrame:
-        rows = self.read(table)
-        return rows.where(f"load_date = DATE '{self.load_date}'") if table in DAILY_EXTRACTS else rows
+        return self._of_day(table, self.read(table))
+
+    def delivered(self, table: str) -> DataFrame:
+        """Raises ``SchemaMismatch`` if the files lack a declared column, which ``load`` would read as null."""
+        found = self.spark.read.parquet(self.path(table)).schema
+        declared = StructType.fromDDL(SCHEMAS[table]) if table in SCHEMAS else found
+        if absent := [name for name in declared.names if name not in found.names]:
+            raise SchemaMismatch(f"{table} lacks the columns {absent}.")
+        schema = StructType([*declared, *(field for field in found if field.name not in declared.names)])
+        return self._of_day(table, self.spark.read.schema(schema).parquet(self.path(table)))
 
     def deliveries(self, *event_types: str) -> DataFrame:
         """The application's events of the given types as they arrived, with the columns that these types use.
@@ -72,3 +88,6 @@ class SourceTables(DailyLoad):
     def runs(self, *columns: str) -> DataFrame:
         """``run_id`` and the given columns of the platform's job runs, each once however often it was logged."""
         return self.read("job_runs").select("run_id", *columns).distinct()
+
+    def _of_day(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows.where(f"load_date = DATE '{self.load_date}'") if table in DAILY_EXTRACTS else rows

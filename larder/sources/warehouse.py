@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import sql_text
 from larder.session import run_concurrently
-from larder.sources.files import holds_files
+from larder.sources.files import holds_files, subfolders
+from larder.sources.schemas import SchemaMismatch
 from larder.sources.scratch import scratch_path
 
-
-class SchemaMismatch(ValueError):
-    """The rows to store have other columns than their table."""
+# A partition column of this name only arranges the files, and readers do not get it.
+HIDDEN_PARTITION = "_partition"
+# Folders beside the layers that hold no tables of the warehouse's own.
+NOT_LAYERS = ("checkpoints", "exports", "information_schema", "models")
 
 
 class Warehouse:
@@ -23,8 +25,7 @@ class Warehouse:
 
     In SQL a table is ``<name>_<layer>.<table>``, so each location needs a name of its own. Namespaces and tables are
     created on first write, and files that an earlier session left are adopted, so no lasting metastore is needed.
-    Writes replace rows rather than tables, which keeps comments and tags. Without a location, the warehouse is a new,
-    empty one in the scratch folder.
+    Without a location, the warehouse is a new, empty one in the scratch folder.
     """
 
     def __init__(
@@ -54,11 +55,35 @@ class Warehouse:
         """Whether this session or an earlier one stored the table."""
         return self.spark.catalog.tableExists(self.sql_name(table)) or holds_files(self.spark, self.path(table))
 
+    def has_rows(self, table: str) -> bool:
+        """Whether the table is stored and not empty."""
+        return self.exists(table) and not self.read(table).isEmpty()
+
+    def layers(self) -> list[str]:
+        """The layers found on storage."""
+        return [layer for layer in subfolders(self.spark, self.location) if layer not in NOT_LAYERS]
+
+    def tables(self, layer: str) -> list[str]:
+        """A layer's tables found on storage, without temporary ones, whose names start with an underscore."""
+        return [f"{layer}.{name}" for name in subfolders(self.spark, self.path(layer))]
+
+    def partitions(self, table: str) -> list[str]:
+        """The values of a table's partition column, as its folders spell them."""
+        return [folder.partition("=")[2] for folder in subfolders(self.spark, self.path(table))]
+
     def read(self, table: str) -> DataFrame:
         """A stored table, whether this session or an earlier one wrote it."""
         if self.spark.catalog.tableExists(self.sql_name(table)):
-            return self.spark.table(self.sql_name(table))
-        return self.spark.read.format(self.file_format).load(self.path(table))
+            return self.spark.table(self.sql_name(table)).drop(HIDDEN_PARTITION)
+        return self.spark.read.load(self.path(table), self.file_format, mergeSchema=True).drop(HIDDEN_PARTITION)
+
+    def widen(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add the new columns of ``rows`` to the table, and return the rows with nulls in those that they lack."""
+        name = self.sql_name(table)
+        stored = dict(self.spark.table(name).dtypes if self.spark.catalog.tableExists(name) else rows.dtypes)
+        if added := [f"`{column}` {data_type}" for column, data_type in rows.dtypes if column not in stored]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+        return rows.withColumns({column: F.lit(None).cast(stored[column]) for column in stored.keys() - rows.columns})
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the stored table."""

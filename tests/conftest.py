@@ -7,6 +7,7 @@ import pytest
 
 from larder.session import build_session
 from larder.sources.warehouse import Warehouse
+from tests import small_shop
 from tests.odd_tables import OddTables, write_tables
 
 
@@ -50,6 +51,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def shop_dir(spark, tmp_path_factory) -> str:
+    """Tables small enough to work out every result by hand."""
+    return write_tables(tmp_path_factory.mktemp("shop"), **small_shop.TABLES)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -50,6 +50,11 @@ DAMAGED_LINES = [
     '{"kind": "auth"}{"kind": "sql"}',
     '{"kind": "au{"kind": "sql"}',
     "{'kind': 'auth'}",
+    '{"trace_id":"a"},"kind":"sql"',
+    '{"trace_id":"a"},"complete":true} junk',
+    '{"trace_id":"a"},"span":{"trace_id":"b"}',
+    '{"trace_id":"a"},{"trace_id":"b"}',
+    '{"trace_id":"a"},{"_seal":1}] junk',
 ]
 
 

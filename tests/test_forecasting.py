@@ -38,7 +38,7 @@ def test_the_best_candidate_is_saved_and_scores_as_reported(spark, sample_dir, w
     assert winner["rmse"] < winner["baseline_rmse"] / 2
 
     candidates = warehouse.read("gold.sales_model_candidates").orderBy("rmse").collect()
-    assert len(candidates) == winner["candidate_count"] == len(models.REGRESSORS)
+    assert len(candidates) == winner["candidate_count"] == len(models.standard_regressors())
     assert candidates[0]["model_name"] == winner["model_name"]
     rows = training.with_features(training.split_by_time(warehouse.read("gold.ml_training_sales")))
     scored = models.score(PipelineModel.load(candidates[0]["model_path"]), rows)
@@ -47,6 +47,15 @@ def test_the_best_candidate_is_saved_and_scores_as_reported(spark, sample_dir, w
         assert winner[metric] == pytest.approx(evaluator.evaluate(scored))
 
 
+def test_a_tree_model_wins_where_sales_are_not_linear(spark):
+    rows = spark.range(0, 600, numPartitions=1).selectExpr(
+        "id < 500 AS is_training", "id % 12 AS season", "IF(id % 12 BETWEEN 4 AND 7, 900D, 100D) AS total_sales"
+    )
+    *trees, linear = models.rank_candidates(rows, {"order_month": ["season"]})
+    assert linear.name == "linear_regression" and all(tree.metrics["rmse"] < 1 for tree in trees)
+    assert [len(tree.model.stages[-1].trees) for tree in trees] == [20, 20]
+
+
 def test_forecasts_beat_the_mean_and_ignore_what_the_held_out_months_sold(spark, sample_dir, tmp_path):
     forecasts = forecasting.sales_forecast_scoring(spark, sample_dir)
     assert rmse(rows_of(forecasts.select("actual_sales", "predicted_sales"))) < 0.75 * baseline_rmse(sample_dir)

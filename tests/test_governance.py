@@ -3,12 +3,13 @@
 from decimal import Decimal
 
 from larder.clock import NOW, TODAY
-from larder.plans.governance import annotations, catalog, runs
+from larder.plans.governance import annotations, runs
 from larder.plans.governance import queries as governance
 from larder.sources.literals import literal_table
 from larder.sources.schemas import SHOP_TABLES
 from larder.sources.tables import SourceTables
-from tests.support import assert_same_result, data_files, rows_of, sorted_rows
+from larder.sources.warehouse import Warehouse
+from tests.support import data_files, rows_of, sorted_rows
 
 
 def test_every_source_column_is_described_and_personal_ones_are_tagged(spark, odd_dir):
@@ -37,31 +38,18 @@ def test_every_source_column_is_described_and_personal_ones_are_tagged(spark, od
     ]
 
 
-def test_the_whole_warehouse_is_described_and_can_be_searched(spark, empty_dir, warehouse):
-    dictionary = governance.warehouse_data_dictionary(spark, empty_dir, warehouse=warehouse)
-    assert dictionary.select("schema_name", "table_name").distinct().count() == 18
-    assert rows_of(dictionary.where("column_comment = ''").select("column_name").distinct()) == [("_load_date",)]
-    searches = {
-        "sales": catalog.tables_tagged(domain="sales"),
-        "personal tables": catalog.tables_tagged(pii="true"),
-        "personal columns": catalog.columns_tagged(pii="true"),
-        "marts": catalog.tables_tagged(layer="gold", data_type="aggregate"),
-    }
-    hits = catalog.search(warehouse.read("ops.catalog_tables"), searches).groupBy("search_name").count()
-    assert dict(rows_of(hits)) == {"sales": 8, "personal tables": 3, "personal columns": 12, "marts": 4}
-
-
-def test_annotations_keep_odd_text_touch_no_data_and_outlive_a_refresh(spark, warehouse):
+def test_annotations_keep_odd_text_touch_no_data_and_outlive_a_refresh_and_a_restart(spark, warehouse):
     odd = "it's \"売上\" \\ ${x}\n"
-    warehouse.replace("gold.t", spark.range(3))
-    files = data_files(warehouse.location)
-    for _ in range(2):
-        annotations.annotate(warehouse, "gold.t", odd, {"owner": odd}, {"id": odd}, {"id": {"pii": odd}})
-    recorded = annotations.read_annotations(warehouse, ["gold.t"])
-    assert recorded.first()[1:] == ("gold", "t", odd, [("owner", odd)], [("id", odd, [("pii", odd)])])
-    assert data_files(warehouse.location) == files
+    warehouse.replace_all({"gold.t": spark.range(3), "gold.other": spark.range(1)})
+    files = data_files(warehouse.path("gold"))
+    said = annotations.Annotation(odd, {"owner": odd}, {"id": odd}, {"id": {"pii": odd}})
+    for table in ("gold.t", "gold.t", "gold.other"):
+        annotations.annotate(warehouse, {table: said})
+    assert data_files(warehouse.path("gold")) == files
     warehouse.replace("gold.t", spark.range(5))
-    assert_same_result(annotations.read_annotations(warehouse, ["gold.t"]), recorded)
+    for opened in (warehouse, Warehouse(spark, warehouse.location, name=f"{warehouse.name}_later")):
+        (recorded,) = annotations.read_annotations(opened, ["gold.t"]).collect()
+        assert recorded == (opened.name, "gold", "t", odd, [("owner", odd)], [("id", odd, [("pii", odd)])])
 
 
 def test_the_success_rate_passes_from_a_rounded_eighty_percent(spark):

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup_join
 from larder.operators.partitioning import spread
+from larder.plans.forecasting.queries import EXPLORATORY_REPORTS
 from larder.registry import QUERIES
 from tests.support import plan_of, settings
 
 READ_ONLY = [name for name, query in QUERIES.items() if "warehouse" not in inspect.signature(query).parameters]
+READ_ONLY += ["lineage_check", "product_sales_distribution", *(report.__name__ for report in EXPLORATORY_REPORTS)]
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -35,6 +37,39 @@ def test_copies_are_dropped_before_the_shuffle(spark, odd_dir, name):
     assert re.search(r"partial_max_by|WindowGroupLimit.*Partial", before_shuffle)
 
 
+@pytest.mark.parametrize(
+    "name", ["sales_by_product", "sales_by_customer", "sales_by_category", "order_summary", "revenue_reconciliation"]
+)
+def test_order_lines_are_shuffled_once_before_they_are_added_up(spark, odd_dir, name):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(QUERIES[name](spark, odd_dir))
+    assert shuffles_before_summing(plan, "order_details") == 1
+    # The reconciliation also has to look up each order's customer.
+    assert shuffles_before_summing(plan, "order_headers") == (3 if name == "revenue_reconciliation" else 1)
+
+
+def shuffles_before_summing(plan: str, table: str) -> int:
+    """The exchanges on the way from a table's only scan up to the first sum."""
+    steps = [(len(re.match(r"[ :+-]*", line)[0]), line) for line in plan.splitlines()]
+    (scan,) = [number for number, (_, line) in enumerate(steps) if f"{table}.parquet" in line]
+    depth, shuffles = steps[scan][0], 0
+    for indent, line in reversed(steps[:scan]):
+        if indent < depth:
+            if "partial_sum" in line:
+                break
+            depth, shuffles = indent, shuffles + ("Exchange" in line)
+    return shuffles
+
+
+def test_given_order_ids_reach_the_scan(spark, odd_dir):
+    assert "In(order_id, [1,2])" in plan_of(QUERIES["order_lines"](spark, odd_dir, order_ids=[1, 2]))
+
+
+def test_a_search_meets_only_the_products_of_its_category(spark, odd_dir):
+    plan = plan_of(QUERIES["storefront_search"](spark, odd_dir))
+    assert re.search(r"Join \[coalesce\(_gram[^]]*search_category", plan)
+
+
 def test_recent_orders_scan_only_their_own_lines(spark, odd_dir):
     assert "In(order_id" in plan_of(QUERIES["recent_orders"](spark, odd_dir))
 

@@ -2,15 +2,17 @@
 
 import csv
 from datetime import date
-from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from larder.clock import TODAY
-from larder.plans.governance import lineage, runs
-from larder.plans.refresh import bronze, daily, merge, quality, samples
+from larder.plans.governance import queries as governance
+from larder.plans.governance import runs
+from larder.plans.refresh import bronze, daily, merge, quality
 from larder.plans.refresh import queries as refresh
+from larder.plans.refresh.run import MissingSource
 from larder.plans.sales import queries as sales
 from larder.plans.sales.silver import SILVER_SOURCES
 from larder.sources.literals import literal_table
@@ -64,14 +66,8 @@ def test_all_logs_tell_of_every_run_under_its_id(eventful_warehouse):
 def test_a_run_records_the_flows_that_it_got_to_write(eventful_warehouse):
     logged = eventful_warehouse.read("ops.job_runs")
     assert rows_of(logged.orderBy("start_time").selectExpr("size(lineage)")) == [(16,), (4,), (16,)]
-    expected = [("bronze.order_headers", "silver.orders"), ("silver.orders", "gold.order_summary")]
-    assert lineage.check_flows(logged, eventful_warehouse.name, expected).first()["found_count"] == 2
-
-
-def test_stored_tables_with_nested_columns_can_be_exported(spark, eventful_warehouse, tmp_path):
-    logs = {table: eventful_warehouse.read(table) for table in daily.LOG_TABLES}
-    manifest = samples.export_samples(spark, logs, str(tmp_path)).select("table_name", "exported_rows")
-    assert sorted_rows(manifest) == [("dq_results", 9), ("ingestion_log", 24), ("job_runs", 3)]
+    assert governance.lineage_check(eventful_warehouse.spark, "", eventful_warehouse).first()["found_count"] == 16
+    assert all(eventful_warehouse.exists(source) for source, _ in daily.FLOWS)
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
@@ -97,17 +93,25 @@ def test_an_unreadable_table_is_reported_and_spares_the_rest(spark, tmp_path, od
     unreadable = refresh.duplicate_key_audit(spark, folder).where("verdict = 'ERROR'").select("layer", "table_name")
     assert sorted_rows(unreadable) == [("bronze", "products"), ("silver", "products")]
 
-    with pytest.raises(daily.MissingSource, match="products"):
+    with pytest.raises(MissingSource, match="products"):
         refresh.daily_sales_refresh(spark, folder, warehouse=warehouse)
     assert warehouse.read("ops.ingestion_log").where("status = 'SUCCESS'").count() == 6
     assert not warehouse.exists("silver.orders")
 
 
-def test_a_day_that_has_not_arrived_does_not_empty_the_warehouse(spark, odd_dir, warehouse):
-    refresh.silver_transform(spark, odd_dir, warehouse=warehouse)
-    with pytest.raises(daily.MissingSource, match="no rows for 2025-07-01"):
-        refresh.daily_sales_refresh(spark, odd_dir, date(2025, 7, 1), warehouse)
-    assert_same_result(warehouse.read("silver.orders"), run_sql(odd_dir, "silver_orders"))
+def test_bronze_stores_an_added_column_and_refuses_a_missing_one(spark, tmp_path, warehouse):
+    customers = [extracted(day, customer_id="ALPHA") for day in (YESTERDAY, TODAY)]
+    folder = write_tables(tmp_path / "source", customers=customers)
+    refresh.bronze_ingest(spark, folder, YESTERDAY, warehouse)
+    wider, narrower = (f"{folder}/{table}.parquet" for table in ("customers", "order_details"))
+    pq.write_table(pq.read_table(wider).append_column("tier", [["gold"] * 2]), wider)
+    pq.write_table(pq.read_table(narrower).drop_columns("discount"), narrower)
+
+    failed = refresh.bronze_ingest(spark, folder, TODAY, warehouse).where("status = 'FAILURE'").select("table_name")
+    assert sorted_rows(failed) == [("order_details",), ("territories",)]
+    for opened in (warehouse, Warehouse(spark, warehouse.location, name=f"{warehouse.name}_later")):
+        stored = opened.read("bronze.customers").select("load_date", "tier")
+        assert sorted_rows(stored) == [(YESTERDAY, None), (TODAY, "gold")]
 
 
 def test_quality_rules_count_offenders_against_their_threshold(spark):
@@ -121,16 +125,20 @@ def test_quality_rules_count_offenders_against_their_threshold(spark):
     assert sorted_rows(results) == [("filled", 1, "PASS"), ("positive", 2, "FAIL"), ("unique", 2, "FAIL")]
 
 
-@pytest.mark.parametrize(
-    "table, query", [(merge.ORDERS, sales.silver_orders), (merge.PRODUCT_MART, sales.sales_by_product)]
-)
-def test_a_merged_table_equals_a_rebuild_and_merging_again_finds_nothing(spark, odd_dir, warehouse, table, query):
-    rows_of_day = partial(query, spark, odd_dir)
-    assert not table.advance(warehouse, rows_of_day, TODAY).isEmpty()
-    assert_same_result(table.read(warehouse), run_sql(odd_dir, query.__name__))
-    files = data_files(warehouse.path(table.name))
-    assert table.advance(warehouse, rows_of_day, TODAY).isEmpty()
-    assert data_files(warehouse.path(table.name)) == files
+def test_the_merges_bring_the_daily_jobs_own_tables_up_to_a_rebuild(spark, odd_dir, warehouse):
+    refresh.daily_sales_refresh(spark, odd_dir, YESTERDAY, warehouse)
+    merges = {
+        "silver.orders": (refresh.silver_orders_merge, "silver_orders"),
+        "gold.sales_by_product": (refresh.sales_mart_incremental_refresh, "sales_by_product"),
+    }
+    for table, (job, statement) in merges.items():
+        assert not job(spark, odd_dir, TODAY, warehouse).where("change_type != 'unchanged'").isEmpty()
+        assert_same_result(warehouse.read(table), run_sql(odd_dir, statement))
+        files = data_files(warehouse.path(table))
+        assert job(spark, odd_dir, TODAY, warehouse).where("change_type != 'unchanged'").isEmpty()
+        with pytest.raises(MissingSource):
+            job(spark, odd_dir, date(2025, 7, 1), warehouse)
+        assert data_files(warehouse.path(table)) == files
 
 
 def test_a_merge_rewrites_only_changed_months_and_finishes_after_a_stop(spark, tmp_path, warehouse, monkeypatch):
@@ -140,7 +148,7 @@ def test_a_merge_rewrites_only_changed_months_and_finishes_after_a_stop(spark, t
     moved_out_of_february = [order(YESTERDAY, 1, 1), order(YESTERDAY, 2, 2), order(TODAY, 1, 1), order(TODAY, 2, 3)]
     folder = write_tables(tmp_path / "source", order_headers=moved_out_of_february)
     merge.ORDERS.store(warehouse, sales.silver_orders(spark, folder, YESTERDAY))
-    january = data_files(Path(warehouse.path(merge.ORDERS.name), "order_period=2025-01"))
+    january = data_files(Path(warehouse.path(merge.ORDERS.name), "_partition=2025-01"))
 
     replace_partitions = warehouse.replace_partitions
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -149,8 +157,8 @@ def test_a_merge_rewrites_only_changed_months_and_finishes_after_a_stop(spark, t
     report = refresh.silver_orders_merge(spark, folder, warehouse=warehouse)
 
     assert sorted_rows(report.select("order_id", "change_type")) == [(1, "unchanged"), (2, "updated")]
-    assert_same_result(merge.ORDERS.read(warehouse), run_sql(folder, "silver_orders"))
-    assert january and data_files(Path(warehouse.path(merge.ORDERS.name), "order_period=2025-01")) == january
+    assert_same_result(warehouse.read("silver.orders"), run_sql(folder, "silver_orders"))
+    assert january and data_files(Path(warehouse.path(merge.ORDERS.name), "_partition=2025-01")) == january
 
 
 def test_small_tables_are_exported_whole_and_large_ones_sampled(spark, tmp_path):

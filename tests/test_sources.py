@@ -9,8 +9,9 @@ import pytest
 
 from larder.sources import csv_exports, span_lines
 from larder.sources.literals import literal_table
+from larder.sources.schemas import SchemaMismatch
 from larder.sources.scratch import scratch_path
-from larder.sources.warehouse import SchemaMismatch, Warehouse
+from larder.sources.warehouse import Warehouse
 from tests.odd_tables import DAMAGED_LINES
 from tests.support import assert_same_result, data_files, rows_of, sorted_rows
 
@@ -96,7 +97,7 @@ def test_spans_survive_a_round_trip_through_daily_files(spark, tmp_path):
     span = ("t", "s001", "root", late_evening, "db", "db", "sql", 'a\n"b"', ["不明"], Decimal("1.25"), "ok", None, None)
     types = {**span_lines.SPAN_FIELDS, "ts": "timestamp", "dur_ms": span_lines.DURATION}
     spans = literal_table(spark, [span], ", ".join(map(" ".join, types.items())))
-    span_lines.append_span_files(spans, str(tmp_path))
+    span_lines.write_span_files(spans, str(tmp_path))
     stored = span_lines.read_span_files(spark, str(tmp_path))
     assert_same_result(stored.drop("file_date"), spans)
     assert stored.first()["file_date"] == date(2025, 6, 29)
