@@ -5,6 +5,7 @@ from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.clock import NOW, TODAY
 from larder.operators import ledger
@@ -72,7 +73,8 @@ def test_inserted_products_join_the_current_ones_once(spark, odd_dir, warehouse)
         receipts = changes.insert_products(spark, odd_dir, warehouse=warehouse)
     current = spark.createDataFrame(run_sql(odd_dir, "current_products"))
     inserted = receipts.where("outcome = 'inserted'").select(current.columns)
-    assert_same_result(warehouse.read("product_inserts.products"), current.union(inserted))
+    expected = current.union(inserted).withColumn("units_in_stock", F.expr("bigint(units_in_stock)"))
+    assert_same_result(warehouse.read("product_inserts.products"), expected)
 
 
 def test_employee_edits_leave_other_columns_alone(spark, odd_dir, warehouse):
