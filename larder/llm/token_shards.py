@@ -121,7 +121,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _sequences(members: Iterable[tuple], encoder: Encoder, length: int) -> Iterator[tuple[int, list, bytes]]:
     sequence, filled, doc_ids = np.empty(length, _dtype(encoder)), 0, []
     for _, doc_id, text in members:
-        tokens = np.array([*encoder.encode(text or ""), encoder.end_of_text], sequence.dtype)
+        tokens = np.append(encoder.encode(text or ""), encoder.end_of_text)
         while len(tokens):
             fitting, tokens = tokens[: length - filled], tokens[length - filled :]
             sequence[filled : filled + len(fitting)] = fitting

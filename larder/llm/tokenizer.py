@@ -5,13 +5,14 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
-# How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of the GPT-2 family split a text before merging. The atomic group only adds speed.
+SPLIT_PATTERN = r"""(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 # That pattern overflows tiktoken's stack on a million blanks in a row, so very long texts are encoded in pieces.
 # These end after a word wherever there is one, which changes no token.
@@ -50,12 +51,14 @@ def _load_ranks(content: bytes) -> Encoder:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    special = {END_OF_TEXT: max(ranks.values()) + 1}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    def encode(text: str) -> list[int]:
-        return list(chain.from_iterable(map(encoding.encode_ordinary, _PIECE.findall(text))))
+    def encode(text: str) -> np.ndarray:
+        pieces = _PIECE.findall(text) or [""]
+        return np.concatenate([encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces])
 
-    return Encoder(encode, encoding.n_vocab, encoding.n_vocab + 1)
+    return Encoder(encode, encoding.eot_token, encoding.n_vocab)
 
 
 def _load_json(content: bytes) -> Encoder:
