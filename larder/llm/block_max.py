@@ -11,7 +11,7 @@ FIRST_ROUND_BLOCKS = 4
 # A posting list is long if it has more than this share of the examples, and more than one block could hold.
 LONG_LIST_SHARE = 1 / 16
 # Queries are searched a few at a time, so that the working arrays have about this length.
-WORK_PER_STEP = 1 << 20
+WORK_PER_STEP = 1 << 19
 _ROUNDING_SLACK = 1 + 1e-6
 
 

@@ -31,7 +31,7 @@ def count_terms(texts: pa.Array) -> SparseRows:
         long_enough = np.flatnonzero(words.ends - words.starts >= length)
         terms[long_enough, column] = ~words.hash_bytes(words.starts[long_enough], words.starts[long_enough] + length)
     present = np.flatnonzero(terms)
-    rows, terms = words.owners[present // terms.shape[1]], terms.ravel()[present].view(np.int64)
+    rows, terms = words.owners.astype(np.int32)[present // terms.shape[1]], terms.ravel()[present].view(np.int64)
     for own_terms in np.split(terms, np.searchsorted(rows, np.arange(1, len(texts)))):
         own_terms.sort()
     firsts = np.flatnonzero(np.diff(terms, prepend=0) | np.diff(rows, prepend=-1))

@@ -10,12 +10,11 @@ from larder.llm.mixing import mix_sources
 from larder.llm.near_duplicates import group_near_duplicates
 from larder.llm.secret_scan import scan_secrets
 from larder.llm.sharding import assign_shards
-from larder.llm.tables import read_table
+from larder.llm.tables import read_table, ready_for_text_work
 from larder.llm.token_shards import write_token_shards
 from larder.llm.tokenizer import Tokenizer
 from larder.llm.toxicity import REJECT_FROM
 from larder.llm.url_filter import judge_url
-from larder.operators.partitioning import spread
 from larder.sources.scratch import scratch_path
 
 # The findings that the reports count separately, because a plain search of the texts can confirm them.
@@ -66,7 +65,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as shuffled token shards, by default to a scratch folder, and list the sequences."""
     folder = output_dir or scratch_path(spark, "training-shards")
-    return write_token_shards(read_table(spark, data_dir, "documents"), folder, Tokenizer.from_file())
+    return write_token_shards(_documents(spark, data_dir), folder, Tokenizer.from_file())
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +120,4 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return ready_for_text_work(read_table(spark, data_dir, "documents"))

@@ -7,10 +7,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.flow import Source
-from larder.llm.tables import read_table
+from larder.llm.tables import read_table, ready_for_text_work
 from larder.llm.toxicity import ToxicityModel, fit_toxicity
 from larder.llm.url_filter import UrlRule
-from larder.operators.partitioning import spread
 
 URL_RULES = (
     UrlRule("allow", "com"),
@@ -35,4 +34,4 @@ def is_held_out() -> Column:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learned from the folder's documents and those of its labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return fit_toxicity(spread(read_table(spark, data_dir, "documents")), labels)
+    return fit_toxicity(ready_for_text_work(read_table(spark, data_dir, "documents")), labels)

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators.partitioning import spread
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
@@ -13,3 +17,14 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A whole table, with its declared columns."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def ready_for_text_work(docs: DataFrame) -> DataFrame:
+    """Spread a scan over the cores, and make the session's Arrow batches small unless its owner chose their size.
+
+    Batches of whole documents would reach Spark's default of 64 MB, which every task holds several times over
+    outside the heap: in the JVM and in its Python worker.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, "2m"))
+    return spread(docs)

@@ -149,6 +149,6 @@ def _collect_sample(sample: DataFrame, max_bytes: int) -> pa.Table:
 
 
 def _example_terms(texts: pa.Array) -> tuple[Vocabulary, SparseRows]:
-    counts = SparseRows.stack([count_terms(texts[chunk]) for chunk in chunks(texts)])
-    vocabulary = Vocabulary(counts.terms)
-    return vocabulary, vocabulary.encode(counts)
+    parts = [texts[chunk] for chunk in chunks(texts)]
+    vocabulary = Vocabulary(np.concatenate([np.unique(count_terms(part).terms) for part in parts]))
+    return vocabulary, SparseRows.stack([vocabulary.encode(count_terms(part)) for part in parts])

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 NOT_WHITE_SPACE = np.array([not bytes([value]).isspace() for value in range(256)])
 LETTER_OR_DIGIT = np.array([value > 127 or bytes([value]).isalnum() for value in range(256)])
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 MAX_CHUNK_ROWS = 512
 _BASE = 0x9E3779B97F4A7C15
 
