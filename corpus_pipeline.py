@@ -10,33 +10,32 @@ from larder.llm import recipe
 from larder.llm.decontamination import drop_contaminated
 from larder.llm.mixing import mixed_documents
 from larder.llm.near_duplicates import drop_near_duplicates
-from larder.llm.tables import read_table
+from larder.llm.tables import read_table, ready_for_text_work
 from larder.llm.token_shards import write_token_shards
 from larder.llm.tokenizer import Tokenizer
 from larder.llm.toxicity import drop_toxic
 from larder.llm.workspace import Workspace
-from larder.operators.partitioning import spread
 from larder.sources.scratch import scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects."""
-    return drop_toxic(spread(docs), recipe.toxicity_model(spark, data_dir))
+    return drop_toxic(ready_for_text_work(docs), recipe.toxicity_model(spark, data_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of copies and near copies."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(ready_for_text_work(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(spread(docs), read_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(ready_for_text_work(docs), read_table(spark, data_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop and repeat documents until the sources have their target shares. Repeats keep their ``doc_id``."""
-    return mixed_documents(docs, recipe.source_weights)
+    return mixed_documents(ready_for_text_work(docs), recipe.source_weights)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
