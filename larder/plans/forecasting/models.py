@@ -58,8 +58,9 @@ def regression_metrics(scored: DataFrame, *groups: str) -> DataFrame:
 
 
 def with_interactions(rows: DataFrame) -> DataFrame:
-    """Add the product of each pair in ``INTERACTIONS``. Rows must pass through this before a model scores them."""
-    return rows.selectExpr("*", *[f"{first} * {second} AS {first}_by_{second}" for first, second in INTERACTIONS])
+    """Add the product of each pair in ``INTERACTIONS`` that the rows have. Models score rows only after this."""
+    pairs = [pair for pair in INTERACTIONS if set(pair) <= set(rows.columns)]
+    return rows.selectExpr("*", *[f"{first} * {second} AS {first}_by_{second}" for first, second in pairs])
 
 
 def fit(rows: DataFrame, features: Features, regressor: Regressor) -> PipelineModel:
