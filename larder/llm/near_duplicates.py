@@ -40,7 +40,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, minhash: MinH
         originals = work.store(first_copies, "originals")
 
         members = work.store(_shared_buckets(originals), "members")
-        texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        texts = _texts_of_members(docs.select("doc_id", "text"), members, work)
         candidates = work.store(minhash.sign(texts, "n_shingles", "bands", "signature", "shingles"), "candidates")
 
         first_links = _links_to_pivots(members, candidates, minhash, threshold)
@@ -75,6 +75,14 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return lookup_join(members, buckets.where("bucket_size > 1"), "bucket")
 
 
+def _texts_of_members(texts: DataFrame, members: DataFrame, work: Workspace) -> DataFrame:
+    """A repeated row comes only once, or it would multiply in every later join. No other text is compared for that."""
+    counted = texts.groupBy("doc_id").count().join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    rows_per_id = work.store(counted, "rows-per-id")
+    repeated = texts.join(work.store(rows_per_id.where("count > 1"), "repeated-ids"), "doc_id", "left_semi")
+    return texts.join(rows_per_id.where("count = 1"), "doc_id", "left_semi").union(repeated.distinct())
+
+
 def _links_to_pivots(members: DataFrame, candidates: DataFrame, minhash: MinHash, threshold: float) -> DataFrame:
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         values = candidates.select("doc_id", column)

@@ -66,6 +66,13 @@ def test_chains_crowds_and_pairs_at_the_threshold_are_exact_across_many_small_ti
     assert Counter(rows_of(groups)) == Counter(brute_force(rows + rows[:9], width=5))
 
 
+def test_rows_repeated_thousands_of_times_do_not_multiply_and_a_shared_id_keeps_all_its_texts(spark):
+    text, other = prose(8, 100), prose(9, 100)
+    rows = [(1, text), (2, edited(text, 99)), (3, edited(text, 0))] * 2000 + [(3, other), (4, edited(other, 99))]
+    groups = group_near_duplicates(documents(spark, rows)).select("doc_id", "component_id")
+    assert Counter(rows_of(groups)) == {(1, 1): 2000, (2, 1): 2000, (3, 1): 2001, (4, 1): 1}
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(7, 100)
     staying = [(1, text), (4, None), (5, None), (6, ""), (None, text), (None, text)]
