@@ -6,7 +6,7 @@ range of slots becomes one shard file.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -73,8 +73,8 @@ def write_token_shards(
         placed = _place(numbered, layout)
         index = placed.select("slot", "shard", "byte_offset", "sequence", "n_tokens", "doc_ids", "crc32")
         index.write.parquet(f"{folder}/index.parquet")
-        waves_of_slots = [placed.where(f"shard % {waves} = {wave}") for wave in range(min(waves, layout.shards))]
-        written = sum(_write_shards(wave, target) for wave in waves_of_slots)
+        cuts = sorted({layout.shards * wave // waves for wave in range(waves + 1)})
+        written = sum(_write_shards(placed, range(first, stop), target) for first, stop in pairwise(cuts))
     if written != count * layout.stride:
         raise OSError(f"The shards in {folder} have {written} bytes instead of {count * layout.stride}.")
     target.write_manifest(layout)
@@ -160,10 +160,15 @@ def _place(numbered: DataFrame, layout: ShardLayout) -> DataFrame:
     )
 
 
-def _write_shards(placed: DataFrame, target: TokenFolder) -> int:
+def _write_shards(placed: DataFrame, shards: range, target: TokenFolder) -> int:
+    """Each task writes a range of whole shards. Slots have no gaps, so equal ranges are known without sampling."""
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(_rows(batches), key=itemgetter(0)):
             yield pa.record_batch({"size": [target.write(shard_name(shard), map(itemgetter(1), rows))]})
 
-    ordered = placed.repartition("shard").sortWithinPartitions("slot").select("shard", "tokens")
+    tasks = min(len(shards), shuffle_partitions(placed))
+    wave = placed.where(F.col("shard").between(shards[0], shards[-1]))
+    ranged = wave.repartitionById(tasks, F.expr(f"int((shard - {shards[0]}) * {tasks} DIV {len(shards)})"))
+    ordered = ranged.sortWithinPartitions("slot").select("shard", "tokens")
     return ordered.mapInArrow(write_files, "size long").agg(F.sum("size")).collect()[0][0] or 0
