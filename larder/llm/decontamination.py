@@ -6,13 +6,14 @@ occurrence counts if it fills the item's slots consistently.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.templates import LITERAL, NAME, PRONOUN, UNIT, Template
+from larder.llm.templates import LITERAL, NAME, PRONOUN, UNIT, Reading, Template
 from larder.llm.words import chunks, matrix_rows
 from larder.llm.workspace import Workspace
 from larder.operators.joins import lookup_join
@@ -20,7 +21,11 @@ from larder.sources.scratch import materialize
 
 MAX_FILTER_CELLS = 1 << 22
 _FILTER_BITS_PER_HASH = 4
-_WINDOW_COLUMNS = "id long, words long, start long, hash long, bits long, kinds array<byte>, values array<long>"
+_PAIR = ("doc_id", "item_id", "item_words")
+_WINDOW_COLUMNS = """
+    id long, words long, verbatim boolean, start long, hash long, bits long,
+    kinds array<byte>, values array<long>, heads array<long>, first_words array<long>
+"""
 
 
 def match_benchmark(
@@ -30,8 +35,9 @@ def match_benchmark(
 
     ``matched_words`` of the ``item_words`` lie in such windows, and ``consistent_words`` of them in consistent
     occurrences: where a name or number that the item repeats is replaced by the same one each time, and different
-    names stay different. ``changed_slots`` counts their numbers, names and units that differ from the item's. The
-    pair is ``contaminated`` from ``min_words`` consistent words on, or if the item is shorter and all are.
+    names stay different. Windows that agree word for word are always consistent, whatever follows them.
+    ``changed_slots`` counts the consistent numbers, names and units that differ from the item's. The pair is
+    ``contaminated`` from ``min_words`` consistent words on, or if the item is shorter and all are.
 
     An item shorter than ``window`` is one window; below ``shortest_item`` words it is too common to tell and is
     ignored. Null and empty texts match nothing. Rows that share an id, null included, are one document or item, so
@@ -81,26 +87,34 @@ def _windows(texts: DataFrame, widths: Sequence[int], bloom_filter: np.ndarray |
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 template = Template(batch["text"][chunk])
-                for width in widths:
-                    for starts, hashes in template.windows(width):
-                        wanted = slice(None) if bloom_filter is None else _may_hold(bloom_filter, hashes)
-                        yield _window_rows(batch["id"][chunk], template, starts[wanted], hashes[wanted], width)
+                for reading, width in product(template.readings, widths):
+                    starts, hashes = reading.windows(width)
+                    if bloom_filter is not None:
+                        wanted = _may_hold(bloom_filter, hashes)
+                        starts, hashes = starts[wanted], hashes[wanted]
+                    if len(starts):
+                        yield _window_rows(batch["id"][chunk], template.bounds, reading, starts, hashes, width)
 
     typed = texts.toDF("id", "text").select(F.col("id").cast("long"), F.col("text").cast("string"))
     return typed.mapInArrow(hash_windows, _WINDOW_COLUMNS)
 
 
-def _window_rows(ids: pa.Array, texts: Template, starts: np.ndarray, hashes: np.ndarray, width: int) -> pa.RecordBatch:
-    owners, positions = texts.owners[starts], starts[:, None] + np.arange(width)
+def _window_rows(
+    ids: pa.Array, word_bounds: np.ndarray, texts: Reading, starts: np.ndarray, hashes: np.ndarray, width: int
+) -> pa.RecordBatch:
+    owners, edges = texts.owners[starts], starts[:, None] + np.arange(width + 1)
     return pa.record_batch(
         {
             "id": ids.take(owners),
-            "words": np.diff(texts.bounds)[owners],
-            "start": starts - texts.bounds[owners],
+            "words": np.diff(word_bounds)[owners],
+            "verbatim": np.full(len(starts), texts.verbatim),
+            "start": starts - np.searchsorted(texts.owners, owners),
             "hash": hashes.view(np.int64),
             "bits": _filter_bits(hashes).view(np.int64),
-            "kinds": matrix_rows(texts.kinds[positions]),
-            "values": matrix_rows(texts.values[positions].view(np.int64)),
+            "kinds": matrix_rows(texts.kinds[edges[:, :-1]]),
+            "values": matrix_rows(texts.values[edges[:, :-1]].view(np.int64)),
+            "heads": matrix_rows(texts.heads[edges[:, :-1]].view(np.int64)),
+            "first_words": matrix_rows(texts.first_words[edges] - word_bounds[owners, None]),
         }
     )
 
@@ -124,39 +138,39 @@ def _may_hold(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _occurrences(found: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document, item and shift between them, the item's matched words: at most as many as the item has."""
-    in_docs = found.selectExpr("id AS doc_id", "start AS doc_start", "hash", "values AS fillers")
-    in_items = items.selectExpr("id AS item_id", "words AS item_words", "start", "hash", "kinds", "values")
-    words = lookup_join(in_docs, in_items, "hash").selectExpr(
-        "doc_id",
-        "item_id",
-        "item_words",
+    """Per document, item, reading and shift between them, the item's matched tokens: at most as many as it has."""
+    in_docs = found.selectExpr("hash", *(f"{name} AS doc_{name}" for name in ("id", "start", "values", "heads")))
+    in_items = items.withColumnsRenamed({"id": "item_id", "words": "item_words"})
+    tokens = lookup_join(in_docs, in_items, "hash").selectExpr(
+        *_PAIR,
+        "verbatim",
         "doc_start - start AS shift",
-        """explode(transform(kinds, (kind, i) ->
-               named_struct('position', start + i, 'kind', kind, 'value', values[i], 'filler', get(fillers, i))
-           )) AS word""",
+        """explode(transform(kinds, (kind, i) -> named_struct(
+               'first', first_words[i], 'last', first_words[i + 1] - 1, 'kind', kind,
+               'value', values[i], 'head', heads[i], 'filler', get(doc_values, i), 'filler_head', get(doc_heads, i)
+           ))) AS token""",
     )
-    return words.groupBy("doc_id", "item_id", "item_words", "shift").agg(F.collect_set("word").alias("words"))
+    return tokens.groupBy(*_PAIR, "verbatim", "shift").agg(F.collect_set("token").alias("tokens"))
 
 
 def _summarise(occurrences: DataFrame) -> DataFrame:
     # Units and pronouns are inflected, so one of the item's may rightly have several fillers.
-    slots = F.filter("words", lambda word: ~word["kind"].isin(LITERAL, UNIT, PRONOUN))
-    names = F.filter("words", lambda word: word["kind"] == NAME)
-    consistent = _determines(slots, "value", "filler") & _determines(names, "filler", "value")
-    keys = ["doc_id", "item_id", "item_words"]
-    words = occurrences.withColumn("consistent", consistent).select(*keys, "consistent", F.inline("words"))
-    changed = F.col("consistent") & ~F.col("kind").isin(LITERAL, PRONOUN) & (F.col("value") != F.col("filler"))
-    per_word = words.groupBy(*keys, "position").agg(F.max("consistent").alias("fits"), F.max(changed).alias("changed"))
-    return per_word.groupBy(*keys).agg(
+    slots = F.filter("tokens", lambda token: ~token["kind"].isin(LITERAL, UNIT, PRONOUN))
+    names = F.filter("tokens", lambda token: token["kind"] == NAME)
+    consistent = _determines(slots, "value", "filler_head") & _determines(names, "filler", "head")
+    tokens = occurrences.withColumn("consistent", consistent).select(*_PAIR, "consistent", F.inline("tokens"))
+    words = tokens.withColumn("position", F.explode(F.sequence("first", "last")))
+    changed = ~F.col("kind").isin(LITERAL, PRONOUN) & F.expr("consistent AND head != filler_head AND position = first")
+    per_word = words.groupBy(*_PAIR, "position").agg(F.max("consistent").alias("fits"), F.max(changed).alias("changed"))
+    return per_word.groupBy(*_PAIR).agg(
         F.count("*").alias("matched_words"),
         F.count_if("fits").alias("consistent_words"),
         F.count_if("changed").alias("changed_slots"),
     )
 
 
-def _determines(words: Column, cause: str, effect: str) -> Column:
-    """Whether words that agree in one field always agree in the other."""
-    causes = F.array_distinct(F.transform(words, lambda word: word[cause]))
-    pairs = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word[cause], word[effect])))
+def _determines(tokens: Column, cause: str, effect: str) -> Column:
+    """Whether tokens that agree in one field always agree in the other."""
+    causes = F.array_distinct(F.transform(tokens, lambda token: token[cause]))
+    pairs = F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token[cause], token[effect])))
     return F.size(causes) == F.size(pairs)

@@ -1,6 +1,6 @@
 """Texts as templates: numbers, names and units become typed placeholders, and windows of words are hashed."""
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -11,6 +11,11 @@ from larder.llm.words import LETTER_OR_DIGIT, SpanHasher, Words
 
 LITERAL, NUMBER, NAME, UNIT, PRONOUN = range(5)
 
+# English numbers that are written out.
+NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
+""".split()
 # Units that are written out also match with a plural "s".
 UNIT_NAMES = """
     millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot feet yard mile
@@ -44,6 +49,7 @@ _REWRITES = (
 
 def _listed_words() -> pd.Series:
     kinds = dict.fromkeys(SENTENCE_OPENERS, LITERAL) | dict.fromkeys(PRONOUNS, PRONOUN)
+    kinds |= dict.fromkeys(NUMBER_WORDS, NUMBER)
     kinds |= dict.fromkeys([*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)], UNIT)
     return pd.Series(list(kinds.values()), Words(pa.array(list(kinds)), _WORD_BYTES).hashes, np.int8)
 
@@ -51,11 +57,45 @@ def _listed_words() -> pd.Series:
 _KIND_BY_HASH = _listed_words()
 
 
+class Reading(NamedTuple):
+    """Some texts as tokens, end to end, each with its text, its kind and the hash of its lower-cased spelling.
+
+    ``heads`` are those hashes too, but of a name only its last word, so that "Mr Roy" is known again as "Roy".
+    Token ``i`` covers the words from ``first_words[i]`` up to ``first_words[i + 1]``.
+    """
+
+    verbatim: bool
+    owners: np.ndarray
+    kinds: np.ndarray
+    values: np.ndarray
+    heads: np.ndarray
+    first_words: np.ndarray
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first tokens and hashes of the windows.
+
+        Unless the reading is verbatim, a window needs a placeholder, and enough other words that not just any list
+        of names or figures would fit.
+        """
+        last_owners = self.owners[width - 1 :]
+        starts = np.flatnonzero(self.owners[: len(last_owners)] == last_owners)
+        if not self.verbatim:
+            slots_before = np.concatenate([[0], np.cumsum(self.kinds != LITERAL)])
+            slots = slots_before[starts + width] - slots_before[starts]
+            starts = starts[(slots > 0) & (3 * slots <= 2 * width)]
+        canonical = np.where(self.kinds == LITERAL, self.values, self.kinds.astype(np.uint64))
+        return starts, SpanHasher(canonical)(starts, starts + width)
+
+
 class Template:
-    """The words of some texts, each with its kind and, as ``values``, the hash of its lower-cased spelling.
+    """Some texts in two ``readings``. Text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``.
 
-    Punctuation and white space only separate words. A number starts with a digit and may have separators inside.
-    Any unlisted word with a capital is a name, wherever it stands, so a passage reads the same in every context.
+    The verbatim reading catches copies in any letter case. The other has one slot for a whole name or number, so
+    "Mary Jane" can stand for "Anna", and "twenty-five" for "7".
+
+    Punctuation and white space only separate words. A number is listed, or starts with a digit and may have
+    separators inside. Any unlisted word with a capital is part of a name, wherever it stands. So is a unit with a
+    capital, such as "Newton", unless it stands beside a number or another unit.
     """
 
     def __init__(self, texts: pa.Array):
@@ -63,25 +103,40 @@ class Template:
             texts = pc.replace_substring_regex(texts, pattern, replacement)
         as_written = Words(texts, _WORD_BYTES).hashes
         words = Words(pc.utf8_lower(texts), _WORD_BYTES)
-        self.bounds, self.owners, self.values = words.bounds, words.owners, words.hashes
 
-        self.kinds = np.where(as_written != words.hashes, np.int8(NAME), np.int8(LITERAL))
+        has_capital = as_written != words.hashes
+        kinds = np.where(has_capital, np.int8(NAME), np.int8(LITERAL))
         first_bytes = words.data[words.starts]
-        self.kinds[(first_bytes >= ord("0")) & (first_bytes <= ord("9"))] = NUMBER
+        in_digits = (first_bytes >= ord("0")) & (first_bytes <= ord("9"))
+        kinds[in_digits] = NUMBER
         entries = _KIND_BY_HASH.index.get_indexer(words.hashes)
-        self.kinds[entries >= 0] = _KIND_BY_HASH.to_numpy()[entries[entries >= 0]]
-
-    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The first words and hashes of all windows: first word for word, then with placeholders.
-
-        The former catch copies in any letter case. The latter are left out where a window has no placeholder, and
-        where so few words remain that any list of names or figures would fit.
-        """
-        starts = np.flatnonzero(np.arange(len(self.owners)) + width <= self.bounds[1:][self.owners])
-        yield starts, SpanHasher(self.values)(starts, starts + width)
-
-        slots_before = np.concatenate([[0], np.cumsum(self.kinds != LITERAL)])
-        slots = slots_before[starts + width] - slots_before[starts]
-        starts = starts[(slots > 0) & (3 * slots <= 2 * width)]
-        canonical = np.where(self.kinds == LITERAL, self.values, self.kinds.astype(np.uint64))
-        yield starts, SpanHasher(canonical)(starts, starts + width)
+        kinds[entries >= 0] = _KIND_BY_HASH.to_numpy()[entries[entries >= 0]]
+        kinds[has_capital & (kinds == UNIT) & ~_beside((kinds == NUMBER) | (kinds == UNIT), words.owners)] = NAME
+
+        literals, each_word = np.full_like(kinds, LITERAL), np.arange(len(kinds) + 1)
+        self.bounds = words.bounds
+        self.readings = (
+            Reading(True, words.owners, literals, words.hashes, words.hashes, each_word),
+            _with_slots(words, kinds, may_continue=(kinds == NAME) | (kinds == NUMBER) & ~in_digits),
+        )
+
+
+def _beside(marked: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Which words have a marked neighbour in their own text."""
+    same_text, found = np.diff(owners) == 0, np.zeros_like(marked)
+    found[1:] |= marked[:-1] & same_text
+    found[:-1] |= marked[1:] & same_text
+    return found
+
+
+def _with_slots(words: Words, kinds: np.ndarray, may_continue: np.ndarray) -> Reading:
+    """A word that may do so joins the one before, if that is of its kind and only a blank or hyphen lies between."""
+    gaps = words.data[words.ends[:-1]]
+    adjacent = (words.starts[1:] - words.ends[:-1] == 1) & ((gaps == ord(" ")) | (gaps == ord("-")))
+    continues = np.zeros(len(kinds) + 1, bool)
+    continues[1:-1] = may_continue[1:] & adjacent & (np.diff(kinds) == 0) & (np.diff(words.owners) == 0)
+    cuts = np.flatnonzero(~continues)
+    firsts, stops = cuts[:-1], cuts[1:]
+    values = SpanHasher(words.hashes)(firsts, stops)
+    heads = np.where(kinds[firsts] == NAME, words.hashes[stops - 1], values)
+    return Reading(False, words.owners[firsts], kinds[firsts], values, heads, cuts)

@@ -15,15 +15,26 @@ ORIGINAL = QUESTION.format("Anna", "Ben", "12", "7", "miles", "Anna", "12", "she
 PASSAGE = prose(1, 60)
 ITEMS = [(1, ORIGINAL), (2, PASSAGE), (2, PASSAGE), (3, PASSAGE), (4, "why do cats knead soft blankets")]
 ITEMS += [(5, "too short"), (6, ""), (7, None), (8, "Ab Cd 1 2 3 Ef 4 5 6 Gh 7 8 9 Ij 10 11")]
+STORY = f"{{}} {prose(7, 30)} {{}} {prose(8, 3)}"
+RIDDLE = "how many crates must {} load to ship {} melons by noon"
+ITEMS += [(9, STORY.format("Anna", "Anna")), (10, RIDDLE.format("Mary Jane Smith", "two hundred"))]
 # Each text, and the item that it holds with the number of changed slots.
 CASES = {
     "verbatim": (f"{prose(2, 30)}. {ORIGINAL} {prose(3, 30)}", (1, 0)),
     "reformatted": (ORIGINAL.upper().replace(" ", " \n ").replace(",", ""), (1, 0)),
     "other parameters": (QUESTION.format("Émile", "Zoe", "1,500.5", "3", "km", "Émile", "1,500.5", "he"), (1, 10)),
+    "longer names": (QUESTION.format("Mary Jane", "Jean-Luc", "12", "7", "miles", "Mary Jane", "12", "she"), (1, 4)),
+    "spelled numbers": (QUESTION.format("Anna", "Ben", "forty-two", "six", "km", "Anna", "forty-two", "she"), (1, 6)),
+    "shorter names and numbers": (RIDDLE.format("Omar", "75"), (10, 2)),
+    "one surname for two": (QUESTION.format("Al Roy", "Jo Roy", "12", "7", "miles", "Al Roy", "12", "he"), (1, 4)),
+    "names like units": (QUESTION.format("Penny", "Miles", "12", "7", "miles", "Penny", "12", "she"), (1, 4)),
+    "after a capital": ("Exercise " + QUESTION.format("Omar", "Zoe", "5", "3", "km", "Omar", "5", "he"), (1, 10)),
+    "a long copy with one name changed": (STORY.format("Anna", "Lena"), (9, 0)),
     "part of an item": (f"{prose(4, 9)} {' '.join(PASSAGE.split()[20:33])}", (2, 0)),
     "at the end of a very long text": (f"{prose(5, 200_000)} {PASSAGE}", (2, 0)),
     "a short item": ("Tell me: why do cats knead soft blankets?", (4, 0)),
     "a name changes halfway": (QUESTION.format("Omar", "Zoe", "5", "3", "km", "Lena", "5", "he"), None),
+    "a surname changes halfway": (QUESTION.format("Al Roy", "Zoe", "5", "3", "km", "Al Day", "5", "he"), None),
     "two names become one": (QUESTION.format("Omar", "Omar", "5", "3", "km", "Omar", "5", "he"), None),
     "a number changes halfway": (QUESTION.format("Omar", "Zoe", "5", "3", "km", "Omar", "9", "he"), None),
     "too small a part": (" ".join(PASSAGE.split()[20:32]), None),
