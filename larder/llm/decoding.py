@@ -11,6 +11,7 @@ import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -32,6 +33,9 @@ _DECOMPRESSORS = {
     "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
     "xz": ((b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
 }
+_BYTES_PER_READ = 4096
+# A byte order mark, or plain characters of two bytes each as in an encoded PowerShell command.
+_UTF16_START = re.compile(rb"(?P<le>\xff\xfe|(?:[\t-~]\x00){6})|(?P<be>\xfe\xff|(?:\x00[\t-~]){6})")
 _UNREADABLE = re.compile("[\x00-\x08\x0e-\x1f\udc80-\udcff]")
 
 
@@ -137,10 +141,13 @@ def _base64_layer(parent: Layer, span: Span, budget: int) -> Layer | None:
         payload = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
     except binascii.Error:
         return None
-    compressions, payload = _decompress(payload, budget)
-    if compressions:
+    wrappings, payload = _decompress(payload, budget)
+    if len(payload) <= budget and (wide := _UTF16_START.match(payload)):
+        payload = payload.decode(f"utf-16-{wide.lastgroup}", "replace").removeprefix("\ufeff").encode()
+        wrappings.append("utf16")
+    if wrappings:
         text = payload.decode("utf-8" if len(payload) <= budget else "ascii", "surrogateescape")
-        return Layer(text, "+".join(["base64", *compressions]), parent, lambda *_: span)
+        return Layer(text, "+".join(["base64", *wrappings]), parent, lambda *_: span)
     text = payload.decode("utf-8", "surrogateescape")
     if max(map(len, _UNREADABLE.split(text))) < 12:
         return None
@@ -159,11 +166,20 @@ def _decompress(payload: bytes, budget: int) -> tuple[list[str], bytes]:
     while hash(payload) not in seen and len(payload) <= budget:
         seen.add(hash(payload))
         for name, (magic_numbers, decompressor) in _DECOMPRESSORS.items():
-            if payload.startswith(magic_numbers):
-                try:
-                    payload = decompressor().decompress(payload, budget + 1)
-                except (zlib.error, lzma.LZMAError, OSError):
-                    return names, payload
+            if content := _unpack_members(payload, magic_numbers, decompressor, budget + 1):
                 names.append(name)
+                payload = content
                 break
     return names, payload
+
+
+def _unpack_members(payload: bytes, magic_numbers: tuple[bytes, ...], decompressor: Callable, limit: int) -> bytes:
+    """Up to ``limit`` bytes of streams that follow each other, as in an appended log. A damaged one ends them."""
+    content, done = bytearray(), 0
+    with suppress(zlib.error, lzma.LZMAError, OSError):
+        while payload.startswith(magic_numbers, done) and len(content) < limit:
+            member = decompressor()
+            while not member.eof and len(content) < limit and (piece := payload[done : done + _BYTES_PER_READ]):
+                content += member.decompress(piece, limit - len(content))
+                done += len(piece) - len(member.unused_data)
+    return bytes(content)

@@ -72,6 +72,22 @@ def test_spans_point_to_exactly_the_characters_that_encode_the_value(spark):
     ]
 
 
+def test_utf16_is_read_in_either_byte_order_with_or_without_a_mark(spark):
+    forms = product(["", "\ufeff"], ["utf-16-le", "utf-16-be"])
+    runs = [base64.b64encode(f"{mark}{SECRET}".encode(encoding)).decode() for mark, encoding in forms]
+    assert found_in(spark, runs) == [[("assign", run, ["base64+utf16"])] for run in runs]
+
+
+def test_appended_compressed_members_are_all_read_up_to_a_damaged_one(spark):
+    def appended(compress) -> str:
+        # The last member is corrupted on purpose.
+        members = [compress(b"start\n"), compress(b""), compress(SECRET.encode()), compress(b"")[:6] + b"\xff" * 40]
+        return base64.b64encode(b"".join(members)).decode()
+
+    runs = {name: appended(module.compress) for name, module in {"gzip": gzip, "bzip2": bz2, "xz": lzma}.items()}
+    assert found_in(spark, [*runs.values()]) == [[("assign", run, [f"base64+{name}"])] for name, run in runs.items()]
+
+
 def test_a_repeated_run_is_reported_in_both_places_of_a_very_long_text(spark):
     run = ENCODERS["base64+gzip"](SECRET)
     assert found_in(spark, [f"{run} {prose(2, 200_000)} {run}"]) == [[("assign", run, ["base64+gzip"])] * 2]
