@@ -38,13 +38,15 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, minhash: MinH
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         first_copies = signed.where(takes_part).groupBy("digest", "bands").agg(F.min("doc_id").alias("doc_id"))
         originals = work.store(first_copies, "originals")
+        repeated = work.store(signed.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
 
         members = work.store(_shared_buckets(originals), "members")
-        texts = _texts_of_members(docs.select("doc_id", "text"), members, work)
+        texts = _texts_of_members(docs.select("doc_id", "text"), members, repeated, work)
         candidates = work.store(minhash.sign(texts, "n_shingles", "bands", "signature", "shingles"), "candidates")
 
         first_links = _links_to_pivots(members, candidates, minhash, threshold)
-        roots = work.store(connected_components(first_links, work), "roots")
+        id_links = _links_of_repeated_ids(signed, repeated, originals)
+        roots = work.store(connected_components(first_links.union(id_links), work), "roots")
         rest = work.store(_remaining_members(members, candidates, roots, threshold), "rest")
         merged_roots = connected_components(_links_in_tiles(rest, candidates, minhash, threshold), work)
 
@@ -75,12 +77,17 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return lookup_join(members, buckets.where("bucket_size > 1"), "bucket")
 
 
-def _texts_of_members(texts: DataFrame, members: DataFrame, work: Workspace) -> DataFrame:
+def _texts_of_members(texts: DataFrame, members: DataFrame, repeated: DataFrame, work: Workspace) -> DataFrame:
     """A repeated row comes only once, or it would multiply in every later join. No other text is compared for that."""
-    counted = texts.groupBy("doc_id").count().join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    rows_per_id = work.store(counted, "rows-per-id")
-    repeated = texts.join(work.store(rows_per_id.where("count > 1"), "repeated-ids"), "doc_id", "left_semi")
-    return texts.join(rows_per_id.where("count = 1"), "doc_id", "left_semi").union(repeated.distinct())
+    ids = members.select("doc_id").distinct()
+    single, several = (work.store(ids.join(repeated, "doc_id", how), "ids") for how in ("left_anti", "left_semi"))
+    return texts.join(single, "doc_id", "left_semi").union(texts.join(several, "doc_id", "left_semi").distinct())
+
+
+def _links_of_repeated_ids(signed: DataFrame, repeated: DataFrame, originals: DataFrame) -> DataFrame:
+    """From an id with several rows to the first copy of each of its texts, which stands in for it in the buckets."""
+    own_sets = signed.join(repeated, "doc_id", "left_semi").select("doc_id", "digest").distinct()
+    return lookup_join(own_sets, originals.selectExpr("digest", "doc_id AS original"), "digest").drop("digest")
 
 
 def _links_to_pivots(members: DataFrame, candidates: DataFrame, minhash: MinHash, threshold: float) -> DataFrame:

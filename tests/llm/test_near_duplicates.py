@@ -73,6 +73,13 @@ def test_rows_repeated_thousands_of_times_do_not_multiply_and_a_shared_id_keeps_
     assert Counter(rows_of(groups)) == {(1, 1): 2000, (2, 1): 2000, (3, 1): 2001, (4, 1): 1}
 
 
+def test_a_shared_id_joins_the_groups_of_which_its_texts_are_exact_copies(spark):
+    one, other, own = prose(10, 30), prose(11, 30), prose(12, 30)
+    rows = [(1, one), (2, other), (5, one), (5, other), (5, own), (7, own)]
+    groups = group_near_duplicates(documents(spark, rows)).select("doc_id", "component_id", "kept")
+    assert Counter(rows_of(groups)) == Counter((doc_id, 1, doc_id == 1) for doc_id, _ in rows)
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(7, 100)
     staying = [(1, text), (4, None), (5, None), (6, ""), (None, text), (None, text)]
