@@ -12,9 +12,13 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from functools import cache
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+
 Span = tuple[int, int]
 
 # One percent-encoded character, of up to four bytes.
@@ -33,6 +37,11 @@ _DECOMPRESSORS = {
     "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
     "xz": ((b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
 }
+_FRAME_MAGIC_NUMBERS = {"zstd": b"\x28\xb5\x2f\xfd", "lz4": b"\x04\x22\x4d\x18"}
+# Digits of base64 that also separate the parts of paths and names.
+_SEPARATOR = re.compile("[/_-]")
+# How the magic numbers of gzip, zlib, bzip2, xz, zstd and lz4 begin in base64.
+_COMPRESSED_PART = re.compile(r"(?<![^/_-])(?:H4sI|e[AFJN]|Qlpo|[/_]Td6|KLUv|BCJN)")
 _BYTES_PER_READ = 4096
 # A byte order mark, or plain characters of two bytes each as in an encoded PowerShell command.
 _UTF16_START = re.compile(rb"(?P<le>\xff\xfe|(?:[\t-~]\x00){6})|(?P<be>\xfe\xff|(?:\x00[\t-~]){6})")
@@ -126,14 +135,32 @@ def _spliced(parent: Layer, name: str, pieces: list[tuple[str, int, int, bool]])
 
 def _base64_layers(layer: Layer, budget: int) -> Iterator[Layer]:
     for run in re.finditer(BASE64_RUN, layer.text):
-        if whole := _base64_layer(layer, run.span(), budget):
-            yield whole
+        yield from (values := list(_values_in_run(layer, run, budget)))
         # Lines that look wrapped may just as well be separate values. A compressed first one was unpacked above.
         lines = [line.span() for line in re.compile(r"\S+").finditer(layer.text, *run.span())]
-        first_is_done = len(lines) == 1 or (whole is not None and whole.decoding != "base64")
+        first_is_done = len(lines) == 1 or any(value.decoding != "base64" for value in values)
         yield from filter(None, (_base64_layer(layer, span, budget) for span in lines[first_is_done:]))
 
 
+def _values_in_run(layer: Layer, run: re.Match, budget: int) -> Iterator[Layer]:
+    """A run may have taken in the path or name before its value, as in ``example.com/reset/<value>``.
+
+    A compressed value must be read from its very first digit, and the first of each format is tried. Before it,
+    one start for each remainder of four digits reads all plain values.
+    """
+    (start, end), by_format, by_remainder = run.span(), {}, {0: run.start()}
+    for part in _COMPRESSED_PART.finditer(run[0]):
+        by_format.setdefault(part[0], start + part.start())
+    for first in by_format.values():
+        if (value := _base64_layer(layer, (first, end), budget)) and value.decoding != "base64":
+            yield value
+            end = first
+            break
+    for separator in _SEPARATOR.finditer(layer.text[start:end].partition("\n")[0]):
+        by_remainder.setdefault(separator.end() % 4, start + separator.end())
+    yield from filter(None, (_base64_layer(layer, (first, end), budget) for first in by_remainder.values()))
+
+
 def _base64_layer(parent: Layer, span: Span, budget: int) -> Layer | None:
     written = parent.text[slice(*span)]
     digits = "".join(written.split()).rstrip("=")
@@ -151,28 +178,58 @@ def _base64_layer(parent: Layer, span: Span, budget: int) -> Layer | None:
     text = payload.decode("utf-8", "surrogateescape")
     if max(map(len, _UNREADABLE.split(text))) < 12:
         return None
+    is_wrapped = digits != written.rstrip("=")
+    byte_offsets = cache(lambda: _utf8_offsets(text))
 
     def digits_of(start: int, end: int) -> Span:
-        if digits != written.rstrip("=") or len(text) != len(payload):
+        if is_wrapped:
             return span
+        if len(text) != len(payload):
+            start, end = byte_offsets()[[start, end]].tolist()
         return span[0] + start * 4 // 3, min(span[1], span[0] - (-end * 4 // 3))
 
     return Layer(text, "base64", parent, digits_of)
 
 
+def _utf8_offsets(text: str) -> np.ndarray:
+    """Where each character starts in the bytes that it was decoded from, and where the last one ends."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    is_stray_byte = (0xDC80 <= points) & (points <= 0xDCFF)
+    widths = np.where(is_stray_byte, 1, np.searchsorted([0, 0x80, 0x800, 0x10000], points, "right"))
+    return np.append(0, np.cumsum(widths))
+
+
 def _decompress(payload: bytes, budget: int) -> tuple[list[str], bytes]:
     """Undo compressions until none is left, one yields itself again, or the result is larger than ``budget``."""
     names, seen = [], set()
     while hash(payload) not in seen and len(payload) <= budget:
         seen.add(hash(payload))
-        for name, (magic_numbers, decompressor) in _DECOMPRESSORS.items():
-            if content := _unpack_members(payload, magic_numbers, decompressor, budget + 1):
-                names.append(name)
-                payload = content
-                break
+        name, content = _unpack(payload, budget + 1)
+        if content:
+            names.append(name)
+            payload = content
     return names, payload
 
 
+def _unpack(payload: bytes, limit: int) -> tuple[str, bytes]:
+    """The compression that the first bytes name and up to ``limit`` bytes of content; both empty if there is none."""
+    for name, (magic_numbers, decompressor) in _DECOMPRESSORS.items():
+        if payload.startswith(magic_numbers):
+            return name, _unpack_members(payload, magic_numbers, decompressor, limit)
+    for name, magic_number in _FRAME_MAGIC_NUMBERS.items():
+        if payload.startswith(magic_number):
+            return name, _unpack_frames(payload, name, limit)
+    return "", b""
+
+
+def _unpack_frames(payload: bytes, codec: str, limit: int) -> bytes:
+    content = bytearray()
+    with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(payload), codec) as frames:
+        while len(content) < limit and (piece := frames.read(min(_BYTES_PER_READ, limit - len(content)))):
+            content += piece
+    return bytes(content)
+
+
 def _unpack_members(payload: bytes, magic_numbers: tuple[bytes, ...], decompressor: Callable, limit: int) -> bytes:
     """Up to ``limit`` bytes of streams that follow each other, as in an appended log. A damaged one ends them."""
     content, done = bytearray(), 0

@@ -42,9 +42,9 @@ def scan_secrets(text: Column | str, max_decoded_chars: int = 32 << 20) -> Colum
     """A struct of the whole text's ``findings`` and whether the scan was ``complete``.
 
     A finding has a ``kind`` of ``DETECTORS``, the ``start`` and exclusive ``end`` in code points of what encodes it
-    in the original text, and the ``decodings`` that laid it open, none for a plain one. Inside compressed, wrapped,
-    UTF-16 or non-ASCII base64, that span is the whole run. Findings are in the order of start, kind and end, each
-    once. A scan is incomplete only if the decoded layers exceed ``max_decoded_chars``, as a decompression bomb's do.
+    in the original text, and the ``decodings`` that laid it open, none for a plain one. Inside compressed, wrapped
+    or UTF-16 base64, that span is the whole run. Findings are in the order of start, kind and end, each once.
+    A scan is incomplete only if the decoded layers exceed ``max_decoded_chars``, as a decompression bomb's do.
 
     A null or empty text has no findings. Only the text is looked at, so repeated rows get equal results and other
     columns play no part.

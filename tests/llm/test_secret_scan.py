@@ -8,6 +8,8 @@ import zlib
 from itertools import product
 from urllib.parse import quote
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import decoding
@@ -23,6 +25,8 @@ ENCODERS = {
     "base64+zlib": lambda text: base64.urlsafe_b64encode(zlib.compress(text.encode())).decode(),
     "base64+bzip2": lambda text: base64.b64encode(bz2.compress(text.encode())).decode(),
     "base64+xz": lambda text: base64.encodebytes(lzma.compress(text.encode(), preset=0)).decode().strip(),
+    "base64+zstd": lambda text: base64.b64encode(pa.compress(text.encode(), "zstd")).decode(),
+    "base64+lz4": lambda text: base64.b64encode(pa.compress(text.encode(), "lz4")).decode(),
 }
 
 
@@ -72,6 +76,17 @@ def test_spans_point_to_exactly_the_characters_that_encode_the_value(spark):
     ]
 
 
+def test_base64_is_read_after_a_path_or_name_of_any_length(spark):
+    prefixes = [f"https://example.com/{'r' * length}{separator}" for length in range(1, 5) for separator in "/_-"]
+    runs = {name: ENCODERS[name](SECRET) for name in ("base64+gzip", "base64+zlib", "base64+bzip2", "base64+zstd")}
+    cases = [(ENCODERS["base64"](SECRET), ENCODERS["base64"]("hunter2hunter2"), "base64")]
+    cases += [(run, run, name) for name, run in runs.items()]
+    found = found_in(spark, [prefix + run for prefix, (run, _, _) in product(prefixes, cases)])
+    assert [[(stretch.rstrip("="), names) for _, stretch, names in findings] for findings in found] == [
+        [(stretch.rstrip("="), [name])] for _, (_, stretch, name) in product(prefixes, cases)
+    ]
+
+
 def test_utf16_is_read_in_either_byte_order_with_or_without_a_mark(spark):
     forms = product(["", "\ufeff"], ["utf-16-le", "utf-16-be"])
     runs = [base64.b64encode(f"{mark}{SECRET}".encode(encoding)).decode() for mark, encoding in forms]
@@ -102,8 +117,9 @@ def test_a_decoding_that_leads_in_a_circle_is_followed_once(monkeypatch):
     assert [layer.text for layer in layers] == ["abc", "cba"] and complete
 
 
-def test_a_decompression_bomb_is_flagged_and_hides_no_other_secret(spark):
-    text = f"{ENCODERS['base64+gzip'](' ' * 1_000_000)} {ENCODERS['base64'](SECRET)}"
+@pytest.mark.parametrize("name", ["base64+gzip", "base64+zstd", "base64+lz4"])
+def test_a_decompression_bomb_is_flagged_and_hides_no_other_secret(spark, name):
+    text = f"{ENCODERS[name](' ' * 1_000_000)} {ENCODERS['base64'](SECRET)}"
     (scan,) = per_text(spark, [text], scan_secrets("text", max_decoded_chars=10_000))
     assert not scan.complete and [finding.kind for finding in scan.findings] == ["assign"]
 
