@@ -54,7 +54,7 @@ def write_token_shards(
     ``waves`` jobs, so that only a part of the tokens lies in shuffle files beside them.
 
     Every row's whole text is written once, followed by the end-of-text id, which also pads; a null or empty text
-    is just that id. Repeated rows are all written, a block's other documents apart, and rows without an id too.
+    is just that id. Repeated rows are all written, by many tasks if they are many, and rows without an id too.
     Other columns are ignored. An empty table gives no shards. The bytes depend on the rows and the seed, not on the
     partitioning. A folder that already holds files raises ``FileExistsError``.
     """
@@ -65,7 +65,7 @@ def write_token_shards(
         raise FileExistsError(f"{folder} is not empty.")
     encoder = tokenizer.load()
     with Workspace(spark, "token-shards") as work:
-        packed = work.store(_pack(_in_blocks(docs, seed), tokenizer, sequence_length), "sequences")
+        packed = work.store(_pack(_in_blocks(docs, seed, work), tokenizer, sequence_length), "sequences")
         numbered, count = _number(packed)
         layout = ShardLayout(
             count, sequence_length, sequences_per_shard, _dtype(encoder), encoder.end_of_text, tokenizer.file_name, seed
@@ -85,18 +85,30 @@ def _dtype(encoder: Encoder) -> str:
     return "<u2" if encoder.id_count <= 1 << 16 else "<u4"
 
 
-def _in_blocks(docs: DataFrame, seed: int) -> DataFrame:
+def _in_blocks(docs: DataFrame, seed: int, work: Workspace) -> DataFrame:
     """``block, doc_id, text``, with each block in one partition and in its seeded order."""
     blocks = min(MAX_BLOCKS, docs.count() // DOCUMENTS_PER_BLOCK + 1)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    drawn = texts.withColumn("draw", draw(seed, "doc_id", "text")).withColumn("block", F.floor(F.col("draw") * blocks))
+    texts = _in_portions(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), blocks, work)
+    drawn = texts.withColumn("draw", draw(seed, "doc_id", "text", "portion"))
     # Tokenizing is far costlier than the rows' size suggests, so Spark must not merge these partitions.
-    gathered = drawn.repartition(shuffle_partitions(docs), "block")
+    gathered = drawn.withColumn("block", F.floor(F.col("draw") * blocks)).repartition(shuffle_partitions(docs), "block")
+    repeated = gathered.select("block", "draw", "doc_id", "text", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
     copy = F.row_number().over(Window.partitionBy("block", "draw").orderBy("doc_id"))
-    ordered = gathered.withColumn("copy", copy).sortWithinPartitions("block", "copy", "draw")
+    ordered = repeated.withColumn("copy", copy).sortWithinPartitions("block", "copy", "draw")
     return ordered.select("block", "doc_id", "text")
 
 
+def _in_portions(texts: DataFrame, blocks: int, work: Workspace) -> DataFrame:
+    """Add ``portion`` and ``copies``. Repeats that would swamp one block are counted and shared out over all blocks."""
+    per_id = texts.groupBy(F.col("doc_id").alias("id")).count()
+    frequent = work.store(per_id.where(F.col("count") > DOCUMENTS_PER_BLOCK).select("id"), "frequent-ids")
+    rare, common = (texts.join(frequent, F.expr("doc_id <=> id"), how) for how in ("left_anti", "left_semi"))
+    portion = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(blocks))))
+    portions = common.groupBy("doc_id", "text").count().withColumn("portion", portion)
+    shared_out = portions.selectExpr("doc_id", "text", "portion", f"int((count - portion) DIV {blocks} + 1) AS copies")
+    return rare.selectExpr("*", "bigint(NULL) AS portion", "1 AS copies").union(shared_out)
+
+
 def _pack(blocks: DataFrame, tokenizer: Tokenizer, length: int) -> DataFrame:
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.load()

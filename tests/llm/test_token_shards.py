@@ -97,3 +97,12 @@ def test_a_very_long_run_of_one_character_is_encoded_whole(unit):
     text = f"start{unit * 1_100_000}end"
     decoder = tokenizers.Tokenizer.from_buffer(vocabulary("byte_bpe_50k.json").content)
     assert len(decoder.decode(list(vocabulary().load().encode(text)))) == len(text)
+
+
+@pytest.mark.parametrize("doc_id", [-1, None])
+def test_a_row_that_is_half_of_the_table_is_written_as_often_and_spread_over_the_blocks(spark, tmp_path, doc_id):
+    rows = [(doc_id, "same")] * 2001 + [(doc_id, "other"), *((number, "own") for number in range(2000))]
+    index = write_token_shards(documents(spark, rows), f"{tmp_path}/shards", Tokenizer.from_file(), 1 << 15)
+    blocks = [row.doc_ids for row in index.collect()]
+    assert Counter(member for block in blocks for member in block) == Counter(member for member, _ in rows)
+    assert max(block.count(doc_id) for block in blocks) < 700
