@@ -12,8 +12,12 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    return f"{_scratch_root(spark).rstrip('/')}/larder/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+    It lies under the Spark application's id, so whatever a finished run left behind can be told from a live one's.
+    """
+    application = spark.conf.get("spark.app.id")
+    return f"{_scratch_root(spark).rstrip('/')}/larder/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

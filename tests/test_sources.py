@@ -59,10 +59,12 @@ def test_other_file_formats_work(spark, tmp_path):
 
 def test_scratch_space_is_the_configured_folder_and_never_local_on_a_cluster():
     def session(**conf):
-        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=conf | {"spark.app.id": "app-7"}, sparkContext=context)
 
-    assert scratch_path(session(**{"spark.checkpoint.dir": "hdfs:///work/"}), "x").startswith("hdfs:///work/larder/")
-    assert Path(scratch_path(session(**{"spark.master": "local[2]"}), "x")).parents[1].is_dir()
+    shared = scratch_path(session(**{"spark.checkpoint.dir": "hdfs:///work/"}), "x")
+    assert shared.startswith("hdfs:///work/larder/app-7/x-")
+    assert Path(scratch_path(session(**{"spark.master": "local[2]"}), "x")).parents[2].is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(session(**{"spark.master": "yarn"}), "x")
 
