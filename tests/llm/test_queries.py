@@ -60,7 +60,7 @@ def test_shard_assignments_measure_every_text(spark, folder, texts):
 def test_secret_findings_include_those_of_a_plain_search(spark, folder, texts):
     for row, text in zip(sorted(queries.secret_findings(spark, folder).collect()), texts.values(), strict=True):
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, shortest) in SECRET_RULES.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= shortest
@@ -71,6 +71,21 @@ def test_secret_findings_include_those_of_a_plain_search(spark, folder, texts):
         assert set(spans) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_listed_from_its_key_and_ordered_by_that_start(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "𠮷 Token = 'abcdef'": "assign:2:17",
+        f"secret:{'0f' * 12}": "assign:0:31,hex:7:31",
+        f"AKIA{'Q' * 16}TOKEN=abcdef": "access:0:25,assign:20:32",
+        f"token=AKIA{'1' * 24}": "assign:0:34,access:6:34,hex:10:34",
+        "token=short": "",
+    }
+    rows = [(n, text, None, None, None) for n, text in enumerate(cases)]
+    literal_table(spark, rows, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted_rows(queries.secret_findings(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256"))
+    assert found == [(n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in enumerate(cases.values())]
+
+
 def test_license_findings_include_those_of_a_plain_search(spark, folder, texts):
     for row, text in zip(sorted(queries.license_findings(spark, folder).collect()), texts.values(), strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
