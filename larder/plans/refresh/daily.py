@@ -12,6 +12,7 @@ from operator import call
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.partitioning import partition_to_fit
 from larder.plans.refresh import bronze, merge, quality
 from larder.plans.refresh.run import FAILURE, SUCCESS, MissingSource, Run
 from larder.plans.sales import marts
@@ -117,8 +118,9 @@ def store_marts(run: Run) -> None:
     """Replace the four marts from the stored silver tables and the day's categories, in one pass over the lines."""
     customers, orders, lines, products = map(run.warehouse.read, SILVER_TABLES)
     categories = bronze.BronzeLoad(run.warehouse, run.load_date).current("categories")
+    sold = marts.sold_lines(partition_to_fit(lines, "order_id"), orders)
     product_months, customer_days = marts.add_up_each(
-        marts.sold_lines(lines, orders), ["product_id", *marts.MONTH], ["customer_id", "order_date", *marts.MONTH]
+        sold, ["product_id", *marts.MONTH], ["customer_id", "order_date", *marts.MONTH]
     )
     built = {
         "gold.sales_by_product": marts.sales_by_product(product_months, products),
