@@ -1,17 +1,22 @@
 """More order lines make more tasks instead of larger ones, and the results stay the same."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.clock import TODAY
 from larder.operators import partitioning
 from larder.plans.sales import marts
 from larder.registry import QUERIES
 from larder.sources.tables import DailyLoad
+from tests.odd_tables import extracted, write_tables
+from tests.small_shop import TABLES, YESTERDAY, table
 from tests.support import assert_same_result, plan_of, rows_of, run_sql, settings
 from tests.test_plans import NOTHING_IS_SMALL, shuffles_before_summing
 
-SMALL_TASK = 2_000
+SMALL_TASK = 400
 # Whole orders are dealt out by their hash, so some tasks get more lines than the average.
 UNEVENNESS = 1.5
 SALES_REPORTS = [
@@ -29,15 +34,46 @@ SALES_REPORTS = [
     "sales_mart_overview",
     "top_products_trend",
 ]
+SALES_MODELS = [
+    "sales_feature_importance",
+    "sales_forecast_scoring",
+    "sales_model_selection",
+]
 
 
 def task_sizes(rows: DataFrame) -> list[int]:
     return [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
 
 
+def is_loaded(row: dict, day: date) -> bool:
+    return day == TODAY or row.get("order_id", 0) < 950
+
+
+@pytest.fixture(scope="module")
+def sales_dir(tmp_path_factory) -> str:
+    """A year of orders with four lines each, made up for the test. Today's load has 50 more than yesterday's."""
+    products = table(
+        "product_id product_name category_id unit_price discontinued",
+        *((product, f"Jam {product}", 1 + product % 2, 1.0 + product, 0) for product in range(25)),
+    )
+    orders = table(
+        "order_id customer_id order_date",
+        *((order, "ALPHA", date(2024, 1 + order % 12, 1 + order % 28)) for order in range(1_000)),
+    )
+    lines = table(
+        "order_id product_id unit_price quantity discount",
+        *((line // 4, line % 25, 1.0 + line % 25, 1 + line % 7, 0.25 * (line % 2)) for line in range(4_000)),
+    )
+    extracts = {
+        name: [extracted(day, **row) for day in (YESTERDAY, TODAY) for row in rows if is_loaded(row, day)]
+        for name, rows in {"products": products, "order_headers": orders, "order_details": lines}.items()
+    }
+    return write_tables(tmp_path_factory.mktemp("sales"), **TABLES | extracts)
+
+
 @pytest.fixture
-def lines_per_task(monkeypatch) -> list[int]:
-    """Makes the sample tables count as large, and records how many sold lines each task has to add up."""
+def lines_per_task(spark, monkeypatch) -> list[int]:
+    """Makes small tables count as large, and records how many sold lines each task has to add up."""
     sizes, sold_lines = [], marts.sold_lines
 
     def recorded(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -62,20 +98,20 @@ def test_a_large_load_gets_more_tasks_than_the_session_would_give_it(spark):
 
 
 @pytest.mark.parametrize("partitions", ["2", "50"])
-def test_lines_in_tasks_of_their_own_size_are_still_shuffled_once(spark, sample_dir, monkeypatch, partitions):
+def test_lines_in_tasks_of_their_own_size_are_still_shuffled_once(spark, sales_dir, monkeypatch, partitions):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", SMALL_TASK)
     with settings(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": partitions}):
-        assert shuffles_before_summing(plan_of(QUERIES["sales_by_product"](spark, sample_dir)), "order_details") == 1
+        assert shuffles_before_summing(plan_of(QUERIES["sales_by_product"](spark, sales_dir)), "order_details") == 1
 
 
 @pytest.mark.parametrize("name", SALES_REPORTS)
-def test_a_report_from_small_tasks_equals_its_sql(spark, sample_dir, lines_per_task, name):
-    assert_same_result(QUERIES[name](spark, sample_dir), run_sql(sample_dir, name))
+def test_a_report_from_small_tasks_equals_its_sql(spark, sales_dir, lines_per_task, name):
+    assert_same_result(QUERIES[name](spark, sales_dir), run_sql(sales_dir, name))
     assert max(lines_per_task) <= UNEVENNESS * SMALL_TASK < sum(lines_per_task)
 
 
-@pytest.mark.parametrize("name", ["sales_feature_importance", "sales_forecast_scoring", "sales_model_selection"])
-def test_a_model_gets_its_training_rows_from_small_tasks(spark, sample_dir, warehouse, lines_per_task, name):
-    assert QUERIES[name](spark, sample_dir, warehouse=warehouse).collect()
-    assert_same_result(warehouse.read("gold.ml_training_sales"), run_sql(sample_dir, "ml_training_sales"))
+@pytest.mark.parametrize("name", SALES_MODELS)
+def test_a_model_gets_its_training_rows_from_small_tasks(spark, sales_dir, warehouse, lines_per_task, name):
+    assert QUERIES[name](spark, sales_dir, warehouse=warehouse).collect()
+    assert_same_result(warehouse.read("gold.ml_training_sales"), run_sql(sales_dir, "ml_training_sales"))
     assert max(lines_per_task) <= UNEVENNESS * SMALL_TASK < sum(lines_per_task)
