@@ -17,14 +17,15 @@ def partition_to_fit(rows: DataFrame, key: str) -> DataFrame:
     """Partition by a key of many values, with no more than ``ROWS_PER_TASK`` rows for the average task.
 
     Adaptive execution never adds partitions for an aggregate, and merges them by their compressed size, which is a
-    small part of what their hash tables take. So the rows are counted here and now, and the choice is left to Spark
-    only if they are few. Otherwise there are at least as many partitions as in the session's other shuffles, so
-    that a join on the key moves its other side rather than these rows again.
+    small part of what their hash tables take. How many it leaves depends on the session's settings, and may be one.
+    So the rows are counted here and now, and the choice is left to Spark only if they fit a single task. Otherwise
+    there are at least as many partitions as in the session's other shuffles, so that a join on the key moves its
+    other side rather than these rows again.
     """
-    needed, usual = math.ceil(rows.count() / ROWS_PER_TASK), shuffle_partitions(rows)
-    if needed <= min(usual, rows.sparkSession.sparkContext.defaultParallelism):
+    needed = math.ceil(rows.count() / ROWS_PER_TASK)
+    if needed <= 1:
         return rows.repartition(key)
-    return rows.repartition(max(needed, usual), key)
+    return rows.repartition(max(needed, shuffle_partitions(rows)), key)
 
 
 def spread(scan: DataFrame) -> DataFrame:
