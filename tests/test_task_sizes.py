@@ -19,6 +19,7 @@ from tests.test_plans import NOTHING_IS_SMALL, shuffles_before_summing
 SMALL_TASK = 400
 # Whole orders are dealt out by their hash, so some tasks get more lines than the average.
 UNEVENNESS = 1.5
+FEW_LARGE_TASKS = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
 SALES_REPORTS = [
     "mart_describe",
     "gold_aggregate",
@@ -97,6 +98,12 @@ def test_a_large_load_gets_more_tasks_than_the_session_would_give_it(spark):
     assert sum(sizes) == 1_200_000 and max(sizes) <= 500_000
 
 
+def test_rows_for_two_tasks_are_not_merged_into_one(spark):
+    with settings(spark, FEW_LARGE_TASKS):
+        sizes = task_sizes(partitioning.partition_to_fit(spark.range(900_000), "id"))
+    assert sum(sizes) == 900_000 and max(sizes) <= 500_000
+
+
 @pytest.mark.parametrize("partitions", ["2", "50"])
 def test_lines_in_tasks_of_their_own_size_are_still_shuffled_once(spark, sales_dir, monkeypatch, partitions):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", SMALL_TASK)
@@ -110,6 +117,14 @@ def test_a_report_from_small_tasks_equals_its_sql(spark, sales_dir, lines_per_ta
     assert max(lines_per_task) <= UNEVENNESS * SMALL_TASK < sum(lines_per_task)
 
 
+@pytest.mark.parametrize("name", SALES_REPORTS)
+def test_a_report_keeps_small_tasks_where_large_ones_are_preferred(spark, sales_dir, lines_per_task, monkeypatch, name):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 2_000)
+    with settings(spark, FEW_LARGE_TASKS):
+        assert_same_result(QUERIES[name](spark, sales_dir), run_sql(sales_dir, name))
+    assert max(lines_per_task) <= 2_000 < sum(lines_per_task)
+
+
 @pytest.mark.parametrize("name", SALES_MODELS)
 def test_a_model_gets_its_training_rows_from_small_tasks(spark, sales_dir, warehouse, lines_per_task, name):
     assert QUERIES[name](spark, sales_dir, warehouse=warehouse).collect()
